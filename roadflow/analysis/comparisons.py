@@ -45,8 +45,7 @@ def busiest_by_year(panel: DataFrame) -> DataFrame:
 
 def busiest_and_pinned(panel: DataFrame, pins: DataFrame) -> DataFrame:
     """One year's :func:`busiest`, plus the pinned counters that did not win, without an index."""
-    panel = materialize(panel)
-    winners = busiest(panel)
+    winners = materialize(busiest(panel))
     pinned = (
         panel.join(pins.distinct(), "point_id", "semi")
         .join(winners, "point_id", "anti")

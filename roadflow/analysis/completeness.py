@@ -1,12 +1,11 @@
 """What is missing from the monthly figures, and what still has to be fetched."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.analysis.figures import is_usable
-from roadflow.functions.periods import Calendar, month_number, month_of, month_start, year_of
+from roadflow.functions.periods import MONTH_NUMBER, month_of, month_start, year_of
+from roadflow.operators.grid import per_member
 from roadflow.operators.reshape import stack, stack_tagged
 from roadflow.settings import Settings
 
@@ -56,31 +55,28 @@ def gaps(assignments: DataFrame, usable: DataFrame, settings: Settings) -> DataF
     """
     history = settings.traffic_history
     numbers = history.month_numbers()
-    present = (
-        usable.where(history.contains())
-        .groupBy("point_id")
-        .agg(F.sort_array(F.collect_list(month_number())).alias("present"))
+    present = per_member(usable.where(history.contains()), "point_id").agg(
+        F.expr(f"sort_array(collect_list({MONTH_NUMBER})) AS present")
     )
     months = F.coalesce("present", F.array())
     neighbours = F.arrays_zip(
         F.array_prepend(months, numbers[0] - 1).alias("before"),
         F.array_append(months, numbers[-1] + 1).alias("after"),
     )
-    first, last = F.col("before") + 1, F.col("after") - 1
-    in_summer = F.filter(
-        F.sequence(first, last), lambda number: month_of(number).isin(*settings.season_months)
-    )
+    summer = ", ".join(map(str, settings.season_months))
+    summer_months = F.expr(f"filter(sequence(opens, closes), n -> n % 12 + 1 IN ({summer}))")
     return (
         assignments.join(present, "point_id", "left")
         .select("point_id", "route_id", F.inline(neighbours))
-        .where(first <= last)
+        .selectExpr("point_id", "route_id", "before + 1 AS opens", "after - 1 AS closes")
+        .where("opens <= closes")
         .select(
             "point_id",
             "route_id",
-            month_start(year_of(first), month_of(first)).alias("first_month"),
-            month_start(year_of(last), month_of(last)).alias("last_month"),
-            (last - first + 1).alias("n_months"),
-            F.size(in_summer).alias("n_summer_months"),
+            month_start(year_of("opens"), month_of("opens")).alias("first_month"),
+            month_start(year_of("closes"), month_of("closes")).alias("last_month"),
+            F.expr("closes - opens + 1 AS n_months"),
+            F.size(summer_months).alias("n_summer_months"),
         )
     )
 

@@ -35,7 +35,7 @@ def current_traffic(fetches: DataFrame) -> DataFrame:
 
 def is_covered(min_coverage: float) -> Column:
     """The coverage test on current traffic. It is strict, and a missing coverage fails."""
-    return F.col("coverage") > min_coverage
+    return F.expr(f"coverage > {float(min_coverage)}D")
 
 
 def is_usable(min_coverage: float) -> Column:
@@ -52,7 +52,8 @@ def current_indices(fetches: DataFrame, keys: Sequence[str] = INDEX_KEY) -> Data
 
 def is_monthly(*day_types: str) -> Column:
     """True for the indices of single months and the given day types, spelled exactly."""
-    return (F.col("period") == SINGLE_MONTH) & F.col("day_type").isin(*day_types)
+    wanted = ", ".join(f"'{day_type}'" for day_type in day_types)
+    return F.expr(f"period = '{SINGLE_MONTH}' AND day_type IN ({wanted})")
 
 
 def monthly_indices(fetches: DataFrame) -> DataFrame:

@@ -6,8 +6,6 @@ which each task adds up before the shuffle, so the size of a route does not matt
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import mul
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,11 +34,11 @@ def index_columns(months: Sequence[int]) -> list[str]:
 
 def index_table(indices: DataFrame, keys: Sequence[str], months: Sequence[int]) -> DataFrame:
     """Per key and ``index_period``, the index of each season month and of all of them pooled."""
-    by_month = [pooled_index(F.col("month") == month).alias(month_name(month)) for month in months]
+    by_month = [pooled_index(f"month = {month}").alias(month_name(month)) for month in months]
     return (
         indices.groupBy(*keys, "year")
         .agg(*by_month, pooled_index().alias("summer"))
-        .select(*keys, index_period(F.col("year")).alias("index_period"), *index_columns(months))
+        .select(*keys, index_period(), *index_columns(months))
     )
 
 
@@ -122,13 +120,13 @@ def chained_route_index(indices: DataFrame, years: Sequence[int]) -> DataFrame:
 
 
 def _yearly_ratios(indices: DataFrame, keys: Sequence[str], years: Sequence[int]) -> DataFrame:
-    ratios = [pooled_ratio(F.col("year") == year).alias(f"ratio_{year}") for year in years]
+    ratios = [pooled_ratio(f"year = {year}").alias(f"ratio_{year}") for year in years]
     return indices.groupBy(*keys).agg(*ratios)
 
 
 def _compounded(years: Sequence[int]) -> Column:
     """The change over consecutive years. The factors have a fixed order, and so has the result."""
-    return percent_change(reduce(mul, (F.col(f"ratio_{year}") for year in years)))
+    return percent_change(F.expr(" * ".join(f"ratio_{year}" for year in years)))
 
 
 def contributions(indices: DataFrame) -> DataFrame:
@@ -161,7 +159,7 @@ def matched_panel(indices: DataFrame, n_months: int) -> DataFrame:
             F.count("*").alias("n_points"),
             F.count_if("matched").alias("n_matched"),
             pooled_index().alias("summer"),
-            pooled_index(F.col("matched")).alias("summer_matched"),
+            pooled_index("matched").alias("summer_matched"),
         )
     )
 
@@ -177,10 +175,10 @@ def by_county(indices: DataFrame, points: DataFrame) -> DataFrame:
 
 def by_day_type(indices: DataFrame) -> DataFrame:
     """Each route's summer index on weekdays and on weekends, from rows of those two day types."""
-    weekend = F.col("day_type") == WEEKENDS
+    weekday, weekend = f"day_type = '{WEEKDAYS}'", f"day_type = '{WEEKENDS}'"
     volume = "calculation_volume"
     return indices.groupBy("route_id", "year").agg(
-        pooled_index(F.col("day_type") == WEEKDAYS).alias("weekday_index"),
+        pooled_index(weekday).alias("weekday_index"),
         pooled_index(weekend).alias("weekend_index"),
         F.try_divide(volume_sum(volume, weekend), volume_sum(volume)).alias("weekend_share"),
     )

@@ -139,14 +139,15 @@ def _printed_indices(
 def printed_comparison(comparison: DataFrame, area_header: str, compared: Calendar) -> PrintedTable:
     """A year comparison of route or watchlist counters, by area."""
     (month,) = compared.months
-    headers = {"area": area_header, "point_label": LABEL_HEADER}
+    by_area = comparison.withColumnRenamed("route_name", "area")
+    names = {"area": area_header, "point_label": LABEL_HEADER}
+    headers = {name: names[name] for name in by_area.columns if name in names}
     texts = {}
     for year in compared.years:
         mdt, index = f"mdt_{year}", f"index_{year}"
         headers[mdt] = MDT_HEADER.format(month=month_name(month), year=year)
         headers[index] = CHANGE_HEADER.format(previous=year - 1, year=year)
         texts |= {mdt: format_mdt(mdt), index: format_index(index)}
-    by_area = comparison.withColumnRenamed("route_name", "area")
     formatted = with_position(by_area, ["area", "point_id"]).withColumns(texts)
     return PrintedTable(formatted.select("position", *headers), headers)
 

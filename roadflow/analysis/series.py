@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.periods import Calendar, month_name, overlay_date
 from roadflow.operators.grid import complete_months
 from roadflow.operators.reshape import spread
-from roadflow.sources.schemas import INDEX_MEASURES, TRAFFIC_KEY
+from roadflow.sources.schemas import TRAFFIC_KEY
 
 
 @dataclass(frozen=True)
@@ -30,27 +30,34 @@ class Roster:
 
     def series(self, only: Calendar | None = None) -> DataFrame:
         """Each counter's ``mdt`` in every ``year`` and ``month`` that the roster reported."""
-        return complete_months(self.points, self.traffic, "point_id", "mdt", only)
+        return complete_months(self.points, self._mdt(), "point_id", only)
 
     def panel(self, only: Calendar | None = None) -> DataFrame:
-        """The series with each month's index beside it."""
-        indices = self.indices if only is None else self.indices.where(only.contains())
-        return with_indices(self.series(only), indices)
+        """The series with the supplied percent change as ``index``, its ratio and its volumes.
+
+        The series decides which months exist. A month can have an index and no ``mdt``.
+        """
+        beside = _index_measures(self.indices)
+        return complete_months(self.points, self._mdt(), "point_id", only, beside)
+
+    def _mdt(self) -> DataFrame:
+        return self.traffic.select(*TRAFFIC_KEY, "mdt")
 
 
 def route_roster_points(members: DataFrame) -> DataFrame:
     """Route counters as the points of a roster. Their area is the name of their route."""
-    return members.select("point_id", "point_label", F.col("route_name").alias("area"), "route_id")
+    return members.selectExpr("point_id", "point_label", "route_name AS area", "route_id")
 
 
 def with_indices(series: DataFrame, indices: DataFrame) -> DataFrame:
-    """Add the supplied percent change as ``index``, with its ratio and volumes.
+    """:meth:`Roster.panel` for a series that is at hand, such as a saved one."""
+    return series.join(_index_measures(indices), list(TRAFFIC_KEY), "left")
 
-    The series decides which months exist. A month can have an index and no ``mdt``.
-    """
-    measures = indices.select(*TRAFFIC_KEY, *INDEX_MEASURES)
-    panel = series.join(measures, list(TRAFFIC_KEY), "left")
-    return panel.withColumnRenamed("index_total_p", "index")
+
+def _index_measures(indices: DataFrame) -> DataFrame:
+    return indices.selectExpr(
+        *TRAFFIC_KEY, "index_total", "index_total_p AS index", "base_volume", "calculation_volume"
+    )
 
 
 def route_series_table(series: DataFrame) -> DataFrame:

@@ -1,18 +1,20 @@
-"""Traffic arithmetic, and the null rules that go with each measure."""
+"""Traffic arithmetic, and the null rules that go with each measure.
+
+An aggregate's ``where`` is a SQL condition that picks the rows which it counts.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def nan_to_null(value: Column | str) -> Column:
+def nan_to_null(name: str) -> Column:
     """Treat NaN as missing. Left alone it would compare above every number."""
-    return F.nanvl(value, F.lit(None))
+    return F.expr(f"nanvl({name}, NULL)")
 
 
-def volume_sum(volume: str, where: Column | None = None) -> Column:
-    """Aggregate: the sum of a volume over the rows that satisfy ``where``; 0 if it has none."""
-    counted = volume if where is None else F.when(where, F.col(volume))
-    return F.coalesce(F.sum(counted), F.lit(0))
+def volume_sum(volume: str, where: str = "true") -> Column:
+    """Aggregate: the sum of a volume, skipping nulls; 0 if nothing is left."""
+    return F.expr(_sum_sql(volume, where))
 
 
 def volume_sums() -> list[Column]:
@@ -20,18 +22,23 @@ def volume_sums() -> list[Column]:
     return [volume_sum(name).alias(name) for name in ("base_volume", "calculation_volume")]
 
 
-def volume_ratio() -> Column:
-    """A row's ``calculation_volume`` over its ``base_volume``; null if the base is 0."""
-    return F.try_divide("calculation_volume", "base_volume")
-
-
-def pooled_ratio(where: Column | None = None) -> Column:
+def pooled_ratio(where: str = "true") -> Column:
     """Aggregate: this year's volume over last year's; null if there was no traffic last year.
 
     It is a ratio of sums, never a mean of ratios, so busy counters weigh more. The sums are
     whole numbers and are divided once, so partitioning cannot change the result.
     """
-    return F.try_divide(volume_sum("calculation_volume", where), volume_sum("base_volume", where))
+    return F.expr(_ratio_sql(where))
+
+
+def pooled_index(where: str = "true") -> Column:
+    """Aggregate: the :func:`pooled_ratio` as a change in percent."""
+    return F.expr(f"({_ratio_sql(where)} - 1) * 100")
+
+
+def volume_ratio() -> Column:
+    """A row's ``calculation_volume`` over its ``base_volume``; null if the base is 0."""
+    return F.try_divide("calculation_volume", "base_volume")
 
 
 def percent_change(ratio: Column) -> Column:
@@ -39,11 +46,6 @@ def percent_change(ratio: Column) -> Column:
     return (ratio - 1) * 100
 
 
-def pooled_index(where: Column | None = None) -> Column:
-    """Aggregate: the volume-weighted change from the previous year, in percent."""
-    return percent_change(pooled_ratio(where))
-
-
 def round_index(index: Column | str) -> Column:
     """One decimal, with ties in the decimal value going to even: 0.25 is 0.2, 0.35 is 0.4."""
     return F.bround(index, 1)
@@ -55,8 +57,7 @@ def rounded_volume_index() -> Column:
     Dividing last keeps an exact tie such as 6.35 intact, where ``(1.0635 - 1) * 100`` would
     land just below it and be rounded the wrong way.
     """
-    growth = F.col("calculation_volume") - F.col("base_volume")
-    return round_index(F.try_divide(growth * 100.0, "base_volume"))
+    return round_index(F.expr("try_divide(100D * (calculation_volume - base_volume), base_volume)"))
 
 
 def round_mdt(mdt: Column | str) -> Column:
@@ -64,11 +65,19 @@ def round_mdt(mdt: Column | str) -> Column:
     return F.bround(mdt).cast("bigint")
 
 
-def strict_mean(value: Column | str) -> Column:
+def strict_mean(name: str) -> Column:
     """Aggregate: the plain mean, or null if any value is missing."""
-    return F.when(F.count(value) == F.count("*"), F.avg(value))
+    return F.expr(f"CASE WHEN count({name}) = count(*) THEN avg({name}) END")
 
 
-def stable_sum(value: Column) -> Column:
+def stable_sum(value: str) -> Column:
     """Aggregate: a sum of moderate doubles that does not depend on the order of the rows."""
-    return F.sum(value.cast("decimal(28, 18)")).cast("double")
+    return F.expr(f"sum(({value})::DECIMAL(28, 18))::DOUBLE")
+
+
+def _sum_sql(volume: str, where: str) -> str:
+    return f"coalesce(sum({volume}) FILTER (WHERE {where}), 0)"
+
+
+def _ratio_sql(where: str) -> str:
+    return f"try_divide({_sum_sql('calculation_volume', where)}, {_sum_sql('base_volume', where)})"

@@ -17,6 +17,9 @@ MONTH_NAMES = (
 # Charts date every month in this one year, so that the real years overlay.
 OVERLAY_YEAR = 2000
 
+# SQL for a row's year and month as one running number, in which January follows December.
+MONTH_NUMBER = "(year * 12 + month - 1)"
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -27,10 +30,11 @@ class Calendar:
 
     def contains(self) -> Column:
         """True where ``year`` and ``month`` lie in the calendar; Parquet scans can apply it."""
-        return F.col("year").isin(*self.years) & F.col("month").isin(*self.months)
+        years, months = (", ".join(map(str, values)) for values in (self.years, self.months))
+        return F.expr(f"year IN ({years}) AND month IN ({months})")
 
     def month_numbers(self) -> list[int]:
-        """The calendar's months in order, counted as :func:`month_number` counts them."""
+        """The calendar's months in order, each as its :data:`MONTH_NUMBER`."""
         return sorted(year * 12 + month - 1 for year in self.years for month in self.months)
 
     def __and__(self, other: "Calendar") -> "Calendar":
@@ -40,19 +44,14 @@ class Calendar:
         )
 
 
-def month_number() -> Column:
-    """``year`` and ``month`` as one running number, in which January follows December."""
-    return F.expr("year * 12 + month - 1")
-
-
-def year_of(number: Column) -> Column:
-    """The year of a :func:`month_number`."""
-    return F.floor(number / 12).cast("int")
+def year_of(number: str) -> Column:
+    """The year of a column that holds a :data:`MONTH_NUMBER`."""
+    return F.expr(f"int({number} DIV 12)")
 
 
-def month_of(number: Column) -> Column:
-    """The month, 1 to 12, of a :func:`month_number`."""
-    return (F.pmod(number, F.lit(12)) + 1).cast("int")
+def month_of(number: str) -> Column:
+    """The month, 1 to 12, of a column that holds a :data:`MONTH_NUMBER`."""
+    return F.expr(f"{number} % 12 + 1")
 
 
 def month_start(year: Column | str, month: Column | str) -> Column:
@@ -78,7 +77,8 @@ def month_name(month: int, short: bool = False) -> str:
 
 def month_label(month: Column, short: bool = False) -> Column:
     """:func:`month_name` for a column of months."""
-    return F.element_at(F.lit([month_name(each, short) for each in ALL_MONTHS]), month)
+    names = ", ".join(f"'{month_name(each, short)}'" for each in ALL_MONTHS)
+    return F.element_at(F.expr(f"array({names})"), month)
 
 
 def season_name(months: Sequence[int], short: bool = False) -> str:
@@ -87,9 +87,9 @@ def season_name(months: Sequence[int], short: bool = False) -> str:
     return month_name(months[0], short) + dash + month_name(months[-1], short)
 
 
-def index_period(year: Column) -> Column:
-    """The two years that an index compares: ``'2021 - 2022'`` for 2022."""
-    return F.concat((year - 1).cast("string"), F.lit(" - "), year.cast("string"))
+def index_period() -> Column:
+    """The two years that a row's index compares: ``'2021 - 2022'`` where ``year`` is 2022."""
+    return F.expr("concat(year - 1, ' - ', year) AS index_period")
 
 
 def date_stamp(day: Column) -> Column:

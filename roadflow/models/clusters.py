@@ -32,7 +32,7 @@ def cluster_profiles(
     groups = materialize(_assign_groups(profiles.select("point_id", "shares"), n_clusters))
 
     size = F.count("*")
-    means = [stable_sum(F.col("shares")[month - 1]) / size for month in ALL_MONTHS]
+    means = [stable_sum(f"shares[{month - 1}]") / size for month in ALL_MONTHS]
     summer_share = _summer_share("mean_shares", season_months).alias("summer_share")
     cluster = F.struct(summer_share, "mean_shares", "n_points", "group")
     clusters = materialize(
@@ -57,8 +57,9 @@ def cluster_profiles(
 def _assign_groups(profiles: DataFrame, n_clusters: int) -> DataFrame:
     """Add the ``group`` that the best of the restarts gives each profile."""
     profiles = materialize(profiles)
-    n_profiles = profiles.count()
-    if n_profiles == 0:
+    n_profiles, n_shapes = profiles.agg(F.count("*"), F.count_distinct("shares")).first()
+    k = min(n_clusters, n_shapes)
+    if k < 2:
         return profiles.withColumn("group", F.lit(0))
 
     # MLlib draws its starting centres partition by partition. A layout that depends on nothing
@@ -68,7 +69,8 @@ def _assign_groups(profiles: DataFrame, n_clusters: int) -> DataFrame:
     vectors = materialize(laid_out.withColumn("features", array_to_vector("shares")))
 
     def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(k=n_clusters, seed=seed, maxIter=200, tol=1e-7, predictionCol="group")
+        # Every seeding step finds at least one more centre, even among near-identical profiles.
+        k_means = KMeans(k=k, initSteps=k, seed=seed, maxIter=200, tol=1e-7, predictionCol="group")
         return k_means.fit(vectors)
 
     models = run_together(profiles.sparkSession, fit, range(RESTARTS))

@@ -13,11 +13,11 @@ deviation as has carried over into earlier summers. Parts are medians, so spikes
 import statistics
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.measures import stable_sum
-from roadflow.functions.periods import Calendar, month_number
+from roadflow.functions.periods import MONTH_NUMBER, Calendar
 from roadflow.operators.execution import materialize
 
 # "Recent" is this many months before a season begins.
@@ -25,6 +25,9 @@ LEAD_IN_MONTHS = 5
 # Larger deviations are road works or faults, and are capped while the carry-over is learned.
 MAX_DEVIATION = 0.25
 
+# Holds one figure per year of history.
+_SAME_MONTH = "(PARTITION BY point_id, month)"
+
 
 def forecast_season(usable: DataFrame, season: Calendar) -> DataFrame:
     """A ``forecast`` for each month of one year's season, for every counter with any history.
@@ -35,63 +38,63 @@ def forecast_season(usable: DataFrame, season: Calendar) -> DataFrame:
     """
     start = season.month_numbers()[0]
     figures = materialize(usable.select("point_id", "year", "month", "mdt"))
-    history = figures.where((month_number() < start) & (F.col("mdt") >= 0))
+    history = figures.where(f"{MONTH_NUMBER} < {start} AND mdt >= 0")
 
     network = _network_states(history)
-    parts = materialize(_decompose(history, network))
     recent = [network[n] for n in range(start - LEAD_IN_MONTHS, start) if n in network]
     network_now = statistics.median(recent) if recent else 0.0
-
+    parts = materialize(_decompose(history, network))
     deviations = _deviations_by_season(parts, start, season.months)
-    carried_over = deviations.where("seasons_back = 0").select(
-        "point_id", (F.col("lead_in") * _carry_over(deviations)).alias("carried_over")
-    )
-    logarithm = F.col("usual") + network_now + F.coalesce("carried_over", F.lit(0.0))
-    forecast = F.when(F.col("usual") > 0, F.greatest(F.expm1(logarithm), F.lit(0.0))).otherwise(0.0)
-    actual = figures.where(season.contains()).withColumnRenamed("mdt", "actual_mdt")
+    change = f"{network_now}D + {_carry_over(deviations)}D * coalesce(lead_in, 0)"
+
     return (
         _usual_season(parts, season.months)
-        .join(carried_over, "point_id", "left")
-        .join(actual, ["point_id", "month"], "left")
-        .select("point_id", "month", forecast.alias("forecast"), "baseline_mdt", "actual_mdt")
+        .join(deviations.where("seasons_back = 0"), "point_id", "left")
+        .join(figures.where(season.contains()), ["point_id", "month"], "left")
+        .selectExpr(
+            "point_id",
+            "month",
+            f"if(usual > 0, greatest(expm1(usual + {change}), 0), 0) AS forecast",
+            "baseline_mdt",
+            "mdt AS actual_mdt",
+        )
     )
 
 
 def _network_states(history: DataFrame) -> dict[int, float]:
     """For each month number, how far the typical open road lay from its usual traffic."""
-    logarithm = F.log1p("mdt")
-    off_usual = logarithm - F.median(logarithm).over(Window.partitionBy("point_id", "month"))
-    return _medians(history.where("mdt > 0").select(month_number(), off_usual))
+    off_usual = f"log1p(mdt) - median(log1p(mdt)) OVER {_SAME_MONTH}"
+    return _medians(history.where("mdt > 0").selectExpr(MONTH_NUMBER, off_usual))
 
 
 def _decompose(history: DataFrame, network: dict[int, float]) -> DataFrame:
     """Add ``usual`` and ``deviation``. A closed road has no deviation to learn from."""
-    own = F.log1p("mdt") - _value_for(month_number(), network)
-    is_open = F.col("mdt") > 0
-    usual = F.median(F.when(is_open, own).otherwise(0.0))
-    return history.withColumn(
-        "usual", usual.over(Window.partitionBy("point_id", "month"))
-    ).withColumn("deviation", F.when(is_open & (F.col("usual") > 0), own - F.col("usual")))
+    return (
+        history.selectExpr("*", f"log1p(mdt) - {_value_for(MONTH_NUMBER, network)} AS own")
+        .selectExpr("*", f"median(if(mdt > 0, own, 0)) OVER {_SAME_MONTH} AS usual")
+        .selectExpr("*", "if(mdt > 0 AND usual > 0, own - usual, NULL) AS deviation")
+        .drop("own")
+    )
 
 
 def _deviations_by_season(parts: DataFrame, start: int, months: Sequence[int]) -> DataFrame:
     """Each counter's deviation in the ``lead_in`` to each season, and ``in_season``."""
-    since_lead_in = month_number() - (start - LEAD_IN_MONTHS)
-    is_lead_in = F.pmod(since_lead_in, F.lit(12)) < LEAD_IN_MONTHS
-    is_season = ~is_lead_in & F.col("month").isin(*months)
-    return parts.groupBy("point_id", (-F.floor(since_lead_in / 12)).alias("seasons_back")).agg(
-        F.median(F.when(is_lead_in, F.col("deviation"))).alias("lead_in"),
-        F.median(F.when(is_season, F.col("deviation"))).alias("in_season"),
+    since_lead_in = f"({MONTH_NUMBER} - {start - LEAD_IN_MONTHS})"
+    is_lead_in = f"pmod({since_lead_in}, 12) < {LEAD_IN_MONTHS}"
+    is_season = f"NOT {is_lead_in} AND month IN ({', '.join(map(str, months))})"
+    return parts.groupBy("point_id", F.expr(f"-floor({since_lead_in} / 12) AS seasons_back")).agg(
+        F.expr(f"median(if({is_lead_in}, deviation, NULL)) AS lead_in"),
+        F.expr(f"median(if({is_season}, deviation, NULL)) AS in_season"),
     )
 
 
 def _carry_over(deviations: DataFrame) -> float:
     """The share of a lead-in deviation that lasted into the season: a slope through the origin."""
-    lead_in, in_season = (
-        F.least(F.greatest(name, F.lit(-MAX_DEVIATION)), F.lit(MAX_DEVIATION))
+    capped = deviations.dropna().selectExpr(*[
+        f"least(greatest({name}, -{MAX_DEVIATION}), {MAX_DEVIATION}) AS {name}"
         for name in ("lead_in", "in_season")
-    )
-    sums = deviations.dropna().agg(stable_sum(lead_in * in_season), stable_sum(lead_in * lead_in))
+    ])
+    sums = capped.agg(stable_sum("lead_in * in_season"), stable_sum("lead_in * lead_in"))
     together, spread = sums.first()
     return min(max(together / spread, 0.0), 1.0) if spread else 0.0
 
@@ -104,19 +107,16 @@ def _usual_season(parts: DataFrame, months: Sequence[int]) -> DataFrame:
     by_month = parts.groupBy("point_id", "month").agg(
         F.max("usual").alias("usual"), F.max_by("mdt", "year").alias("baseline_mdt")
     )
-    level = F.median("usual").over(Window.partitionBy("point_id"))
-    shape = _medians(by_month.where("usual > 0").select("month", F.col("usual") - level))
-
-    usual = F.col("usual")
-    own_level = F.median(F.when(usual > 0, usual - _value_for(F.col("month"), shape)))
+    off_level = "usual - median(usual) OVER (PARTITION BY point_id)"
+    shape = _medians(by_month.where("usual > 0").selectExpr("month", off_level))
+    level = f"median(if(usual > 0, usual - {_value_for('month', shape)}, NULL))"
 
     def in_month(month: int) -> Column:
-        seen = F.col("month") == month
-        return F.struct(
-            F.lit(month).alias("month"),
-            F.coalesce(F.max(F.when(seen, usual)), own_level + shape.get(month, 0)).alias("usual"),
-            F.max(F.when(seen, F.col("baseline_mdt"))).alias("baseline_mdt"),
-        )
+        from_shape = f"{level} + {shape.get(month, 0.0)}D"
+        return F.expr(f"""struct(
+            {month} AS month,
+            coalesce(max(usual) FILTER (WHERE month = {month}), {from_shape}) AS usual,
+            max(baseline_mdt) FILTER (WHERE month = {month}) AS baseline_mdt)""")
 
     season = by_month.groupBy("point_id").agg(F.array(*map(in_month, months)).alias("season"))
     return season.select("point_id", F.inline("season"))
@@ -129,11 +129,11 @@ def _medians(months_and_values: DataFrame) -> dict[int, float]:
     however many counters there are, and unlike a sketch does not depend on the order of the rows.
     """
     by_month = months_and_values.toDF("month", "value").groupBy("month")
-    return dict(by_month.agg(F.median(F.rint(F.col("value") * 1000) / 1000)).collect())
+    return dict(by_month.agg(F.expr("median(rint(value * 1000) / 1000)")).collect())
 
 
-def _value_for(month: Column, values: dict[int, float]) -> Column:
-    """Look a month up in a few learned values; 0 if nothing was learned for it."""
-    first = min(values, default=0)
-    table = [values.get(number, 0.0) for number in range(first, max(values, default=0) + 1)]
-    return F.coalesce(F.get(F.lit(table), month - first), F.lit(0.0))
+def _value_for(month: str, values: dict[int, float]) -> str:
+    """SQL that looks a month up in a few learned values; 0 if nothing was learned for it."""
+    first, last = min(values, default=0), max(values, default=0)
+    table = ", ".join(f"{values.get(number, 0.0)}D" for number in range(first, last + 1))
+    return f"coalesce(get(array({table}), {month} - {first}), 0)"

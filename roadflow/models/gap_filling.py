@@ -3,18 +3,19 @@
 Within a route, traffic is modelled as a level per counter times a factor per month, such that
 estimates and observations have equal sums for every counter and for every month. The levels
 follow from the factors, so a route has one unknown per month however many counters it has. These
-are found by Newton's method, which unlike alternate scaling stays fast when counters barely overlap.
+are found by Newton's method, which unlike alternate scaling stays fast if counters barely overlap.
 """
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.periods import Calendar, month_number, month_of, year_of
+from roadflow.functions.periods import MONTH_NUMBER, Calendar, month_of, year_of
 from roadflow.models import numerics
 from roadflow.operators.blocks import add_vectors, pack_blocks, per_block
 from roadflow.operators.execution import materialize, materialize_sized
+from roadflow.operators.grid import per_member
 from roadflow.operators.joins import lookup
 
 BLOCK_SIZE = 20_000
@@ -29,43 +30,43 @@ def estimate_months(
     estimate is null where no chain of overlapping counters links the counter to the month.
     """
     numbers = history.month_numbers()
-    observations = F.map_from_entries(F.collect_list(F.struct(month_number(), "mdt")))
-    every_month = F.sequence(F.lit(numbers[0]), F.lit(numbers[-1]))
-    cells = F.transform(every_month, lambda n: F.coalesce(F.try_element_at("seen", n), F.lit(0)))
+    first, last = numbers[0], numbers[-1]
     counters = materialize(
-        usable.where(history.contains() & (F.col("mdt") > 0))
-        .groupBy("point_id")
-        .agg(observations.alias("seen"), F.sum("mdt").alias("total"))
+        per_member(usable.where(history.contains()).where("mdt > 0"), "point_id")
+        .agg(
+            F.expr(f"map_from_entries(collect_list(struct({MONTH_NUMBER}, mdt))) AS seen"),
+            F.sum("mdt").alias("total"),
+        )
         .join(assignments, "point_id")
-        .select(
-            "point_id", "route_id", "total", cells.alias("cells"),
-            (F.array_min(F.map_keys("seen")) - numbers[0]).alias("first_seen"),
+        .selectExpr(
+            "point_id",
+            "route_id",
+            "total",
+            f"transform(sequence({first}, {last}), n -> nvl(try_element_at(seen, n), 0)) AS cells",
+            f"array_min(map_keys(seen)) - {first} AS first_seen",
         )
     )
 
-    where_seen = F.zip_with(
-        "cells", "log_factors", lambda mdt, log_factor: F.signum(mdt) * F.exp(log_factor)
-    )
-    levels = lookup(counters, _fit_routes(counters, len(numbers), block_size), ["route_id"]).select(
-        "point_id",
-        "route_id",
-        (F.col("total") / F.aggregate(where_seen, F.lit(0.0), _add)).alias("level"),
-        F.get("anchors", "first_seen").alias("anchor"),
-        F.arrays_zip("cells", "log_factors", "anchors").alias("months"),
-    )
-
-    number = F.col("place") + numbers[0]
-    estimate = F.col("level") * F.exp("cell.log_factors")
+    seen_factors = "zip_with(cells, log_factors, (mdt, factor) -> if(mdt > 0, exp(factor), 0))"
+    fitted = lookup(counters, _fit_routes(counters, len(numbers), block_size), ["route_id"])
     return (
-        levels.select("*", F.posexplode("months").alias("place", "cell"))
+        fitted.selectExpr(
+            "point_id",
+            "route_id",
+            f"total / aggregate({seen_factors}, 0D, (so_far, factor) -> so_far + factor) AS level",
+            "anchors[first_seen] AS anchor",
+            "arrays_zip(cells, log_factors, anchors) AS months",
+        )
+        .selectExpr("*", "posexplode(months) AS (place, cell)")
         .where("cell.anchors >= 0")
+        .withColumn("number", F.col("place") + first)
         .select(
             "point_id",
-            year_of(number).alias("year"),
-            month_of(number).alias("month"),
+            year_of("number").alias("year"),
+            month_of("number").alias("month"),
             "route_id",
-            F.nullif("cell.cells", F.lit(0)).alias("mdt"),
-            F.when(F.col("cell.anchors") == F.col("anchor"), estimate).alias("estimate"),
+            F.expr("nullif(cell.cells, 0) AS mdt"),
+            F.expr("if(cell.anchors = anchor, level * exp(cell.log_factors), NULL) AS estimate"),
         )
     )
 
@@ -103,7 +104,7 @@ def _fit_across_blocks(blocks: DataFrame, n_months: int) -> DataFrame:
             .withColumn("step", per_block(numerics.newton_step, "moments", "anchors"))
             .select(
                 "route_id",
-                F.zip_with("log_factors", "step", _add).alias("log_factors"),
+                F.expr("zip_with(log_factors, step, (old, change) -> old + change) AS log_factors"),
                 "anchors",
                 (F.array_max("step") - F.array_min("step")).alias("moved"),
             )
@@ -111,7 +112,3 @@ def _fit_across_blocks(blocks: DataFrame, n_months: int) -> DataFrame:
         if fits.where(F.col("moved") > numerics.TOLERANCE).isEmpty():
             return fits.drop("moved")
     raise ArithmeticError(f"month factors did not settle in {numerics.MAX_STEPS} steps")
-
-
-def _add(left: Column, right: Column) -> Column:
-    return left + right

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.periods import ALL_MONTHS, Calendar
+from roadflow.operators.grid import per_member
 
 
 def seasonal_profiles(usable: DataFrame, points: DataFrame, history: Calendar) -> DataFrame:
@@ -16,8 +17,7 @@ def seasonal_profiles(usable: DataFrame, points: DataFrame, history: Calendar) -
     means = [F.expr(f"avg(mdt) FILTER (WHERE month = {m}) AS mean_{m}") for m in ALL_MONTHS]
     shares = F.array(*[F.expr(f"{name} / total") for name in months])
     return (
-        usable.where(history.contains() & (F.col("mdt") >= 0))
-        .groupBy("point_id")
+        per_member(usable.where(history.contains()).where("mdt >= 0"), "point_id")
         .agg(*means)
         .withColumn("total", F.expr(" + ".join(months)))
         .where("total > 0")

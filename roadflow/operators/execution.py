@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadflow.sources import storage
 from roadflow.sources.tables import save_table
@@ -33,6 +34,15 @@ def materialize_sized(rows: DataFrame) -> DataFrame:
     return save_table(rows, storage.join(storage.scratch_folder(rows.sparkSession), "rows"))
 
 
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later filters test as it is.
+
+    Catalyst pushes a filter below a projection by copying the projected expression into it, with
+    everything that the expression is made from. It does not do so with the output of a generator.
+    """
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

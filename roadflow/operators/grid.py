@@ -1,55 +1,77 @@
 """Making the gaps in a monthly table visible."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from roadflow.functions.periods import Calendar, month_number, month_of, year_of
+from roadflow.functions.periods import MONTH_NUMBER, Calendar, month_of, year_of
 from roadflow.operators.execution import materialize
 
 
+def per_member(figures: DataFrame, key: str) -> GroupedData:
+    """Group a table that has at most one row per member and month, in a bounded span of years.
+
+    A member's few rows are scattered over all partitions, so aggregating before the shuffle would
+    combine nothing and only make each row wider. Here the bare rows are shuffled first.
+    """
+    return figures.repartition(key).groupBy(key)
+
+
 def complete_months(
-    members: DataFrame, figures: DataFrame, key: str, measure: str, only: Calendar | None = None
+    members: DataFrame,
+    figures: DataFrame,
+    key: str,
+    only: Calendar | None = None,
+    beside: DataFrame | None = None,
 ) -> DataFrame:
     """Give every member a row for each year and each month in which any member has a figure.
 
-    Returns the members' columns with ``year``, ``month`` and ``measure``, which is null in the
-    gaps. If no member has any figure, each keeps one undated row.
+    Returns the members' columns, ``year``, ``month`` and the measures, which are null in the gaps.
+    If no member has any figure, each keeps one undated row.
 
     Args:
         members: One row per ``key``.
-        figures: At most one row per ``key``, year and month, over a bounded span of years.
+        figures: ``key``, ``year``, ``month`` and measures, as :func:`per_member` takes them.
             Figures of other keys are ignored.
         key: The column that identifies a member.
-        measure: The column of ``figures`` to carry over.
         only: Build just this part of the grid. The result equals filtering the whole grid, but
             figures outside the part are read only if it lacks a whole year or month, since
             these may then still be reported elsewhere.
+        beside: Like ``figures``, for measures that have no say in which months exist.
 
-    Each member's figures are packed into one map before the join and the grid is generated from
-    that row, so neither the gaps nor the members' columns are shuffled once per month.
+    Each member's months are packed into one map before the join and the grid is generated from
+    that row, so neither the gaps nor the members' columns are shuffled once per month. The packed
+    rows are materialised, which makes the result cheap to use more than once.
     """
-    wanted = figures if only is None else figures.where(only.contains())
-    entries = F.collect_list(F.struct(month_number(), measure))
-    packed = wanted.groupBy(key).agg(F.map_from_entries(entries).alias("_figures"))
-    packed = materialize(members.join(packed, key, "left"))
+    sources = {"_figures": figures} if beside is None else {"_figures": figures, "_beside": beside}
+    packed = members
+    for name, rows in sources.items():
+        wanted = rows if only is None else rows.where(only.contains())
+        packed = packed.join(_pack(wanted, key, name), key, "left")
+    packed = materialize(packed)
 
-    calendar = _calendar_of(packed.select(F.explode(F.map_keys("_figures"))))
+    calendar = _calendar_of(packed.selectExpr("explode(map_keys(_figures))"))
     if only is not None and calendar != only:
-        calendar = only & _calendar_of(figures.join(packed, key, "semi").select(month_number()))
-
-    generate = F.explode_outer if only is None else F.explode
-    number = F.col("_number")
-    return (
-        packed.withColumn("_number", generate(F.lit(calendar.month_numbers()).cast("array<int>")))
-        .withColumns({
-            "year": year_of(number),
-            "month": month_of(number),
-            measure: F.try_element_at("_figures", number),
-        })
-        .drop("_figures", "_number")
+        calendar = only & _calendar_of(figures.join(packed, key, "semi").selectExpr(MONTH_NUMBER))
+
+    numbers = ", ".join(map(str, calendar.month_numbers()))
+    generate = "explode_outer" if only is None else "explode"
+    grid = packed.selectExpr("*", f"{generate}(array({numbers})::ARRAY<INT>) AS _number")
+    grid = grid.withColumns({name: F.try_element_at(name, "_number") for name in sources})
+    return grid.select(
+        *members.columns,
+        year_of("_number").alias("year"),
+        month_of("_number").alias("month"),
+        *[f"{name}.*" for name in sources],
     )
 
 
+def _pack(figures: DataFrame, key: str, name: str) -> DataFrame:
+    """One row per key, with a map from month number to that month's measures."""
+    measures = ", ".join(each for each in figures.columns if each not in (key, "year", "month"))
+    entry = f"struct({MONTH_NUMBER}, struct({measures}))"
+    return per_member(figures, key).agg(F.expr(f"map_from_entries(collect_list({entry})) {name}"))
+
+
 def _calendar_of(month_numbers: DataFrame) -> Calendar:
     """The years and months in a column of month numbers, of which there are twelve a year."""
     reported = [divmod(number, 12) for (number,) in month_numbers.distinct().collect()]

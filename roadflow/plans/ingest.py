@@ -28,8 +28,7 @@ def ingest_index_responses(
     output_dir = storage.output_folder(spark, output_dir)
     landed = Inputs(spark, data_dir)["index_responses"].dropDuplicates(["response_id"])
     parsed = materialize(responses.parse_responses(landed))
-    entries = responses.accepted_entries(parsed).drop("status")
-    save_output(entries, output_dir, "response_entries", BY_YEAR)
+    save_output(responses.accepted_entries(parsed), output_dir, "response_entries", BY_YEAR)
     save_output(responses.rejected_responses(parsed), output_dir, "quarantined_responses")
     return responses.entry_rows(parsed)
 

@@ -74,7 +74,7 @@ class _Recipes:
         summer = self.settings.report_season
         winners = seasons.busiest(seasons.summarize(self._route_panel(summer)), summer.months)
         watched = seasons.summarize(self._watchlist_panel.where(summer.contains()))
-        return seasons.sheet_export(seasons.sheet(winners, watched, summer.months))
+        return seasons.sheet_export(seasons.sheet(materialize(winners), watched, summer.months))
 
     def route_index_export(self) -> DataFrame:
         return indices.route_index_export(self.saved("route_index_table"))
@@ -84,7 +84,7 @@ class _Recipes:
 
     def _route_panel(self, only: Calendar) -> DataFrame:
         point_indices = self.saved("route_point_indices").where(only.contains())
-        return series.with_indices(self._route_series(only), point_indices)
+        return materialize(series.with_indices(self._route_series(only), point_indices))
 
     @cached_property
     def _watchlist_panel(self) -> DataFrame:

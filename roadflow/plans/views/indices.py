@@ -48,8 +48,7 @@ def rounded_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of years for which each counter has indices, and for how many months."""
-    period = periods.index_period(F.col("year")).alias("index_period")
-    by_period = Study(spark, data_dir).indices.groupBy("point_id", period)
+    by_period = Study(spark, data_dir).indices.groupBy("point_id", periods.index_period())
     return by_period.agg(F.count("*").alias("n_months"))
 
 

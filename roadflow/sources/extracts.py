@@ -4,26 +4,34 @@ Every file has its own header, so Spark's CSV reader, which takes one column ord
 does not fit. Each header is reduced to a few column numbers and joined to its file's lines.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.text import MISSING_TEXT
-from roadflow.operators.execution import materialize_sized
+from roadflow.operators.execution import materialize_sized, with_computed_once
 from roadflow.operators.joins import lookup
 
 OK = "ok"
 
-_HEADER_LINE = 1
+# A cast alone would also take spaces, plus signs, exponents and words such as Infinity.
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _NUMBERS = {
-    "year": (_WHOLE_NUMBER, "int"),
-    "month": (_WHOLE_NUMBER, "int"),
-    "mdt": (_WHOLE_NUMBER, "bigint"),
-    "coverage": (_DECIMAL_NUMBER, "double"),
+    "year": (_WHOLE_NUMBER, "INT"),
+    "month": (_WHOLE_NUMBER, "INT"),
+    "mdt": (_WHOLE_NUMBER, "BIGINT"),
+    "coverage": (_DECIMAL_NUMBER, "DOUBLE"),
 }
 FIELDS = ("point_id", *_NUMBERS)
 
+_UNREADABLE = " OR ".join(f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in _NUMBERS)
+_STATUS = f"""CASE
+    WHEN NOT size(fields) <=> n_fields THEN 'field_count'
+    WHEN {_UNREADABLE} THEN 'bad_number'
+    WHEN point_id IS NOT NULL AND year IS NOT NULL AND month BETWEEN 1 AND 12 THEN '{OK}'
+    ELSE 'bad_key'
+END"""
+
 
 def parse_extracts(lines: DataFrame) -> DataFrame:
     """Every line but the headers, with its ``status`` and, if that is ``ok``, its typed values.
@@ -32,23 +40,28 @@ def parse_extracts(lines: DataFrame) -> DataFrame:
     ``bad_number`` if a number is malformed or too large, and as ``bad_key`` if it does not name a
     counter, a year and a real month. Nothing is trimmed, and no line can stop the load.
     """
-    is_header = F.col("line_no") == _HEADER_LINE
-    split = lines.withColumn("fields", F.split("line_text", ","))
-    layouts = split.where(is_header).select(
+    split = "split(line_text, ',') AS fields"
+    layouts = lines.where("line_no = 1").selectExpr("extract_id", split).selectExpr(
         "extract_id",
-        F.size("fields").alias("n_fields"),
-        *[F.array_position("fields", name).cast("int").alias(f"{name}_at") for name in FIELDS],
+        "size(fields) AS n_fields",
+        *[f"int(array_position(fields, '{name}')) - 1 AS {name}_at" for name in FIELDS],
     )
+    texts = [f"{_text_of(f'get(fields, {name}_at)')} AS {name}_text" for name in FIELDS]
+    numbers = [
+        f"if({name}_text RLIKE r'{pattern}', try_cast({name}_text AS {kind}), NULL) AS {name}"
+        for name, (pattern, kind) in _NUMBERS.items()
+    ]
     typed = (
-        lookup(lines.where(~is_header), materialize_sized(layouts), ["extract_id"])
-        .withColumn("fields", F.split("line_text", ","))
-        .withColumns({f"{name}_text": _field_text(name) for name in FIELDS})
-        .withColumns({"point_id": F.col("point_id_text"), **{n: _number(n) for n in _NUMBERS}})
-        .withColumn("status", _status())
+        lookup(lines.where("line_no != 1"), materialize_sized(layouts), ["extract_id"])
+        .selectExpr("*", split)
+        .selectExpr("*", *texts)
+        .selectExpr("*", "point_id_text AS point_id", *numbers)
+    )
+    return with_computed_once(typed, "status", F.expr(_STATUS)).selectExpr(
+        "extract_id", "line_no", "fetched_at", "status",
+        *[f"if(status = '{OK}', {name}, NULL) AS {name}" for name in FIELDS],
+        "line_text",
     )
-    accepted = F.col("status") == OK
-    values = [F.when(accepted, F.col(name)).alias(name) for name in FIELDS]
-    return typed.select("extract_id", "line_no", "fetched_at", "status", *values, "line_text")
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
@@ -61,25 +74,6 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != OK).drop(*FIELDS)
 
 
-def _field_text(name: str) -> Column:
-    """A field's text; null if the file lacks the column or the line leaves it open."""
-    text = F.get("fields", F.col(f"{name}_at") - 1)
-    return F.when(~text.isin("", MISSING_TEXT), text)
-
-
-def _number(name: str) -> Column:
-    """A cast alone would also take spaces, signs, exponents and words such as Infinity."""
-    pattern, kind = _NUMBERS[name]
-    text = F.col(f"{name}_text")
-    return F.when(text.rlike(pattern), text.try_cast(kind))
-
-
-def _status() -> Column:
-    unreadable = " OR ".join(f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in _NUMBERS)
-    has_key = "point_id IS NOT NULL AND year IS NOT NULL AND month BETWEEN 1 AND 12"
-    return (
-        F.when(~F.size("fields").eqNullSafe(F.col("n_fields")), "field_count")
-        .when(F.expr(unreadable), "bad_number")
-        .when(F.expr(has_key), OK)
-        .otherwise("bad_key")
-    )
+def _text_of(field: str) -> str:
+    """SQL for a field's text, which is null where the line leaves it open."""
+    return f"if({field} IN ('', '{MISSING_TEXT}'), NULL, {field})"

@@ -1,18 +1,23 @@
 """Raw JSON answers of the index service. An answer is accepted whole or not at all."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.operators.execution import with_computed_once
+
 OK = "ok"
 EMPTY = "empty"
 REJECTED = "rejected"
 
-# Text fields are read as variants, because a string field would take any JSON value as its text.
-_ENTRY = (
-    "month INT, day_type {text}, period {text}, index_total DOUBLE, index_total_p DOUBLE, "
-    "base_volume BIGINT, calculation_volume BIGINT"
+_ENTRIES = (
+    "ARRAY<STRUCT<month INT, day_type {text}, period {text}, index_total DOUBLE, "
+    "index_total_p DOUBLE, base_volume BIGINT, calculation_volume BIGINT>>"
 )
-_ENTRIES = f"ARRAY<STRUCT<{_ENTRY}>>"
+
+# Spark stops reading after the first JSON value. Inside an envelope, anything that trails the body
+# becomes a syntax error, a second body or an envelope that is never closed.
+_ENVELOPED_BODY = """concat('{"bodies":[', body, '],"closed":true}')"""
+# Text fields are read as variants, because a string field would take any JSON value as its text.
 _ENVELOPE = (
     f"bodies ARRAY<STRUCT<indices {_ENTRIES.format(text='VARIANT')}>>, "
     "closed BOOLEAN, damage STRING"
@@ -23,6 +28,16 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+_LIST = "get(parsed.bodies, 0).indices"
+_STATUS = f"""CASE
+    WHEN parsed.damage IS NULL AND parsed.closed AND size(parsed.bodies) = 1
+        AND forall({_LIST}, entry -> entry.month BETWEEN 1 AND 12
+            AND (schema_of_variant(entry.day_type) IN ('STRING', 'VOID')) IS NOT FALSE
+            AND (schema_of_variant(entry.period) IN ('STRING', 'VOID')) IS NOT FALSE)
+    THEN if(size({_LIST}) > 0, '{OK}', '{EMPTY}')
+    ELSE '{REJECTED}'
+END"""
+
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Each response with its ``status`` and typed ``entries``. Only a rejected one keeps ``body``.
@@ -30,51 +45,28 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     A response is rejected unless its body is one JSON object with a list ``indices`` in which
     every entry has a real month and values of the declared types. Unknown fields are ignored.
     """
-    # Spark stops reading after the first JSON value. Inside an envelope, anything that trails the
-    # body becomes a syntax error, a second body or an envelope that is never closed.
-    envelope = F.concat(F.lit('{"bodies":['), "body", F.lit('],"closed":true}'))
-    entries = F.get("parsed.bodies", 0)["indices"]
-    accepted = (
-        F.col("parsed.damage").isNull()
-        & F.col("parsed.closed")
-        & (F.size("parsed.bodies") == 1)
-        & F.forall(entries, _is_valid)
-    )
-    status = F.when(accepted, F.when(F.size(entries) > 0, OK).otherwise(EMPTY)).otherwise(REJECTED)
-    rejected = F.col("status") == REJECTED
-    return (
-        responses.withColumn("parsed", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
-        .withColumn("status", status)
-        .withColumns({
-            "entries": F.when(~rejected, entries.cast(_ENTRIES.format(text="STRING"))),
-            "body": F.when(rejected, F.col("body")),
-        })
-        .drop("parsed")
+    parsed = F.from_json(F.expr(_ENVELOPED_BODY), _ENVELOPE, _STRICT_JSON)
+    judged = with_computed_once(responses.withColumn("parsed", parsed), "status", F.expr(_STATUS))
+    return judged.selectExpr(
+        "response_id", "point_id", "year", "fetched_at", "status",
+        f"if(status = '{REJECTED}', NULL, {_LIST}::{_ENTRIES.format(text='STRING')}) AS entries",
+        f"if(status = '{REJECTED}', body, NULL) AS body",
     )
 
 
 def entry_rows(parsed: DataFrame) -> DataFrame:
     """One row per entry, numbered from 1; a response without entries gets one row numbered 0."""
     request = ["status", "point_id", "year", "fetched_at"]
-    entry_no = F.coalesce(F.col("place") + 1, F.lit(0)).alias("entry_no")
-    return parsed.select(
-        "response_id", *request, F.posexplode_outer("entries").alias("place", "entry")
-    ).select("response_id", entry_no, *request, "entry.*")
+    return parsed.selectExpr(
+        "response_id", *request, "posexplode_outer(entries) AS (place, entry)"
+    ).selectExpr("response_id", "coalesce(place + 1, 0) AS entry_no", *request, "entry.*")
 
 
 def accepted_entries(parsed: DataFrame) -> DataFrame:
     """The :func:`entry_rows` that hold an index."""
-    return entry_rows(parsed.where(F.col("status") == OK))
+    return entry_rows(parsed.where(F.col("status") == OK)).drop("status")
 
 
 def rejected_responses(parsed: DataFrame) -> DataFrame:
     """The rejected responses as they arrived, for the quarantine."""
     return parsed.where(F.col("status") == REJECTED).drop("status", "entries")
-
-
-def _is_valid(entry: Column) -> Column:
-    return entry["month"].between(1, 12) & _is_text(entry["day_type"]) & _is_text(entry["period"])
-
-
-def _is_text(value: Column) -> Column:
-    return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")

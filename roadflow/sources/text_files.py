@@ -45,7 +45,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     never_written = uuid.uuid4().hex
     return spark.read.schema(schema).options(
         **_CSV_DIALECT,
-        lineSep="\n",
         multiLine=True,
         nullValue=never_written,
         enforceSchema=False,

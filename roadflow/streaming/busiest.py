@@ -62,8 +62,8 @@ def _latest_figures(traffic: DataFrame, indices: DataFrame, settings: Settings)
     ])
     return both.groupBy("point_id").agg(
         F.max_by("mdt", "traffic_at").alias("mdt"),
-        nan_to_null(F.max_by("coverage", "traffic_at")).alias("coverage"),
-        nan_to_null(F.max_by("index_total_p", "index_at")).alias("index_total_p"),
+        F.max_by(nan_to_null("coverage"), "traffic_at").alias("coverage"),
+        F.max_by(nan_to_null("index_total_p"), "index_at").alias("index_total_p"),
     ).withColumn("mdt", F.when(is_covered(settings.min_coverage), F.col("mdt")))
 
 

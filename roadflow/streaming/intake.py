@@ -47,7 +47,7 @@ def follow_responses(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = responses.parse_responses(batch).persist()
         loaded = {
-            ENTRIES: responses.accepted_entries(parsed).drop("status"),
+            ENTRIES: responses.accepted_entries(parsed),
             QUARANTINE: responses.rejected_responses(parsed),
         }
         try:

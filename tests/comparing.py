@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB results and with rows written out by hand."""
 
+import csv
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -19,6 +20,15 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def exported(folder: Path) -> list[list[str]]:
+    """The header and then the rows of an export, as a spreadsheet program would read them."""
+    files = []
+    for path in sorted(folder.glob("part-*.csv")):
+        with path.open(encoding="utf-8", newline="") as text:
+            files.append(list(csv.reader(text)))
+    return [files[0][0], *(row for rows in files for row in rows[1:])]
+
+
 def rows_of(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """The rows of any kind of table, as tuples."""
     if isinstance(table, DataFrame):
