@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.measures import percent_change, volume_ratio
 from roadflow.operators.execution import materialize
+from roadflow.operators.grid import Monthly
 from roadflow.operators.joins import with_group_totals
 from roadflow.sources.schemas import INDEX_KEY, TRAFFIC_KEY
 
@@ -46,6 +47,39 @@ def outliers(usable: DataFrame, factor: float = 2.0, min_years: int = 4) -> Data
     )
 
 
+def index_traffic_mismatches(
+    usable: DataFrame, indices: DataFrame, tolerance: float = 10.0
+) -> DataFrame:
+    """Months whose supplied index is over ``tolerance`` points off the change in their own traffic.
+
+    The index compares only like days, so some difference is normal. A large one is what readers of
+    a comparison table notice, where both years' traffic stands next to the index.
+    """
+    year_before = Window.partitionBy("point_id", "month").orderBy("year").rangeBetween(-1, -1)
+    return (
+        usable.select(*TRAFFIC_KEY, "mdt", F.first("mdt").over(year_before).alias("previous_mdt"))
+        .where("previous_mdt > 0 AND mdt >= 0")
+        .withColumn("mdt_change", percent_change(F.try_divide("mdt", "previous_mdt")))
+        .join(indices.selectExpr(*TRAFFIC_KEY, "index_total_p AS index"), list(TRAFFIC_KEY))
+        .where(F.abs(F.col("mdt_change") - F.col("index")) > tolerance)
+    )
+
+
+def identical_series(usable: Monthly, min_months: int = 12) -> DataFrame:
+    """Counters with the very same traffic in every month, of which ``min_months`` are above 0.
+
+    They are most likely one counter under two ids, and would be weighed twice in an index. Whole
+    series are grouped, so no pairs are formed; ``first_point_id`` names each group.
+    """
+    series = usable.as_arrays("count_if(mdt > 0) AS n_months")
+    return with_group_totals(
+        materialize(series.where(F.col("n_months") >= min_months)),
+        ["mdt"],
+        F.count("*").alias("n_points"),
+        F.min("point_id").alias("first_point_id"),
+    ).where("n_points > 1").drop("mdt")
+
+
 def label_collisions(points: DataFrame) -> DataFrame:
     """The counters that share their ``roster``, ``area`` and ``point_label`` with another."""
     return with_group_totals(

@@ -1,11 +1,13 @@
 """What is missing from the monthly figures, and what still has to be fetched."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.analysis.figures import is_usable
-from roadflow.functions.periods import MONTH_NUMBER, month_of, month_start, year_of
-from roadflow.operators.grid import per_member
+from roadflow.functions.periods import month_of, month_start, year_of
+from roadflow.operators.grid import Monthly
 from roadflow.operators.reshape import stack, stack_tagged
 from roadflow.settings import Settings
 
@@ -47,29 +49,37 @@ def route_completeness(
     )
 
 
-def gaps(assignments: DataFrame, usable: DataFrame, settings: Settings) -> DataFrame:
-    """Each counter's unbroken stretches of months without a usable figure.
+def gaps(assignments: DataFrame, usable: Monthly, season_months: Sequence[int]) -> DataFrame:
+    """Each counter's unbroken stretches of months without a usable figure."""
+    return _stretches(assignments, usable, "figure IS NULL", season_months)
+
+
+def closures(assignments: DataFrame, usable: Monthly, season_months: Sequence[int]) -> DataFrame:
+    """Each counter's unbroken stretches of months in which it worked but counted no traffic."""
+    return _stretches(assignments, usable, "figure <=> 0", season_months)
+
+
+def _stretches(
+    assignments: DataFrame, usable: Monthly, condition: str, season_months: Sequence[int]
+) -> DataFrame:
+    """The longest runs of months whose ``figure`` satisfies a SQL condition, over whole years.
 
-    A gap is what lies between two neighbouring usable months. The month before the history and
-    the month after it count as usable, so that gaps at either end are found as well.
+    A run opens at such a month that follows no other, and closes at one that precedes no other.
     """
-    history = settings.traffic_history
-    numbers = history.month_numbers()
-    present = per_member(usable.where(history.contains()), "point_id").agg(
-        F.expr(f"sort_array(collect_list({MONTH_NUMBER})) AS present")
-    )
-    months = F.coalesce("present", F.array())
-    neighbours = F.arrays_zip(
-        F.array_prepend(months, numbers[0] - 1).alias("before"),
-        F.array_append(months, numbers[-1] + 1).alias("after"),
-    )
-    summer = ", ".join(map(str, settings.season_months))
+    numbers = usable.calendar.month_numbers()
+    figures = f"coalesce(mdt, array_repeat(NULL, {len(numbers)}))"
+
+    def edges(step: int) -> str:
+        is_edge = f"inside[at] AND get(inside, at + {step}) IS NOT TRUE"
+        return f"filter(sequence({numbers[0]}, {numbers[-1]}), (number, at) -> {is_edge})"
+
+    summer = ", ".join(map(str, season_months))
     summer_months = F.expr(f"filter(sequence(opens, closes), n -> n % 12 + 1 IN ({summer}))")
     return (
-        assignments.join(present, "point_id", "left")
-        .select("point_id", "route_id", F.inline(neighbours))
-        .selectExpr("point_id", "route_id", "before + 1 AS opens", "after - 1 AS closes")
-        .where("opens <= closes")
+        assignments.join(usable.as_arrays(), "point_id", "left")
+        .selectExpr("*", f"transform({figures}, figure -> {condition}) AS inside")
+        .selectExpr("*", f"{edges(-1)} AS opens", f"{edges(1)} AS closes")
+        .selectExpr("point_id", "route_id", "inline(arrays_zip(opens, closes))")
         .select(
             "point_id",
             "route_id",

@@ -39,15 +39,18 @@ def route_catalog(routes: DataFrame) -> DataFrame:
     return with_position(routes.select("route_id", "route_name"), ["route_name", "route_id"])
 
 
+def link_owners(route_links: DataFrame) -> DataFrame:
+    """Each link's route. A link that several routes share belongs to the first that lists it."""
+    return first_per_key(route_links, ["link_id"], ["link_order"]).drop("link_order")
+
+
 def route_members(register: DataFrame, route_links: DataFrame, tags: Sequence[str]) -> DataFrame:
     """The counters on a route, with ``route_id``, ``route_name``, ``length_m`` and a label.
 
-    A link that several routes share belongs to the one that lists it first. That is settled per
-    link before the join, so the join cannot multiply counters.
+    Each link's route is settled before the join, so the join cannot multiply counters.
     """
-    owners = first_per_key(route_links, ["link_id"], ["link_order"]).drop("link_order")
     linked = register.where("link_id IS NOT NULL")
-    return _labelled(lookup(linked, owners, ["link_id"], "inner"), tags)
+    return _labelled(lookup(linked, link_owners(route_links), ["link_id"], "inner"), tags)
 
 
 def with_on_route(register: DataFrame, route_links: DataFrame) -> DataFrame:
@@ -76,6 +79,21 @@ def route_points(members: DataFrame, spans: DataFrame) -> DataFrame:
     return described.select(*CATALOG_COLUMNS, *ROUTE_COLUMNS)
 
 
+def conflicting_listings(points: DataFrame, route_links: DataFrame) -> DataFrame:
+    """Later listings that would give a counter another name or route, beside the one that counts."""
+    listings = materialize(
+        lookup(points, link_owners(route_links), ["link_id"]).select(
+            "point_id", "source_order", title_case("name").alias("name"), "route_id"
+        )
+    )
+    return with_group_totals(
+        listings,
+        ["point_id"],
+        F.min_by("name", "source_order").alias("counted_name"),
+        F.min_by("route_id", "source_order").alias("counted_route_id"),
+    ).where("NOT (name <=> counted_name AND route_id <=> counted_route_id)")
+
+
 def _labelled(points: DataFrame, tags: Sequence[str]) -> DataFrame:
     cleaned = points.withColumn("name", strip_tags(F.col("name"), tags))
     return cleaned.withColumn("point_label", point_label("road", "name"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.periods import Calendar, month_name, overlay_date
-from roadflow.operators.grid import complete_months
+from roadflow.operators.grid import Monthly, complete_months
 from roadflow.operators.reshape import spread
 from roadflow.sources.schemas import TRAFFIC_KEY
 
@@ -20,28 +20,35 @@ class Roster:
 
     Attributes:
         points: One row per ``point_id``, with its ``point_label`` and ``area``.
-        traffic: Current traffic that passed the coverage test, in the roster's years.
-        indices: Current monthly indices, in the roster's years and season.
+        traffic: The current ``mdt`` that passed the coverage test, in the roster's years.
+        indices: The current :func:`index_measures`, in the roster's years and season.
     """
 
     points: DataFrame
-    traffic: DataFrame
-    indices: DataFrame
+    traffic: Monthly
+    indices: Monthly
 
     def series(self, only: Calendar | None = None) -> DataFrame:
         """Each counter's ``mdt`` in every ``year`` and ``month`` that the roster reported."""
-        return complete_months(self.points, self._mdt(), "point_id", only)
+        return complete_months(self.points, self.traffic, only)
 
     def panel(self, only: Calendar | None = None) -> DataFrame:
-        """The series with the supplied percent change as ``index``, its ratio and its volumes.
+        """The series with each month's :func:`index_measures` beside it.
 
         The series decides which months exist. A month can have an index and no ``mdt``.
         """
-        beside = _index_measures(self.indices)
-        return complete_months(self.points, self._mdt(), "point_id", only, beside)
+        return complete_months(self.points, self.traffic, only, beside=self.indices)
 
-    def _mdt(self) -> DataFrame:
-        return self.traffic.select(*TRAFFIC_KEY, "mdt")
+
+def monthly_mdt(traffic: DataFrame, calendar: Calendar) -> Monthly:
+    """The ``mdt`` of current traffic in some months."""
+    return Monthly(traffic.select(*TRAFFIC_KEY, "mdt"), "point_id", calendar)
+
+
+def index_measures(indices: DataFrame, calendar: Calendar) -> Monthly:
+    """Current indices in some months: the percent change as ``index``, its ratio and volumes."""
+    measures = "index_total", "index_total_p AS index", "base_volume", "calculation_volume"
+    return Monthly(indices.selectExpr(*TRAFFIC_KEY, *measures), "point_id", calendar)
 
 
 def route_roster_points(members: DataFrame) -> DataFrame:
@@ -49,15 +56,9 @@ def route_roster_points(members: DataFrame) -> DataFrame:
     return members.selectExpr("point_id", "point_label", "route_name AS area", "route_id")
 
 
-def with_indices(series: DataFrame, indices: DataFrame) -> DataFrame:
+def with_indices(series: DataFrame, indices: Monthly) -> DataFrame:
     """:meth:`Roster.panel` for a series that is at hand, such as a saved one."""
-    return series.join(_index_measures(indices), list(TRAFFIC_KEY), "left")
-
-
-def _index_measures(indices: DataFrame) -> DataFrame:
-    return indices.selectExpr(
-        *TRAFFIC_KEY, "index_total", "index_total_p AS index", "base_volume", "calculation_volume"
-    )
+    return series.join(indices.rows, list(TRAFFIC_KEY), "left")
 
 
 def route_series_table(series: DataFrame) -> DataFrame:

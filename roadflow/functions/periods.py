@@ -31,7 +31,7 @@ class Calendar:
     def contains(self) -> Column:
         """True where ``year`` and ``month`` lie in the calendar; Parquet scans can apply it."""
         years, months = (", ".join(map(str, values)) for values in (self.years, self.months))
-        return F.expr(f"year IN ({years}) AND month IN ({months})")
+        return F.expr(f"year IN ({years}) AND month IN ({months})" if years and months else "false")
 
     def month_numbers(self) -> list[int]:
         """The calendar's months in order, each as its :data:`MONTH_NUMBER`."""

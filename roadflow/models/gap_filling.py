@@ -11,40 +11,31 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.periods import MONTH_NUMBER, Calendar, month_of, year_of
+from roadflow.functions.periods import month_of, year_of
 from roadflow.models import numerics
 from roadflow.operators.blocks import add_vectors, pack_blocks, per_block
 from roadflow.operators.execution import materialize, materialize_sized
-from roadflow.operators.grid import per_member
+from roadflow.operators.grid import Monthly
 from roadflow.operators.joins import lookup
 
 BLOCK_SIZE = 20_000
 
 
 def estimate_months(
-    usable: DataFrame, assignments: DataFrame, history: Calendar, block_size: int = BLOCK_SIZE
+    usable: Monthly, assignments: DataFrame, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """An ``estimate`` for each observed counter in each month that its route has observed.
 
-    Observations are the figures above 0 in ``history``, whose months must be consecutive. The
-    estimate is null where no chain of overlapping counters links the counter to the month.
+    Observations are the figures above 0, over whole years. The estimate is null where no chain of
+    overlapping counters links the counter to the month.
     """
-    numbers = history.month_numbers()
-    first, last = numbers[0], numbers[-1]
+    numbers = usable.calendar.month_numbers()
     counters = materialize(
-        per_member(usable.where(history.contains()).where("mdt > 0"), "point_id")
-        .agg(
-            F.expr(f"map_from_entries(collect_list(struct({MONTH_NUMBER}, mdt))) AS seen"),
-            F.sum("mdt").alias("total"),
-        )
+        usable.where("mdt > 0")
+        .as_arrays("sum(mdt) AS total", f"min(month_number) - {numbers[0]} AS first_seen")
         .join(assignments, "point_id")
-        .selectExpr(
-            "point_id",
-            "route_id",
-            "total",
-            f"transform(sequence({first}, {last}), n -> nvl(try_element_at(seen, n), 0)) AS cells",
-            f"array_min(map_keys(seen)) - {first} AS first_seen",
-        )
+        .withColumn("cells", F.expr("transform(mdt, figure -> coalesce(figure, 0))"))
+        .drop("mdt")
     )
 
     seen_factors = "zip_with(cells, log_factors, (mdt, factor) -> if(mdt > 0, exp(factor), 0))"
@@ -59,7 +50,7 @@ def estimate_months(
         )
         .selectExpr("*", "posexplode(months) AS (place, cell)")
         .where("cell.anchors >= 0")
-        .withColumn("number", F.col("place") + first)
+        .withColumn("number", F.col("place") + numbers[0])
         .select(
             "point_id",
             year_of("number").alias("year"),

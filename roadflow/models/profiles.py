@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.periods import ALL_MONTHS, Calendar
-from roadflow.operators.grid import per_member
+from roadflow.functions.periods import ALL_MONTHS
+from roadflow.operators.grid import Monthly
 
 
-def seasonal_profiles(usable: DataFrame, points: DataFrame, history: Calendar) -> DataFrame:
+def seasonal_profiles(usable: Monthly, points: DataFrame) -> DataFrame:
     """``points`` with the ``shares`` of the twelve months in their traffic, and its ``total``.
 
     A month's traffic is its mean over the years. A counter that lacks any month, or has no
@@ -17,7 +17,8 @@ def seasonal_profiles(usable: DataFrame, points: DataFrame, history: Calendar) -
     means = [F.expr(f"avg(mdt) FILTER (WHERE month = {m}) AS mean_{m}") for m in ALL_MONTHS]
     shares = F.array(*[F.expr(f"{name} / total") for name in months])
     return (
-        per_member(usable.where(history.contains()).where("mdt >= 0"), "point_id")
+        usable.where("mdt >= 0")
+        .per_member()
         .agg(*means)
         .withColumn("total", F.expr(" + ".join(months)))
         .where("total > 0")

@@ -1,27 +1,73 @@
-"""Making the gaps in a monthly table visible."""
+"""Monthly tables as dense arrays, and as grids in which the gaps are visible."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from roadflow.functions.periods import MONTH_NUMBER, Calendar, month_of, year_of
+from roadflow.functions.periods import MONTH_NUMBER, Calendar
 from roadflow.operators.execution import materialize
 
 
-def per_member(figures: DataFrame, key: str) -> GroupedData:
-    """Group a table that has at most one row per member and month, in a bounded span of years.
+@dataclass(frozen=True)
+class Monthly:
+    """A table with at most one row per member and month, and the months of it that count.
 
-    A member's few rows are scattered over all partitions, so aggregating before the shuffle would
-    combine nothing and only make each row wider. Here the bare rows are shuffled first.
+    Attributes:
+        table: The key, ``year``, ``month`` and numeric measures.
+        key: The column that identifies a member.
+        calendar: The months that count.
     """
-    return figures.repartition(key).groupBy(key)
+
+    table: DataFrame
+    key: str
+    calendar: Calendar
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows that lie in the calendar."""
+        return self.table.where(self.calendar.contains())
+
+    @property
+    def measures(self) -> list[str]:
+        """The names of the measures."""
+        return [name for name in self.table.columns if name not in (self.key, "year", "month")]
+
+    def where(self, condition: str) -> "Monthly":
+        """The same months with only the rows that satisfy a SQL condition."""
+        return Monthly(self.table.where(condition), self.key, self.calendar)
+
+    def within(self, part: Calendar | None) -> "Monthly":
+        """The same table with only those of its months that lie in ``part``, if one is given."""
+        return self if part is None else Monthly(self.table, self.key, self.calendar & part)
+
+    def per_member(self) -> GroupedData:
+        """The rows, with ``month_number``, grouped by member. No group exceeds the calendar.
+
+        A member's few rows are scattered over all partitions, so aggregating before the shuffle
+        would combine nothing and only make each row wider. Here the bare rows are shuffled first.
+        """
+        numbered = self.rows.selectExpr("*", f"{MONTH_NUMBER} AS month_number")
+        return numbered.repartition(self.key).groupBy(self.key)
+
+    def as_arrays(self, *more_aggregates: str) -> DataFrame:
+        """One row per member, with each measure as an array over the calendar's months in order."""
+        numbers = self.calendar.month_numbers()
+
+        def array_of(measure: str) -> str:
+            cells = [f"max({measure}) FILTER (WHERE month_number = {n})" for n in numbers]
+            kind = self.table.schema[measure].dataType.simpleString()
+            return f"array({', '.join(cells)})::ARRAY<{kind}> AS {measure}"
+
+        aggregates = [*map(array_of, self.measures), *more_aggregates]
+        return self.per_member().agg(*map(F.expr, aggregates))
 
 
 def complete_months(
     members: DataFrame,
-    figures: DataFrame,
-    key: str,
+    figures: Monthly,
     only: Calendar | None = None,
-    beside: DataFrame | None = None,
+    beside: Monthly | None = None,
 ) -> DataFrame:
     """Give every member a row for each year and each month in which any member has a figure.
 
@@ -29,53 +75,62 @@ def complete_months(
     If no member has any figure, each keeps one undated row.
 
     Args:
-        members: One row per ``key``.
-        figures: ``key``, ``year``, ``month`` and measures, as :func:`per_member` takes them.
-            Figures of other keys are ignored.
-        key: The column that identifies a member.
+        members: One row per key. Figures of other keys are ignored.
+        figures: The figures that decide which years and months exist.
         only: Build just this part of the grid. The result equals filtering the whole grid, but
             figures outside the part are read only if it lacks a whole year or month, since
             these may then still be reported elsewhere.
-        beside: Like ``figures``, for measures that have no say in which months exist.
+        beside: More measures, which have no say in which months exist.
 
-    Each member's months are packed into one map before the join and the grid is generated from
+    Each member's months are packed into one row before the join and the grid is generated from
     that row, so neither the gaps nor the members' columns are shuffled once per month. The packed
     rows are materialised, which makes the result cheap to use more than once.
     """
-    sources = {"_figures": figures} if beside is None else {"_figures": figures, "_beside": beside}
-    packed = members
-    for name, rows in sources.items():
-        wanted = rows if only is None else rows.where(only.contains())
-        packed = packed.join(_pack(wanted, key, name), key, "left")
+    wanted = figures.within(only)
+    sources = [wanted] if beside is None else [wanted, beside.within(only)]
+    packed = members.join(wanted.as_arrays(*_report_masks(wanted.calendar)), figures.key, "left")
+    if beside is not None:
+        packed = packed.join(sources[1].as_arrays(), figures.key, "left")
     packed = materialize(packed)
 
-    calendar = _calendar_of(packed.selectExpr("explode(map_keys(_figures))"))
-    if only is not None and calendar != only:
-        calendar = only & _calendar_of(figures.join(packed, key, "semi").selectExpr(MONTH_NUMBER))
-
-    numbers = ", ".join(map(str, calendar.month_numbers()))
-    generate = "explode_outer" if only is None else "explode"
-    grid = packed.selectExpr("*", f"{generate}(array({numbers})::ARRAY<INT>) AS _number")
-    grid = grid.withColumns({name: F.try_element_at(name, "_number") for name in sources})
-    return grid.select(
-        *members.columns,
-        year_of("_number").alias("year"),
-        month_of("_number").alias("month"),
-        *[f"{name}.*" for name in sources],
+    reported = _reported(packed, wanted.calendar)
+    if reported != wanted.calendar and wanted.calendar != figures.calendar:
+        own_figures = figures.rows.join(packed, figures.key, "semi")
+        masks = own_figures.selectExpr(*_report_masks(figures.calendar))
+        reported = wanted.calendar & _reported(masks, figures.calendar)
+
+    generate = "inline_outer" if only is None else "inline"
+    grid = packed.selectExpr("*", f"{generate}({_cells(reported, sources)})")
+    return grid.selectExpr(*members.columns, "year", "month", *[
+        f"get({measure}, _places[{number}]) AS {measure}"
+        for number, source in enumerate(sources)
+        for measure in source.measures
+    ])
+
+
+def _report_masks(calendar: Calendar) -> list[str]:
+    """SQL aggregates with a bit for each month that has a row, one mask per year."""
+    return [
+        f"bit_or(shiftleft(1, month)) FILTER (WHERE year = {year}) AS _reported_{year}"
+        for year in calendar.years
+    ]
+
+
+def _reported(masks: DataFrame, calendar: Calendar) -> Calendar:
+    """The years and the months that any row of :func:`_report_masks` has."""
+    of_all_rows = ", ".join(f"coalesce(bit_or(_reported_{year}), 0)" for year in calendar.years)
+    (by_year,) = masks.agg(F.expr(f"array({of_all_rows})")).first()
+    return Calendar(
+        tuple(year for year, mask in zip(calendar.years, by_year) if mask),
+        tuple(month for month in calendar.months if any(mask >> month & 1 for mask in by_year)),
     )
 
 
-def _pack(figures: DataFrame, key: str, name: str) -> DataFrame:
-    """One row per key, with a map from month number to that month's measures."""
-    measures = ", ".join(each for each in figures.columns if each not in (key, "year", "month"))
-    entry = f"struct({MONTH_NUMBER}, struct({measures}))"
-    return per_member(figures, key).agg(F.expr(f"map_from_entries(collect_list({entry})) {name}"))
-
-
-def _calendar_of(month_numbers: DataFrame) -> Calendar:
-    """The years and months in a column of month numbers, of which there are twelve a year."""
-    reported = [divmod(number, 12) for (number,) in month_numbers.distinct().collect()]
-    return Calendar(
-        tuple(sorted({year for year, _ in reported})),
-        tuple(sorted({month + 1 for _, month in reported})),
-    )
+def _cells(calendar: Calendar, sources: list[Monthly]) -> str:
+    """SQL for the calendar's months, each with its place in the arrays of every source."""
+    places = [{n: place for place, n in enumerate(s.calendar.month_numbers())} for s in sources]
+    cells = [
+        f"({n // 12}, {n % 12 + 1}, array({', '.join(str(at.get(n, -1)) for at in places)}))"
+        for n in calendar.month_numbers()
+    ]
+    return f"array({', '.join(cells)})::ARRAY<STRUCT<year INT, month INT, _places ARRAY<INT>>>"

@@ -44,8 +44,7 @@ def series_gap_estimates(
 ) -> DataFrame:
     """Each route counter's months, missing ones included, as the rest of its route suggests."""
     study = Study(spark, data_dir, settings)
-    history = settings.traffic_history
-    return gap_filling.estimate_months(study.usable_traffic, study.assignments, history)
+    return gap_filling.estimate_months(study.usable_history, study.assignments)
 
 
 def summer_mdt_forecast(
@@ -53,8 +52,7 @@ def summer_mdt_forecast(
 ) -> DataFrame:
     """Each route counter's summer traffic as forecast from earlier months, and as it turned out."""
     study = Study(spark, data_dir, settings)
-    usable = study.usable_traffic.where(settings.traffic_history.contains())
-    on_routes = usable.join(study.assignments, "point_id")
+    on_routes = study.usable_history.rows.join(study.assignments, "point_id")
     return forecast.forecast_season(on_routes, settings.report_season)
 
 
@@ -64,7 +62,7 @@ def seasonal_profile_clusters(
     """Group counters by the shape of their traffic year, and save each group's mean shape."""
     study = Study(spark, data_dir, settings)
     points = study.register.select("point_id")
-    shapes = profiles.seasonal_profiles(study.usable_traffic, points, settings.traffic_history)
+    shapes = profiles.seasonal_profiles(study.usable_history, points)
     clustering = clusters.cluster_profiles(shapes, settings.season_months)
     save_output(clustering.clusters, output_dir, "cluster_profiles")
     return clustering.members
@@ -76,5 +74,5 @@ def holiday_road_scores(
     """How much each counter behaves like a route counter, to find candidates for the watchlist."""
     study = Study(spark, data_dir, settings)
     points = study.all_points.select("point_id", "on_route")
-    shapes = profiles.seasonal_profiles(study.usable_traffic, points, settings.traffic_history)
+    shapes = profiles.seasonal_profiles(study.usable_history, points)
     return scores.holiday_scores(shapes)

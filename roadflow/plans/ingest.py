@@ -7,7 +7,6 @@ from roadflow.operators.execution import materialize, run_together
 from roadflow.sources import extracts, responses, storage
 from roadflow.sources.inputs import Inputs
 from roadflow.sources.tables import BY_YEAR, save_output
-from roadflow.sources.text_files import write_csv, write_json
 
 
 def ingest_traffic_extracts(
@@ -26,30 +25,22 @@ def ingest_index_responses(
 ) -> DataFrame:
     """Save the entries of good index responses, quarantine bad ones, and return every outcome."""
     output_dir = storage.output_folder(spark, output_dir)
-    landed = Inputs(spark, data_dir)["index_responses"].dropDuplicates(["response_id"])
+    landed = responses.without_copies(Inputs(spark, data_dir)["index_responses"])
     parsed = materialize(responses.parse_responses(landed))
     save_output(responses.accepted_entries(parsed), output_dir, "response_entries", BY_YEAR)
     save_output(responses.rejected_responses(parsed), output_dir, "quarantined_responses")
     return responses.entry_rows(parsed)
 
 
-def ingest_point_register(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Hand the register over as CSV and its start times as JSON, and load both from there."""
-    output_dir = storage.output_folder(spark, output_dir)
-    landing_dir = storage.join(output_dir, "landing")
-    inputs = Inputs(spark, data_dir)
-    write_csv(inputs["points"], storage.join(landing_dir, "points.csv"))
-    write_json(inputs["point_spans"], storage.join(landing_dir, "point_spans.json"))
-    return load_point_register(spark, landing_dir, output_dir)
-
-
 def load_point_register(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save every row of a landed register with the time at which its counter's data begins."""
+    """Save every row of a landed register with the time at which its counter's data begins.
+
+    Either input may be CSV, JSON lines or Parquet. A file that lacks a declared column is refused.
+    """
     landed = Inputs(spark, data_dir)
+    landed.check(["points", "point_spans"])
     points = landed["points"]
     register = points.join(landed["point_spans"], "point_id", "left")
     register = register.select(*points.columns, "first_data_with_quality_metrics")

@@ -74,8 +74,7 @@ SELECT j.response_id, coalesce(entry_no, 0) AS entry_no, status, point_id, year,
 FROM judged j LEFT JOIN entries e ON e.response_id = j.response_id AND status = 'ok'
 """
 
-INGEST_POINT_REGISTER = "SELECT * FROM points LEFT JOIN point_spans USING (point_id)"
-LOAD_POINT_REGISTER = INGEST_POINT_REGISTER
+LOAD_POINT_REGISTER = "SELECT * FROM points LEFT JOIN point_spans USING (point_id)"
 
 INGEST_ROUTE_NETWORK = """
 SELECT route_id, routes.route_id IS NOT NULL AS in_routes, route_name,

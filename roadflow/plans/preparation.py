@@ -83,7 +83,7 @@ class _Recipes:
         return series.series_from_table(self.saved("route_monthly_series"), only)
 
     def _route_panel(self, only: Calendar) -> DataFrame:
-        point_indices = self.saved("route_point_indices").where(only.contains())
+        point_indices = series.index_measures(self.saved("route_point_indices"), only)
         return materialize(series.with_indices(self._route_series(only), point_indices))
 
     @cached_property
@@ -91,7 +91,7 @@ class _Recipes:
         """The watchlist's indices are not among the saved tables, and two outputs need them."""
         summers = self.settings.compared_seasons
         traffic = series.series_from_table(self.saved("watchlist_monthly_series"), summers)
-        point_indices = self.study.watchlist_roster.indices.where(summers.contains())
+        point_indices = self.study.watchlist_roster.indices.within(summers)
         return materialize(series.with_indices(traffic, point_indices))
 
 

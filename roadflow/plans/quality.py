@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.analysis import anomalies, completeness, figures, validation
+from roadflow.analysis import anomalies, completeness, figures, register, validation
 from roadflow.operators.execution import run_together
 from roadflow.operators.reshape import stack_tagged
 from roadflow.plans.study import Study
@@ -52,6 +52,27 @@ def traffic_outliers(
     return anomalies.outliers(Study(spark, data_dir, settings).usable_traffic)
 
 
+def index_traffic_mismatch(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Months whose supplied index tells another story than their traffic in the two years."""
+    study = Study(spark, data_dir, settings)
+    return anomalies.index_traffic_mismatches(study.usable_traffic, study.indices)
+
+
+def duplicate_series_points(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Different ids with identical monthly traffic, which an index would weigh twice."""
+    return anomalies.identical_series(Study(spark, data_dir, settings).usable_history)
+
+
+def register_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated register rows that are ignored although they would rename or move a counter."""
+    inputs = Inputs(spark, data_dir)
+    return register.conflicting_listings(inputs["points"], inputs["route_links"])
+
+
 def label_collisions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -74,7 +95,13 @@ def route_data_completeness(
 def series_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each route counter's stretches without a usable figure, and the summer months they cost."""
     study = Study(spark, data_dir, settings)
-    return completeness.gaps(study.assignments, study.usable_traffic, settings)
+    return completeness.gaps(study.assignments, study.usable_history, settings.season_months)
+
+
+def road_closures(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """When each route counter's road was closed, as opposed to the counter being out of order."""
+    study = Study(spark, data_dir, settings)
+    return completeness.closures(study.assignments, study.usable_history, settings.season_months)
 
 
 def refetch_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from roadflow.plans.study_sql import (
     ASSIGNMENTS,
+    MONTHLY_INDICES,
     ROUTE_MEMBERS,
+    TITLE,
     TRAFFIC,
     USABLE_TRAFFIC,
     WATCHLIST_MEMBERS,
@@ -61,6 +63,35 @@ FROM ({USABLE_TRAFFIC}) WHERE mdt > 0 WINDOW w AS (PARTITION BY point_id, month)
 QUALIFY n_years >= 4 AND (mdt > 2 * usual_mdt OR 2 * mdt < usual_mdt)
 """
 
+INDEX_TRAFFIC_MISMATCH = f"""
+SELECT point_id, year, month, mdt, previous_mdt, (mdt / previous_mdt - 1) * 100 AS mdt_change,
+    index_total_p AS index
+FROM ({USABLE_TRAFFIC})
+NATURAL JOIN (SELECT point_id, year + 1 AS year, month, mdt AS previous_mdt FROM ({USABLE_TRAFFIC}))
+JOIN ({MONTHLY_INDICES}) USING (point_id, year, month)
+WHERE previous_mdt > 0 AND mdt >= 0 AND abs(mdt_change - index) > 10
+"""
+
+DUPLICATE_SERIES_POINTS = f"""
+SELECT point_id, n_months, count(*) OVER w AS n_points, min(point_id) OVER w AS first_point_id
+FROM (
+    SELECT point_id, count(*) FILTER (mdt > 0) AS n_months,
+        list([year, month, mdt] ORDER BY year, month) AS series
+    FROM ({USABLE_TRAFFIC}) WHERE year BETWEEN 2018 AND 2022 GROUP BY point_id)
+WHERE n_months >= 12 WINDOW w AS (PARTITION BY series) QUALIFY n_points > 1
+"""
+
+REGISTER_CONFLICTS = f"""
+WITH listings AS (
+    SELECT point_id, source_order, {TITLE} AS name,
+        (SELECT arg_min(route_id, link_order) FROM route_links l WHERE l.link_id = p.link_id)
+            AS route_id
+    FROM points p)
+SELECT *, first_value(name) OVER w AS counted_name, first_value(route_id) OVER w AS counted_route_id
+FROM listings WINDOW w AS (PARTITION BY point_id ORDER BY source_order)
+QUALIFY name IS DISTINCT FROM counted_name OR route_id IS DISTINCT FROM counted_route_id
+"""
+
 LABEL_COLLISIONS = f"""
 SELECT *, count(*) OVER w AS n_points, min(point_id) OVER w AS first_point_id
 FROM (
@@ -95,14 +126,20 @@ SELECT route_id, year, count(DISTINCT point_id) AS n_points,
 FROM classes GROUP BY ALL
 """
 
-SERIES_GAPS = f"""
-SELECT point_id, route_id, min(first_day) AS first_month, max(first_day) AS last_month,
-    count(*)::INT AS n_months, (count(*) FILTER (month IN (6, 7, 8)))::INT AS n_summer_months
-FROM (
-    SELECT *, n - row_number() OVER (PARTITION BY point_id ORDER BY n) AS stretch
-    FROM ({_ROUTE_POINT_MONTHS}) WHERE NOT usable)
-GROUP BY point_id, route_id, stretch
-"""
+
+def _stretches(condition: str) -> str:
+    return f"""
+    SELECT point_id, route_id, min(first_day) AS first_month, max(first_day) AS last_month,
+        count(*)::INT AS n_months, (count(*) FILTER (month IN (6, 7, 8)))::INT AS n_summer_months
+    FROM (
+        SELECT *, n - row_number() OVER (PARTITION BY point_id ORDER BY n) AS stretch
+        FROM ({_ROUTE_POINT_MONTHS}) WHERE {condition})
+    GROUP BY point_id, route_id, stretch
+    """
+
+
+SERIES_GAPS = _stretches("NOT usable")
+ROAD_CLOSURES = _stretches("usable AND mdt = 0")
 
 
 def _unsettled(source: str, table: str, first_route_year: int) -> str:

@@ -1,14 +1,14 @@
 """Monthly traffic and supplied indices of single counters."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadflow.analysis import register, report, series
 from roadflow.operators.execution import run_together
 from roadflow.operators.reshape import stack_tagged
 from roadflow.plans.study import Study
 from roadflow.settings import DEFAULTS, Settings
-from roadflow.sources.schemas import TRAFFIC_KEY
 from roadflow.sources.tables import BY_YEAR, save_output
 
 
@@ -42,9 +42,7 @@ def watchlist_point_indices(
 ) -> DataFrame:
     """The supplied summer indices and volumes of every watchlist counter."""
     roster = Study(spark, data_dir, settings).watchlist_roster
-    return roster.indices.join(roster.points, "point_id", "semi").select(
-        *TRAFFIC_KEY, F.col("index_total_p").alias("index"), "base_volume", "calculation_volume"
-    )
+    return roster.indices.rows.join(roster.points, "point_id", "semi").drop("index_total")
 
 
 def point_month_panel(
@@ -69,11 +67,9 @@ def monthly_series_wide(
     ``position`` picks one route by its number in the catalogue.
     """
     study = Study(spark, data_dir, settings)
-    points = study.route_members
+    points = study.route_members.select("route_name", "point_id", "name", "road")
+    long = replace(study.route_roster, points=points).series()
     if position is not None:
         catalog = register.route_catalog(study.inputs["routes"])
-        points = report.in_sections(points, catalog, position)
-    described = points.select("route_name", "point_id", "name", "road")
-    long = study.route_roster.series()
-    wide = series.months_as_columns(long.select(*TRAFFIC_KEY, "mdt"), settings.season_months[-1])
-    return described.join(wide, "point_id").select(*described.columns, *wide.columns[1:])
+        long = report.in_sections(long, catalog, position).drop("position")
+    return series.months_as_columns(long, settings.season_months[-1])

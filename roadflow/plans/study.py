@@ -5,8 +5,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.analysis import figures, register
-from roadflow.analysis.series import Roster, route_roster_points
+from roadflow.analysis.series import Roster, index_measures, monthly_mdt, route_roster_points
 from roadflow.functions.periods import Calendar
+from roadflow.operators.grid import Monthly
 from roadflow.settings import DEFAULTS, Settings
 from roadflow.sources.inputs import Inputs
 from roadflow.sources.schemas import INDEX_MEASURES, TRAFFIC_KEY
@@ -65,6 +66,11 @@ class Study:
         """The current figures that pass the coverage test and have an ``mdt``."""
         return self.traffic.where(figures.is_usable(self.settings.min_coverage))
 
+    @cached_property
+    def usable_history(self) -> Monthly:
+        """The usable ``mdt`` of all counters, in the years that routes are reported for."""
+        return monthly_mdt(self.usable_traffic, self.settings.traffic_history)
+
     @cached_property
     def indices(self) -> DataFrame:
         """The latest fetch of every all-day monthly index."""
@@ -88,17 +94,19 @@ class Study:
     @cached_property
     def watchlist_roster(self) -> Roster:
         """The watchlist counters and their shorter history."""
-        years = self.settings.watchlist_years
-        summers = Calendar(years, self.settings.season_months)
-
+        settings = self.settings
         # Not needed for the result. While the watchlist is small enough to broadcast, Spark moves
-        # this join ahead of the search for the latest fetch and so skips all other counters.
-        def watched(rows: DataFrame, calendar: Calendar) -> DataFrame:
-            watchlist = self.inputs["watchlist"]
-            return rows.where(calendar.contains()).join(watchlist, "point_id", "semi")
-
-        traffic = watched(self.covered_traffic, Calendar(years))
-        return Roster(self.watchlist_members, traffic, watched(self.indices, summers))
+        # these joins ahead of the search for the latest fetch and so skips all other counters.
+        watchlist = self.inputs["watchlist"]
+        traffic = self.traffic.join(watchlist, "point_id", "semi")
+        indices = self.indices.join(watchlist, "point_id", "semi")
+
+        covered = traffic.where(figures.is_covered(settings.min_coverage))
+        return Roster(
+            self.watchlist_members,
+            monthly_mdt(covered, Calendar(settings.watchlist_years)),
+            index_measures(indices, Calendar(settings.watchlist_years, settings.season_months)),
+        )
 
     def route_indices_of(self, members: DataFrame) -> DataFrame:
         """:attr:`route_indices` for route counters that are at hand, such as saved ones."""
@@ -107,5 +115,8 @@ class Study:
 
     def route_roster_of(self, members: DataFrame) -> Roster:
         """:attr:`route_roster` for route counters that are at hand, such as saved ones."""
-        traffic = self.covered_traffic.where(self.settings.traffic_history.contains())
-        return Roster(route_roster_points(members), traffic, self.season_indices)
+        return Roster(
+            route_roster_points(members),
+            monthly_mdt(self.covered_traffic, self.settings.traffic_history),
+            index_measures(self.indices, self.settings.index_history),
+        )

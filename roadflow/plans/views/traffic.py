@@ -46,7 +46,7 @@ def labelled_traffic(
 ) -> DataFrame:
     """Each route counter's covered months before gaps are filled; one empty row if it has none."""
     roster = Study(spark, data_dir, settings).route_roster
-    months = roster.points.join(roster.traffic, "point_id", "left")
+    months = roster.points.join(roster.traffic.rows, "point_id", "left")
     return months.select("point_label", *TRAFFIC_KEY, "mdt")
 
 
@@ -102,8 +102,8 @@ def chart_legend(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def record_months(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The counter and month with the most traffic under each route name. Ties stay."""
     roster = Study(spark, data_dir, settings).route_roster
-    months = roster.points.join(roster.traffic, "point_id").select("area", *TRAFFIC_KEY, "mdt")
-    return top_per_group(months, ["area"], "mdt")
+    months = roster.points.join(roster.traffic.rows, "point_id")
+    return top_per_group(materialize(months.select("area", *TRAFFIC_KEY, "mdt")), ["area"], "mdt")
 
 
 def route_comparison(

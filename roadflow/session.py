@@ -13,6 +13,8 @@ RECOMMENDED = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A whole run compiles several hundred classes, and the default cache holds a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

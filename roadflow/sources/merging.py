@@ -66,7 +66,7 @@ def merge_responses(table: KeyedTable, raw_responses: DataFrame) -> int:
     strictly later than all that is stored for them. Keys that it lacks are deleted, and of a key
     that it repeats the last entry counts. Returns the version of the commit.
     """
-    parsed = responses.parse_responses(raw_responses).drop("body")
+    parsed = responses.parse_responses(responses.without_copies(raw_responses)).drop("body")
     accepted = parsed.where(F.col("status") != responses.REJECTED)
     newest = materialize_sized(last_per_key(accepted, _REQUEST, ["fetched_at", "response_id"]))
 

@@ -39,6 +39,11 @@ _STATUS = f"""CASE
 END"""
 
 
+def without_copies(responses: DataFrame) -> DataFrame:
+    """Each response once, however often it landed. This also spreads the parsing over tasks."""
+    return responses.dropDuplicates(["response_id"])
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Each response with its ``status`` and typed ``entries``. Only a rejected one keeps ``body``.
 

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from roadflow.analysis.series import monthly_mdt
 from roadflow.functions.periods import Calendar
 from roadflow.models.clusters import cluster_profiles
 from roadflow.models.forecast import forecast_season
@@ -99,9 +100,8 @@ class TestGapEstimates:
         figures = [(each, 2020 + n // 12, n % 12 + 1, mdt) for (each, n), mdt in observed.items()]
         routes = {(each, int(each[0])) for each, _ in observed}
         rows = estimate_months(
-            frame(spark, FIGURES, figures),
+            monthly_mdt(frame(spark, FIGURES, figures), self.HISTORY),
             frame(spark, "point_id string, route_id long", routes),
-            self.HISTORY,
             block_size,
         ).collect()
         cells = {(row.point_id, (row.year - 2020) * 12 + row.month - 1): row for row in rows}

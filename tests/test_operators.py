@@ -13,7 +13,7 @@ from roadflow.operators import graph, reshape
 from roadflow.operators.blocks import add_vectors, pack_blocks
 from roadflow.operators.dedup import first_per_key, last_per_key
 from roadflow.operators.execution import run_together
-from roadflow.operators.grid import complete_months
+from roadflow.operators.grid import Monthly, complete_months
 from roadflow.operators.ordering import with_position, with_position_in_group
 from roadflow.operators.ranking import top_per_group
 from roadflow.operators.versions import version_history
@@ -82,7 +82,10 @@ class TestGrid:
         beside = frame(spark, "id string, year int, month int, extra int", [
             ("a", 2022, 7, 9), ("a", 2022, 8, 9),
         ])
-        return complete_months(members, figures, "id", only, beside)
+        history, summer = Calendar((2020, 2021, 2022)), Calendar((2022,), (7, 8))
+        return complete_months(
+            members, Monthly(figures, "id", history), only, Monthly(beside, "id", summer)
+        )
 
     def test_years_and_months_are_those_of_the_members_own_figures(self, spark):
         known = {("a", 2021, 7): (1, None), ("a", 2022, 7): (None, 9)}
@@ -94,6 +97,11 @@ class TestGrid:
         part = self.grid(spark, self.FIGURES, Calendar((2020, 2022), (7, 8)))
         assert_rows(part, [("a", 2022, 7, None, 9), ("silent", 2022, 7, None, None)])
 
+    def test_a_part_may_lie_outside_either_calendar(self, spark):
+        part = self.grid(spark, self.FIGURES, Calendar((2021,), (7,)))
+        assert_rows(part, [("a", 2021, 7, 1, None), ("silent", 2021, 7, None, None)])
+        assert_rows(self.grid(spark, self.FIGURES, Calendar((1999,))), [])
+
     def test_without_figures_each_member_keeps_one_undated_row(self, spark):
         assert_rows(self.grid(spark, []), [(each, *[None] * 4) for each in ("a", "silent")])
         assert_rows(self.grid(spark, [], Calendar((2022,), (7,))), [])
