@@ -18,7 +18,7 @@ def link_uses(route_links: DataFrame) -> DataFrame:
 
 
 def link_claims(route_links: DataFrame) -> DataFrame:
-    """:func:`link_uses` with the link's ``n_routes``, and whether it is ``assigned`` to this one."""
+    """:func:`link_uses` with the link's ``n_routes``, and whether this one is ``assigned`` it."""
     rivals = F.count("*").alias("n_routes"), F.min("first_link_order").alias("winning_order")
     return (
         with_group_totals(materialize(link_uses(route_links)), ["link_id"], *rivals)

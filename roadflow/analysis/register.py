@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.text import point_label, road_of, strip_tags, title_case
 from roadflow.operators.dedup import first_per_key
 from roadflow.operators.execution import materialize
-from roadflow.operators.joins import lookup
+from roadflow.operators.joins import lookup, with_group_totals
 from roadflow.operators.ordering import with_position
 from roadflow.operators.reshape import first_seen_lists
 
@@ -80,7 +80,7 @@ def route_points(members: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def conflicting_listings(points: DataFrame, route_links: DataFrame) -> DataFrame:
-    """Later listings that would give a counter another name or route, beside the one that counts."""
+    """Later listings that would give a counter another name or route, beside the first."""
     listings = materialize(
         lookup(points, link_owners(route_links), ["link_id"]).select(
             "point_id", "source_order", title_case("name").alias("name"), "route_id"

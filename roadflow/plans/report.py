@@ -34,7 +34,7 @@ def build_report(
     """Write the report's seven tables from the prepared tables alone, and return its outline.
 
     The printed tables are also published as CSV under their printed headers. Settings are those of
-    the preparation, and ``report_date`` defaults to today. Nothing is written if a table is missing.
+    the preparation, and ``report_date`` defaults to today. A missing table stops it at once.
     """
     folder = PreparedFolder.open(spark, prepared_dir)
     folder.require(Output(TABLE, name) for name in NEEDED_TABLES)

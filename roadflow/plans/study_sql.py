@@ -6,7 +6,7 @@ read the raw tables by name and favour the plainest formulation over the one tha
 
 
 def half_even(value: str, decimals: int) -> str:
-    """SQL that rounds the decimal text of a double, with ties going to even."""
+    """SQL for a double rounded by its decimal text, with ties going to even."""
     scaled = f"(({value})::VARCHAR::DECIMAL(36, 20) * {10 ** decimals})"
     nearest = f"if({scaled} - floor({scaled}) = 0.5, 2 * round({scaled} * 0.5), round({scaled}))"
     return f"if(abs({value}) < 1e15, {nearest}::DOUBLE / {10 ** decimals}, {value})"

@@ -130,7 +130,7 @@ def printed_figures(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def route_summers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each route counter's mean summer traffic, null if a month is, and its months with an index."""
+    """Each route counter's mean summer traffic, null if a month is, and its count of indices."""
     panel = Study(spark, data_dir, settings).route_roster.panel(settings.report_season)
     return seasons.summarize(panel).select("area", "point_id", "mean_mdt", "n_months")
 

@@ -124,7 +124,7 @@ class TestGapEstimates:
         assert self.estimates(spark, observed, block_size) == pytest.approx(expected, rel=1e-6)
 
     def test_a_long_thin_chain_is_followed_and_an_island_is_not(self, spark):
-        chain = {(f"1-{n}", n + step): (100 * (n + 1)) << step for n in range(30) for step in (0, 1)}
+        chain = {(f"1-{n}", n + step): 100 * (n + 1) << step for n in range(30) for step in (0, 1)}
         found = self.estimates(spark, chain | {("1-island", 33): 7, ("1-closed", 34): 0})
         assert len(found) == 31 * 32
         assert found["1-0", 30] == pytest.approx(100 * 2**30, rel=1e-6)
@@ -140,7 +140,8 @@ class TestForecast:
                 max(mdt) FILTER (year = 2022)
             FROM (
                 FROM ({study_sql.ROUTE_SERIES})
-                QUALIFY bool_or(mdt >= 0 AND (year, month) < (2022, 6)) OVER (PARTITION BY point_id))
+                QUALIFY bool_or(mdt >= 0 AND (year, month) < (2022, 6))
+                    OVER (PARTITION BY point_id))
             WHERE month BETWEEN 6 AND 8 GROUP BY ALL""", generated_dir))
         table = rows.toArrow().to_pandas()
         assert np.isfinite(table.forecast).all() and (table.forecast >= 0).all()

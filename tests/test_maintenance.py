@@ -75,7 +75,9 @@ def test_a_committed_version_cannot_be_written_again(table):
         table.commit(changes(table), version=0)
 
 
-@pytest.mark.parametrize("job", [maintenance.monthly_traffic_upsert, maintenance.point_index_upsert])
+@pytest.mark.parametrize(
+    "job", [maintenance.monthly_traffic_upsert, maintenance.point_index_upsert]
+)
 def test_merging_the_same_batch_again_changes_no_figure(spark, awkward_dir, tmp_path, job):
     first, second = (rows_of(job(spark, awkward_dir, str(tmp_path))) for _ in range(2))
     assert_rows([row[:-1] for row in second], [row[:-1] for row in first])
@@ -100,7 +102,7 @@ def test_a_newer_response_replaces_its_whole_counter_and_year(spark, tmp_path):
     ])
 
 
-def test_revisions_can_be_applied_twice_and_keep_the_published_edition(spark, awkward_dir, tmp_path):
+def test_revisions_can_be_repeated_and_keep_the_published_edition(spark, awkward_dir, tmp_path):
     first = rows_of(maintenance.route_index_revisions(spark, awkward_dir, output_dir=str(tmp_path)))
     published = files_in(tmp_path / "route_index_editions" / "snapshots")
     second = maintenance.route_index_revisions(spark, awkward_dir, output_dir=str(tmp_path))

@@ -36,7 +36,7 @@ def test_the_chosen_row_is_taken_whole(spark):
     )
 
 
-@given(st.lists(st.tuples(st.sampled_from([None, "", "a", "b"]), st.sampled_from([None, -1, 0, 1]))))
+@given(st.lists(st.tuples(st.sampled_from([None, "", "a", "b"]), st.none() | st.integers(-1, 1))))
 def test_top_per_group_keeps_ties_and_groups_of_nulls(spark, rows):
     def highest(key):
         return max((n for other, n in rows if other == key and n is not None), default=None)
@@ -148,7 +148,8 @@ def neighbours_of(memberships) -> dict[int, set[int]]:
 @pytest.mark.parametrize("max_paired_hub", [1, 3, 100])
 def test_neighbours_are_counted_exactly_with_or_without_listing_them(spark, max_paired_hub):
     memberships = random_memberships(2)
-    counts = graph.neighbour_counts(frame(spark, "node long, hub long", memberships), max_paired_hub)
+    table = frame(spark, "node long, hub long", memberships)
+    counts = graph.neighbour_counts(table, max_paired_hub)
     assert_rows(counts, [(node, len(near)) for node, near in neighbours_of(memberships).items()])
 
 

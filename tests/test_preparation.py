@@ -96,7 +96,9 @@ def test_the_report_needs_only_the_prepared_tables(spark, two_month_run, tmp_pat
     assert exported(tmp_path / "indices_network.csv")[0][1:] == ["juni", "juli", "juni - juli"]
 
     outline = report.build_report(spark, two_month_run, tmp_path)
-    assert_rows(outline, [(1, 1, "Alfa", 3, 6, 2), (2, 2, "Beta", 2, 2, 1), (3, 3, "Gamma", 0, 0, 0)])
+    assert_rows(outline, [
+        (1, 1, "Alfa", 3, 6, 2), (2, 2, "Beta", 2, 2, 1), (3, 3, "Gamma", 0, 0, 0),
+    ])
     ((_, updated),) = rows_of(spark.read.parquet(str(tmp_path / "report_summary")))
     assert updated.endswith(str(date.today().year))
 
