@@ -94,5 +94,6 @@ def _with_unknown_point(rows: DataFrame, points: DataFrame) -> DataFrame:
     The rows are joined to the unknown ids, not to the register. Those are usually few enough to
     be broadcast, and then no raw row is shuffled.
     """
-    unknown = materialize_sized(rows.select("point_id").distinct().join(points, "point_id", "anti"))
+    used, registered = (table.select("point_id").distinct() for table in (rows, points))
+    unknown = materialize_sized(used.join(registered, "point_id", "anti"))
     return lookup(rows, unknown.withColumn("unknown_point", F.lit(True)), ["point_id"])

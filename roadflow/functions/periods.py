@@ -55,13 +55,14 @@ def month_of(number: str) -> Column:
 
 
 def month_start(year: Column | str, month: Column | str) -> Column:
-    """The first day of a month."""
-    return F.make_date(year, month, F.lit(1))
+    """The first day of a month; null if there is no such month."""
+    midnight = [F.lit(0)] * 3
+    return F.try_make_timestamp_ntz(year, month, F.lit(1), *midnight).cast("date")
 
 
 def overlay_date(month: Column | str) -> Column:
     """The first day of the month in :data:`OVERLAY_YEAR`."""
-    return month_start(F.lit(OVERLAY_YEAR), month)
+    return F.make_date(F.lit(OVERLAY_YEAR), month, F.lit(1))
 
 
 def days_in_month(year: Column | str, month: Column | str) -> Column:
@@ -76,9 +77,9 @@ def month_name(month: int, short: bool = False) -> str:
 
 
 def month_label(month: Column, short: bool = False) -> Column:
-    """:func:`month_name` for a column of months."""
+    """:func:`month_name` for a column of months; null if there is no such month."""
     names = ", ".join(f"'{month_name(each, short)}'" for each in ALL_MONTHS)
-    return F.element_at(F.expr(f"array({names})"), month)
+    return F.get(F.expr(f"array({names})"), month - 1)
 
 
 def season_name(months: Sequence[int], short: bool = False) -> str:

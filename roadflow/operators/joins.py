@@ -1,10 +1,28 @@
 """Joins on keys that may be hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+# What a row costs in a broadcast hash table beyond the text of its key.
+_ROW_OVERHEAD_BYTES = 64
+
+
+def early_filter(
+    ids: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES
+) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops the rows of other ids before any shuffle, if that can be done cheaply.
+
+    The ids are measured now. If they fit ``max_bytes`` they are broadcast. If not, the step keeps
+    every row, so the caller must still join on the ids later, once hot keys have been reduced.
+    """
+    (size,) = ids.selectExpr(f"sum(octet_length({key}) + {_ROW_OVERHEAD_BYTES})").first()
+    if (size or 0) > max_bytes:
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(ids.select(key)), key, "semi")
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may be very common, to ``table``. Null matches null.

@@ -53,6 +53,7 @@ def ingest_route_network(
     """Save route geometry, names and links as separate tables, and describe what they hold."""
     output_dir = storage.output_folder(spark, output_dir)
     inputs = Inputs(spark, data_dir)
+    inputs.check(["routes", "route_links"])
     tables = {
         "route_geometry": inputs["routes"].select("route_id", "geometry"),
         "route_names": inputs["routes"].select("route_id", "route_name"),

@@ -54,7 +54,7 @@ def refresh_one_year(
     """
     study = Study(spark, data_dir, settings)
     path = storage.join(storage.output_folder(spark, output_dir), "route_traffic")
-    fetches = study.inputs["monthly_traffic"].where(settings.traffic_history.contains())
+    fetches = study.inputs["monthly_traffic"].where(F.col("year").isin(*settings.traffic_years))
 
     def route_traffic(known: DataFrame) -> DataFrame:
         covered = figures.current_traffic(known).where(figures.is_covered(settings.min_coverage))

@@ -5,7 +5,6 @@ from collections.abc import Callable, Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadflow.analysis import comparisons, indices, register, seasons, series
 from roadflow.functions.periods import Calendar
@@ -175,13 +174,13 @@ def _read_back(folder: PreparedFolder, reused: Collection[Output]) -> DataFrame:
 
     def measure(output: Output) -> DataFrame:
         rows = folder.read(output)
-        traffic = next((name for name in rows.columns if name.lower() == "mdt"), F.lit(None))
-        return rows.agg(
-            F.lit(output.kind).alias("kind"),
-            F.lit(output.name).alias("output_name"),
-            F.lit(output in reused).alias("reused"),
-            F.count("*").alias("n_rows"),
-            F.sum(traffic).cast("bigint").alias("mdt_sum"),
+        traffic = next((name for name in rows.columns if name.lower() == "mdt"), "NULL")
+        return rows.selectExpr(
+            f"'{output.kind}' AS kind",
+            f"'{output.name}' AS output_name",
+            f"{output in reused} AS reused",
+            "count(*) AS n_rows",
+            f"bigint(sum({traffic})) AS mdt_sum",
         )
 
-    return stack(map(measure, OUTPUTS))
+    return stack(run_together(folder.spark, measure, OUTPUTS))

@@ -8,6 +8,7 @@ from roadflow.analysis import figures, register
 from roadflow.analysis.series import Roster, index_measures, monthly_mdt, route_roster_points
 from roadflow.functions.periods import Calendar
 from roadflow.operators.grid import Monthly
+from roadflow.operators.joins import early_filter
 from roadflow.settings import DEFAULTS, Settings
 from roadflow.sources.inputs import Inputs
 from roadflow.sources.schemas import INDEX_MEASURES, TRAFFIC_KEY
@@ -16,8 +17,8 @@ from roadflow.sources.schemas import INDEX_MEASURES, TRAFFIC_KEY
 class Study:
     """One folder of raw inputs seen through one set of settings.
 
-    Every attribute is a lazy plan. A query reads only the tables, columns and years that it ends
-    up using, since filters on year and month pass through to the scans.
+    The attributes are plans, not results. A query reads only the tables, columns and years that
+    it ends up using, since filters on year and month pass through to the scans.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
@@ -95,12 +96,9 @@ class Study:
     def watchlist_roster(self) -> Roster:
         """The watchlist counters and their shorter history."""
         settings = self.settings
-        # Not needed for the result. While the watchlist is small enough to broadcast, Spark moves
-        # these joins ahead of the search for the latest fetch and so skips all other counters.
-        watchlist = self.inputs["watchlist"]
-        traffic = self.traffic.join(watchlist, "point_id", "semi")
-        indices = self.indices.join(watchlist, "point_id", "semi")
-
+        watched = early_filter(self.inputs["watchlist"], "point_id")
+        traffic = figures.current_traffic(watched(self.inputs["monthly_traffic"]))
+        indices = figures.monthly_indices(watched(self.inputs["point_indices"]))
         covered = traffic.where(figures.is_covered(settings.min_coverage))
         return Roster(
             self.watchlist_members,

@@ -34,7 +34,7 @@ def index(where: str = "true") -> str:
 
 def index_text(value: str) -> str:
     """SQL for an index as it is printed."""
-    return f"(if({value} < 0, '-', '') || printf('%.1f', {half_even(f'abs({value})', 1)}))"
+    return f"(if(signbit({value}), '-', '') || printf('%.1f', {half_even(f'abs({value})', 1)}))"
 
 
 def mdt_text(value: str) -> str:

@@ -1,14 +1,17 @@
 """The raw input tables in one folder."""
 
 from collections.abc import Iterable
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from roadflow.operators.execution import run_together
 from roadflow.sources import storage
 from roadflow.sources.schemas import INPUTS, schema_problems
 from roadflow.sources.tables import load_table
-from roadflow.sources.text_files import read_csv, read_json
+from roadflow.sources.text_files import csv_header, read_csv, read_json
 
 _READERS = {"parquet": load_table, "csv": read_csv, "json": read_json}
 
@@ -20,16 +23,20 @@ class InputError(ValueError):
 class Inputs:
     """Reads ``inputs["points"]`` from ``points.parquet``, ``points.csv`` or ``points.json``.
 
-    Each may be a file or a folder of files. Types always come from the declared schema.
+    Each may be a file or a folder of files. Types always come from the declared schema. A table's
+    files are listed once, so that all uses of it see the same rows even while more files land.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder)
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        file_format, path = self._find(name)
-        return _READERS[file_format](self.spark, path, INPUTS[name])
+        if name not in self._opened:
+            file_format, path = self._find(name)
+            self._opened[name] = _READERS[file_format](self.spark, path, INPUTS[name])
+        return self._opened[name]
 
     def __contains__(self, name: str) -> bool:
         return any(storage.exists(self.spark, path) for path in self._paths(name).values())
@@ -38,21 +45,24 @@ class Inputs:
         """Raise :class:`InputError` listing every missing table and missing or mistyped column.
 
         Spark would read a column that a Parquet file lacks as all null, so jobs that publish
-        call this before they write. Only file footers are read. Text files carry no types:
-        their first rows are tried here, and a later bad row fails the job that reads it.
+        call this before they write. Only a footer or a header is read. Text files carry no
+        types, so a value that does not fit fails the job that reads it.
         """
-        problems = [f"{name}: {problem}" for name in names for problem in self._problems(name)]
+        problems = list(chain.from_iterable(run_together(self.spark, self._problems, names)))
         if problems:
             raise InputError(f"unusable inputs in {self.folder}: " + "; ".join(problems))
 
     def _problems(self, name: str) -> list[str]:
         if name not in self:
-            return ["table is missing"]
+            return [f"{name}: table is missing"]
         file_format, path = self._find(name)
+        found = declared = INPUTS[name]
         if file_format == "parquet":
-            return schema_problems(INPUTS[name], self.spark.read.parquet(path).schema)
-        self[name].first()
-        return []
+            found = self.spark.read.parquet(path).schema
+        elif file_format == "csv":
+            header = csv_header(self.spark, path)
+            found = StructType([field for field in declared if field.name in header])
+        return [f"{name}: {problem}" for problem in schema_problems(declared, found)]
 
     def _find(self, name: str) -> tuple[str, str]:
         for file_format, path in self._paths(name).items():

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from roadflow.operators.dedup import last_per_key
 from roadflow.operators.execution import materialize, materialize_sized
 from roadflow.operators.joins import lookup
-from roadflow.operators.reshape import stack_tagged
 from roadflow.sources import extracts, responses, storage
-from roadflow.sources.keyed_table import ACTION, DELETED, WRITTEN, KeyedTable
+from roadflow.sources.keyed_table import ACTION, KeyedTable
 from roadflow.sources.schemas import INDEX_KEY, INPUTS, TRAFFIC_KEY
 from roadflow.sources.tables import BY_YEAR
 
@@ -43,7 +42,7 @@ def merge_newer(table: KeyedTable, batch: DataFrame) -> int:
     """
     batch = materialize_sized(batch)
     stored_at = F.col("stored_at")
-    stored = _stored_for(table, batch, list(table.keys))
+    stored = table.read(matching=batch.select(*table.keys))
     stored = stored.select(*table.keys, F.col("fetched_at").alias("stored_at"))
     return table.commit(
         lookup(batch, stored, table.keys)
@@ -70,20 +69,11 @@ def merge_responses(table: KeyedTable, raw_responses: DataFrame) -> int:
     accepted = parsed.where(F.col("status") != responses.REJECTED)
     newest = materialize_sized(last_per_key(accepted, _REQUEST, ["fetched_at", "response_id"]))
 
-    stored = materialize(_stored_for(table, newest, _REQUEST).select(*table.keys, "fetched_at"))
+    stored = table.read(matching=newest.select(*_REQUEST))
+    stored = materialize(stored.select(*table.keys, "fetched_at"))
     stored_at = stored.groupBy(*_REQUEST).agg(F.max("fetched_at").alias("stored_at"))
     newer = newest.join(stored_at, _REQUEST, "left").where(
         "stored_at IS NULL OR fetched_at > stored_at"
     )
-
-    # Every replaced key is marked for deletion as entry 0, which any real entry overrides.
-    replaced = lookup(stored, newer, _REQUEST, "semi").withColumn("entry_no", F.lit(0))
-    changes = stack_tagged({WRITTEN: responses.accepted_entries(newer), DELETED: replaced}, ACTION)
-    return table.commit(last_per_key(changes, table.keys, ["entry_no"]))
-
-
-def _stored_for(table: KeyedTable, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """The stored rows that a batch concerns. Years outside the batch are not even opened."""
-    first, last = batch.agg(F.min("year"), F.max("year")).first()
-    stored = table.read().where(F.col("year").between(first, last))
-    return lookup(stored, batch.select(*keys), keys, "semi")
+    entries = last_per_key(responses.accepted_entries(newer), table.keys, ["entry_no"])
+    return table.commit(table.replacing(lookup(stored, newer, _REQUEST, "semi"), entries))

@@ -73,9 +73,9 @@ class PreparedFolder:
 
     def require(self, outputs: Iterable[Output]) -> None:
         """Raise :class:`InputError` naming each of the outputs that is not finished."""
-        missing = ", ".join(" ".join(each) for each in outputs if not self.is_finished(each))
+        missing = [output for output in outputs if not self.is_finished(output)]
         if missing:
-            raise InputError(f"{self.path} lacks {missing}; finish the preparation first")
+            raise self._lacking(missing)
 
     def write(self, output: Output, rows: DataFrame) -> None:
         """Write an output in place of the earlier one. Tables with a year are divided by it."""
@@ -89,14 +89,20 @@ class PreparedFolder:
 
     def read(self, output: Output) -> DataFrame:
         """Read a finished output under the schema that it was written with."""
-        self.require([output])
+        schema = self._schema_if_finished(output)
+        if schema is None:
+            raise self._lacking([output])
         reader = read_csv if output.kind == EXPORT else load_table
-        return reader(self.spark, self.location(output), self._schema_if_finished(output))
+        return reader(self.spark, self.location(output), schema)
 
     def table(self, name: str) -> DataFrame:
         """Read a finished table."""
         return self.read(Output(TABLE, name))
 
+    def _lacking(self, outputs: Iterable[Output]) -> InputError:
+        names = ", ".join(f"{output.kind} {output.name}" for output in outputs)
+        return InputError(f"{self.path} lacks {names}; finish the preparation first")
+
     def _schema_if_finished(self, output: Output) -> StructType | None:
         marker = _read_record(self.spark, storage.join(self.location(output), _FINISHED))
         if marker.get("run_id") != self.run_id:

@@ -52,6 +52,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     ).csv(str(path))
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of the first CSV file at a path."""
+    return spark.read.options(**_CSV_DIALECT, multiLine=True).csv(str(path)).columns
+
+
 def export_output(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Publish a job's result as ``<name>.csv`` in its output folder; return it as read back."""
     spark = rows.sparkSession

@@ -6,12 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.analysis.figures import ALL_DAYS, is_covered, is_monthly
 from roadflow.functions.measures import nan_to_null
-from roadflow.operators.joins import lookup
 from roadflow.operators.ranking import top_per_group
-from roadflow.operators.reshape import stack, stack_tagged
+from roadflow.operators.reshape import stack
 from roadflow.settings import DEFAULTS, Settings
 from roadflow.sources import storage
-from roadflow.sources.keyed_table import ACTION, DELETED, WRITTEN, KeyedTable
+from roadflow.sources.keyed_table import KeyedTable
 from roadflow.sources.schemas import DOUBLE, LONG, TEXT, schema
 from roadflow.streaming import running
 
@@ -69,9 +68,7 @@ def _latest_figures(traffic: DataFrame, indices: DataFrame, settings: Settings)
 
 def _rerank(counters: KeyedTable, winners: KeyedTable, version: int) -> DataFrame:
     """The winners of the routes that a batch touched, and the former winners to delete."""
-    route = ["route_name"]
-    touched = counters.changes(version).select(*route).distinct()
-    candidates = counters.read(version).where("index_total_p IS NOT NULL")
-    leading = top_per_group(lookup(candidates, touched, route, "semi"), route, "mdt")
-    unseated = lookup(winners.read(), touched, route, "semi").join(leading, "point_id", "anti")
-    return stack_tagged({WRITTEN: leading, DELETED: unseated}, ACTION)
+    touched = counters.changes(version).select("route_name").distinct()
+    candidates = counters.read(version, matching=touched).where("index_total_p IS NOT NULL")
+    leading = top_per_group(candidates, ["route_name"], "mdt")
+    return winners.replacing(winners.read(matching=touched), leading)

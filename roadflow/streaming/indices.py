@@ -51,8 +51,5 @@ def follow_route_index(
 
 def _touched_routes(volumes: KeyedTable, version: int) -> DataFrame:
     touched = volumes.changes(version).select(*_ROUTE_MONTH).distinct()
-    return (
-        route_month_volumes(volumes.read(version))
-        .join(touched, list(_ROUTE_MONTH), "semi")
-        .withColumn("index_p", percent_change(volume_ratio()))
-    )
+    sums = route_month_volumes(volumes.read(version, matching=touched))
+    return sums.withColumn("index_p", percent_change(volume_ratio()))

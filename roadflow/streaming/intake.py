@@ -53,19 +53,19 @@ def follow_responses(
         try:
             for name, rows in loaded.items():
                 save_table(rows, storage.join(job_dir, name, f"batch={batch_id}"))
-            running.commit_derived(counts, lambda: _with_batch(counts.read(), parsed), batch_id)
+            running.commit_derived(counts, lambda: _with_batch(counts, parsed), batch_id)
         finally:
             parsed.unpersist()
 
     return running.start(first_landings, apply_batch, job_dir, interval, output_mode="append")
 
 
-def _with_batch(counts: DataFrame, parsed: DataFrame) -> DataFrame:
+def _with_batch(counts: KeyedTable, parsed: DataFrame) -> DataFrame:
     """The new counts of the days on which a batch's responses were fetched."""
     statuses = (responses.OK, responses.EMPTY, responses.REJECTED)
     added = parsed.groupBy(F.col("fetched_at").cast("date").alias("fetch_date")).agg(
         *[F.count_if(F.col("status") == status).alias(f"n_{status}") for status in statuses],
         F.coalesce(F.sum(F.array_size("entries")), F.lit(0)).alias("n_entries"),
     )
-    both = stack([counts.join(added, "fetch_date", "semi"), added])
+    both = stack([counts.read(matching=added.select("fetch_date")), added])
     return both.groupBy("fetch_date").agg(*[F.sum(name).alias(name) for name in _COUNTS])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.analysis.figures import current_traffic
-from roadflow.operators.joins import with_group_totals
+from roadflow.operators.joins import early_filter, with_group_totals
 from roadflow.operators.ranking import top_per_group
 from roadflow.plans import indices
 from roadflow.plans.study import Study
@@ -61,6 +61,13 @@ def test_an_index_query_reads_only_the_rows_and_columns_it_needs(spark, example_
     assert "struct<source_order:bigint,point_id:string,link_id:bigint>" in plan
 
 
+def test_other_counters_are_dropped_early_only_while_the_ids_are_few(spark, example_dir):
+    inputs = Inputs(spark, example_dir)
+    watchlist, fetches = inputs["watchlist"], inputs["monthly_traffic"]
+    assert early_filter(watchlist, "point_id")(fetches).count() == 2
+    assert early_filter(watchlist, "point_id", max_bytes=100)(fetches) is fetches
+
+
 def test_inputs_that_are_divided_by_year_are_pruned(spark, example_dir, tmp_path):
     fetches = Inputs(spark, example_dir)["point_indices"]
     fetches.write.partitionBy("year").parquet(str(tmp_path / "point_indices.parquet"))

@@ -56,6 +56,10 @@ def test_a_register_file_that_lacks_a_column_is_refused(spark, tmp_path):
     (tmp_path / "points.csv" / "b.csv").write_text(",".join(names[:-1]) + "\n2,T2,,,,,,,,,\n")
     (tmp_path / "point_spans.json").write_text('{"point_id": "T1"}\n')
     with pytest.raises(Exception, match="CSV header"):
+        Inputs(spark, tmp_path)["points"].collect()
+
+    (tmp_path / "points.csv" / "a.csv").write_text(",".join(names[:-1]) + "\n")
+    with pytest.raises(InputError, match="points: column road_link_position is missing"):
         load_point_register(spark, str(tmp_path))
 
 
