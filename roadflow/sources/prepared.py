@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from roadflow.settings import Settings
 from roadflow.sources import storage
 from roadflow.sources.inputs import InputError
-from roadflow.sources.tables import BY_YEAR, load_table, save_table
+from roadflow.sources.tables import BY_YEAR, load_table, write_table
 from roadflow.sources.text_files import read_csv, write_csv
 
 TABLE = "table"
@@ -83,7 +83,7 @@ class PreparedFolder:
         if output.kind == EXPORT:
             write_csv(rows, location)
         else:
-            save_table(rows, location, BY_YEAR if "year" in rows.columns else ())
+            write_table(rows, location, BY_YEAR if "year" in rows.columns else ())
         record = json.dumps({"run_id": self.run_id, "schema": rows.schema.jsonValue()})
         storage.write_marker(self.spark, storage.join(location, _FINISHED), record)
 

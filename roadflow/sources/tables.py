@@ -19,10 +19,16 @@ def load_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
-def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a table in place of the earlier one and return it as read back."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a table in place of the earlier one, including partitions that it no longer has."""
+    # In capitals, because Spark would capitalise it by the rules of the machine's language.
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
     writer.parquet(str(path), partitionBy=list(partition_by) or None)
+
+
+def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """:func:`write_table`, returning the table as read back."""
+    write_table(rows, path, partition_by)
     return load_table(rows.sparkSession, path, rows.schema)
 
 
@@ -30,7 +36,7 @@ def save_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     """Save a table unless an earlier run finished saving it; return whichever is stored."""
     spark, marker = rows.sparkSession, storage.join(path, _SAVED)
     if not storage.exists(spark, marker):
-        save_table(rows, path, partition_by)
+        write_table(rows, path, partition_by)
         storage.write_marker(spark, marker)
     return load_table(spark, path, rows.schema)
 
@@ -50,5 +56,5 @@ def replace_year(rows: DataFrame, path: str, year: int) -> DataFrame:
     the year when no rows are left for it, which a dynamic partition overwrite would not do.
     """
     rows_of_year = rows.where(F.col("year") == year).drop("year")
-    rows_of_year.write.mode("overwrite").parquet(storage.join(path, f"year={year}"))
+    write_table(rows_of_year, storage.join(path, f"year={year}"))
     return load_table(rows.sparkSession, path, rows.schema)

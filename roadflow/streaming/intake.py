@@ -8,7 +8,7 @@ from roadflow.operators.reshape import stack
 from roadflow.sources import responses, storage
 from roadflow.sources.keyed_table import KeyedTable
 from roadflow.sources.schemas import DATE, LONG, schema
-from roadflow.sources.tables import save_table
+from roadflow.sources.tables import write_table
 from roadflow.streaming import running
 
 # Plain Parquet tables in the job's folder, with one partition per batch.
@@ -52,7 +52,7 @@ def follow_responses(
         }
         try:
             for name, rows in loaded.items():
-                save_table(rows, storage.join(job_dir, name, f"batch={batch_id}"))
+                write_table(rows, storage.join(job_dir, name, f"batch={batch_id}"))
             running.commit_derived(counts, lambda: _with_batch(counts, parsed), batch_id)
         finally:
             parsed.unpersist()

@@ -29,6 +29,9 @@ def spark(tmp_path_factory) -> SparkSession:
         # Far from UTC and with daylight saving, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     })
+    # Turkish has a decimal comma and its own capital i, so any dependence on the language shows.
+    locale = session._jvm.java.util.Locale
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -23,6 +23,7 @@ def test_title_case_follows_word_boundaries_and_keeps_white_space(spark):
         "NORD-ØST (FV27)": "Nord-Øst (Fv27)",
         " bru  v/kaia\nSØR ": " Bru  V/Kaia\nSør ",
         "ÅSEN": "Åsen",
+        "is LIA": "Is Lia",
         "": "",
         None: None,
     })
@@ -44,7 +45,7 @@ def test_tags_are_literal_case_sensitive_and_removed_in_one_pass_each(spark):
 
 def test_road_is_read_only_from_the_very_start(spark):
     assert_maps(spark, "string", text.road_of, {
-        "EV10 S1D1 m5": "Ev10", "fv82": "Fv82", "RV7X": "Rv7",
+        "EV10 S1D1 m5": "Ev10", "fv82": "Fv82", "RV7X": "Rv7", "iI5": "Ii5",
         " EV10": None, "ØV10": None, "ukjent": None, "10": None, "": None, None: None,
     })
 
