@@ -76,8 +76,8 @@ marked AS (
         OR coverage IS DISTINCT FROM lag(coverage) OVER w AS opens
     FROM fetches WINDOW w AS (PARTITION BY point_id, year, month ORDER BY fetched_at)),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (
-        PARTITION BY point_id, year, month ORDER BY fetched_at) AS version_no
+    SELECT *, sum(opens::INT) OVER (
+        PARTITION BY point_id, year, month ORDER BY fetched_at)::BIGINT AS version_no
     FROM marked)
 SELECT point_id, year, month, version_no, mdt, coverage, min(fetched_at) AS valid_from,
     lead(min(fetched_at)) OVER (PARTITION BY point_id, year, month ORDER BY version_no) AS valid_to,
