@@ -1,45 +1,19 @@
 """Gap-filled monthly series, and the panel that puts indices beside them.
 
-Route counters and watchlist counters get the same treatment, so it is written once, for a roster.
+A series has one row per counter, ``year`` and ``month``, with the counter's ``point_label`` and
+``area`` and its ``mdt``. A panel is a series with the :func:`index_measures` of each month. The
+series decides which months exist, and a month can have an index although it has no ``mdt``.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.periods import Calendar, month_name, overlay_date
-from roadflow.operators.grid import Monthly, complete_months
+from roadflow.operators.grid import Monthly
 from roadflow.operators.reshape import spread
 from roadflow.sources.schemas import TRAFFIC_KEY
 
 
-@dataclass(frozen=True)
-class Roster:
-    """A group of counters that is published together, and the figures it may draw on.
-
-    Attributes:
-        points: One row per ``point_id``, with its ``point_label`` and ``area``.
-        traffic: The current ``mdt`` that passed the coverage test, in the roster's years.
-        indices: The current :func:`index_measures`, in the roster's years and season.
-    """
-
-    points: DataFrame
-    traffic: Monthly
-    indices: Monthly
-
-    def series(self, only: Calendar | None = None) -> DataFrame:
-        """Each counter's ``mdt`` in every ``year`` and ``month`` that the roster reported."""
-        return complete_months(self.points, self.traffic, only)
-
-    def panel(self, only: Calendar | None = None) -> DataFrame:
-        """The series with each month's :func:`index_measures` beside it.
-
-        The series decides which months exist. A month can have an index and no ``mdt``.
-        """
-        return complete_months(self.points, self.traffic, only, beside=self.indices)
-
-
 def monthly_mdt(traffic: DataFrame, calendar: Calendar) -> Monthly:
     """The ``mdt`` of current traffic in some months."""
     return Monthly(traffic.select(*TRAFFIC_KEY, "mdt"), "point_id", calendar)
@@ -51,18 +25,13 @@ def index_measures(indices: DataFrame, calendar: Calendar) -> Monthly:
     return Monthly(indices.selectExpr(*TRAFFIC_KEY, *measures), "point_id", calendar)
 
 
-def route_roster_points(members: DataFrame) -> DataFrame:
-    """Route counters as the points of a roster. Their area is the name of their route."""
-    return members.selectExpr("point_id", "point_label", "route_name AS area", "route_id")
-
-
 def with_indices(series: DataFrame, indices: Monthly) -> DataFrame:
-    """:meth:`Roster.panel` for a series that is at hand, such as a saved one."""
+    """The panel of a series that is at hand, such as a saved one."""
     return series.join(indices.rows, list(TRAFFIC_KEY), "left")
 
 
 def route_series_table(series: DataFrame) -> DataFrame:
-    """The route roster's series as it is saved, with all years dated on one axis."""
+    """The route counters' series as it is saved, with all years dated on one axis."""
     return series.select(
         F.col("area").alias("route_name"), "point_id", "point_label",
         "year", overlay_date("month").alias("month_date"), "mdt",
@@ -77,7 +46,7 @@ def watchlist_series_table(series: DataFrame) -> DataFrame:
 
 
 def series_from_table(table: DataFrame, only: Calendar) -> DataFrame:
-    """Part of a saved series of either roster, in the shape that :meth:`Roster.series` has."""
+    """Some months of either saved table, as a series again."""
     series = table.withColumnRenamed("route_name", "area")
     return series.withColumn("month", F.month("month_date")).where(only.contains())
 

@@ -2,15 +2,15 @@
 
 from collections import Counter
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.operators.execution import materialize, run_together
 from roadflow.operators.reshape import stack
 
-RIDGE_PENALTY = 0.01
+RIDGE_PENALTY = 1e-4
 # The optimiser adds up partitions in whatever order they finish, which moves the last digits.
 SCORE_DECIMALS = 6
 
@@ -48,5 +48,8 @@ def _score(rows: DataFrame, training: DataFrame, labels: Counter) -> DataFrame:
     """Score ``rows``. Without examples of both labels, all that is known is the smoothed rate."""
     if not (labels[True] and labels[False]):
         return rows.withColumn("score", F.lit((labels[True] + 1) / (labels.total() + 2)))
-    model = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-5).fit(training)
-    return model.transform(rows).withColumn("score", vector_to_array(F.col("probability"))[1])
+    # With so few features, reweighted least squares needs far fewer passes than gradient descent.
+    logistic = GeneralizedLinearRegression(
+        family="binomial", regParam=RIDGE_PENALTY, predictionCol="score"
+    )
+    return logistic.fit(training).transform(rows)

@@ -23,7 +23,10 @@ PUBLISHED_AT = datetime(2022, 10, 1)
 def monthly_traffic_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the current monthly traffic, merge the landed extracts in, and return the result."""
+    """Merge the landed extracts into the stored traffic; return it with each row's ``action``.
+
+    If the output folder has no stored traffic yet, it starts from the latest raw fetches.
+    """
     inputs = Inputs(spark, data_dir)
     table = merging.traffic_table(spark, storage.output_folder(spark, output_dir))
     table.start_with(figures.current_traffic(inputs["monthly_traffic"]))
@@ -33,7 +36,10 @@ def monthly_traffic_upsert(
 def point_index_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the current indices, apply the landed responses, and return the result."""
+    """Apply the landed responses to the stored indices; return them with what was ``refreshed``.
+
+    If the output folder has no stored indices yet, they start from the latest raw fetches.
+    """
     inputs = Inputs(spark, data_dir)
     table = merging.index_table(spark, storage.output_folder(spark, output_dir))
     table.start_with(figures.current_indices(inputs["point_indices"]))

@@ -172,9 +172,11 @@ def publication_tables(
     return stack_tagged(dict(zip(jobs, tables)), "topic")
 
 
-def _series_and_catalog(study: Study) -> tuple[DataFrame, DataFrame]:
-    traffic = series.route_series_table(study.route_roster.series())
-    return traffic, register.route_catalog(study.inputs["routes"])
+def _series_and_catalog(study: Study) -> list[DataFrame]:
+    return run_together(study.inputs.spark, lambda build: build(), [
+        lambda: series.route_series_table(study.route_roster.series()),
+        lambda: register.route_catalog(study.inputs["routes"]),
+    ])
 
 
 def _publish_indices(

@@ -7,7 +7,7 @@ from roadflow.analysis import seasons
 from roadflow.operators.execution import materialize, run_together
 from roadflow.plans.study import Study
 from roadflow.settings import DEFAULTS, Settings
-from roadflow.sources.text_files import export_output
+from roadflow.sources.text_files import export_output, read_csv
 
 
 def busiest_point_season(
@@ -65,7 +65,8 @@ def season_mdt_extract(
 ) -> DataFrame:
     """Publish every route counter's traffic in the last two summers; return it as read back."""
     series = Study(spark, data_dir, settings).route_roster.series(settings.compared_seasons)
-    return export_output(seasons.traffic_extract(series), output_dir, "season_mdt_extract")
+    extract = seasons.traffic_extract(series)
+    return read_csv(spark, export_output(extract, output_dir, "season_mdt_extract"), extract.schema)
 
 
 def _busiest_summers(study: Study) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadflow.analysis import register, report, series
 from roadflow.operators.execution import run_together
 from roadflow.operators.reshape import stack_tagged
-from roadflow.plans.study import Study
+from roadflow.plans.study import Roster, Study
 from roadflow.settings import DEFAULTS, Settings
 from roadflow.sources.tables import BY_YEAR, save_output
 
@@ -51,7 +51,7 @@ def point_month_panel(
     """Save traffic and indices side by side for both rosters, as a base for any comparison."""
     study = Study(spark, data_dir, settings)
     rosters = {"route": study.route_roster, "watchlist": study.watchlist_roster}
-    panels = dict(zip(rosters, run_together(spark, series.Roster.panel, rosters.values())))
+    panels = dict(zip(rosters, run_together(spark, Roster.panel, rosters.values())))
     panel = stack_tagged(panels, "roster").select(
         "roster", "area", "point_id", "point_label", "year", "month",
         "mdt", "index", "base_volume", "calculation_volume",

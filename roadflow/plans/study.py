@@ -1,19 +1,61 @@
 """The intermediate results that most queries start from."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.analysis import figures, register
-from roadflow.analysis.series import Roster, index_measures, monthly_mdt, route_roster_points
+from roadflow.analysis.series import index_measures, monthly_mdt
 from roadflow.functions.periods import Calendar
-from roadflow.operators.grid import Monthly
+from roadflow.operators.grid import Monthly, complete_months
 from roadflow.operators.joins import early_filter
 from roadflow.settings import DEFAULTS, Settings
 from roadflow.sources.inputs import Inputs
 from roadflow.sources.schemas import INDEX_MEASURES, TRAFFIC_KEY
 
 
+@dataclass(frozen=True)
+class Roster:
+    """A group of counters that is published together: those on the routes, or the watchlist.
+
+    Attributes:
+        points: One row per ``point_id``, with its ``point_label`` and ``area``.
+        fetches: Opens a raw table of fetches by name. It may hold other counters as well.
+        traffic_history: The months for which the group's traffic is published.
+        index_history: The months for which its indices are.
+        min_coverage: The threshold of the coverage test.
+    """
+
+    points: DataFrame
+    fetches: Callable[[str], DataFrame]
+    traffic_history: Calendar
+    index_history: Calendar
+    min_coverage: float
+
+    @cached_property
+    def traffic(self) -> Monthly:
+        """The current ``mdt`` that passes the coverage test."""
+        current = figures.current_traffic(self.fetches("monthly_traffic"))
+        covered = current.where(figures.is_covered(self.min_coverage))
+        return monthly_mdt(covered, self.traffic_history)
+
+    @cached_property
+    def indices(self) -> Monthly:
+        """The current all-day monthly indices."""
+        current = figures.monthly_indices(self.fetches("point_indices"))
+        return index_measures(current, self.index_history)
+
+    def series(self, only: Calendar | None = None) -> DataFrame:
+        """Each counter's ``mdt`` in every year and month that the group reported."""
+        return complete_months(self.points, self.traffic, only)
+
+    def panel(self, only: Calendar | None = None) -> DataFrame:
+        """The series with each month's index beside it."""
+        return complete_months(self.points, self.traffic, only, beside=self.indices)
+
+
 class Study:
     """One folder of raw inputs seen through one set of settings.
 
@@ -95,15 +137,14 @@ class Study:
     @cached_property
     def watchlist_roster(self) -> Roster:
         """The watchlist counters and their shorter history."""
-        settings = self.settings
-        watched = early_filter(self.inputs["watchlist"], "point_id")
-        traffic = figures.current_traffic(watched(self.inputs["monthly_traffic"]))
-        indices = figures.monthly_indices(watched(self.inputs["point_indices"]))
-        covered = traffic.where(figures.is_covered(settings.min_coverage))
+        only_watched = early_filter(self.inputs["watchlist"], "point_id")
+        years = self.settings.watchlist_years
         return Roster(
-            self.watchlist_members,
-            monthly_mdt(covered, Calendar(settings.watchlist_years)),
-            index_measures(indices, Calendar(settings.watchlist_years, settings.season_months)),
+            points=self.watchlist_members,
+            fetches=lambda table: only_watched(self.inputs[table]),
+            traffic_history=Calendar(years),
+            index_history=Calendar(years, self.settings.season_months),
+            min_coverage=self.settings.min_coverage,
         )
 
     def route_indices_of(self, members: DataFrame) -> DataFrame:
@@ -114,7 +155,9 @@ class Study:
     def route_roster_of(self, members: DataFrame) -> Roster:
         """:attr:`route_roster` for route counters that are at hand, such as saved ones."""
         return Roster(
-            route_roster_points(members),
-            monthly_mdt(self.covered_traffic, self.settings.traffic_history),
-            index_measures(self.indices, self.settings.index_history),
+            points=members.selectExpr("point_id", "point_label", "route_name AS area", "route_id"),
+            fetches=lambda table: self.inputs[table],
+            traffic_history=self.settings.traffic_history,
+            index_history=self.settings.index_history,
+            min_coverage=self.settings.min_coverage,
         )

@@ -16,7 +16,7 @@ from roadflow.settings import DEFAULTS, Settings
 from roadflow.sources import storage
 from roadflow.sources.inputs import Inputs, watchlist_from_pairs
 from roadflow.sources.prepared import TABLE, Output, PreparedFolder
-from roadflow.sources.text_files import export_output
+from roadflow.sources.text_files import export_output, read_csv
 
 # Counters on well-known Norwegian holiday roads, each with a nearby place.
 HOLIDAY_ROAD_POINTS = (
@@ -112,7 +112,7 @@ def exported_point_catalog(
 ) -> DataFrame:
     """Publish the counter catalogue as CSV in register order; return it as read back."""
     points = catalog.point_catalog(spark, data_dir).orderBy("source_order")
-    return export_output(points, output_dir, "point_catalog")
+    return read_csv(spark, export_output(points, output_dir, "point_catalog"), points.schema)
 
 
 def point_start_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,12 +57,11 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_CSV_DIALECT, multiLine=True).csv(str(path)).columns
 
 
-def export_output(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    """Publish a job's result as ``<name>.csv`` in its output folder; return it as read back."""
-    spark = rows.sparkSession
-    path = storage.join(storage.output_folder(spark, output_dir), f"{name}.csv")
+def export_output(rows: DataFrame, output_dir: str | None, name: str) -> str:
+    """Publish a job's result as ``<name>.csv`` in its output folder, and return that path."""
+    path = storage.join(storage.output_folder(rows.sparkSession, output_dir), f"{name}.csv")
     write_csv(rows, path)
-    return read_csv(spark, path, rows.schema)
+    return path
 
 
 def write_json(rows: DataFrame, path: str) -> None:

@@ -228,7 +228,14 @@ class TestScores:
         assert before != after
         assert before["twin of 0"] == after["twin of 0"] == after["0"]
 
-    @pytest.mark.parametrize("labels", [[True], [False, False, False], [True, False]])
+    def test_perfectly_separable_counters_that_all_close_in_winter_are_scored(self, spark):
+        rows = [
+            (str(n), [0.0] * 5 + [1 - n / 40, n / 40] + [0.0] * 5, 100.0, n > 20) for n in range(40)
+        ]
+        scored = holiday_scores(frame(spark, PROFILES, rows)).collect()
+        assert sum((row.score > 0.5) == row.on_route for row in scored) >= 36
+
+    @pytest.mark.parametrize("labels", [[True], [False, False, False], [True, False] * 3])
     def test_too_few_examples_still_give_scores(self, spark, labels):
         rows = [(str(n), np.eye(12)[n].tolist(), 1.0, label) for n, label in enumerate(labels)]
         scores = [row.score for row in holiday_scores(frame(spark, PROFILES, rows)).collect()]

@@ -1,5 +1,6 @@
 """The worked example, against results that were computed by hand."""
 
+import shutil
 from datetime import date
 
 from roadflow import Settings
@@ -104,6 +105,12 @@ def test_one_section_can_be_requested_by_its_position(spark, example_dir):
         assert set(rows_of(rows)) == {("T3",), ("T4",)}
 
 
+def test_a_query_needs_only_the_tables_that_it_uses(spark, example_dir, tmp_path):
+    for table in ("points", "watchlist", "monthly_traffic"):
+        shutil.copy(f"{example_dir}/{table}.parquet", tmp_path)
+    assert series.watchlist_monthly_series(spark, str(tmp_path)).count() == 2
+
+
 def test_settings_choose_the_edition(spark, example_dir):
     last_year = comparisons.busiest_point_comparison(spark, example_dir, Settings(report_year=2021))
     assert last_year.columns[3:] == ["mdt_2020", "index_2020", "mdt_2021", "index_2021"]
