@@ -70,9 +70,17 @@ def test_a_commit_that_stops_after_writing_its_files_changes_nothing(table, monk
     assert_rows(table.read(), [*before, ("c", 2)])
 
 
-def test_a_committed_version_cannot_be_written_again(table):
-    with pytest.raises(ValueError, match="version 0"):
-        table.commit(changes(table), version=0)
+@pytest.mark.parametrize("version", [0, 2])
+def test_a_version_can_be_neither_written_again_nor_skipped(table, version):
+    with pytest.raises(ValueError, match=f"version {version}"):
+        table.commit(changes(table), version)
+
+
+def test_part_of_a_table_is_read_with_its_changes_applied(table):
+    table.commit(changes(table, ("a", None, "deleted"), ("b", 1, "written")))
+    table.commit(changes(table, ("b", 2, "written"), ("c", 2, "written")))
+    wanted = frame(table.spark, "key string", [("a",), ("b",), (None,), ("unknown",)])
+    assert_rows(table.read(matching=wanted), [("b", 2), (None, 0)])
 
 
 @pytest.mark.parametrize(

@@ -15,6 +15,8 @@ ESTIMATES = {
     "holiday_road_scores",
 }
 
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+
 
 @pytest.mark.parametrize("dataset", ["generated_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("module", MODULES, ids=lambda module: module.__name__.split(".", 2)[2])
@@ -25,6 +27,8 @@ def test_queries_match_their_sql(spark, request, subtests, module, dataset):
     def compare(name):
         result = getattr(module, name)(spark, data_dir)
         assert_matches_sql(result, getattr(statements, name.upper()), data_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
     names = [name for name in queries_in(module) if name not in ESTIMATES]
     with ThreadPoolExecutor(6) as pool:

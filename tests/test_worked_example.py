@@ -4,8 +4,9 @@ import shutil
 from datetime import date
 
 from roadflow import Settings
-from roadflow.plans import catalog, comparisons, indices, report, seasons, series
+from roadflow.plans import catalog, comparisons, indices, quality, report, seasons, series
 from tests.comparing import assert_rows, exported, rows_of
+from tests.datasets import traffic, worked_example, write_inputs
 
 
 def test_first_listing_and_first_link_win_and_names_are_cleaned_after_casing(spark, example_dir):
@@ -105,6 +106,30 @@ def test_one_section_can_be_requested_by_its_position(spark, example_dir):
         assert set(rows_of(rows)) == {("T3",), ("T4",)}
 
 
+def test_twins_closures_and_gaps_are_told_apart(spark, tmp_path):
+    year = [0, 0, None, 0, 40, 50, 60, 50, 40, 30, 20, 0]
+    fetches = [
+        traffic(each, 2021 + n // 12, n % 12 + 1, mdt)
+        for each, figures in {"T1": year * 2, "T2": year * 2, "T3": year + year[:-1]}.items()
+        for n, mdt in enumerate(figures)
+    ]
+    data_dir = write_inputs(tmp_path, **worked_example() | {"monthly_traffic": fetches})
+    assert_rows(
+        quality.duplicate_series_points(spark, data_dir), [("T1", 14, 2, "T1"), ("T2", 14, 2, "T1")]
+    )
+
+    def stretches(query):
+        return query(spark, data_dir).where("point_id = 'T3'").select("first_month", "n_months")
+
+    assert_rows(stretches(quality.road_closures), [
+        (date(2021, 1, 1), 2), (date(2021, 4, 1), 1), (date(2021, 12, 1), 3), (date(2022, 4, 1), 1),
+    ])
+    assert_rows(stretches(quality.series_gaps), [
+        (date(2018, 1, 1), 36), (date(2021, 3, 1), 1),
+        (date(2022, 3, 1), 1), (date(2022, 12, 1), 1),
+    ])
+
+
 def test_a_query_needs_only_the_tables_that_it_uses(spark, example_dir, tmp_path):
     for table in ("points", "watchlist", "monthly_traffic"):
         shutil.copy(f"{example_dir}/{table}.parquet", tmp_path)
