@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.text import point_label, road_of, strip_tags, title_case
 from roadflow.operators.dedup import first_per_key
 from roadflow.operators.execution import materialize
-from roadflow.operators.joins import lookup, with_group_totals
+from roadflow.operators.joins import lookup, salted_lookup, with_group_totals
 from roadflow.operators.ordering import with_position
 from roadflow.operators.reshape import first_seen_lists
 
@@ -75,7 +75,7 @@ def route_summaries(members: DataFrame) -> DataFrame:
 def route_points(members: DataFrame, spans: DataFrame) -> DataFrame:
     """The catalogue row of each counter on a route, followed by the summary of that route."""
     members = materialize(members.join(spans, "point_id", "left"))
-    described = lookup(members, route_summaries(members), ["route_id"])
+    described = salted_lookup(members, route_summaries(members), ["route_id"], "point_id")
     return described.select(*CATALOG_COLUMNS, *ROUTE_COLUMNS)
 
 

@@ -4,8 +4,9 @@ import argparse
 import inspect
 import json
 import logging
+import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
@@ -59,7 +60,7 @@ def _resume(arguments: argparse.Namespace) -> None:
 def _report(arguments: argparse.Namespace) -> None:
     """Write the report's tables from a prepared folder."""
     _show(report.build_report(
-        build_session(), arguments.prepared_dir, arguments.output_dir, arguments.date
+        build_session(), arguments.prepared_dir, arguments.output_dir, arguments.report_date
     ))
 
 
@@ -83,7 +84,8 @@ def _run(arguments: argparse.Namespace) -> None:
 def _list(_: argparse.Namespace) -> None:
     """List the queries."""
     for name, query in all_queries().items():
-        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+        summary = inspect.getdoc(query).splitlines()[0]
+        print(f"{name:30}{re.sub(':func:|`', '', summary)}")
 
 
 def _stream(arguments: argparse.Namespace) -> None:
@@ -112,11 +114,16 @@ def _settings(path: str) -> Settings:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _add_date(parser: argparse.ArgumentParser) -> None:
+    explanation = "the date of the report as YYYY-MM-DD; default: today"
+    parser.add_argument("--date", dest="report_date", type=date.fromisoformat, help=explanation)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roadflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command, with_settings: bool = False) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, with_settings: bool = False) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
         if with_settings:
@@ -132,12 +139,13 @@ def _parser() -> argparse.ArgumentParser:
     build = add("report", _report)
     build.add_argument("prepared_dir", help="folder of a finished preparation")
     build.add_argument("output_dir", help="folder for the report's tables")
-    build.add_argument("--date", type=date.fromisoformat, help="YYYY-MM-DD; default: today")
+    _add_date(build)
 
     run = add("run", _run, with_settings=True)
     run.add_argument("query", choices=all_queries(), metavar="query", help="see 'list'")
     run.add_argument("data_dir", help="folder of raw inputs")
     run.add_argument("--output-dir", help="folder to save the result in")
+    _add_date(run)
     run.add_argument("--position", type=int, help="only the report section with this number")
 
     add("list", _list)

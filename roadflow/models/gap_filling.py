@@ -16,7 +16,7 @@ from roadflow.models import numerics
 from roadflow.operators.blocks import add_vectors, pack_blocks, per_block
 from roadflow.operators.execution import materialize, materialize_sized
 from roadflow.operators.grid import Monthly
-from roadflow.operators.joins import lookup
+from roadflow.operators.joins import lookup, salted_lookup
 
 BLOCK_SIZE = 20_000
 
@@ -39,9 +39,10 @@ def estimate_months(
     )
 
     seen_factors = "zip_with(cells, log_factors, (mdt, factor) -> if(mdt > 0, exp(factor), 0))"
-    fitted = lookup(counters, _fit_routes(counters, len(numbers), block_size), ["route_id"])
+    fits = _fit_routes(counters, len(numbers), block_size)
     return (
-        fitted.selectExpr(
+        salted_lookup(counters, fits, ["route_id"], "point_id")
+        .selectExpr(
             "point_id",
             "route_id",
             f"total / aggregate({seen_factors}, 0D, (so_far, factor) -> so_far + factor) AS level",

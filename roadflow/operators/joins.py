@@ -5,25 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SALTS = 256
+
 MAX_BROADCAST_BYTES = 32 * 2**20
 # What a row costs in a broadcast hash table beyond the text of its key.
 _ROW_OVERHEAD_BYTES = 64
 
 
-def early_filter(
-    ids: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES
-) -> Callable[[DataFrame], DataFrame]:
-    """A step that drops the rows of other ids before any shuffle, if that can be done cheaply.
-
-    The ids are measured now. If they fit ``max_bytes`` they are broadcast. If not, the step keeps
-    every row, so the caller must still join on the ids later, once hot keys have been reduced.
-    """
-    (size,) = ids.selectExpr(f"sum(octet_length({key}) + {_ROW_OVERHEAD_BYTES})").first()
-    if (size or 0) > max_bytes:
-        return lambda rows: rows
-    return lambda rows: rows.join(F.broadcast(ids.select(key)), key, "semi")
-
-
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may be very common, to ``table``. Null matches null.
 
@@ -38,9 +26,35 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*aliases.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """An inner :func:`lookup` that always deals a key's rows over up to :data:`SALTS` tasks.
+
+    Adaptive execution judges a key by the bytes that go into a join, which is too late where far
+    more come out. A row of ``table`` is copied only for the salts that its key actually has, so
+    there are never more copies than ``rows``, which is read twice.
+    """
+    salted = rows.selectExpr("*", f"pmod(xxhash64({row_id}), {SALTS}) AS _salt")
+    copies = lookup(salted.select(*keys, "_salt").distinct(), table, keys, "inner")
+    return lookup(salted, copies, [*keys, "_salt"], "inner").drop("_salt")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Put aggregates of each group on all its rows, where a window would gather the group.
 
     ``rows`` is read twice; materialise it first if it is costly.
     """
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys, "inner")
+
+
+def early_filter(
+    ids: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES
+) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops the rows of other ids before any shuffle, if that can be done cheaply.
+
+    The ids are measured now. If they fit ``max_bytes`` they are broadcast. If not, the step keeps
+    every row, so the caller must still join on the ids later, once hot keys have been reduced.
+    """
+    (size,) = ids.selectExpr(f"sum(octet_length({key}) + {_ROW_OVERHEAD_BYTES})").first()
+    if (size or 0) > max_bytes:
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(ids.select(key)), key, "semi")

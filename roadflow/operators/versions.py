@@ -9,7 +9,7 @@ from roadflow.operators.execution import materialize, materialize_sized
 from roadflow.operators.joins import lookup
 from roadflow.operators.ordering import RANGE_NO, sorted_ranges
 
-MAX_ROWS_PER_KEY = 100_000
+MAX_ROWS_PER_KEY = 200_000
 
 
 def version_history(
@@ -25,18 +25,20 @@ def version_history(
     current version) and ``n_observations``. Rows with the same key and time must be copies and
     count once. Null equals null.
 
-    A key with more than ``max_rows_per_key`` rows is cut into ranges of time that separate tasks
-    work on, and its runs are rejoined across the cuts. The result is the same either way.
+    A key that may have more than ``max_rows_per_key`` rows is cut into ranges of time that separate
+    tasks work on, and its runs are rejoined across the cuts. The result is the same either way, so
+    rows are counted by the first key column alone, which takes far less than counting every key.
     """
     seen = rows.select(*keys, F.col(time).alias("_time"), F.struct(*values).alias("_values"))
-    sizes = rows.groupBy(*keys).count()
-    hot_keys = materialize_sized(sizes.where(F.col("count") > max_rows_per_key).select(*keys))
+    first_key = keys[:1]
+    sizes = rows.groupBy(*first_key).count()
+    hot_keys = materialize_sized(sizes.where(F.col("count") > max_rows_per_key).drop("count"))
 
     if hot_keys.isEmpty():
         versions = _versions_of_small_keys(seen, keys)
     else:
-        small = _versions_of_small_keys(lookup(seen, hot_keys, keys, "anti"), keys)
-        hot = _versions_of_hot_keys(lookup(seen, hot_keys, keys, "semi"), keys)
+        small = _versions_of_small_keys(lookup(seen, hot_keys, first_key, "anti"), keys)
+        hot = _versions_of_hot_keys(lookup(seen, hot_keys, first_key, "semi"), keys)
         versions = small.unionByName(hot)
     return versions.select(
         *keys, "version_no", "_values.*", "valid_from", "valid_to", "n_observations"

@@ -16,9 +16,6 @@ from roadflow.sources.keyed_table import ACTION, KEPT, KeyedTable
 from roadflow.sources.schemas import TRAFFIC_KEY
 from roadflow.sources.tables import BY_YEAR, replace_year, save_once, save_output
 
-# The default edition was made from what had been fetched before this moment.
-PUBLISHED_AT = datetime(2022, 10, 1)
-
 
 def monthly_traffic_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -52,11 +49,12 @@ def refresh_one_year(
     data_dir: str,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
-    published_at: datetime = PUBLISHED_AT,
+    published_at: datetime | None = None,
 ) -> DataFrame:
     """Rebuild the report year of the route traffic table, leaving published years as they were.
 
-    If the output folder has no such table yet, it is first built as it stood at ``published_at``.
+    If the output folder has no such table yet, it is first built as it stood at ``published_at``,
+    which defaults to the edition's own cut-off.
     """
     study = Study(spark, data_dir, settings)
     path = storage.join(storage.output_folder(spark, output_dir), "route_traffic")
@@ -67,7 +65,8 @@ def refresh_one_year(
         on_routes = covered.join(study.assignments, "point_id")
         return on_routes.select(*TRAFFIC_KEY, "route_id", "mdt", "fetched_at")
 
-    save_once(route_traffic(fetches.where(figures.fetched_before(published_at))), path, BY_YEAR)
+    known_then = figures.fetched_before(published_at or settings.published_at)
+    save_once(route_traffic(fetches.where(known_then)), path, BY_YEAR)
     return replace_year(route_traffic(fetches), path, settings.report_year)
 
 
@@ -76,15 +75,16 @@ def route_index_revisions(
     data_dir: str,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
-    published_at: datetime = PUBLISHED_AT,
+    published_at: datetime | None = None,
 ) -> DataFrame:
     """Bring the published route indices up to date from later fetches, and show how each moved.
 
-    The published edition is the first version of a stored table and stays readable as such.
+    The published edition holds what was fetched before ``published_at``, which defaults to the
+    edition's own cut-off. It is the first version of a stored table and stays readable as such.
     """
     study = Study(spark, data_dir, settings)
     fetches = study.inputs["point_indices"].where(settings.index_history.contains())
-    known_then = figures.fetched_before(published_at)
+    known_then = figures.fetched_before(published_at or settings.published_at)
 
     def route_indices(known: DataFrame) -> DataFrame:
         return figures.monthly_indices(known).join(study.assignments, "point_id")

@@ -1,6 +1,7 @@
 """The choices that define one edition of the summer traffic study."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from roadflow.functions.periods import ALL_MONTHS, Calendar
 
@@ -103,6 +104,11 @@ class Settings:
         """The focus month of both compared years."""
         return Calendar(self.compared_years, (self.focus_month,))
 
+    @property
+    def published_at(self) -> datetime:
+        """An edition is made from what was fetched before October of its report year."""
+        return datetime(self.report_year, 10, 1)
+
     def _years_from(self, first: int) -> tuple[int, ...]:
         return tuple(range(first, self.report_year + 1))
 

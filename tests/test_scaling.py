@@ -1,13 +1,14 @@
 """What the plans do with large and lopsided data, read from the plans that actually ran."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.analysis.figures import current_traffic
-from roadflow.operators.joins import early_filter, with_group_totals
+from roadflow.operators.joins import early_filter, salted_lookup, with_group_totals
 from roadflow.operators.ranking import top_per_group
 from roadflow.plans import indices
 from roadflow.plans.study import Study
@@ -44,6 +45,14 @@ def test_a_hot_group_that_is_one_big_tie_is_split_too(lopsided):
     assert "skew=true" in plan and "Window" not in plan
 
 
+def test_salting_spreads_a_hot_key_without_adaptive_execution(lopsided, with_conf):
+    with_conf({"spark.sql.adaptive.enabled": False})
+    joined = salted_lookup(lopsided, lopsided.groupBy("key").count(), ["key"], "text")
+    rows = joined.select("count", F.spark_partition_id()).collect()
+    assert Counter(size for size, _ in rows) == {3000: 3000, 1: 6000}
+    assert max(Counter(task for _, task in rows).values()) < 500
+
+
 def test_repeated_fetches_are_reduced_before_the_shuffle_and_without_sorting(spark, example_dir):
     plan = executed_plan(current_traffic(Inputs(spark, example_dir)["monthly_traffic"]))
     assert re.search(r"Exchange.*\n.*HashAggregate.*partial_max_by", plan)
