@@ -16,22 +16,25 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# Turkish has a decimal comma and its own capital i, so any dependence on the language shows.
+TURKISH = "-Duser.language=tr -Duser.country=TR"
+# Thousands of tiny jobs never repay the optimising compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = build_session("roadflow-tests", {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.extraJavaOptions": f"{TURKISH} {QUICK_COMPILER}",
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     })
-    # Turkish has a decimal comma and its own capital i, so any dependence on the language shows.
-    locale = session._jvm.java.util.Locale
-    locale.setDefault(locale.forLanguageTag("tr-TR"))
     session.sparkContext.setLogLevel("ERROR")
     return session
 

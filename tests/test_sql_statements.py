@@ -2,6 +2,7 @@
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -16,23 +17,23 @@ ESTIMATES = {
 }
 
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+DATASETS = ("generated_dir", "awkward_dir", "empty_dir")
 
 
-@pytest.mark.parametrize("dataset", ["generated_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("module", MODULES, ids=lambda module: module.__name__.split(".", 2)[2])
-def test_queries_match_their_sql(spark, request, subtests, module, dataset):
-    data_dir = request.getfixturevalue(dataset)
+def test_queries_match_their_sql(spark, request, subtests, module):
+    folders = {dataset: request.getfixturevalue(dataset) for dataset in DATASETS}
     statements = importlib.import_module(f"{module.__name__}_sql")
 
-    def compare(name):
-        result = getattr(module, name)(spark, data_dir)
-        assert_matches_sql(result, getattr(statements, name.upper()), data_dir)
+    def compare(name, dataset):
+        result = getattr(module, name)(spark, folders[dataset])
+        assert_matches_sql(result, getattr(statements, name.upper()), folders[dataset])
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
     names = [name for name in queries_in(module) if name not in ESTIMATES]
-    with ThreadPoolExecutor(6) as pool:
-        comparisons = {name: pool.submit(compare, name) for name in names}
-    for name, comparison in comparisons.items():
-        with subtests.test(name):
+    with ThreadPoolExecutor(10) as pool:
+        comparisons = {case: pool.submit(compare, *case) for case in product(names, DATASETS)}
+    for (name, dataset), comparison in comparisons.items():
+        with subtests.test(name, dataset=dataset):
             comparison.result()
