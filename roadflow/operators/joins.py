@@ -27,7 +27,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """An inner :func:`lookup` that always deals a key's rows over up to :data:`SALTS` tasks.
+    """An inner :func:`lookup` that shuffles a key's rows to up to :data:`SALTS` different tasks.
 
     Adaptive execution judges a key by the bytes that go into a join, which is too late where far
     more come out. A row of ``table`` is copied only for the salts that its key actually has, so
