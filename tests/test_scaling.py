@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.analysis.figures import current_traffic
+from roadflow.operators.execution import materialize, materialize_sized
 from roadflow.operators.joins import early_filter, salted_lookup, with_group_totals
 from roadflow.operators.ranking import top_per_group
 from roadflow.plans import indices
 from roadflow.plans.study import Study
 from roadflow.sources import extracts, responses
 from roadflow.sources.inputs import Inputs
+from roadflow.sources.tables import save_table, write_table
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -53,6 +55,18 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(lopsided, with_con
     assert max(Counter(task for _, task in rows).values()) < 500
 
 
+@pytest.mark.parametrize("keep", [materialize, materialize_sized])
+def test_intermediate_results_outlive_the_executors_and_the_source(spark, tmp_path, keep):
+    kept = keep(save_table(spark.range(100), tmp_path / "source").repartition(3))
+    write_table(spark.range(0), tmp_path / "source")
+    # This is what Spark does when it loses an executor.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert sorted(number for (number,) in kept.collect()) == list(range(100))
+
+
 def test_repeated_fetches_are_reduced_before_the_shuffle_and_without_sorting(spark, example_dir):
     plan = executed_plan(current_traffic(Inputs(spark, example_dir)["monthly_traffic"]))
     assert re.search(r"Exchange.*\n.*HashAggregate.*partial_max_by", plan)
