@@ -8,89 +8,86 @@ On a logarithmic scale a figure is taken as the sum of three parts:
 
 A forecast adds the network's recent state to what is usual, and as much of the counter's recent
 deviation as has carried over into earlier summers. Parts are medians, so spikes do not steer them.
+A counter's own parts are found in NumPy, a batch of counters at a time. What the counters have in
+common is learned by aggregating over all of them.
 """
 
 import statistics
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.measures import stable_sum
-from roadflow.functions.periods import MONTH_NUMBER, Calendar
+from roadflow.functions.periods import Calendar
+from roadflow.models import numerics
+from roadflow.operators.blocks import per_batch
 from roadflow.operators.execution import materialize
+from roadflow.operators.grid import Monthly
 
 # "Recent" is this many months before a season begins.
 LEAD_IN_MONTHS = 5
 # Larger deviations are road works or faults, and are capped while the carry-over is learned.
 MAX_DEVIATION = 0.25
 
-# Holds one figure per year of history.
-_SAME_MONTH = "(PARTITION BY point_id, month)"
 
+def forecast_season(usable: Monthly, points: DataFrame, season: Calendar) -> DataFrame:
+    """A ``forecast`` for each month of one year's season, for the ``points`` with any history.
 
-def forecast_season(usable: DataFrame, season: Calendar) -> DataFrame:
-    """A ``forecast`` for each month of one year's season, for every counter with any history.
-
-    ``usable`` spans a bounded number of years. Only its months before the season are learned
-    from. Beside the forecast stand ``baseline_mdt``, the counter's latest earlier figure for that
-    calendar month, and ``actual_mdt``.
+    ``usable`` spans whole years, the last being the season's. Only its months before the season
+    are learned from. Beside the forecast stand ``baseline_mdt``, the counter's latest earlier
+    figure for that calendar month, and ``actual_mdt``.
     """
-    start = season.month_numbers()[0]
-    figures = materialize(usable.select("point_id", "year", "month", "mdt"))
-    history = figures.where(f"{MONTH_NUMBER} < {start} AND mdt >= 0")
-
-    network = _network_states(history)
-    recent = [network[n] for n in range(start - LEAD_IN_MONTHS, start) if n in network]
-    network_now = statistics.median(recent) if recent else 0.0
-    parts = materialize(_decompose(history, network))
-    deviations = _deviations_by_season(parts, start, season.months)
-    change = f"{network_now}D + {_carry_over(deviations)}D * coalesce(lead_in, 0)"
-
-    return (
-        _usual_season(parts, season.months)
-        .join(deviations.where("seasons_back = 0"), "point_id", "left")
-        .join(figures.where(season.contains()), ["point_id", "month"], "left")
-        .selectExpr(
-            "point_id",
-            "month",
-            f"if(usual > 0, greatest(expm1(usual + {change}), 0), 0) AS forecast",
-            "baseline_mdt",
-            "mdt AS actual_mdt",
-        )
-    )
-
-
-def _network_states(history: DataFrame) -> dict[int, float]:
-    """For each month number, how far the typical open road lay from its usual traffic."""
-    off_usual = f"log1p(mdt) - median(log1p(mdt)) OVER {_SAME_MONTH}"
-    return _medians(history.where("mdt > 0").selectExpr(MONTH_NUMBER, off_usual))
-
-
-def _decompose(history: DataFrame, network: dict[int, float]) -> DataFrame:
-    """Add ``usual`` and ``deviation``. A closed road has no deviation to learn from."""
-    return (
-        history.selectExpr("*", f"log1p(mdt) - {_value_for(MONTH_NUMBER, network)} AS own")
-        .selectExpr("*", f"median(if(mdt > 0, own, 0)) OVER {_SAME_MONTH} AS usual")
-        .selectExpr("*", "if(mdt > 0 AND usual > 0, own - usual, NULL) AS deviation")
-        .drop("own")
+    numbers = usable.calendar.month_numbers()
+    places = [numbers.index(number) for number in season.month_numbers()]
+    history = f"transform(mdt, (figure, at) -> if(at < {places[0]} AND figure >= 0, figure, NULL))"
+    counters = materialize(
+        usable.as_arrays()
+        .join(points.select("point_id"), "point_id")
+        .selectExpr("point_id", "mdt", f"{history} AS history")
+    ).where("array_max(history) IS NOT NULL")
+
+    def in_month(order: int, month: int, place: int) -> Column:
+        earlier = "".join(f"history[{at}], " for at in range(place - 12, -1, -12))
+        return F.expr(f"""struct({month} AS month, forecasts[{order}] AS forecast,
+            coalesce({earlier}NULL::BIGINT) AS baseline_mdt, mdt[{place}] AS actual_mdt)""")
+
+    months = map(in_month, range(len(places)), season.months, places)
+    forecasts = _with_forecasts(counters, places, len(numbers))
+    return forecasts.select("point_id", F.inline(F.array(*months)))
+
+
+def _with_forecasts(counters: DataFrame, places: Sequence[int], n_months: int) -> DataFrame:
+    """Add ``forecasts`` for the months at ``places`` of each counter's ``history``."""
+    months_back = range(0, places[0] + 1, 12)
+    seasons = [[place - back for place in places] for back in months_back]
+    lead_ins = [list(range(max(start - LEAD_IN_MONTHS, 0), start)) for start, *_ in seasons]
+
+    off_usual = per_batch(numerics.off_usual, ["off_usual"], "history")["off_usual"]
+    states = _medians(counters, off_usual)
+    recent = [states[place] for place in lead_ins[0] if place in states]
+    decompose = partial(
+        numerics.decompose, network=_dense(states, n_months), lead_ins=lead_ins, seasons=seasons
     )
-
-
-def _deviations_by_season(parts: DataFrame, start: int, months: Sequence[int]) -> DataFrame:
-    """Each counter's deviation in the ``lead_in`` to each season, and ``in_season``."""
-    since_lead_in = f"({MONTH_NUMBER} - {start - LEAD_IN_MONTHS})"
-    is_lead_in = f"pmod({since_lead_in}, 12) < {LEAD_IN_MONTHS}"
-    is_season = f"NOT {is_lead_in} AND month IN ({', '.join(map(str, months))})"
-    return parts.groupBy("point_id", F.expr(f"-floor({since_lead_in} / 12) AS seasons_back")).agg(
-        F.expr(f"median(if({is_lead_in}, deviation, NULL)) AS lead_in"),
-        F.expr(f"median(if({is_season}, deviation, NULL)) AS in_season"),
+    parts = per_batch(decompose, ["usual", "shape", "lead_in", "in_season"], "history")
+    parts = materialize(counters.withColumn("parts", parts).select(*counters.columns, "parts.*"))
+
+    project = partial(
+        numerics.project,
+        months=[place % 12 for place in places],
+        common_shape=_dense(_medians(parts, F.col("shape")), 12),
+        network_now=statistics.median(recent) if recent else 0.0,
+        carry_over=_carry_over(parts),
     )
+    forecasts = per_batch(project, ["forecasts"], "usual", "lead_in")["forecasts"]
+    return parts.withColumn("forecasts", forecasts)
 
 
-def _carry_over(deviations: DataFrame) -> float:
+def _carry_over(parts: DataFrame) -> float:
     """The share of a lead-in deviation that lasted into the season: a slope through the origin."""
-    capped = deviations.dropna().selectExpr(*[
+    capped = parts.selectExpr("inline(arrays_zip(lead_in, in_season))").dropna().selectExpr(*[
         f"least(greatest({name}, -{MAX_DEVIATION}), {MAX_DEVIATION}) AS {name}"
         for name in ("lead_in", "in_season")
     ])
@@ -99,41 +96,17 @@ def _carry_over(deviations: DataFrame) -> float:
     return min(max(together / spread, 0.0), 1.0) if spread else 0.0
 
 
-def _usual_season(parts: DataFrame, months: Sequence[int]) -> DataFrame:
-    """``usual`` and ``baseline_mdt`` per counter and season month.
-
-    A counter that has never seen the month gets its own level with the common seasonal shape.
-    """
-    by_month = parts.groupBy("point_id", "month").agg(
-        F.max("usual").alias("usual"), F.max_by("mdt", "year").alias("baseline_mdt")
-    )
-    off_level = "usual - median(usual) OVER (PARTITION BY point_id)"
-    shape = _medians(by_month.where("usual > 0").selectExpr("month", off_level))
-    level = f"median(if(usual > 0, usual - {_value_for('month', shape)}, NULL))"
-
-    def in_month(month: int) -> Column:
-        from_shape = f"{level} + {shape.get(month, 0.0)}D"
-        return F.expr(f"""struct(
-            {month} AS month,
-            coalesce(max(usual) FILTER (WHERE month = {month}), {from_shape}) AS usual,
-            max(baseline_mdt) FILTER (WHERE month = {month}) AS baseline_mdt)""")
-
-    season = by_month.groupBy("point_id").agg(F.array(*map(in_month, months)).alias("season"))
-    return season.select("point_id", F.inline("season"))
-
-
-def _medians(months_and_values: DataFrame) -> dict[int, float]:
-    """The median logarithm of each month, over all counters.
+def _medians(counters: DataFrame, logarithms: Column) -> dict[int, float]:
+    """The median over all counters at each place of an array, where any of them has a value.
 
     Spark's exact median keeps a count per distinct value. Rounding leaves a few thousand of them
     however many counters there are, and unlike a sketch does not depend on the order of the rows.
     """
-    by_month = months_and_values.toDF("month", "value").groupBy("month")
-    return dict(by_month.agg(F.expr("median(rint(value * 1000) / 1000)")).collect())
+    values = counters.select(F.posexplode_outer(logarithms).alias("place", "value")).dropna()
+    counts = values.groupBy("place", F.expr("rint(value * 1000) / 1000 AS value")).count()
+    return dict(counts.groupBy("place").agg(F.expr("percentile(value, 0.5, count)")).collect())
 
 
-def _value_for(month: str, values: dict[int, float]) -> str:
-    """SQL that looks a month up in a few learned values; 0 if nothing was learned for it."""
-    first, last = min(values, default=0), max(values, default=0)
-    table = ", ".join(f"{values.get(number, 0.0)}D" for number in range(first, last + 1))
-    return f"coalesce(get(array({table}), {month} - {first}), 0)"
+def _dense(values: dict[int, float], length: int) -> np.ndarray:
+    """Learned values by place; 0 where nothing was learned."""
+    return np.array([values.get(place, 0.0) for place in range(length)])

@@ -1,6 +1,7 @@
-"""The NumPy arithmetic that tasks apply to one block of counters."""
+"""The NumPy arithmetic that tasks apply to one block or batch of counters."""
 
 import sys
+import warnings
 
 import numpy as np
 from pyspark import cloudpickle
@@ -75,3 +76,58 @@ def fit_block(cells: np.ndarray, n_months: int) -> np.ndarray:
             return np.concatenate([log_factors, anchors])
         moments = fit_moments(cells, log_factors)
     raise ArithmeticError(f"month factors did not settle in {MAX_STEPS} steps")
+
+
+def off_usual(history: np.ndarray) -> list[np.ndarray]:
+    """How far each open month lies from its counter's median for that calendar month.
+
+    ``history`` is a matrix of counters by the months of whole years, with NaN in the gaps.
+    """
+    by_year = np.log1p(_positive(history)).reshape(len(history), -1, 12)
+    return [(by_year - _median(by_year)[:, None]).reshape(history.shape)]
+
+
+def decompose(
+    history: np.ndarray, network: np.ndarray, lead_ins: list[list[int]], seasons: list[list[int]]
+) -> list[np.ndarray]:
+    """Each counter's usual year, its shape, and its deviation in each lead-in and each season.
+
+    A month in which the road is usually closed has a usual value of 0, and neither of the others.
+    """
+    own = np.where(history == 0, 0, np.log1p(history) - network)
+    usual = _median(own.reshape(len(own), -1, 12))
+    when_open = _positive(usual)
+    deviation = np.where(history > 0, own - np.tile(when_open, len(network) // 12), np.nan)
+    return [usual, when_open - _median(when_open)[:, None]] + [
+        np.column_stack([_median(deviation[:, places]) for places in spans])
+        for spans in (lead_ins, seasons)
+    ]
+
+
+def project(
+    usual: np.ndarray,
+    lead_in: np.ndarray,
+    months: list[int],
+    common_shape: np.ndarray,
+    network_now: float,
+    carry_over: float,
+) -> list[np.ndarray]:
+    """Each counter's traffic in some calendar months, counted from 0, after its latest lead-in.
+
+    A counter that has never seen a month gets its own level with the common seasonal shape.
+    """
+    level = _median(_positive(usual) - common_shape)[:, None]
+    expected = np.where(np.isnan(usual), level + common_shape, usual)[:, months]
+    change = network_now + carry_over * np.nan_to_num(lead_in[:, :1])
+    return [np.where(expected > 0, np.maximum(np.expm1(expected + change), 0), 0)]
+
+
+def _positive(values: np.ndarray) -> np.ndarray:
+    return np.where(values > 0, values, np.nan)
+
+
+def _median(values: np.ndarray) -> np.ndarray:
+    """The median along the second axis, skipping NaN; NaN if nothing is left."""
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore", RuntimeWarning)
+        return np.nanmedian(values, axis=1)

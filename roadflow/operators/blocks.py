@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,20 @@ def per_block(compute: Callable, *arguments: Column | str) -> Column:
     return F.pandas_udf(on_batch, "array<double>")(*arguments)
 
 
+def per_batch(compute: Callable, results: Sequence[str], *vectors: str) -> Column:
+    """Call a NumPy function on many rows at once, and return a struct of its named ``results``.
+
+    It gets one matrix per column of equally long ``vectors``, with NaN for null, and returns a list
+    of matrices. A row's results must not depend on which other rows share its batch.
+    """
+
+    def on_batch(*batches: pd.Series) -> pd.DataFrame:
+        matrices = compute(*[np.array(batch.tolist(), dtype=float) for batch in batches])
+        return pd.DataFrame({name: list(matrix) for name, matrix in zip(results, matrices)})
+
+    return F.pandas_udf(on_batch, ", ".join(f"{name} array<double>" for name in results))(*vectors)
+
+
 def add_vectors(rows: DataFrame, keys: Sequence[str], vector: str) -> DataFrame:
     """Add equally long arrays element by element within each group."""
     return (

@@ -52,8 +52,7 @@ def summer_mdt_forecast(
 ) -> DataFrame:
     """Each route counter's summer traffic as forecast from earlier months, and as it turned out."""
     study = Study(spark, data_dir, settings)
-    on_routes = study.usable_history.rows.join(study.assignments, "point_id")
-    return forecast.forecast_season(on_routes, settings.report_season)
+    return forecast.forecast_season(study.usable_history, study.assignments, settings.report_season)
 
 
 def seasonal_profile_clusters(

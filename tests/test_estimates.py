@@ -157,13 +157,22 @@ class TestForecast:
                 for each, mdt in {"a": usual, "b": 3 * usual, "closed": 0}.items():
                     later = (year, month) >= (2022, 6)
                     figures.append((each, year, month, summer_mdt if later else mdt))
-            rows = forecast_season(frame(spark, FIGURES, figures), SUMMER).where("month = 7")
+            table = frame(spark, FIGURES, figures)
+            history = monthly_mdt(table, Calendar((2020, 2021, 2022)))
+            points = table.select("point_id").distinct()
+            rows = forecast_season(history, points, SUMMER).where("month = 7")
             return dict(rows.select("point_id", "forecast").collect())
 
         found = forecasts(1)
         assert found == pytest.approx({"a": 2000, "b": 6000, "closed": 0, "new": 1000}, rel=0.01)
         assert forecasts(99_999) == found
 
+    def test_a_history_of_less_than_a_year_is_enough(self, spark):
+        table = frame(spark, FIGURES, [("a", 2022, 1, 100), ("a", 2022, 2, 300)])
+        history, february = monthly_mdt(table, Calendar((2022,))), Calendar((2022,), (2,))
+        rows = forecast_season(history, table.select("point_id").distinct(), february)
+        assert_rows(rows, [("a", 2, 100.0, None, 300)])
+
 
 def exact_profiles(data_dir: str) -> pd.DataFrame:
     means = run_sql(f"""
