@@ -52,6 +52,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` with its file system and full path, which mean the same on every machine."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     system, path = _locate(spark, location)
