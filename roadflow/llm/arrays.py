@@ -1,6 +1,6 @@
 """NumPy building blocks for tasks that work on many texts at once."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -28,6 +28,12 @@ class Ragged(NamedTuple):
     def rows(self) -> Iterator[np.ndarray]:
         return (self.values[start:end] for start, end in pairwise(self.offsets.tolist()))
 
+    def filter(self, keep: np.ndarray) -> "Ragged":
+        """The same rows with only the marked elements."""
+        starts, ends = runs(keep, self.offsets)
+        offsets = offsets_of(ends - starts)[np.searchsorted(starts, self.offsets)]
+        return Ragged(self.values[keep], offsets)
+
     def starts_window(self, width: int) -> np.ndarray:
         """For each element, whether ``width`` elements from it on lie in the same row."""
         starts = self.offsets[:-1]
@@ -54,6 +60,18 @@ def from_binary(column: pa.Array | pa.ChunkedArray, dtype: type = np.uint8) -> R
     return Ragged(values, (offsets - offsets[0]) // values.itemsize)
 
 
+def slices(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ragged:
+    """One row for each range of ``values``."""
+    views = pa.LargeListViewArray.from_arrays(starts, ends - starts, values)
+    return Ragged(np.asarray(views.flatten()), offsets_of(ends - starts))
+
+
+def stacked(parts: Iterable[Ragged]) -> Ragged:
+    """The rows of one or more parts, one after the other."""
+    values, lengths = zip(*((part.values, part.lengths) for part in parts))
+    return Ragged(np.concatenate(values), offsets_of(np.concatenate(lengths)))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -83,11 +101,18 @@ def group_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def runs(labels: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the runs of one non-zero label, which also end at ``cuts``."""
+def runs(
+    labels: np.ndarray, cuts: np.ndarray | None = None, max_length: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of one non-zero label, also ended by ``cuts`` and by length."""
     edges = group_offsets(labels) if cuts is None else np.union1d(group_offsets(labels), cuts)
     labelled = labels[edges[:-1]] != 0
-    return edges[:-1][labelled], edges[1:][labelled]
+    starts, ends = edges[:-1][labelled], edges[1:][labelled]
+    if max_length:
+        parts = ranges(np.zeros_like(starts), -((starts - ends) // max_length))
+        starts = parts.spread(starts) + parts.values * max_length
+        ends = np.minimum(parts.spread(ends), starts + max_length)
+    return starts, ends
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:

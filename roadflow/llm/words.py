@@ -16,6 +16,8 @@ Texts = pa.Array | pa.ChunkedArray
 # Small enough for the arrays made from a slice to stay in the processor's cache.
 SLICE_BYTES = 2**19
 
+# What a text counts for beyond its length, which bounds the number of texts in a slice.
+_ROW_BYTES = 64
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 _LONG_WORD = 32
@@ -46,7 +48,7 @@ class Words(NamedTuple):
 
 def text_slices(texts: Texts, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Slices of whole texts, each of about ``max_bytes``."""
-    return portions(np.asarray(pc.binary_length(texts).fill_null(0)) + 1, max_bytes)
+    return portions(np.asarray(pc.binary_length(texts).fill_null(0)) + _ROW_BYTES, max_bytes)
 
 
 def split_words(texts: Texts, folding: bytes) -> Words:
