@@ -14,8 +14,8 @@ from roadflow.sources import storage
 ROW_KEY = ["doc_id", "text_hash"]
 
 _LARGEST_ID = 2**63 - 1
-# What a row of a few numbers costs in a broadcast hash table.
-_KEY_ROW_BYTES = 96
+# What a row of up to a dozen numbers costs in a broadcast hash table.
+_KEY_ROW_BYTES = 192
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,13 +52,21 @@ def constant(value: object, data_type: str) -> Column:
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Store rows of a few fixed-size columns, and mark them for broadcast if their count allows."""
+    """Store rows of up to a dozen numbers, and mark them for broadcast if their count allows."""
     keys = materialize_sized(keys)
     return F.broadcast(keys) if keys.count() * _KEY_ROW_BYTES <= MAX_BROADCAST_BYTES else keys
 
 
-def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """``docs``, with all its columns, but for the rows whose :data:`ROW_KEY` is in ``unwanted``."""
+def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs``, with all its columns, but for the rows whose :data:`ROW_KEY` is in ``keys``."""
+    return _joined_to_keys(docs, keys, "anti").select("row.*")
+
+
+def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """For each :data:`ROW_KEY` in ``keys``, any one of the rows of ``docs`` that have it."""
+    return _joined_to_keys(docs, keys, "semi").dropDuplicates(ROW_KEY).select("row.*")
+
+
+def _joined_to_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     keyed = docs.select(F.struct("*").alias("row"), doc_id(), text_hash())
-    unwanted = broadcast_if_small(unwanted.select(*ROW_KEY).distinct())
-    return lookup(keyed, unwanted, ROW_KEY, "anti").select("row.*")
+    return lookup(keyed, broadcast_if_small(keys.select(*ROW_KEY).distinct()), ROW_KEY, how)
