@@ -5,10 +5,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import licenses, packing, quality, toxicity, warc
-from roadflow.llm.corpus import read_table
+from roadflow.llm import corpus, licenses, packing, quality, toxicity, warc
+from roadflow.llm.corpus import ROW_KEY, read_table
+from roadflow.llm.decontamination import find_leaks
 from roadflow.llm.lexicon import Lexicon
 from roadflow.llm.license_templates import NOTICES, PHRASES
+from roadflow.llm.minhash import Similarity
+from roadflow.llm.near_dedup import near_duplicate_groups
+from roadflow.llm.substring_dedup import remove_repeated_words
+from roadflow.llm.suffix_dedup import remove_repeated_bytes
+from roadflow.operators.joins import lookup
 from roadflow.sources import storage
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
@@ -56,6 +62,21 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives away any benchmark item, which ones, and how clearly."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark")).groupBy(*ROW_KEY).agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.max("subsequence").alias("score"),
+    )
+    return lookup(docs.select(corpus.doc_id(), corpus.text_hash()), leaks, ROW_KEY).select(
+        "doc_id",
+        F.col("score").isNotNull().alias("contaminated"),
+        F.coalesce("score", F.lit(0.0)).alias("score"),
+        F.concat_ws(",", F.col("item_ids").cast("array<string>")).alias("items"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it and its source pass the rules."""
     base_failed = F.arrays_overlap("failed_rules", F.lit(["too_short", "repeated_words"]))
@@ -68,6 +89,42 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share 80 percent of their word pairs."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, Similarity(shingle_words=2)).drop("text_hash")
+
+
+def _n_removed() -> Column:
+    def add(total: Column, span: Column) -> Column:
+        return total + span["end"] - span["start"]
+
+    return F.aggregate("dedup.removed", F.lit(0).cast("long"), add).alias("n_removed")
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 50 words that an earlier one has."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_words(docs).select(
+        "doc_id",
+        F.col("dedup.length").alias("n_words"),
+        _n_removed(),
+        F.sha2("dedup.kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 50 bytes that an earlier one has."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_bytes(docs).select(
+        "doc_id",
+        F.col("dedup.length").alias("n_bytes"),
+        _n_removed(),
+        F.size("dedup.removed").cast("long").alias("n_spans"),
+        F.sha2("dedup.kept", 256).alias("kept_sha256"),
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages, then list the records as they are read back and verified."""
     folder = storage.output_folder(spark, output_dir)
