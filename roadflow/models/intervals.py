@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.measures import percent_change, pooled_index
 from roadflow.models.numerics import resampled_totals
-from roadflow.operators.blocks import add_vectors, pack_blocks, per_block
+from roadflow.operators.blocks import add_vectors, per_block
 from roadflow.operators.execution import materialize
-from roadflow.operators.joins import lookup
+from roadflow.operators.joins import lookup, with_group_totals
+from roadflow.operators.ordering import with_position
 
 MIN_POINTS = 10
 RESAMPLES = 999
@@ -26,22 +27,17 @@ def index_intervals(
     ``volumes`` has one row per counter and year. Counters without base traffic are left out, as
     are groups of fewer than :data:`MIN_POINTS`. The network's rows have a null ``route_id``.
 
-    A group larger than ``block_size`` is dealt at random into blocks that are resampled apart and
-    then added up, which narrows its interval by about one part in twice the block size. Seeds
-    come from the group and block, so a repeated task or run draws the same resamples.
+    Each resample draws as many counters as its group has, from the whole group. The work is done
+    in blocks of ``block_size`` counters, which has no effect on that distribution. Seeds come from
+    the group, so a repeated task or run draws the same resamples.
     """
     own_route_and_network = F.explode(F.array("route_id", F.lit(None)))
     counted = materialize(volumes.where("base_volume > 0"))
     counted = counted.withColumn("route_id", own_route_and_network)
 
-    pair = F.array("base_volume", "calculation_volume")
-    resample = partial(resampled_totals, n_resamples=RESAMPLES)
-    totals = per_block(resample, F.flatten("items"), F.xxhash64(*_GROUP, "block"))
-    blocks = (
-        pack_blocks(counted, _GROUP, "point_id", pair, block_size)
-        .where(F.col("group_size") >= MIN_POINTS)
-        .select(*_GROUP, totals.alias("totals"))
-    )
+    resample = partial(resampled_totals, block_size=block_size, n_resamples=RESAMPLES)
+    totals = per_block(resample, F.flatten("pairs"), F.xxhash64(*_GROUP), "block", "group_size")
+    blocks = _full_blocks(counted, block_size).select(*_GROUP, totals.alias("totals"))
 
     bases = F.slice("totals", 1, RESAMPLES)
     calculations = F.slice("totals", RESAMPLES + 1, RESAMPLES)
@@ -56,3 +52,16 @@ def index_intervals(
         F.count("*").alias("n_points"), pooled_index().alias("index")
     )
     return lookup(estimates, bounds, _GROUP, "inner")
+
+
+def _full_blocks(counted: DataFrame, block_size: int) -> DataFrame:
+    """The ``pairs`` of volumes of each large enough group, in blocks that are full but the last."""
+    numbered = with_position(counted, [*_GROUP, "point_id"])
+    extent = F.count("*").alias("group_size"), F.min("position").alias("group_start")
+    pair = F.array("base_volume", "calculation_volume")
+    return (
+        with_group_totals(numbered, _GROUP, *extent)
+        .where(F.col("group_size") >= MIN_POINTS)
+        .groupBy(*_GROUP, "group_size", F.expr(f"(position - group_start) DIV {block_size} AS block"))
+        .agg(F.sort_array(F.collect_list(pair)).alias("pairs"))
+    )

@@ -14,14 +14,40 @@ TOLERANCE = 1e-6
 MAX_STEPS = 200
 
 
-def resampled_totals(pairs: np.ndarray, seed: int, n_resamples: int) -> np.ndarray:
-    """Draw as many pairs as there are, with replacement, ``n_resamples`` times.
+def resampled_totals(
+    pairs: np.ndarray, seed: int, block: int, group_size: int, block_size: int, n_resamples: int
+) -> np.ndarray:
+    """A block's part in drawing ``group_size`` pairs from its whole group, ``n_resamples`` times.
 
     ``pairs`` is flat. Returns each draw's total of first values, then its total of second values.
     """
+    seed = int(seed) % 2**64
     first, second = pairs.reshape(-1, 2).T.astype(float)
-    picks = np.random.default_rng(seed % 2**64).integers(len(first), size=(n_resamples, len(first)))
-    return np.concatenate([first[picks].sum(axis=1), second[picks].sum(axis=1)])
+    counts = draws_in_block(seed, block, group_size, block_size, n_resamples)
+    picks = np.random.default_rng([seed, block]).integers(len(first), size=counts.sum())
+    resample = np.repeat(np.arange(n_resamples), counts)
+    totals = [np.bincount(resample, values[picks], n_resamples) for values in (first, second)]
+    return np.concatenate(totals)
+
+
+def draws_in_block(
+    seed: int, block: int, group_size: int, block_size: int, n_resamples: int
+) -> np.ndarray:
+    """How many of each resample's draws fall on one block. All blocks but the last are full.
+
+    The draws are split binomially between the halves of the group, then between the halves of the
+    block's half, and so on. Every block repeats the splits above it from the same seeds, so the
+    counts of all blocks are one multinomial sample although no block sees another.
+    """
+    counts = np.full(n_resamples, group_size)
+    low, high = 0, -(-group_size // block_size)
+    while high - low > 1:
+        middle = (low + high) // 2
+        n_members = min(high * block_size, group_size) - low * block_size
+        lower_share = (middle - low) * block_size / n_members
+        lower = np.random.default_rng([seed, low, high]).binomial(counts, lower_share)
+        low, high, counts = (low, middle, lower) if block < middle else (middle, high, counts - lower)
+    return counts
 
 
 def fit_moments(cells: np.ndarray, log_factors: np.ndarray) -> np.ndarray:

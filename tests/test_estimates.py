@@ -13,6 +13,7 @@ from roadflow.models.clusters import cluster_profiles
 from roadflow.models.forecast import forecast_season
 from roadflow.models.gap_filling import estimate_months
 from roadflow.models.intervals import index_intervals
+from roadflow.models.numerics import draws_in_block
 from roadflow.models.scores import holiday_scores
 from roadflow.plans import estimates, study_sql
 from roadflow.plans.registry import queries_in
@@ -69,7 +70,7 @@ class TestIntervals:
         counted = zip(routes, bases.tolist(), calculations.tolist())
         return [(f"P{number}", 2022, *row) for number, row in enumerate(counted)]
 
-    @pytest.mark.parametrize("block_size", [1000, 50])
+    @pytest.mark.parametrize("block_size", [1000, 50, 2])
     def test_bounds_match_a_plain_bootstrap(self, spark, block_size):
         rows = self.volumes()
         without_base = ("closed", 2022, 0, 0, 500)
@@ -86,6 +87,14 @@ class TestIntervals:
             assert 0.008 < (resampled < interval.low).mean() < 0.045
             assert 0.008 < (resampled > interval.high).mean() < 0.045
 
+    def test_blocks_share_out_the_draws_as_one_multinomial(self):
+        counts = np.array([draws_in_block(7, block, 45, 10, 20_000) for block in range(5)])
+        shares = np.array([10, 10, 10, 10, 5]) / 45
+        assert (counts.sum(axis=0) == 45).all()
+        assert counts.mean(axis=1) == pytest.approx(45 * shares, rel=0.02)
+        expected = 45 * (np.diag(shares) - np.outer(shares, shares))
+        assert np.cov(counts) == pytest.approx(expected, abs=0.25)
+
     def test_partitioning_does_not_change_the_draws(self, spark):
         table = frame(spark, self.COLUMNS, self.volumes())
         once, again = (index_intervals(table.repartition(n), block_size=50) for n in (1, 5))
