@@ -9,11 +9,32 @@ from pyspark.sql.types import StructType
 
 from roadflow.operators.execution import run_together
 from roadflow.sources import storage
+from roadflow.sources.presence import absent_from_a_parquet_file, absent_from_all_json
 from roadflow.sources.schemas import INPUTS, schema_problems
 from roadflow.sources.tables import load_table
 from roadflow.sources.text_files import csv_header, read_csv, read_json
 
+
+def _parquet_problems(spark: SparkSession, path: str, declared: StructType) -> list[str]:
+    stored = spark.read.parquet(path)
+    problems = schema_problems(declared, stored.schema)
+    if problems or storage.is_file(spark, path):
+        return problems
+    absent = absent_from_a_parquet_file(spark, path, declared)
+    return [f"column {column} is missing in {file}" for column, file in absent.items()]
+
+
+def _csv_problems(spark: SparkSession, path: str, declared: StructType) -> list[str]:
+    header = csv_header(spark, path)
+    return [f"column {column} is missing" for column in declared.names if column not in header]
+
+
+def _json_problems(spark: SparkSession, path: str, declared: StructType) -> list[str]:
+    return [f"column {column} is missing" for column in absent_from_all_json(spark, path, declared)]
+
+
 _READERS = {"parquet": load_table, "csv": read_csv, "json": read_json}
+_CHECKS = {"parquet": _parquet_problems, "csv": _csv_problems, "json": _json_problems}
 
 
 class InputError(ValueError):
@@ -44,9 +65,10 @@ class Inputs:
     def check(self, names: Iterable[str]) -> None:
         """Raise :class:`InputError` listing every missing table and missing or mistyped column.
 
-        Spark would read a column that a Parquet file lacks as all null, so jobs that publish
-        call this before they write. Only a footer or a header is read. Text files carry no
-        types, so a value that does not fit fails the job that reads it.
+        Spark would read a column that a file lacks as all null, so jobs that publish call this
+        before they write. Every Parquet file must have every column, and some JSON record must
+        name it. Types are taken from one Parquet footer. A value of another type elsewhere, like a
+        CSV file with another header, fails the job that reads it.
         """
         problems = list(chain.from_iterable(run_together(self.spark, self._problems, names)))
         if problems:
@@ -56,13 +78,8 @@ class Inputs:
         if name not in self:
             return [f"{name}: table is missing"]
         file_format, path = self._find(name)
-        found = declared = INPUTS[name]
-        if file_format == "parquet":
-            found = self.spark.read.parquet(path).schema
-        elif file_format == "csv":
-            header = csv_header(self.spark, path)
-            found = StructType([field for field in declared if field.name in header])
-        return [f"{name}: {problem}" for problem in schema_problems(declared, found)]
+        problems = _CHECKS[file_format](self.spark, path, INPUTS[name])
+        return [f"{name}: {problem}" for problem in problems]
 
     def _find(self, name: str) -> tuple[str, str]:
         for file_format, path in self._paths(name).items():

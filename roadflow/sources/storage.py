@@ -64,6 +64,19 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a single file."""
+    system, path = _locate(spark, location)
+    return system.getFileStatus(path).isFile()
+
+
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    system, path = _locate(spark, location)
+    if exists(spark, new_location) or not system.rename(path, _locate(spark, new_location)[1]):
+        raise OSError(f"cannot rename {location} to {new_location}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     system, path = _locate(spark, folder)

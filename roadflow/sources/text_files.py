@@ -65,8 +65,10 @@ def export_output(rows: DataFrame, output_dir: str | None, name: str) -> str:
 
 
 def write_json(rows: DataFrame, path: str) -> None:
-    """Write a folder of JSON lines in place of the earlier one, keeping microseconds."""
-    rows.write.mode("overwrite").option("timestampNTZFormat", _MICROSECONDS).json(str(path))
+    """Write a folder of JSON lines in place of the earlier one, keeping microseconds and nulls."""
+    rows.write.mode("overwrite").options(
+        timestampNTZFormat=_MICROSECONDS, ignoreNullFields=False
+    ).json(str(path))
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

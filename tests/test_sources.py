@@ -12,13 +12,14 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 
 from roadflow.plans.ingest import load_point_register
+from roadflow.plans.preparation import prepare
 from roadflow.sources import storage
 from roadflow.sources.inputs import InputError, Inputs, watchlist_from_pairs
 from roadflow.sources.schemas import INPUTS
 from roadflow.sources.tables import BY_YEAR, save_table
 from roadflow.sources.text_files import read_csv, read_json, write_csv, write_json
 from tests.comparing import assert_rows
-from tests.datasets import frame, write_inputs
+from tests.datasets import frame, worked_example, write_inputs, write_rows
 
 TRICKY_TEXTS = [
     None, "", " ", " a ", "a\nb", "a\r\nb", "a\rb", "a\r", '"', '""', 'a"b', "\\", '\\"', "a,b",
@@ -76,6 +77,39 @@ def test_the_check_lists_every_problem_and_allows_extra_columns(spark, tmp_path)
         Inputs(spark, tmp_path / "elsewhere").check(["points"])
 
 
+@pytest.mark.parametrize("table, lacking", [
+    ("monthly_traffic", []),
+    ("monthly_traffic", ["point_id", "month", "mdt", "coverage", "fetched_at"]),
+    ("routes", ["geometry"]),
+])
+def test_every_parquet_file_must_have_every_column(spark, tmp_path, table, lacking):
+    folder = tmp_path / f"{table}.parquet"
+    write_rows(folder / "a.parquet", table, [*worked_example()[table], {}])
+    write_rows(folder / "b.parquet", table, [{}])
+    pq.write_table(pq.read_table(folder / "a.parquet").drop_columns(lacking), folder / "c.parquet")
+    if lacking:
+        problems = "; ".join(f"{table}: column {name} is missing in c.parquet" for name in lacking)
+        with pytest.raises(InputError, match=f"{tmp_path}: {problems}$"):
+            Inputs(spark, tmp_path).check([table])
+    else:
+        Inputs(spark, tmp_path).check([table])
+
+
+def test_a_json_field_may_be_null_throughout_but_not_absent(spark, tmp_path):
+    for name, rows in worked_example().items():
+        if name != "monthly_traffic":
+            write_rows(tmp_path / f"{name}.parquet", name, rows)
+    fetches = frame(spark, "monthly_traffic", [("T1", 2022, 7, 5, None, None)])
+    for accepted in (fetches, fetches.limit(0)):
+        write_json(accepted, tmp_path / "monthly_traffic.json")
+        Inputs(spark, tmp_path).check(["monthly_traffic"])
+
+    write_json(fetches.drop("coverage"), tmp_path / "monthly_traffic.json")
+    with pytest.raises(InputError, match=": monthly_traffic: column coverage is missing$"):
+        prepare(spark, str(tmp_path), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_typed_watchlist_has_each_counter_once(spark):
     pairs = [("T1", "Nord"), ("T2", None), ("T1", "Sør")]
     assert_rows(watchlist_from_pairs(spark, pairs), [("T1", "Sør"), ("T2", None)])
