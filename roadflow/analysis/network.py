@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.text import place_on_road
 from roadflow.operators.execution import materialize, run_together
 from roadflow.operators.graph import connected_groups, neighbour_counts
-from roadflow.operators.joins import lookup, with_group_totals
+from roadflow.operators.joins import lookup, salted_lookup, with_group_totals
 from roadflow.operators.ordering import with_position_in_group
 
 
@@ -27,10 +27,16 @@ def link_claims(route_links: DataFrame) -> DataFrame:
     )
 
 
+def points_with_uses(register: DataFrame, uses: DataFrame) -> DataFrame:
+    """Each counter with every row of ``uses`` for its link. A busy link is shared among tasks."""
+    linked = register.select("point_id", "link_id").where("link_id IS NOT NULL")
+    return salted_lookup(linked, uses, ["link_id"], "point_id")
+
+
 def contested_points(register: DataFrame, route_links: DataFrame) -> DataFrame:
     """Each counter on a shared link, once for every route that could have had it."""
     shared = link_claims(route_links).where("n_routes > 1")
-    return lookup(register.where("link_id IS NOT NULL"), shared, ["link_id"], "inner").select(
+    return points_with_uses(register, shared).select(
         "point_id", "route_id", "link_id", "n_segments", "first_link_order", "assigned"
     )
 

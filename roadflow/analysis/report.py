@@ -15,7 +15,7 @@ from roadflow.analysis.indices import index_columns
 from roadflow.functions.formats import format_index, format_length, format_mdt, kilometres
 from roadflow.functions.measures import nan_to_null
 from roadflow.functions.periods import Calendar, date_stamp, month_name, season_name
-from roadflow.operators.joins import lookup
+from roadflow.operators.joins import salted_lookup
 from roadflow.operators.ordering import with_position
 
 # The wording of the published captions and headers.
@@ -66,12 +66,17 @@ def overview(route_points: DataFrame) -> PrintedTable:
     return PrintedTable(rows, OVERVIEW_HEADERS)
 
 
-def in_sections(rows: DataFrame, catalog: DataFrame, position: int | None = None) -> DataFrame:
-    """Give rows the ``position`` of each section that shows them, or keep one section's rows."""
+def in_sections(
+    rows: DataFrame, catalog: DataFrame, position: int | None = None, spread_by: str = "point_id"
+) -> DataFrame:
+    """Give rows the ``position`` of each section that shows them, or keep one section's rows.
+
+    Many routes may share a name, so its rows are shared among tasks by the column ``spread_by``.
+    """
     sections = catalog.select("position", "route_name").where("route_name IS NOT NULL")
     if position is not None:
         sections = sections.where(F.col("position") == position)
-    return lookup(rows.where("route_name IS NOT NULL"), sections, ["route_name"], "inner")
+    return salted_lookup(rows.where("route_name IS NOT NULL"), sections, ["route_name"], spread_by)
 
 
 def month_axis(series: DataFrame) -> DataFrame:
@@ -109,7 +114,7 @@ def index_slices(
 ) -> DataFrame:
     """Each section's rows of the route index table, formatted and captioned."""
     caption = F.concat(F.lit(INDEX_CAPTION), "route_name", F.lit("."))
-    return in_sections(route_indices, catalog, position).select(
+    return in_sections(route_indices, catalog, position, "route_id").select(
         "position", "route_id", "index_period", caption.alias("caption"),
         *[format_index(name).alias(name) for name in index_columns(months)],
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 256
+_MIN_SALTED_TASKS = 8
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 # What a row costs in a broadcast hash table beyond the text of its key.
@@ -30,12 +31,16 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id
     """An inner :func:`lookup` that shuffles a key's rows to up to :data:`SALTS` different tasks.
 
     Adaptive execution judges a key by the bytes that go into a join, which is too late where far
-    more come out. A row of ``table`` is copied only for the salts that its key actually has, so
-    there are never more copies than ``rows``, which is read twice.
+    more come out. It would even merge the small salted partitions again, so both sides get a fixed
+    number of them, which holds whichever side is broadcast. A row of ``table`` is copied only for
+    the salts that its key has, so there are never more copies than results. ``rows`` is read twice.
     """
-    salted = rows.selectExpr("*", f"pmod(xxhash64({row_id}), {SALTS}) AS _salt")
-    copies = lookup(salted.select(*keys, "_salt").distinct(), table, keys, "inner")
-    return lookup(salted, copies, [*keys, "_salt"], "inner").drop("_salt")
+    lane = F.struct(*keys, F.pmod(F.xxhash64(row_id), F.lit(SALTS)).alias("_salt"))
+    salted = rows.withColumn("_lane", lane)
+    copies = lookup(salted.select(*keys, "_lane").distinct(), table, keys, "inner").drop(*keys)
+    n_tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTED_TASKS)
+    left, right = (side.repartition(n_tasks, "_lane") for side in (salted, copies))
+    return left.join(right, "_lane").drop("_lane")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:

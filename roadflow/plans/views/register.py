@@ -164,8 +164,7 @@ def points_on_route_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_route_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each counter with every route that uses its link, before one of them is chosen."""
     study = Study(spark, data_dir)
-    uses = network.link_uses(study.inputs["route_links"])
-    return lookup(study.register.select("point_id", "link_id"), uses, ["link_id"], "inner")
+    return network.points_with_uses(study.register, network.link_uses(study.inputs["route_links"]))
 
 
 def route_roads(spark: SparkSession, data_dir: str) -> DataFrame:

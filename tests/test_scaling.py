@@ -11,11 +11,15 @@ from roadflow.analysis.figures import current_traffic
 from roadflow.operators.execution import materialize, materialize_sized
 from roadflow.operators.joins import early_filter, salted_lookup, with_group_totals
 from roadflow.operators.ranking import top_per_group
-from roadflow.plans import indices
+from roadflow.plans import catalog, indices, report
 from roadflow.plans.study import Study
+from roadflow.plans.views import register as register_views
 from roadflow.sources import extracts, responses
 from roadflow.sources.inputs import Inputs
 from roadflow.sources.tables import save_table, write_table
+from tests.datasets import index, point, traffic, write_inputs
+
+CROWD = 1500
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -55,6 +59,39 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(lopsided, with_con
     assert max(Counter(task for _, task in rows).values()) < 500
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory) -> str:
+    """Routes with one name on one link, a counter on a link of each, and as many on that one."""
+    numbers = range(CROWD)
+    return write_inputs(
+        tmp_path_factory.mktemp("crowded"),
+        points=[point(n, f"P{n}", link_id=min(n, CROWD)) for n in range(2 * CROWD)],
+        routes=[(n, "Alfa", None) for n in numbers],
+        route_links=[(n, min(n, CROWD), n % CROWD, "Alfa", 1.0) for n in range(2 * CROWD)],
+        monthly_traffic=[traffic(f"P{n}", 2022, 7, 5) for n in numbers],
+        point_indices=[index(f"P{n}", 2022, 7, 0.0, 1, 1) for n in numbers],
+    )
+
+
+@pytest.mark.parametrize("broadcast_up_to", ["10m", -1])
+@pytest.mark.parametrize("query, n_rows", [
+    (catalog.shared_link_points, CROWD**2),
+    (register_views.point_route_candidates, CROWD**2 + CROWD),
+    (register_views.section_points, 2 * CROWD**2),
+    (report.route_seasonal_profile, 2 * CROWD**2),
+    (report.observed_series, CROWD**2),
+    (report.route_index_slice, CROWD**2),
+])
+def test_no_task_makes_most_rows_of_an_inflating_join(
+    spark, crowded_dir, with_conf, query, n_rows, broadcast_up_to
+):
+    with_conf({"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to})
+    tasks = query(spark, crowded_dir).select(F.spark_partition_id().alias("task"))
+    sizes = [size for _, size in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) == n_rows
+    assert max(sizes) < n_rows / 4
+
+
 @pytest.mark.parametrize("keep", [materialize, materialize_sized])
 def test_intermediate_results_outlive_the_executors_and_the_source(spark, tmp_path, keep):
     kept = keep(save_table(spark.range(100), tmp_path / "source").repartition(3))
