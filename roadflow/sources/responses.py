@@ -14,13 +14,15 @@ _ENTRIES = (
     "index_total_p DOUBLE, base_volume BIGINT, calculation_volume BIGINT>>"
 )
 
-# Spark stops reading after the first JSON value. Inside an envelope, anything that trails the body
-# becomes a syntax error, a second body or an envelope that is never closed.
-_ENVELOPED_BODY = """concat('{"bodies":[', body, '],"closed":true}')"""
+# Spark stops reading after the first JSON value, so the body is parsed between two seals in a list.
+# A body could close that list and open another, but it cannot contain its own hash.
+_SEAL = "sha2(body, 256)"
+_ENVELOPED_BODY = f"""concat(
+    '{{"parts":[{{"seal":"', {_SEAL}, '"}},', body, ',{{"seal":"', {_SEAL}, '"}}]}}'
+)"""
 # Text fields are read as variants, because a string field would take any JSON value as its text.
 _ENVELOPE = (
-    f"bodies ARRAY<STRUCT<indices {_ENTRIES.format(text='VARIANT')}>>, "
-    "closed BOOLEAN, damage STRING"
+    f"parts ARRAY<STRUCT<seal STRING, indices {_ENTRIES.format(text='VARIANT')}>>, damage STRING"
 )
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -28,9 +30,10 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "damage",
 }
 
-_LIST = "get(parsed.bodies, 0).indices"
+_LIST = "get(parsed.parts, 1).indices"
 _STATUS = f"""CASE
-    WHEN parsed.damage IS NULL AND parsed.closed AND size(parsed.bodies) = 1
+    WHEN parsed.damage IS NULL AND size(parsed.parts) = 3
+        AND get(parsed.parts, 0).seal = {_SEAL} AND get(parsed.parts, 2).seal = {_SEAL}
         AND forall({_LIST}, entry -> entry.month BETWEEN 1 AND 12
             AND (schema_of_variant(entry.day_type) IN ('STRING', 'VOID')) IS NOT FALSE
             AND (schema_of_variant(entry.period) IN ('STRING', 'VOID')) IS NOT FALSE)

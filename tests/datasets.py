@@ -76,6 +76,14 @@ def body(*entries: dict) -> str:
     return json.dumps({"indices": entries})
 
 
+# Invalid JSON that would be valid, or look finished, inside a list in an object.
+ESCAPING_BODIES = [
+    '{"indices":[{"month":7}]}],"x":[1',
+    '{"indices":[]}],"closed":true}<html>',
+    '{}],"parts":[{},{"indices":[]}',
+]
+
+
 def worked_example() -> dict[str, list]:
     """Six counters and three routes, small enough to follow by hand."""
     return {
@@ -222,4 +230,5 @@ def _awkward_responses(draw: random.Random, ids: list[str], kinds: list[tuple])
     requests = list(product(ids[:10], (2022, 2024)))
     moments = [*_MOMENTS[-2:], datetime(2023, 10, 1), datetime(2023, 10, 1, 23, 59, 59)]
     rows = [(n, *draw.choice(requests), draw.choice(moments), any_body()) for n in range(60)]
+    rows += [(n, ids[1], 2022, moments[-1], text) for n, text in enumerate(ESCAPING_BODIES, start=60)]
     return rows + rows[::7]

@@ -1,10 +1,13 @@
 """Parsing landed extracts and responses. All damaged input here is made up for the tests."""
 
+import json
+import random
+
 from roadflow.plans import ingest, quality
 from roadflow.sources.extracts import parse_extracts
 from roadflow.sources.responses import entry_rows, parse_responses
 from tests.comparing import assert_rows, rows_of
-from tests.datasets import FETCHED, body, files_in, frame
+from tests.datasets import ESCAPING_BODIES, FETCHED, body, files_in, frame
 
 
 def test_each_line_gets_the_first_status_that_applies(spark):
@@ -65,7 +68,7 @@ def test_a_response_is_accepted_whole_or_not_at_all(spark):
         '{\n "notice": 1,\n "indices": [{"month": 7, "day_type": null, "new": {}}]\n}\n': "ok",
         body(): "empty",
         **{body(good, good | fields): "rejected" for fields in wrong_fields},
-        **dict.fromkeys(not_a_list_of_objects, "rejected"),
+        **dict.fromkeys(not_a_list_of_objects + ESCAPING_BODIES, "rejected"),
     }
     landed = [(number, "T1", 2022, FETCHED, text) for number, text in enumerate(expected)]
     parsed = parse_responses(frame(spark, "index_responses", landed))
@@ -73,6 +76,30 @@ def test_a_response_is_accepted_whole_or_not_at_all(spark):
     assert {text: statuses[number] for number, text in enumerate(expected)} == expected
 
 
+def test_damaged_bodies_are_judged_like_a_strict_json_parser_would(spark):
+    def status(text: str) -> str:
+        try:
+            entries = json.loads(text, parse_constant=int)["indices"]
+            valid = all(type(entry["month"]) is int and 1 <= entry["month"] <= 12 for entry in entries)
+        except (ValueError, KeyError, TypeError):
+            return "rejected"
+        return "rejected" if not (valid and type(entries) is list) else "ok" if entries else "empty"
+
+    draw = random.Random(1)
+    splinters = [*'{}[],:"\\ \n\0107-.e', "", "]}", '],"x":[', '],"parts":[{},', "NaN", "//", body()]
+    bodies = set()
+    while len(bodies) < 5000:
+        text = draw.choice([body(), body({"month": 7, "note": ["a", 1]}, {"month": 1})])
+        for _ in range(draw.randint(1, 3)):
+            at = draw.choice([0, len(text), draw.randrange(len(text))])
+            text = text[:at] + draw.choice(splinters) + text[at + draw.randrange(2):]
+        bodies.add(text)
+    landed = [(number, "T1", 2022, FETCHED, text) for number, text in enumerate(bodies)]
+    parsed = parse_responses(frame(spark, "index_responses", landed))
+    statuses = dict(parsed.select("response_id", "status").collect())
+    assert [text for number, text in enumerate(bodies) if statuses[number] != status(text)] == []
+
+
 def test_entries_keep_their_order_repeats_and_values(spark):
     entry = {"month": 7, "day_type": 'a"ø', "period": "5", "index_total": 1, "base_volume": 2**40}
     landed = [(1, "T1", 2022, FETCHED, body(entry, {"month": 1}, entry))]
