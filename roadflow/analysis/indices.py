@@ -14,18 +14,20 @@ from roadflow.analysis.figures import WEEKDAYS, WEEKENDS
 from roadflow.functions.measures import (
     percent_change,
     pooled_index,
-    pooled_ratio,
-    round_index,
+    volume_index,
     volume_ratio,
     volume_sum,
     volume_sums,
 )
 from roadflow.functions.periods import index_period, month_name
+from roadflow.functions.products import compounded_ratio, rounded_compound_change
 from roadflow.operators.execution import materialize
 from roadflow.operators.joins import with_group_totals
 from roadflow.operators.ordering import ascending
 from roadflow.sources.schemas import TRAFFIC_KEY
 
+_RATIO_VOLUMES = ("calculation_volume", "base_volume")
+
 
 def index_columns(months: Sequence[int]) -> list[str]:
     """The measures of an index table: one per season month, then the whole summer."""
@@ -88,18 +90,17 @@ def all_levels(indices: DataFrame) -> DataFrame:
         .select(
             "level", "route_id", "year", "month", "n_rows", "base_volume", "calculation_volume",
             volume_ratio().alias("index_i"),
-            percent_change(volume_ratio()).alias("index_p"),
+            volume_index().alias("index_p"),
         )
     )
 
 
 def chained_point_index(indices: DataFrame, years: Sequence[int]) -> DataFrame:
     """Each counter's change over all ``years``, to one decimal, if it has a ratio for each."""
-    change = _compounded(years)
     return (
-        _yearly_ratios(indices, ["point_id", "route_id"], years)
-        .where(change.isNotNull())
-        .select("point_id", "route_id", round_index(change).alias("index"))
+        _yearly_volumes(indices, ["point_id", "route_id"], years)
+        .where(compounded_ratio(*_factors(years)).isNotNull())
+        .select("point_id", "route_id", rounded_compound_change(*_factors(years)).alias("index"))
     )
 
 
@@ -109,24 +110,27 @@ def chained_route_index(indices: DataFrame, years: Sequence[int]) -> DataFrame:
         F.struct(
             F.lit(first - 1).alias("from_year"),
             F.lit(last).alias("to_year"),
-            _compounded(range(first, last + 1)).alias("index"),
+            percent_change(compounded_ratio(*_factors(range(first, last + 1)))).alias("index"),
         )
         for first in years
         for last in years
         if first <= last
     ]
-    ratios = _yearly_ratios(indices, ["route_id"], years)
-    return ratios.select("route_id", F.inline(F.array(*spans))).where("index IS NOT NULL")
+    volumes = _yearly_volumes(indices, ["route_id"], years)
+    return volumes.select("route_id", F.inline(F.array(*spans))).where("index IS NOT NULL")
 
 
-def _yearly_ratios(indices: DataFrame, keys: Sequence[str], years: Sequence[int]) -> DataFrame:
-    ratios = [pooled_ratio(f"year = {year}").alias(f"ratio_{year}") for year in years]
-    return indices.groupBy(*keys).agg(*ratios)
+def _yearly_volumes(indices: DataFrame, keys: Sequence[str], years: Sequence[int]) -> DataFrame:
+    return indices.groupBy(*keys).agg(*[
+        volume_sum(volume, f"year = {year}").alias(f"{volume}_{year}")
+        for volume in _RATIO_VOLUMES
+        for year in years
+    ])
 
 
-def _compounded(years: Sequence[int]) -> Column:
-    """The change over consecutive years. The factors have a fixed order, and so has the result."""
-    return percent_change(F.expr(" * ".join(f"ratio_{year}" for year in years)))
+def _factors(years: Sequence[int]) -> list[list[Column]]:
+    """The tops and the bottoms of the years' ratios, among the :func:`_yearly_volumes`."""
+    return [[F.col(f"{volume}_{year}") for year in years] for volume in _RATIO_VOLUMES]
 
 
 def contributions(indices: DataFrame) -> DataFrame:

@@ -2,20 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.measures import (
     round_index,
     round_mdt,
-    rounded_volume_index,
     strict_mean,
+    volume_index,
     volume_sums,
 )
 from roadflow.functions.periods import month_label, season_name
 from roadflow.operators.ordering import ascending, with_position
 from roadflow.operators.ranking import top_per_group
-from roadflow.operators.reshape import stack_tagged
+from roadflow.operators.reshape import stack
 
 # What the season sheet calls the two groups of counters.
 ROUTE_AREA_TYPE = "Nasjonal turistveg"
@@ -52,38 +52,46 @@ def busiest(summers: DataFrame, months: Sequence[int]) -> DataFrame:
 
 def month_rows(summers: DataFrame) -> DataFrame:
     """A sheet row, and its ``month``, per counter and month. The index is the supplied one."""
-    return summers.select(*_COUNTER, F.inline("monthly")).select(
-        *_COUNTER,
-        month_label(F.col("month"), short=True).alias("months"),
-        "mdt",
-        round_index("index").alias("index"),
-        "month",
-    )
+    return summers.select(*_COUNTER, F.inline(_month_cells()))
 
 
 def total_rows(summers: DataFrame, months: Sequence[int]) -> DataFrame:
     """A sheet row for each counter's whole summer. The index is recomputed from the volumes."""
-    return summers.select(
-        *_COUNTER,
+    return summers.select(*_COUNTER, *_total_cells(months))
+
+
+def all_rows(summers: DataFrame, months: Sequence[int]) -> DataFrame:
+    """:func:`month_rows` and :func:`total_rows` in one pass. A total has a null ``month``."""
+    total = F.struct(*_total_cells(months), F.lit(None).cast("int").alias("month"))
+    return summers.select(*_COUNTER, F.inline(F.concat(_month_cells(), F.array(total))))
+
+
+def _month_cells() -> Column:
+    return F.transform("monthly", lambda figures: F.struct(
+        month_label(figures["month"], short=True).alias("months"),
+        figures["mdt"].alias("mdt"),
+        round_index(figures["index"]).alias("index"),
+        figures["month"].alias("month"),
+    ))
+
+
+def _total_cells(months: Sequence[int]) -> list[Column]:
+    return [
         F.lit(season_name(months, short=True)).alias("months"),
         round_mdt("mean_mdt").alias("mdt"),
-        rounded_volume_index().alias("index"),
-    )
+        round_index(volume_index()).alias("index"),
+    ]
 
 
 def sheet(route_summers: DataFrame, other_summers: DataFrame, months: Sequence[int]) -> DataFrame:
-    """Months, then totals, of the routes' counters and then of the others, numbered in order.
-
-    Each argument is read twice; materialise it first if it is costly.
-    """
+    """Months, then totals, of the routes' counters and then of the others, numbered in order."""
     groups = {ROUTE_AREA_TYPE: route_summers, WATCHLIST_AREA_TYPE: other_summers}
-    blocks = [
-        rows.withColumn("area_type", F.lit(area_type))
-        for area_type, summers in groups.items()
-        for rows in (month_rows(summers), total_rows(summers, months))
-    ]
-    stacked = stack_tagged(dict(enumerate(blocks)), "block")
-    numbered = with_position(stacked, ["block", "area", "point_id", "month"])
+    stacked = stack([
+        all_rows(summers, months).withColumns({"group": F.lit(number), "area_type": F.lit(area_type)})
+        for number, (area_type, summers) in enumerate(groups.items())
+    ])
+    is_total = F.col("month").isNull()
+    numbered = with_position(stacked, ["group", is_total, "area", "point_id", "month"])
     return numbered.select("position", "area_type", *SHEET_COLUMNS)
 
 

@@ -22,18 +22,18 @@ def volume_sums() -> list[Column]:
     return [volume_sum(name).alias(name) for name in ("base_volume", "calculation_volume")]
 
 
-def pooled_ratio(where: str = "true") -> Column:
-    """Aggregate: this year's volume over last year's; null if there was no traffic last year.
+def pooled_index(where: str = "true") -> Column:
+    """Aggregate: the change in percent from last year's volume; null if that was 0.
 
-    It is a ratio of sums, never a mean of ratios, so busy counters weigh more. The sums are
-    whole numbers and are divided once, so partitioning cannot change the result.
+    It comes from a ratio of sums, never a mean of ratios, so busy counters weigh more. The sums
+    are whole numbers and are divided once, so partitioning cannot change the result.
     """
-    return F.expr(_ratio_sql(where))
+    return _change(_sum_sql("calculation_volume", where), _sum_sql("base_volume", where))
 
 
-def pooled_index(where: str = "true") -> Column:
-    """Aggregate: the :func:`pooled_ratio` as a change in percent."""
-    return F.expr(f"({_ratio_sql(where)} - 1) * 100")
+def volume_index() -> Column:
+    """The change in percent between a row's two volumes; null if the base is 0."""
+    return _change("calculation_volume", "base_volume")
 
 
 def volume_ratio() -> Column:
@@ -51,15 +51,6 @@ def round_index(index: Column | str) -> Column:
     return F.bround(index, 1)
 
 
-def rounded_volume_index() -> Column:
-    """The index of a row's two volumes, to one decimal; null if the base is 0.
-
-    Dividing last keeps an exact tie such as 6.35 intact, where ``(1.0635 - 1) * 100`` would
-    land just below it and be rounded the wrong way.
-    """
-    return round_index(F.expr("try_divide(100D * (calculation_volume - base_volume), base_volume)"))
-
-
 def round_mdt(mdt: Column | str) -> Column:
     """Whole vehicles, with ties going to even."""
     return F.bround(mdt).cast("bigint")
@@ -79,5 +70,6 @@ def _sum_sql(volume: str, where: str) -> str:
     return f"coalesce(sum({volume}) FILTER (WHERE {where}), 0)"
 
 
-def _ratio_sql(where: str) -> str:
-    return f"try_divide({_sum_sql('calculation_volume', where)}, {_sum_sql('base_volume', where)})"
+def _change(calculation: str, base: str) -> Column:
+    """Dividing last keeps an exact tie such as 6.35, which ``(1.0635 - 1) * 100`` falls short of."""
+    return F.expr(f"try_divide(100 * (double({calculation}) - {base}), {base})")

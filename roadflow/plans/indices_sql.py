@@ -44,11 +44,12 @@ UNION ALL
 SELECT 'network_season', NULL, year, NULL, {_LEVEL_MEASURES} FROM i GROUP BY year
 """
 
+# Ten decimals restore a tie that the product of doubles has narrowly missed.
 CHAINED_INDEX = f"""
 WITH factors AS (
     SELECT point_id, route_id, year, {ratio()} AS factor FROM ({ROUTE_INDICES}) GROUP BY ALL),
 chained AS (
-    SELECT point_id, route_id, 100 * (product(factor ORDER BY year) - 1) AS change
+    SELECT point_id, route_id, round(100 * (product(factor ORDER BY year) - 1), 10) AS change
     FROM factors GROUP BY ALL HAVING count(factor) = 4)
 SELECT point_id, route_id, {half_even('change', 1)} AS index FROM chained
 """

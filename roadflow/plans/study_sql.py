@@ -29,7 +29,8 @@ def ratio(where: str = "true") -> str:
 
 def index(where: str = "true") -> str:
     """SQL for the volume-weighted change in percent."""
-    return f"(({ratio(where)} - 1) * 100)"
+    base = total("base_volume", where)
+    return f"(100 * ({total('calculation_volume', where)}::HUGEINT - {base}) / nullif({base}, 0))"
 
 
 def index_text(value: str) -> str:

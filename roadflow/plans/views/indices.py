@@ -67,7 +67,7 @@ def point_summer_indices(
     """Each route counter's summer volumes, with their ratio and its percent change."""
     ratio = measures.volume_ratio()
     volumes = indices.point_year_volumes(Study(spark, data_dir, settings).route_indices)
-    return volumes.withColumns({"index_i": ratio, "index_p": measures.percent_change(ratio)})
+    return volumes.withColumns({"index_i": ratio, "index_p": measures.volume_index()})
 
 
 def route_month_volumes(

@@ -1,13 +1,15 @@
 """Column expressions and settings."""
 
 import math
+import random
 from datetime import date
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from roadflow import Settings
-from roadflow.functions import formats, measures, periods, text
+from roadflow.functions import formats, measures, periods, products, text
 from roadflow.operators.ordering import with_position
 from tests.comparing import assert_rows
 from tests.datasets import frame
@@ -97,7 +99,8 @@ def test_dates_are_written_in_norwegian(spark):
 def test_a_recomputed_index_keeps_exact_ties(spark):
     volumes = [(2000, 2127), (400, 401), (2000, 2007), (100, 0), (0, 5)]
     rows = frame(spark, "base_volume bigint, calculation_volume bigint", volumes)
-    rounded = [value for (value,) in rows.select(measures.rounded_volume_index()).collect()]
+    index = measures.round_index(measures.volume_index())
+    rounded = [value for (value,) in rows.select(index).collect()]
     assert rounded == [6.4, 0.2, 0.4, -100.0, None]
 
 
@@ -127,3 +130,18 @@ def test_nan_counts_as_missing(spark):
 def test_contradictory_settings_are_refused(choices):
     with pytest.raises(ValueError):
         Settings.from_dict(choices)
+
+
+def test_a_compounded_change_is_rounded_like_its_exact_fraction(spark):
+    draw, rows = random.Random(1), []
+    for _ in range(600):
+        a, b, c = (draw.randrange(2**62, 2**63 - 1) for _ in range(3))
+        tie, nudge = 2 * draw.randrange(-500, 3000) + 1, draw.choice([-1, 0, 0, 1, -(2**55)])
+        rows.append((a + nudge, b, c, tie, b, c, 2000, a * draw.choice([1, 1, -1])))
+    table = frame(spark, ", ".join(f"n{place} long" for place in range(8)), rows)
+    columns = [F.col(name) for name in table.columns]
+    change = products.rounded_compound_change(columns[:4], columns[4:])
+    assert_rows(table.withColumn("change", change), [
+        (*row, round(1000 * (Fraction(math.prod(row[:4]), math.prod(row[4:])) - 1)) / 10)
+        for row in rows
+    ])
