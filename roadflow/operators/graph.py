@@ -4,11 +4,12 @@ Both functions take distinct ``(node, hub)`` memberships. Neither lists the pair
 hub, which would grow with the square of its size.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.operators.execution import materialize_sized
-from roadflow.operators.joins import lookup, with_group_totals
+from roadflow.operators.joins import lookup, salted_lookup, with_group_totals
+from roadflow.operators.ordering import with_position
 
 MAX_PAIRED_HUB = 32
 
@@ -55,7 +56,7 @@ def neighbour_counts(memberships: DataFrame, max_paired_hub: int = MAX_PAIRED_HU
     """``node`` and its exact number of distinct neighbours, for nodes that have any.
 
     Neighbours through hubs of at most ``max_paired_hub`` nodes are listed and counted. Those
-    through larger hubs are counted by class, without being listed.
+    through larger hubs are counted in bitmaps, once for each class of nodes with the same hubs.
     """
     sized = with_group_totals(memberships, ["hub"], F.count("*").alias("size"))
     shared = materialize_sized(sized.where("size > 1"))
@@ -71,42 +72,52 @@ def neighbour_counts(memberships: DataFrame, max_paired_hub: int = MAX_PAIRED_HU
     if crowded.isEmpty():
         return listed.groupBy("node").agg(F.count("*").alias("n_neighbours"))
 
-    largest_first = F.sort_array(F.collect_list(F.struct("size", "hub")), asc=False)["hub"]
-    classes = materialize_sized(crowded.groupBy("node").agg(largest_first.alias("hubs")))
-    listed = lookup(lookup(listed, classes, ["node"]), classes.toDF("other", "its_hubs"), ["other"])
-    counted_by_class = F.coalesce(F.arrays_overlap("hubs", "its_hubs"), F.lit(False))
+    classes = materialize_sized(crowded.groupBy("node").agg(_set_digest("hub").alias("class")))
+    members = _numbered_members(crowded, classes)
+    class_hubs = materialize_sized(members.select("class", "hub").distinct())
+    by_class = lookup(classes, _class_neighbours(members, class_hubs), ["class"], "inner")
     return (
-        listed.where(~counted_by_class)
+        _without_crowded_hub(listed, classes, class_hubs)
         .select("node", F.lit(1).alias("n"))
-        .unionByName(lookup(classes, _class_neighbours(classes), ["hubs"]).select("node", "n"))
+        .unionByName(by_class.select("node", "n"))
         .groupBy("node")
         .agg(F.sum("n").alias("n_neighbours"))
     )
 
 
-def _class_neighbours(classes: DataFrame) -> DataFrame:
-    """For each distinct list of crowded ``hubs``, how many other nodes ``n`` lie on any of them.
+def _set_digest(name: str) -> Column:
+    """Aggregate: 120 bits that stand for a set of distinct values, whatever their order."""
+    digest = F.sha2(F.col(name).cast("string"), 256)
+    halves = [F.conv(F.substring(digest, start, 15), 16, 10).cast("long") for start in (1, 16)]
+    return F.concat_ws("-", *map(F.bit_xor, halves))
 
-    Two nodes are counted at the largest hub they share, that is, where their lists of larger hubs
-    have nothing in common. Within a hub only those lists need comparing, not the nodes: the
-    largest hub has one list, the empty one, and the next has at most two.
-    """
-    stops = (
-        classes.groupBy("hubs")
-        .agg(F.count("*").alias("n"))
-        .select("hubs", "n", F.posexplode("hubs").alias("place", "hub"))
-        .select("hubs", "n", "hub", F.slice("hubs", 1, F.col("place")).alias("larger"))
-    )
-    kinds = stops.groupBy("hub", "larger").agg(F.sum("n").alias("n"))
-    first_met = (
-        lookup(kinds.drop("n"), kinds.toDF("hub", "its_larger", "n"), ["hub"], "inner")
-        .where(~F.arrays_overlap("larger", "its_larger"))
-        .groupBy("hub", "larger")
-        .agg(F.sum("n").alias("n"))
+
+def _numbered_members(crowded: DataFrame, classes: DataFrame) -> DataFrame:
+    """``hub``, ``class`` and a dense ``position`` per node. Hubs with the same nodes count once."""
+    node_sets = crowded.groupBy("hub").agg(_set_digest("node").alias("nodes"))
+    hubs = node_sets.groupBy("nodes").agg(F.min("hub").alias("hub")).select("hub")
+    numbered = with_position(classes, ["class", "node"])
+    return materialize_sized(lookup(lookup(crowded, hubs, ["hub"], "semi"), numbered, ["node"]))
+
+
+def _class_neighbours(members: DataFrame, class_hubs: DataFrame) -> DataFrame:
+    """For each ``class``, how many nodes ``n`` besides any one of its own lie on its hubs."""
+    bitmaps = members.groupBy("hub", F.bitmap_bucket_number("position").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("position")).alias("nodes")
     )
-    itself = 1
     return (
-        lookup(stops.drop("n"), first_met, ["hub", "larger"], "inner")
-        .groupBy("hubs")
-        .agg((F.sum("n") - itself).alias("n"))
+        salted_lookup(class_hubs, bitmaps, ["hub"], "class")
+        .groupBy("class", "bucket")
+        .agg(F.bitmap_count(F.bitmap_or_agg("nodes")).alias("n"))
+        .groupBy("class")
+        .agg((F.sum("n") - 1).alias("n"))
     )
+
+
+def _without_crowded_hub(pairs: DataFrame, classes: DataFrame, class_hubs: DataFrame) -> DataFrame:
+    """The pairs of ``node`` and ``other`` that have no crowded hub in common."""
+    both = ["class", "other_class"]
+    pairs = lookup(lookup(pairs, classes, ["node"]), classes.toDF("other", "other_class"), ["other"])
+    own_hubs = salted_lookup(pairs.select(both).dropna().distinct(), class_hubs, ["class"], both[1])
+    met = lookup(own_hubs, class_hubs.toDF("other_class", "hub"), ["other_class", "hub"], "semi")
+    return lookup(pairs, met.select(both).distinct(), both, "anti")
