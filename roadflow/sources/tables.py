@@ -1,5 +1,6 @@
 """Saved Parquet tables."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,9 +53,21 @@ def save_output(
 def replace_year(rows: DataFrame, path: str, year: int) -> DataFrame:
     """Rewrite one year of a table that is divided by year, and return the whole table.
 
-    The other years' files are not touched. Writing straight into the year's folder also empties
-    the year when no rows are left for it, which a dynamic partition overwrite would not do.
+    The year is written to a hidden folder and takes the old one's place only when it is complete,
+    so a job that fails leaves the table as it was. The old folder stays beside it, hidden, as
+    ``_superseded-<year>-<id>``. The other years' files are not touched.
     """
-    rows_of_year = rows.where(F.col("year") == year).drop("year")
-    write_table(rows_of_year, storage.join(path, f"year={year}"))
-    return load_table(rows.sparkSession, path, rows.schema)
+    spark, suffix = rows.sparkSession, f"{year}-{uuid.uuid4().hex}"
+    current, staged, superseded = (
+        storage.join(path, name)
+        for name in (f"year={year}", f"_staged-{suffix}", f"_superseded-{suffix}")
+    )
+    write_table(rows.where(F.col("year") == year).drop("year"), staged)
+    if storage.exists(spark, current):
+        storage.rename(spark, current, superseded)
+    try:
+        storage.rename(spark, staged, current)
+    finally:
+        if storage.exists(spark, superseded) and not storage.exists(spark, current):
+            storage.rename(spark, superseded, current)
+    return load_table(spark, path, rows.schema)

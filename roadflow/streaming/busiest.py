@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from roadflow.analysis.figures import ALL_DAYS, is_covered, is_monthly
 from roadflow.functions.measures import nan_to_null
@@ -11,8 +12,9 @@ from roadflow.operators.reshape import stack
 from roadflow.settings import DEFAULTS, Settings
 from roadflow.sources import storage
 from roadflow.sources.keyed_table import KeyedTable
-from roadflow.sources.schemas import DOUBLE, LONG, TEXT, schema
+from roadflow.sources.schemas import DOUBLE, INT, LONG, TEXT, schema
 from roadflow.streaming import running
+from roadflow.streaming.running import BUCKET, ROUTE_BUCKETS
 
 _COUNTER = schema(route_name=TEXT, point_id=TEXT, point_label=TEXT, mdt=LONG, index_total_p=DOUBLE)
 
@@ -22,6 +24,12 @@ def winners_table(spark: SparkSession, job_dir: str) -> KeyedTable:
     return KeyedTable(spark, storage.join(job_dir, "busiest_points"), _COUNTER, ["point_id"])
 
 
+def point_figures_table(spark: SparkSession, job_dir: str) -> KeyedTable:
+    """The latest traffic and index of every route counter in the focus month."""
+    columns = StructType([*_COUNTER, *schema(**{BUCKET: INT})])
+    return KeyedTable(spark, storage.join(job_dir, "point_figures"), columns, ["point_id"], [BUCKET])
+
+
 def follow_busiest_points(
     traffic_fetches: DataFrame,
     index_fetches: DataFrame,
@@ -29,16 +37,18 @@ def follow_busiest_points(
     job_dir: str,
     settings: Settings = DEFAULTS,
     interval: str | None = None,
+    n_buckets: int = ROUTE_BUCKETS,
 ) -> StreamingQuery:
     """Keep :func:`winners_table` current from separate streams of traffic and index fetches.
 
     Every counter's figures are kept, not just the winners', because a correction can unseat a
-    winner. The routes that a batch touched are ranked afresh.
+    winner. The routes that a batch touched are ranked afresh. The figures are divided into the
+    ``n_buckets`` with which the job first starts.
     """
     spark = traffic_fetches.sparkSession
-    counters = KeyedTable(spark, storage.join(job_dir, "point_figures"), _COUNTER, ["point_id"])
-    winners = winners_table(spark, job_dir)
-    labels = running.fixed_for_job(members.select("point_id", "route_name", "point_label"), job_dir)
+    counters, winners = point_figures_table(spark, job_dir), winners_table(spark, job_dir)
+    labels = members.select("point_id", "route_name", "point_label")
+    labels = running.fixed_for_job(running.with_bucket(labels, "route_name", n_buckets), job_dir)
     updates = _latest_figures(traffic_fetches, index_fetches, settings).join(labels, "point_id")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -68,7 +78,7 @@ def _latest_figures(traffic: DataFrame, indices: DataFrame, settings: Settings)
 
 def _rerank(counters: KeyedTable, winners: KeyedTable, version: int) -> DataFrame:
     """The winners of the routes that a batch touched, and the former winners to delete."""
-    touched = counters.changes(version).select("route_name").distinct()
+    touched = counters.changes(version).select(BUCKET, "route_name").distinct()
     candidates = counters.read(version, matching=touched).where("index_total_p IS NOT NULL")
     leading = top_per_group(candidates, ["route_name"], "mdt")
-    return winners.replacing(winners.read(matching=touched), leading)
+    return winners.replacing(winners.read(matching=touched.drop(BUCKET)), leading)

@@ -5,12 +5,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.analysis.figures import monthly_indices
 from roadflow.analysis.indices import route_month_volumes
-from roadflow.functions.measures import percent_change, volume_ratio
+from roadflow.functions.measures import volume_index
 from roadflow.settings import DEFAULTS, Settings
 from roadflow.sources import storage
 from roadflow.sources.keyed_table import KeyedTable
 from roadflow.sources.schemas import DOUBLE, INT, LONG, TEXT, TRAFFIC_KEY, schema
 from roadflow.streaming import running
+from roadflow.streaming.running import BUCKET, ROUTE_BUCKETS
 
 _ROUTE_MONTH = {"route_id": LONG, "year": INT, "month": INT}
 _VOLUMES = {"base_volume": LONG, "calculation_volume": LONG}
@@ -22,25 +23,32 @@ def route_index_table(spark: SparkSession, job_dir: str) -> KeyedTable:
     return KeyedTable(spark, storage.join(job_dir, "route_index"), columns, list(_ROUTE_MONTH))
 
 
+def point_volumes_table(spark: SparkSession, job_dir: str) -> KeyedTable:
+    """The latest volumes of each route counter and summer month."""
+    columns = schema(point_id=TEXT, **_ROUTE_MONTH, **_VOLUMES, **{BUCKET: INT})
+    return KeyedTable(spark, storage.join(job_dir, "point_volumes"), columns, TRAFFIC_KEY, [BUCKET])
+
+
 def follow_route_index(
     fetches: DataFrame,
     members: DataFrame,
     job_dir: str,
     settings: Settings = DEFAULTS,
     interval: str | None = None,
+    n_buckets: int = ROUTE_BUCKETS,
 ) -> StreamingQuery:
     """Keep :func:`route_index_table` current from a stream of index fetches.
 
     The stream keeps each counter's latest volumes in a table of their own. The route months that
     a batch touched are summed afresh from it, so a correction replaces what it corrects.
+    That table is divided into the ``n_buckets`` with which the job first starts.
     """
     spark = fetches.sparkSession
-    point_columns = schema(point_id=TEXT, **_ROUTE_MONTH, **_VOLUMES)
-    volumes = KeyedTable(spark, storage.join(job_dir, "point_volumes"), point_columns, TRAFFIC_KEY)
-    routes = route_index_table(spark, job_dir)
-    assignments = running.fixed_for_job(members.select("point_id", "route_id"), job_dir)
+    volumes, routes = point_volumes_table(spark, job_dir), route_index_table(spark, job_dir)
+    assignments = running.with_bucket(members.select("point_id", "route_id"), "route_id", n_buckets)
+    assignments = running.fixed_for_job(assignments, job_dir)
     latest = monthly_indices(fetches.where(settings.index_history.contains()))
-    updates = latest.join(assignments, "point_id").select(*point_columns.names)
+    updates = latest.join(assignments, "point_id").select(*volumes.schema.names)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         running.commit_batch(volumes, batch, batch_id)
@@ -50,6 +58,6 @@ def follow_route_index(
 
 
 def _touched_routes(volumes: KeyedTable, version: int) -> DataFrame:
-    touched = volumes.changes(version).select(*_ROUTE_MONTH).distinct()
+    touched = volumes.changes(version).select(BUCKET, *_ROUTE_MONTH).distinct()
     sums = route_month_volumes(volumes.read(version, matching=touched))
-    return sums.withColumn("index_p", percent_change(volume_ratio()))
+    return sums.withColumn("index_p", volume_index())

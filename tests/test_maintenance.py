@@ -9,8 +9,10 @@ from roadflow.plans import maintenance
 from roadflow.sources import merging, storage
 from roadflow.sources.keyed_table import KeyedTable
 from roadflow.sources.schemas import INT, TEXT, schema
+from roadflow.sources.tables import BY_YEAR, load_table, replace_year, save_table
 from tests.comparing import assert_rows, rows_of
 from tests.datasets import (
+    ESCAPING_BODIES,
     FETCHED,
     LATER,
     body,
@@ -51,6 +53,16 @@ def test_every_version_stays_readable_across_snapshots(table, tmp_path):
     assert_rows(table.read_with_action().where("action != 'kept'"), commits[-1])
 
 
+def test_superseded_folders_spare_the_latest_version_and_the_kept_ones(table, tmp_path):
+    def superseded(*arguments):
+        return [folder.removeprefix(f"{tmp_path}/") for folder in table.superseded_folders(*arguments)]
+
+    for n in range(5):
+        table.commit(changes(table, ("a", n, "written")))
+    assert superseded() == ["snapshots/version=2", *(f"changes/version={n}" for n in (1, 2, 3, 4))]
+    assert superseded([3]) == ["snapshots/version=0", *(f"changes/version={n}" for n in (1, 2, 4))]
+
+
 def test_a_commit_whose_job_fails_changes_nothing(table):
     before = rows_of(table.read())
     failing = changes(table, ("a", 1, "written")).withColumn("n", F.raise_error("lost").cast("int"))
@@ -104,6 +116,7 @@ def test_a_newer_response_replaces_its_whole_counter_and_year(spark, tmp_path):
         (3, "B", 2022, LATER, body()),
         (4, "C", 2022, FETCHED, body()),
         (5, "D", 2022, LATER, None),
+        *((n, "D", 2022, LATER, text) for n, text in enumerate(ESCAPING_BODIES, start=6)),
     ]))
     assert_rows(table.read().select("point_id", "month", "base_volume"), [
         ("A", 7, 4), ("C", 6, 1), ("C", 7, 1), ("D", 6, 1), ("D", 7, 1),
@@ -131,3 +144,23 @@ def test_refreshing_a_year_can_empty_it_and_touches_no_other(spark, tmp_path):
     corrections = [traffic("T1", 2021, 7, 200), traffic("T1", 2022, 7, 200, coverage=10)]
     assert_rows(refresh("second", published + corrections), [(2021, 100)])
     assert files_in(tmp_path / "out" / "route_traffic" / "year=2021") == old_year
+
+
+def test_a_refresh_that_fails_while_writing_or_swapping_keeps_the_year(spark, tmp_path, monkeypatch):
+    published, path = [(2021, 1), (2022, 2)], str(tmp_path / "table")
+    columns = save_table(frame(spark, "year int, n int", published), path, BY_YEAR).schema
+    fresh = frame(spark, columns, [(2022, 3)])
+    with pytest.raises(Exception, match="lost"):
+        replace_year(fresh.withColumn("n", F.raise_error("lost").cast("int")), path, 2022)
+    assert_rows(load_table(spark, path, columns), published)
+
+    def rename_unless_staged(spark, location, new_location, rename=storage.rename):
+        if "_staged-" in location:
+            raise OSError("refused for the test")
+        rename(spark, location, new_location)
+
+    with monkeypatch.context() as failing, pytest.raises(OSError, match="refused"):
+        failing.setattr(storage, "rename", rename_unless_staged)
+        replace_year(fresh, path, 2022)
+    assert_rows(load_table(spark, path, columns), published)
+    assert_rows(replace_year(fresh, path, 2022), [(2021, 1), (2022, 3)])
