@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Collection
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,7 @@ class _Recipes:
         self.study = study
         self.settings = study.settings
         self.saved = folder.table
+        self._panel_lock = Lock()
 
     def route_geometry(self) -> DataFrame:
         return self.study.inputs["routes"]
@@ -73,7 +75,7 @@ class _Recipes:
         summer = self.settings.report_season
         winners = seasons.busiest(seasons.summarize(self._route_panel(summer)), summer.months)
         watched = seasons.summarize(self._watchlist_panel.where(summer.contains()))
-        return seasons.sheet_export(seasons.sheet(materialize(winners), watched, summer.months))
+        return seasons.sheet_export(seasons.sheet(winners, watched, summer.months))
 
     def route_index_export(self) -> DataFrame:
         return indices.route_index_export(self.saved("route_index_table"))
@@ -82,8 +84,15 @@ class _Recipes:
         return series.series_from_table(self.saved("route_monthly_series"), only)
 
     def _route_panel(self, only: Calendar) -> DataFrame:
-        point_indices = series.index_measures(self.saved("route_point_indices"), only)
-        return materialize(series.with_indices(self._route_series(only), point_indices))
+        # The two outputs that need the panel are written at the same time.
+        with self._panel_lock:
+            return self._route_summers.where(only.contains())
+
+    @cached_property
+    def _route_summers(self) -> DataFrame:
+        summers = self.settings.compared_seasons
+        point_indices = series.index_measures(self.saved("route_point_indices"), summers)
+        return materialize(series.with_indices(self._route_series(summers), point_indices))
 
     @cached_property
     def _watchlist_panel(self) -> DataFrame:

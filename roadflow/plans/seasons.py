@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.analysis import seasons
-from roadflow.operators.execution import materialize, run_together
+from roadflow.operators.execution import run_together
 from roadflow.plans.study import Study
 from roadflow.settings import DEFAULTS, Settings
 from roadflow.sources.text_files import export_output, read_csv
@@ -54,7 +54,7 @@ def season_sheet(
     """Publish the summer of each route's busiest counter and of the watchlist as one sheet."""
     study = Study(spark, data_dir, settings)
     groups = [_busiest_summers, _watchlist_summers]
-    winners, watched = run_together(spark, lambda summers: materialize(summers(study)), groups)
+    winners, watched = run_together(spark, lambda summers: summers(study), groups)
     sheet = seasons.sheet(winners, watched, settings.season_months)
     export_output(seasons.sheet_export(sheet), output_dir, "season_sheet")
     return sheet

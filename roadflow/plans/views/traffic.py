@@ -147,6 +147,4 @@ def watchlist_sheet_rows(
 ) -> DataFrame:
     """The watchlist's part of the season sheet: its month rows, then its totals."""
     panel = Study(spark, data_dir, settings).watchlist_roster.panel(settings.report_season)
-    summers = materialize(seasons.summarize(panel))
-    totals = seasons.total_rows(summers, settings.season_months)
-    return stack([seasons.month_rows(summers).drop("month"), totals])
+    return seasons.all_rows(seasons.summarize(panel), settings.season_months).drop("month")
