@@ -61,8 +61,9 @@ def month_start(year: Column | str, month: Column | str) -> Column:
 
 
 def overlay_date(month: Column | str) -> Column:
-    """The first day of the month in :data:`OVERLAY_YEAR`."""
-    return F.make_date(F.lit(OVERLAY_YEAR), month, F.lit(1))
+    """The first day of the month in :data:`OVERLAY_YEAR`; null if there is no such month."""
+    month = F.col(month) if isinstance(month, str) else month
+    return F.when(month.between(1, 12), F.make_date(F.lit(OVERLAY_YEAR), month, F.lit(1)))
 
 
 def days_in_month(year: Column | str, month: Column | str) -> Column:

@@ -18,9 +18,6 @@ from roadflow.sources.prepared import TABLE, Output, PreparedFolder
 from roadflow.sources.tables import save_output
 from roadflow.sources.text_files import export_output
 
-# The day on which the default edition was published. Rebuilding that edition keeps its date.
-EDITION_DATE = date(2022, 9, 5)
-
 NEEDED_TABLES = (
     "route_catalog", "route_points", "route_monthly_series", "route_index_table",
     "network_index_table", "busiest_point_comparison", "watchlist_monthly_series",
@@ -73,9 +70,13 @@ def build_report_tables(
     data_dir: str,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
-    report_date: date | None = EDITION_DATE,
+    report_date: date | None = None,
 ) -> DataFrame:
-    """Rebuild a whole edition: save the tables in ``prepared``, then write ``report`` from them."""
+    """Rebuild a whole edition: save the tables in ``prepared``, then write ``report`` from them.
+
+    Without a ``report_date``, the report keeps the date of its edition.
+    """
+    report_date = report_date or settings.edition_date
     output_dir = storage.output_folder(spark, output_dir)
     prepared_dir = storage.join(output_dir, "prepared")
     tables = [output for output in preparation.OUTPUTS if output.kind == TABLE]
@@ -84,10 +85,13 @@ def build_report_tables(
 
 
 def report_summary(
-    spark: SparkSession, data_dir: str, report_date: date | None = EDITION_DATE
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    report_date: date | None = None,
 ) -> DataFrame:
-    """The number of routes and the date for the report's introduction. ``None`` means today."""
-    return report.summary(Inputs(spark, data_dir)["routes"], report_date)
+    """The number of routes and the date for the introduction, by default that of the edition."""
+    return report.summary(Inputs(spark, data_dir)["routes"], report_date or settings.edition_date)
 
 
 def route_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The choices that define one edition of the summer traffic study."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from roadflow.functions.periods import ALL_MONTHS, Calendar
 
@@ -109,6 +109,11 @@ class Settings:
         """An edition is made from what was fetched before October of its report year."""
         return datetime(self.report_year, 10, 1)
 
+    @property
+    def edition_date(self) -> date:
+        """An edition is dated 5 September of its report year, also when it is rebuilt later."""
+        return date(self.report_year, 9, 5)
+
     def _years_from(self, first: int) -> tuple[int, ...]:
         return tuple(range(first, self.report_year + 1))
 

@@ -66,6 +66,8 @@ def as_if_large(with_conf):
 
 @pytest.fixture(scope="session")
 def generated_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
