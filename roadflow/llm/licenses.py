@@ -18,7 +18,7 @@ SLACK = 6
 
 _POSTINGS = "map<string, array<struct<template: int, place: int>>>"
 _TEMPLATES = """array<struct<
-    label: string, length: int, slack: int, quorum: int, key_phrases: array<string>,
+    label: string, length: int, slack: int, n_postings: int, key_phrases: array<string>,
     terms: array<struct<word: string, weight: double>>
 >>"""
 
@@ -26,16 +26,17 @@ _TEMPLATES = """array<struct<
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = PHRASES + NOTICES,
-    rare_words: int = 5,
+    rare_words: int = 3,
     min_score: float = 0.7,
 ) -> DataFrame:
     """``doc_id``, ``n_words`` and the ``matches`` of licence templates anywhere in the text.
 
-    A first pass finds the IDF of the templates' words over all documents, and each template's
-    ``rare_words`` highest are indexed with their places. In the second pass every such word of a
-    document votes for where its templates would start. Where votes agree, the key phrases are
-    verified, and the IDF-weighted share of the template's words must reach ``min_score``. No place
-    of a word-for-word template is missed. Only the word counts are shuffled.
+    A first pass finds the IDF of the templates' words over all documents. Of each template's most
+    telling key phrase, the ``rare_words`` with the highest IDF are indexed with their places. In
+    the second pass every such word of a document votes for where its templates would start. Where
+    all of a template's postings agree, its key phrases are verified, and the IDF-weighted share of
+    its words must reach ``min_score``. Since key phrases are mandatory, the index misses no place.
+    Only the word counts are shuffled.
 
     A match has the number of its ``template``, its ``label``, its ``start`` in words from 0 and
     that ``score``. Every row gives one row, repeated or not; a null or empty text has no words and
@@ -48,11 +49,13 @@ def scan_licenses(
     split = docs.select(corpus.doc_id(), words.alias("words"))
     idf = _inverse_frequencies(split, sorted({word for wording in wordings for word in wording}))
 
-    postings = defaultdict(list)
-    for number, wording in enumerate(wordings):
-        for place, word in sorted(enumerate(wording), key=lambda at: -idf[at[1]])[:rare_words]:
+    postings, descriptions = defaultdict(list), []
+    for number, template in enumerate(templates):
+        indexed = _rarest_words(template, idf, rare_words)
+        descriptions.append(_describe(template, idf, len(indexed)))
+        for place, word in indexed:
             postings[word].append({"template": number, "place": place})
-    described = corpus.constant([_describe(t, idf, rare_words) for t in templates], _TEMPLATES)
+    described = corpus.constant(descriptions, _TEMPLATES)
 
     matches = _verified(_agreed_starts(F.col("votes"), described), described)
     return split.withColumn("votes", _votes(postings)).select(
@@ -74,19 +77,32 @@ def _inverse_frequencies(split: DataFrame, vocabulary: list[str]) -> dict[str, f
     return {word: 1 + math.log((1 + counts[""]) / (1 + counts[word])) for word in vocabulary}
 
 
-def _describe(template: Template, idf: Mapping[str, float], rare_words: int) -> dict:
+def _key_phrases(template: Template) -> list[list[str]]:
+    return [_words_of(phrase) for phrase in template.key_phrases or [template.text]]
+
+
+def _rarest_words(template: Template, idf: Mapping[str, float], n: int) -> list[tuple[int, str]]:
+    """Place and word of the ``n`` rarest words of the key phrase in which these are rarest."""
+    words, choices = _words_of(template.text), []
+    for phrase in _key_phrases(template):
+        starts = [at for at in range(len(words)) if words[at: at + len(phrase)] == phrase]
+        if not (phrase and starts):
+            raise ValueError(f"a key phrase of {template.label} is not part of its text")
+        choices.append(sorted(enumerate(phrase, starts[0]), key=lambda at: -idf[at[1]])[:n])
+    return max(choices, key=lambda choice: sum(idf[word] for _, word in choice))
+
+
+def _describe(template: Template, idf: Mapping[str, float], n_postings: int) -> dict:
     """What verification needs of a template. Words and phrases stand between spaces."""
     words = _words_of(template.text)
-    n_indexed = min(rare_words, len(words))
     distinct = sorted(set(words))
     total = sum(idf[word] for word in distinct)
-    key_phrases = template.key_phrases or [template.text]
     return {
         "label": template.label,
         "length": len(words),
         "slack": SLACK if template.key_phrases else 0,
-        "quorum": min(2, n_indexed) if template.key_phrases else n_indexed,
-        "key_phrases": [f" {' '.join(_words_of(phrase))} " for phrase in key_phrases],
+        "n_postings": n_postings,
+        "key_phrases": [f" {' '.join(phrase)} " for phrase in _key_phrases(template)],
         "terms": [{"word": f" {word} ", "weight": idf[word] / total} for word in distinct],
     }
 
@@ -107,9 +123,9 @@ def _votes(postings: Mapping[str, list[dict]]) -> Column:
 
 
 def _agreed_starts(votes: Column, templates: Column) -> Column:
-    """The first of each run of equal votes that is as long as its template's quorum."""
+    """The first of each run of equal votes that has one from every posting of its template."""
     def agreed(vote: Column, at: Column) -> Column:
-        last_needed = F.get(votes, at + templates[vote["template"]]["quorum"] - 1)
+        last_needed = F.get(votes, at + templates[vote["template"]]["n_postings"] - 1)
         return vote.eqNullSafe(last_needed) & ~vote.eqNullSafe(F.get(votes, at - 1))
 
     return F.filter(votes, agreed)
