@@ -52,7 +52,7 @@ LICENSE_FINDINGS_COLUMNS = rf"""
     ),
     places AS (
         SELECT row, label, unnest(
-            list_filter(range(len(words)), i -> words[i + 1: i + len(phrase)] = phrase)
+            list_filter(range(len(words)), lambda i: words[i + 1: i + len(phrase)] = phrase)
         ) AS place
         FROM split JOIN phrases ON list_has_all(words, phrase)
     )
@@ -68,13 +68,13 @@ QUALITY_VERDICTS_COLUMNS = rf"""
         SELECT row_number() OVER () AS row, doc_id, coalesce(text, '') AS text, {_WORDS} AS words,
             list_filter(
                 string_split(coalesce(text, ''), chr(10)),
-                line -> regexp_matches(line, '[^\x20\x09-\x0D]')
+                lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')
             ) AS lines
         FROM documents
     ),
     windows AS (
         SELECT row, unnest(range(len(words) - 7)) AS place,
-            unnest(list_transform(range(len(words) - 7), i -> words[i + 1: i + 8])) AS content
+            unnest(list_transform(range(len(words) - 7), lambda i: words[i + 1: i + 8])) AS content
         FROM split
     ),
     repeated AS (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY row, content) > 1),
@@ -98,7 +98,7 @@ ARCHIVED_PAGES = """
         FROM pages
     )
     SELECT page_id, strlen(payload) AS payload_bytes,
-        array_to_string(list_transform(range(32), i ->
+        array_to_string(list_transform(range(32), lambda i:
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || bits[5 * i + 1: 5 * i + 5])::INTEGER]
         ), '') AS payload_digest,
         if(refers_to IS NULL, 'response', 'revisit') AS record_type,

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+import re
 from collections.abc import Iterable
 
 import duckdb
@@ -68,3 +69,9 @@ def assert_columns_match_sql(actual: DataFrame, sql: str, data_dir: str) -> None
     found = actual.select(*expected.column_names).toArrow()
     assert found.schema.types == expected.schema.types
     assert_rows(found, expected)
+
+
+def assert_native_and_narrow(result: DataFrame) -> None:
+    """The plan has no Python step and no shuffle."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Pandas|Arrow|Exchange", plan)
