@@ -1,7 +1,7 @@
 """Questions about nodes that are neighbours because they share a hub.
 
-Both functions take distinct ``(node, hub)`` memberships. Neither lists the pairs of a crowded
-hub, which would grow with the square of its size.
+The input is distinct ``(node, hub)`` memberships. The pairs of a crowded hub are never listed,
+since they would grow with the square of its size.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,13 +17,21 @@ MAX_PAIRED_HUB = 32
 def connected_groups(memberships: DataFrame) -> DataFrame:
     """``node`` and ``group``, the lowest node it can reach, for nodes that can reach a lower one.
 
-    Each hub starts as a star around its lowest node. The stars are merged by the alternating
-    algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): edges
-    never multiply, and a chain needs a number of passes that grows with its logarithm.
+    Each hub starts as a star around its lowest node.
     """
-    stars = with_group_totals(memberships, ["hub"], F.min("node").alias("low"))
-    edges = stars.select(F.col("node").alias("high"), "low").where("high > low").distinct()
-    edges = materialize_sized(edges)
+    stars = with_group_totals(memberships, ["hub"], F.min("node").alias("other"))
+    return linked_groups(stars)
+
+
+def linked_groups(links: DataFrame) -> DataFrame:
+    """:func:`connected_groups` for links between a ``node`` and an ``other``.
+
+    It follows the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014): edges never multiply, and a chain needs a number of passes that grows with its
+    logarithm.
+    """
+    edges = links.select(F.greatest("node", "other"), F.least("node", "other")).toDF("high", "low")
+    edges = materialize_sized(edges.where("high > low").distinct())
     while not _only_stars(edges):
         edges = materialize_sized(_link_lower_neighbours(_link_higher_neighbours(edges)))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("group"))
