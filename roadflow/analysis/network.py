@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.functions.geometry import is_place, line_vertices
 from roadflow.functions.text import place_on_road
-from roadflow.operators.execution import materialize, run_together
+from roadflow.operators.execution import materialize, run_together, with_computed_once
 from roadflow.operators.graph import connected_groups, neighbour_counts
 from roadflow.operators.joins import lookup, salted_lookup, with_group_totals
+from roadflow.operators.nearest import nearest_lines
 from roadflow.operators.ordering import with_position_in_group
 
 
@@ -69,6 +71,24 @@ def along_the_road(members: DataFrame) -> DataFrame:
     return with_position_in_group(placed, ["route_id"], ["road", *place, "point_id"])
 
 
+def nearest_routes(register: DataFrame, routes: DataFrame, tie_metres: float = 0.001) -> DataFrame:
+    """Each counter's ``nearest_route_id`` by the routes' lines, and its ``distance_m`` from that.
+
+    Both are null for a counter without a real location. A geometry counts only if it is a line of
+    real locations. Of lines within ``tie_metres`` of the nearest, the lowest id is given.
+    """
+    shapes = with_computed_once(routes, "vertices", line_vertices(F.col("geometry")))
+    lines = shapes.where(F.forall("vertices", lambda vertex: is_place(vertex["x"], vertex["y"])))
+    nearest = nearest_lines(
+        register.where(is_place(F.col("lon"), F.col("lat"))),
+        lines.select(F.col("route_id").alias("line"), "vertices"),
+        tie_metres,
+    )
+    return lookup(register, nearest, ["lon", "lat"]).select(
+        "point_id", F.col("line").alias("nearest_route_id"), F.col("distance").alias("distance_m")
+    )
+
+
 def corridors(route_links: DataFrame) -> DataFrame:
     """Each route's group of routes that overlap through shared links, however indirectly."""
     memberships = route_links.select("route_id", "link_id").distinct().toDF("node", "hub")

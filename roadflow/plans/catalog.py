@@ -66,3 +66,13 @@ def route_monitoring_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def connected_route_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corridors of routes that overlap through shared links and so compete for counters."""
     return network.corridors(Inputs(spark, data_dir)["route_links"])
+
+
+def point_nearest_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The route whose line runs closest to each counter, beside the route that its link gives it."""
+    study = Study(spark, data_dir)
+    assigned = study.assignments.withColumnRenamed("route_id", "assigned_route_id")
+    nearest = network.nearest_routes(study.register, study.inputs["routes"])
+    return nearest.join(assigned, "point_id", "left").select(
+        "point_id", "assigned_route_id", "nearest_route_id", "distance_m"
+    )

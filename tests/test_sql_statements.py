@@ -10,10 +10,10 @@ from roadflow.plans.registry import MODULES, queries_in
 from tests.comparing import assert_matches_sql
 
 # These are tested against brute force, their stated bounds or held-out figures instead.
-ESTIMATES = {
+WITHOUT_SQL = {
     "approx_mdt_quantiles", "approx_reporting_points", "route_index_interval",
     "series_gap_estimates", "summer_mdt_forecast", "seasonal_profile_clusters",
-    "holiday_road_scores",
+    "holiday_road_scores", "point_nearest_route",
 }
 
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
@@ -31,7 +31,7 @@ def test_queries_match_their_sql(spark, request, subtests, module):
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
-    names = [name for name in queries_in(module) if name not in ESTIMATES]
+    names = [name for name in queries_in(module) if name not in WITHOUT_SQL]
     with ThreadPoolExecutor(10) as pool:
         comparisons = {case: pool.submit(compare, *case) for case in product(names, DATASETS)}
     for (name, dataset), comparison in comparisons.items():
