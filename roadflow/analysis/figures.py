@@ -27,6 +27,12 @@ def fetched_before(moment: datetime) -> Column:
     return F.col("fetched_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def current_at(fetches: DataFrame, keys: Sequence[str], moments: Sequence[datetime]) -> DataFrame:
+    """The fetches, once each and unchanged, that count now or counted at any of the ``moments``."""
+    era = sum((fetched_before(moment).cast("int") for moment in moments), F.lit(0))
+    return last_per_key(fetches.withColumn("era", era), [*keys, "era"], ["fetched_at"]).drop("era")
+
+
 def current_traffic(fetches: DataFrame) -> DataFrame:
     """The latest fetch of each counter's month, with NaN coverage as null."""
     latest = last_per_key(fetches, TRAFFIC_KEY, ["fetched_at"])

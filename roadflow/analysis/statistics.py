@@ -74,3 +74,19 @@ def reporting_points(index_fetches: DataFrame) -> DataFrame:
         )
         .select("level", "year", "month", "n_rows", "n_points")
     )
+
+
+def control_totals(rows: DataFrame, index_names: Sequence[str] = ()) -> DataFrame:
+    """One row to check an output by: ``n_rows``, and the sums of its traffic and of its index.
+
+    A sum is null unless the output has a numeric column named ``mdt``, or one of ``index_names``.
+    """
+    def total(names: Sequence[str]) -> str:
+        numeric = (name for name, kind in rows.dtypes if name.lower() in names and kind != "string")
+        return f"sum({next(numeric, 'NULL')})"
+
+    return rows.selectExpr(
+        "count(*) AS n_rows",
+        f"bigint({total(['mdt'])}) AS mdt_sum",
+        f"double({total(index_names)}) AS index_sum",
+    )

@@ -75,6 +75,9 @@ def _run(arguments: argparse.Namespace) -> None:
     inputs = Inputs(spark, arguments.data_dir)
     inputs.check(name for name in INPUTS if name in inputs)
     options = {name: value for name, value in vars(arguments).items() if name in accepted}
+    if arguments.settings is DEFAULTS:
+        # No file was given, so the query's own default edition applies.
+        options.pop("settings", None)
     rows = query(spark, **options)
     if arguments.output_dir and "output_dir" not in accepted:
         rows = save_output(rows, arguments.output_dir, arguments.query)

@@ -8,6 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.analysis import comparisons, indices, register, seasons, series
+from roadflow.analysis.statistics import control_totals
 from roadflow.functions.periods import Calendar
 from roadflow.operators.execution import materialize, run_together
 from roadflow.operators.reshape import stack
@@ -182,14 +183,12 @@ def _read_back(folder: PreparedFolder, reused: Collection[Output]) -> DataFrame:
     """Each output's ``n_rows``, and ``mdt_sum`` as a check on those with a traffic column."""
 
     def measure(output: Output) -> DataFrame:
-        rows = folder.read(output)
-        traffic = next((name for name in rows.columns if name.lower() == "mdt"), "NULL")
-        return rows.selectExpr(
+        return control_totals(folder.read(output)).selectExpr(
             f"'{output.kind}' AS kind",
             f"'{output.name}' AS output_name",
             f"{output in reused} AS reused",
-            "count(*) AS n_rows",
-            f"bigint(sum({traffic})) AS mdt_sum",
+            "n_rows",
+            "mdt_sum",
         )
 
     return stack(run_together(folder.spark, measure, OUTPUTS))

@@ -2,7 +2,8 @@
 
 from roadflow.plans import catalog_sql, comparisons_sql, indices_sql, seasons_sql, series_sql
 
-_OUTPUTS = (
+# Kind, name, rows and traffic column of each output.
+OUTPUTS = (
     ("table", "route_geometry", "FROM routes", "NULL"),
     ("table", "route_catalog", catalog_sql.ROUTE_CATALOG, "NULL"),
     ("table", "route_points", catalog_sql.ROUTE_POINTS, "NULL"),
@@ -24,5 +25,5 @@ PREPARE_ALL_TABLES = " UNION ALL ".join(
         count(*) AS n_rows, sum({traffic})::BIGINT AS mdt_sum
     FROM ({rows})
     """
-    for kind, name, rows, traffic in _OUTPUTS
+    for kind, name, rows, traffic in OUTPUTS
 )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from roadflow.plans import (
     catalog,
     comparisons,
+    editions,
     estimates,
     indices,
     ingest,
@@ -24,7 +25,7 @@ from roadflow.plans.views import register as register_views
 from roadflow.plans.views import traffic as traffic_views
 
 MODULES = (
-    preparation, report, ingest, catalog, series, indices, comparisons, seasons,
+    preparation, report, editions, ingest, catalog, series, indices, comparisons, seasons,
     maintenance, quality, estimates, register_views, traffic_views, index_views,
 )
 

@@ -28,7 +28,16 @@ NEEDED_TABLES = (
 def build_report(
     spark: SparkSession, prepared_dir: str, output_dir: str, report_date: date | None = None
 ) -> DataFrame:
-    """Write the report's seven tables from the prepared tables alone, and return its outline.
+    """:func:`write_report`, returning the outline of the report's sections."""
+    written = write_report(spark, prepared_dir, output_dir, report_date)
+    catalog = PreparedFolder.open(spark, prepared_dir).table("route_catalog")
+    return report.outline(catalog, written["route_seasonal_profile"], written["route_index_slice"])
+
+
+def write_report(
+    spark: SparkSession, prepared_dir: str, output_dir: str, report_date: date | None = None
+) -> dict[str, DataFrame]:
+    """Write the report's seven tables from the prepared tables alone; return them as read back.
 
     The printed tables are also published as CSV under their printed headers. Settings are those of
     the preparation, and ``report_date`` defaults to today. A missing table stops it at once.
@@ -61,8 +70,7 @@ def build_report(
         "watchlist_seasonal_profile": lambda: report.bar_chart(saved("watchlist_monthly_series")),
     }
     tables = run_together(spark, lambda name: save_output(parts[name](), output_dir, name), parts)
-    written = dict(zip(parts, tables))
-    return report.outline(catalog, written["route_seasonal_profile"], written["route_index_slice"])
+    return dict(zip(parts, tables))
 
 
 def build_report_tables(

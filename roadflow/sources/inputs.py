@@ -16,8 +16,10 @@ from roadflow.sources.text_files import csv_header, read_csv, read_json
 
 
 def _parquet_problems(spark: SparkSession, path: str, declared: StructType) -> list[str]:
-    stored = spark.read.parquet(path)
-    problems = schema_problems(declared, stored.schema)
+    # This is all that Spark writes for a partitioned table without rows.
+    if storage.list_names(spark, path) == ["_SUCCESS"]:
+        return []
+    problems = schema_problems(declared, spark.read.parquet(path).schema)
     if problems or storage.is_file(spark, path):
         return problems
     absent = absent_from_a_parquet_file(spark, path, declared)

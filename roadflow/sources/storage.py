@@ -77,6 +77,12 @@ def rename(spark: SparkSession, location: str, new_location: str) -> None:
         raise OSError(f"cannot rename {location} to {new_location}")
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself made in this run."""
+    system, path = _locate(spark, folder)
+    system.delete(path, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     system, path = _locate(spark, folder)
