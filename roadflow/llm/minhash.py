@@ -9,6 +9,7 @@ High Similarities Using Odd Sketches" (2014).
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -68,12 +69,16 @@ class Similarity:
         """The exact test, in whole numbers."""
         shared = len(shingles & others)
         union = len(shingles) + len(others) - shared
-        return shared > 0 and shared >= Fraction(str(self.threshold)) * union
+        return shared > 0 and shared * self._ratio.denominator >= union * self._ratio.numerator
 
     def signatures(self, texts: pa.Array) -> pa.StructArray:
         """The :data:`SIGNATURE` of each text. Equal sets of shingles have equal digests."""
         return pa.concat_arrays([self._sign(texts[part]) for part in text_slices(texts)])
 
+    @cached_property
+    def _ratio(self) -> Fraction:
+        return Fraction(str(self.threshold))
+
     def _sign(self, texts: pa.Array) -> pa.StructArray:
         sets = hashed_shingles(texts, self.shingle_words)
         samples = _samples(sets, self.n_bands * self.band_size)

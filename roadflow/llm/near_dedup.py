@@ -5,8 +5,9 @@ within a bucket are never listed. Instead:
 
 1. Each node is compared with the most central node of each of its buckets. In a group of near
    copies that links nearly all of them, however many there are.
-2. Whatever is then outside the component of its bucket's centre is compared with the whole bucket,
-   in tiles of bounded size, and each tile reports only the links that join components.
+2. The *outsiders* that this leaves are compared with their whole bucket, in tiles of bounded size.
+   A pair is looked at only in the first band that it shares, and a tile reports only the links
+   that join something new.
 
 Either way the odd sketches decide whose texts are fetched, and the texts decide on the link.
 """
@@ -17,17 +18,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from roadflow.llm import corpus
 from roadflow.llm.corpus import ROW_KEY
 from roadflow.llm.minhash import SIGNATURE, SKETCH_BITS, Similarity, sketch_distances
 from roadflow.operators.execution import materialize_sized
-from roadflow.operators.graph import connected_groups
+from roadflow.operators.graph import linked_groups
 from roadflow.operators.joins import lookup
 
 # A node takes up at least this much of a tile, which bounds the number of nodes there.
 _MIN_WEIGHT = 256
 
+_INVOLVED = pa.list_(
+    pa.struct({"node": pa.int64(), "star": pa.int64(), "partners": pa.list_(pa.int64())})
+)
+_LINKS = pa.list_(pa.struct({"node": pa.int64(), "other": pa.int64()}))
+
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = 2**17
@@ -75,13 +82,17 @@ def _groups(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> Data
         .select(F.monotonically_increasing_id().alias("node"), "digest", "earliest.*")
     )
 
-    members = _bucket_members(nodes)
-    texts = _texts_of(docs, nodes.join(members.select("node").distinct(), "node"))
-    components = connected_groups(_as_hubs(_links_to_centres(members, texts, similarity)))
-    tiles = _tiles(members, texts, components, tile_shingles)
-    merged = connected_groups(_as_hubs(_links_in_tiles(tiles, texts, similarity)))
-
-    grouped = _relabel(_relabel(nodes, "node", components), "node", merged)
+    members, candidates = _buckets(nodes)
+    texts = _texts_of(docs, candidates)
+    to_centres = materialize_sized(_links_to_centres(members, candidates, texts, similarity))
+    # A node's star is the most central node that it has been linked to, or else the node itself.
+    most_central = F.max(F.struct("other_reach", "other"))["other"].alias("star")
+    stars = corpus.broadcast_if_small(to_centres.groupBy("node").agg(most_central))
+    tiles = _tiles(members, candidates, stars, tile_shingles)
+    links = _relabel(_relabel(to_centres, "node", stars), "other", stars).select("node", "other")
+    merged = linked_groups(links.union(_links_in_tiles(tiles, nodes, texts, similarity)))
+
+    grouped = _relabel(_relabel(nodes, "node", stars), "node", merged)
     leaders = grouped.groupBy("node").agg(F.min(F.struct("seniority", *ROW_KEY)).alias("leader"))
     by_digest = lookup(grouped.select("digest", "node"), leaders, ["node"], "inner")
     leader = F.coalesce("leader", F.struct(corpus.seniority(), *ROW_KEY))
@@ -95,68 +106,76 @@ def _groups(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> Data
     )
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """``node``, ``bucket``, its ``size`` and its ``centre``, for buckets of more than one node.
+def _buckets(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of the buckets of more than one node, and those nodes once each.
 
-    The centre is the member that meets the most nodes over all its bands. Among edited copies of
-    a text, that is the original.
+    A member has ``node``, ``bucket``, the bucket's ``size`` and its ``centre``. That is the node
+    with the greatest ``reach``, which meets the most others over all its bands. Among edited
+    copies of a text it is the original.
     """
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize_sized(lookup(banded, sizes, ["bucket"], "inner"))
     reach = members.groupBy("node").agg(F.sum(F.col("size") - 1).alias("reach"))
+    candidates = corpus.broadcast_if_small(
+        nodes.select("node", *ROW_KEY, "n_shingles", "sketch").join(reach, "node")
+    )
     centre = F.max(F.struct("reach", "node"))["node"]
-    centres = members.join(reach, "node").groupBy("bucket").agg(centre.alias("centre"))
-    return materialize_sized(lookup(members, centres, ["bucket"], "inner"))
+    centres = members.join(candidates, "node").groupBy("bucket").agg(centre.alias("centre"))
+    return materialize_sized(lookup(members, centres, ["bucket"], "inner")), candidates
 
 
-def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node``, ``n_shingles``, ``sketch`` and ``text`` of these nodes."""
-    wanted = corpus.broadcast_if_small(nodes.select(*ROW_KEY, "node", "n_shingles", "sketch"))
+def _texts_of(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of the candidates."""
     texts = docs.select(corpus.doc_id(), corpus.text_hash(), corpus.text())
     return materialize_sized(
-        lookup(texts, wanted, ROW_KEY, "inner")
-        .select("node", "n_shingles", "sketch", F.col("text").cast("binary"))
+        lookup(texts, candidates, ROW_KEY, "inner")
+        .select("node", F.col("text").cast("binary"))
         .dropDuplicates(["node"])
     )
 
 
-def _links_to_centres(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` with every centre, ``other``, of its buckets that it is similar to."""
-    def with_both(pairs: DataFrame, column: str) -> DataFrame:
-        own = texts.select("node", column)
-        pairs = lookup(pairs, own, ["node"], "inner")
-        return lookup(pairs, own.toDF("other", f"other_{column}"), ["other"], "inner")
+def _links_to_centres(
+    members: DataFrame, candidates: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Each ``node`` with every centre of its buckets that it is similar to, and its reach."""
+    def with_both(pairs: DataFrame, details: DataFrame) -> DataFrame:
+        others = details.toDF("other", *(f"other_{name}" for name in details.columns[1:]))
+        return lookup(lookup(pairs, details, ["node"], "inner"), others, ["other"], "inner")
 
     @F.arrow_udf("boolean")
     def confirmed(texts: pa.Array, others: pa.Array) -> pa.Array:
         sets = ((similarity.shingles(text.as_py()) for text in side) for side in (texts, others))
         return pa.array(list(map(similarity.links, *sets)), pa.bool_())
 
-    pairs = members.where("node != centre").select("node", F.col("centre").alias("other")).distinct()
+    pairs = members.select("node", F.col("centre").alias("other")).where("node != other").distinct()
     distance = sum(
         F.bit_count(F.col("sketch")[word].bitwiseXOR(F.col("other_sketch")[word]))
         for word in range(SKETCH_BITS // 64)
     )
-    likely = with_both(pairs, "sketch").where(distance <= similarity.max_sketch_distance)
-    return with_both(likely.select("node", "other"), "text").where(confirmed("text", "other_text"))
+    sketched = with_both(pairs, candidates.select("node", "reach", "sketch"))
+    return (
+        with_both(sketched.where(distance <= similarity.max_sketch_distance), texts)
+        .where(confirmed("text", "other_text"))
+        .select("node", "other", "other_reach")
+    )
 
 
 def _tiles(
-    members: DataFrame, texts: DataFrame, components: DataFrame, tile_shingles: int
+    members: DataFrame, candidates: DataFrame, stars: DataFrame, tile_shingles: int
 ) -> DataFrame:
-    """Members copied to each ``tile`` that they take part in, on its ``left`` or right side.
+    """The members of buckets that have outsiders, each with its ``places``: a tile and a side.
 
     A bucket is cut into blocks, and so are its outsiders. A tile has one block of outsiders on the
-    left and one block of the bucket on the right. Centres have already met every member.
+    ``left`` and one block of the bucket on the right. Centres have already met every member.
     """
-    rest = members.where("size > 2 AND node != centre").join(texts.drop("text"), "node")
-    rest = _relabel(rest.withColumn("component", F.col("node")), "component", components)
-    rest = materialize_sized(_relabel(rest, "centre", components).select(
-        "bucket", "node", "component", "sketch",
+    rest = members.where("size > 2 AND node != centre").join(candidates, "node")
+    rest = rest.withColumns({"star": F.col("node"), "centre_star": F.col("centre")})
+    rest = _relabel(_relabel(rest, "star", stars), "centre_star", stars).select(
+        "bucket", "node", "star",
         F.greatest("n_shingles", F.lit(_MIN_WEIGHT)).alias("weight"),
-        (F.col("component") != F.col("centre")).alias("outsider"),
-    ))
+        F.expr("star NOT IN (centre, centre_star)").alias("outsider"),
+    )
     outsiders = F.sum(F.when(F.col("outsider"), F.col("weight")))
     shapes = rest.groupBy("bucket").agg(
         F.ceil(outsiders / tile_shingles).alias("n_rows"),
@@ -166,82 +185,84 @@ def _tiles(
     def places(own_blocks: str, other_blocks: str, left: bool) -> Column:
         own = F.pmod(F.xxhash64("node"), F.col(own_blocks))
         return F.transform(F.sequence(F.lit(0), F.col(other_blocks) - 1), lambda other: F.struct(
-            F.array("bucket", *((own, other) if left else (other, own))).alias("tile"),
+            (own if left else other).alias("row"),
+            (other if left else own).alias("column"),
             F.lit(left).alias("left"),
         ))
 
     right, left = places("n_columns", "n_rows", False), places("n_rows", "n_columns", True)
     both = F.when(F.col("outsider"), F.concat(right, left)).otherwise(right)
-    return lookup(rest, shapes.where("n_rows > 0"), ["bucket"], "inner").select(
-        F.inline(both), "node", "component", "outsider", "sketch"
-    )
-
+    return lookup(rest, shapes.where("n_rows > 0"), ["bucket"], "inner").withColumn("places", both)
 
-def _links_in_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between components, ``node`` and ``other``: a spanning forest of those in each tile."""
-    def per_tile(members: DataFrame, function, result_type: str, *more: str) -> DataFrame:
-        fields = ["left", "node", "component", "outsider", "sketch", *more]
-        apply = F.arrow_udf(lambda lists: function(similarity, lists), result_type)
-        gathered = members.groupBy("tile").agg(F.collect_list(F.struct(*fields)).alias("members"))
-        return gathered.withColumn("result", apply("members"))
 
-    involved = (
-        per_tile(tiles, _involved_members, "array<long>")
-        .select("tile", F.inline(F.transform("result", lambda at: F.col("members")[at])))
-        .join(texts.select("node", "text"), "node")
+def _links_in_tiles(
+    tiles: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Links between stars, ``node`` and ``other``: a spanning forest of those in each tile."""
+    def gathered(members: DataFrame, *fields: str) -> DataFrame:
+        members = members.groupBy("bucket", "row", "column")
+        return members.agg(F.collect_list(F.struct("node", "star", *fields)).alias("members"))
+
+    @F.arrow_udf(from_arrow_type(_INVOLVED))
+    def involved(buckets: pa.Array, tiles: pa.Array) -> pa.Array:
+        each = zip(buckets.to_pylist(), tiles)
+        return pa.array([_likely_partners(similarity, key, t.values) for key, t in each], _INVOLVED)
+
+    @F.arrow_udf(from_arrow_type(_LINKS))
+    def links(tiles: pa.Array) -> pa.Array:
+        return pa.array([_spanning_links(similarity, tile.values) for tile in tiles], _LINKS)
+
+    sketched = tiles.join(nodes, "node").select("*", F.inline("places"))
+    likely = gathered(sketched, "left", "outsider", "sketch", "bands").select(
+        "bucket", "row", "column", F.inline(involved("bucket", "members"))
     )
-    links = per_tile(involved, _spanning_links, "array<struct<node: long, other: long>>", "text")
-    return links.select(F.inline("result"))
+    with_texts = gathered(likely.join(texts, "node"), "partners", "text")
+    return with_texts.select(F.inline(links("members")))
 
 
-def _likely_pairs(similarity: Similarity, members: pa.StructArray) -> np.ndarray:
-    """The places of left and right members that have close sketches and different components."""
-    is_left, component, outsider = (
-        np.asarray(members.field(name)) for name in ("left", "component", "outsider")
+def _likely_partners(similarity: Similarity, bucket: int, members: pa.StructArray) -> list[tuple]:
+    """Node, star and partners of the tile's members that are in a pair with close sketches."""
+    node, star, is_left, outsider = (
+        np.asarray(members.field(name)) for name in ("node", "star", "left", "outsider")
+    )
+    sketches, bands = (
+        np.asarray(members.field(name).flatten()).reshape(len(members), -1)
+        for name in ("sketch", "bands")
     )
-    sketches = np.asarray(members.field("sketch").flatten()).reshape(len(members), -1)
     left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
-    close = sketch_distances(sketches[left], sketches[right]) <= similarity.max_sketch_distance
+    likely = sketch_distances(sketches[left], sketches[right]) <= similarity.max_sketch_distance
     # Two outsiders meet twice, once either way round.
-    rows, columns = np.nonzero(close & (~outsider[right] | (component[left, None] < component[right])))
-    return np.column_stack([left[rows], right[columns]])
-
-
-def _involved_members(similarity: Similarity, tiles: pa.ListArray) -> pa.ListArray:
-    places = [np.unique(_likely_pairs(similarity, tile.values)) for tile in tiles]
-    return pa.array(places, pa.list_(pa.int64()))
-
-
-def _spanning_links(similarity: Similarity, tiles: pa.ListArray) -> pa.ListArray:
-    links = [_join_components(similarity, tile.values) for tile in tiles]
-    return pa.array(links, pa.list_(pa.struct({"node": pa.int64(), "other": pa.int64()})))
-
-
-def _join_components(similarity: Similarity, members: pa.StructArray) -> list[tuple[int, int]]:
-    """Confirm likely pairs, skipping those that the tile's earlier links already connect."""
-    texts, components = members.field("text"), members.field("component").to_pylist()
-    shingles = cache(lambda at: similarity.shingles(texts[at].as_py()))
+    likely &= ~outsider[right] | (star[left, None] < star[right])
+    if not likely.any():
+        return []
+    for earlier_band in bands.T[: np.argmax(bands[0] == bucket)]:
+        likely &= earlier_band[left, None] != earlier_band[right]
+    involved = {node[at]: (node[at], star[at], []) for at in right[likely.any(axis=0)]}
+    for row in np.flatnonzero(likely.any(axis=1)):
+        involved[node[left[row]]] = node[left[row]], star[left[row]], node[right[likely[row]]]
+    return list(involved.values())
+
+
+def _spanning_links(similarity: Similarity, members: pa.StructArray) -> list[tuple[int, int]]:
+    """Confirm the members' partners, skipping those that earlier links already connect."""
+    by_node = {member["node"]: member for member in members.to_pylist()}
+    shingles = cache(lambda node: similarity.shingles(by_node[node]["text"]))
     parents = {}
 
-    def root(component: int) -> int:
-        while component in parents:
-            parent = parents[component]
-            parents[component], component = parents.get(parent, parent), parent
-        return component
-
-    for left, right in _likely_pairs(similarity, members).tolist():
-        one, other = root(components[left]), root(components[right])
-        if one != other and similarity.links(shingles(left), shingles(right)):
-            parents[max(one, other)] = min(one, other)
+    def root(star: int) -> int:
+        while star in parents:
+            parent = parents[star]
+            parents[star], star = parents.get(parent, parent), parent
+        return star
+
+    for node, member in by_node.items():
+        for partner in member["partners"]:
+            one, other = root(member["star"]), root(by_node[partner]["star"])
+            if one != other and similarity.links(shingles(node), shingles(partner)):
+                parents[max(one, other)] = min(one, other)
     return list(parents.items())
 
 
-def _as_hubs(links: DataFrame) -> DataFrame:
-    """Links as the memberships that :func:`connected_groups` takes."""
-    both_ends = F.explode(F.array("node", "other")).alias("node")
-    return materialize_sized(links.select(both_ends, F.col("other").alias("hub")).distinct())
-
-
 def _relabel(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
     """Replace the node in ``column`` by its group, where it has one."""
     joined = lookup(rows, groups.toDF(column, "group"), [column])
