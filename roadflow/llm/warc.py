@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
+from itertools import chain
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -63,15 +64,14 @@ def write_warc(
     pages: DataFrame,
     folder: str,
     min_revisit_bytes: int = 0,
-    max_file_bytes: int = 2**30,
     captured_at: datetime | None = None,
 ) -> DataFrame:
-    """Archive ``page_id``, ``url`` and ``html`` in an empty folder; list ``file`` and ``n_records``.
+    """Archive ``page_id``, ``url`` and ``html`` in an empty folder, and list the files.
 
     Of pages with the same payload of at least ``min_revisit_bytes``, the one with the largest id
     is a response and the others are revisits of it. The ids are in the headers ``Page-ID`` and
-    ``Refers-To-Page-ID``. A file gets its name only once it is complete, so a task that is run
-    again replaces its files and leaves no part of one.
+    ``Refers-To-Page-ID``. Each task writes one ``file`` of ``n_records``, which gets its name only
+    once it is complete, so a task can be run again or twice at once.
 
     Every row gives one record; rows that tie for the largest id are all responses, and a null id
     is smaller than any other. Null html is an empty payload, and a null or empty address is
@@ -82,10 +82,9 @@ def write_warc(
         raise FileExistsError(f"{folder} is not empty")
     captured_at = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
     write = partial(
-        _write_files,
+        _write_file,
         folder=storage.qualified(spark, folder),
         date=f"{captured_at:%Y-%m-%dT%H:%M:%SZ}",
-        max_file_bytes=max_file_bytes,
     )
     records = _with_revisits(pages, min_revisit_bytes)
     files = materialize(records.mapInArrow(write, "file string, n_records long"))
@@ -115,27 +114,28 @@ def _with_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     )
 
 
-def _write_files(
-    batches: Iterator[pa.RecordBatch], folder: str, date: str, max_file_bytes: int
+def _write_file(
+    batches: Iterator[pa.RecordBatch], folder: str, date: str
 ) -> Iterator[pa.RecordBatch]:
-    task = TaskContext.get()
-    system, root = _open_location(folder)
-    system.create_dir(root)
     members = (
         _encode_page(folder, date, **page)
         for batch in batches
         for part in text_slices(batch["payload"])
         for page in batch[part].to_pylist()
     )
-    for number, member in enumerate(members):
-        name = f"part-{task.partitionId():06}-{number:04}.warc.gz"
-        unfinished = f"{root}/.{name}.{task.taskAttemptId()}"
-        with system.open_output_stream(unfinished, None, _BUFFER_BYTES) as file:
-            n_bytes, n_records = file.write(member), 1
-            while n_bytes < max_file_bytes and (member := next(members, None)):
-                n_bytes, n_records = n_bytes + file.write(member), n_records + 1
-        system.move(unfinished, f"{root}/{name}")
-        yield pa.record_batch({"file": [f"{folder}/{name}"], "n_records": [n_records]})
+    if not (first := next(members, None)):
+        return
+    task = TaskContext.get()
+    name = f"part-{task.partitionId():06}.warc.gz"
+    system, root = _open_location(folder)
+    system.create_dir(root)
+    unfinished, n_records = f"{root}/.{name}.{task.taskAttemptId()}", 0
+    with system.open_output_stream(unfinished, None, _BUFFER_BYTES) as file:
+        for member in chain([first], members):
+            file.write(member)
+            n_records += 1
+    system.move(unfinished, f"{root}/{name}")
+    yield pa.record_batch({"file": [f"{folder}/{name}"], "n_records": [n_records]})
 
 
 def _encode_page(

@@ -49,7 +49,8 @@ def test_a_record_of_another_writer_is_read():
     block = b"HTTP/1.1 200 OK\r\nServer: test\r\n\r\nWARC/1.0\r\n\r\nbody"
     digest = hashlib.sha256(b"WARC/1.0\r\n\r\nbody").hexdigest()
     head = (
-        "WARC/1.0\r\nwarc-type: response\r\nContent-Type: application/http;\r\n msgtype=response\r\n"
+        "WARC/1.0\r\nwarc-type: response\r\n"
+        "Content-Type: application/http;\r\n msgtype=response\r\n"
         f"WARC-Payload-Digest: SHA256:{digest}\r\nCONTENT-LENGTH:{len(block)}\r\n\r\n"
     )
     (record,) = read_records(io.BytesIO(gzip.compress(head.encode() + block + b"\r\n\r\n")))
@@ -66,8 +67,8 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path):
         (None, "http://e/", "same"), (None, "http://f/", "alone"),
     ]
     folder = tmp_path / "an archive 100%"
-    files = write_warc(pages(spark, rows), str(folder), max_file_bytes=700).collect()
-    assert len(files) > 2 and sum(file.n_records for file in files) == len(rows)
+    files = write_warc(pages(spark, rows), str(folder)).collect()
+    assert len(files) == 2 and sum(file.n_records for file in files) == len(rows)
 
     fields = ("page-id", "warc-target-uri", "warc-type", "refers-to-page-id")
     records = read_warc(spark, str(folder)).collect()
