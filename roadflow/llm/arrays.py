@@ -84,7 +84,7 @@ def ranges(starts: np.ndarray, ends: np.ndarray) -> Ragged:
 
 
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Which of ``size`` places lie in any of the ranges, which may overlap and come in any order."""
+    """Which of ``size`` places lie in any of the ranges, which may overlap and be unsorted."""
     order = np.argsort(starts, kind="stable")
     ends = np.maximum.accumulate(ends[order])
     starts = np.maximum(starts[order], np.concatenate([[0], ends])[:-1])

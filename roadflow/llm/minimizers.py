@@ -26,7 +26,7 @@ class Windows(NamedTuple):
 
 
 class Segments(NamedTuple):
-    """Every window that starts from ``starts[i]`` up to ``ends[i]`` has the anchor ``anchors[i]``."""
+    """The windows that start from ``starts[i]`` up to ``ends[i]`` share ``anchors[i]``."""
 
     starts: np.ndarray
     ends: np.ndarray

@@ -4,8 +4,10 @@ These statements are written for clarity on small tables. Those that end in ``_C
 the columns of a query that do not depend on a learned model.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
-_LOWER_CASED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWER_CASED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 REPEATED_WORDS = f"""
     WITH split AS MATERIALIZED (
@@ -23,7 +25,8 @@ REPEATED_WORDS = f"""
         FROM words
     ),
     judged AS (
-        SELECT *, place + 49 <= n AND seniority > min(seniority) OVER (PARTITION BY content) AS repeat
+        SELECT *,
+            place + 49 <= n AND seniority > min(seniority) OVER (PARTITION BY content) AS repeat
         FROM windows
     ),
     kept AS (

@@ -58,7 +58,7 @@ def remove_repeated_words(
 def matched_windows(
     automata: Sequence[Automaton], passages: Ragged, seniority: np.ndarray, width: int
 ) -> np.ndarray:
-    """For each word, whether an automaton has the ``width`` words from it in an earlier document."""
+    """For each word, whether an earlier document in the automata has ``width`` words from it."""
     ends_match = np.zeros(len(passages.values), bool)
     for automaton in automata:
         lengths = chain.from_iterable(

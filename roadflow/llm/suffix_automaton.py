@@ -10,7 +10,7 @@ _ROOT, _NONE = 0, -1
 
 
 class Automaton(NamedTuple):
-    """Per state: transitions, suffix link, longest string, and the earliest document that has it."""
+    """Per state: transitions, suffix link, greatest length and earliest document."""
 
     moves: list[dict[int, int]]
     links: list[int]

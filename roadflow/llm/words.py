@@ -69,8 +69,8 @@ def hash_words(texts: Texts, folding: bytes) -> Ragged:
     hashes = mix(lengths.astype(np.uint64))
     unread = slice(None)
     for done in range(0, _LONG_WORD, 8):
-        part = eight_bytes[starts[unread] + done] & _LOW_BYTES[np.minimum(lengths[unread] - done, 8)]
-        hashes[unread] = mix(hashes[unread] ^ part)
+        own_bytes = _LOW_BYTES[np.minimum(lengths[unread] - done, 8)]
+        hashes[unread] = mix(hashes[unread] ^ (eight_bytes[starts[unread] + done] & own_bytes))
         unread = np.flatnonzero(lengths > done + 8)
     for word in unread.tolist():
         hashes[word] = xxh3_64_intdigest(data[starts[word]: ends[word]])

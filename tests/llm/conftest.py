@@ -16,7 +16,8 @@ def odd_corpus_dir(tmp_path_factory) -> str:
         (2, "Apache License, Version 2.0 " * 9),
     )
     documents = {"doc_id": ids, "text": texts, "source": [None, *["a"] * (len(ids) - 1)]}
-    pages = {"page_id": [1, 2, 2, 3, 4], "url": ["", *[None] * 4], "html": ["é", "é", "é", "", None]}
+    html = ["é", "é", "é", "", None]
+    pages = {"page_id": [1, 2, 2, 3, 4], "url": ["", *[None] * 4], "html": html}
     pq.write_table(pa.table(documents), folder / "documents.parquet")
     pq.write_table(pa.table(pages), folder / "pages.parquet")
     return str(folder)

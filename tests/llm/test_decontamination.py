@@ -16,7 +16,9 @@ from tests.llm import samples
 from tests.llm.samples import documents, invented_words, odd_documents, prose
 
 # A made-up benchmark question, and the same fact in other words.
-QUESTION = "Which Norwegian engineer designed the Storseisundet bridge on the Atlantic road in 1989?"
+QUESTION = (
+    "Which Norwegian engineer designed the Storseisundet bridge on the Atlantic road in 1989?"
+)
 PARAPHRASE = "In 1989 the Atlantic road got its Storseisundet bridge, designed by Norwegian {}."
 
 

@@ -33,7 +33,8 @@ def test_a_notice_may_vary_but_needs_its_key_phrases(spark):
         notice.replace("free of charge", "against a charge"),
         "permission is hereby granted free of charge without restriction",
     ]
-    assert [{label for label, _ in matches} for matches in found(spark, texts)] == [{"mit"}, set(), set()]
+    labels = [{label for label, _ in matches} for matches in found(spark, texts)]
+    assert labels == [{"mit"}, set(), set()]
 
 
 def test_every_place_of_a_phrase_is_found(spark):

@@ -86,10 +86,11 @@ def test_odd_sketches_estimate_high_similarities(shared):
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(100, seed=1), prose(100, seed=2)
     rows = [(5, text), (3, text), (3, text), (9, text + " more"), (None, text.upper()), (9, other)]
-    docs = documents(spark, [*rows, (7, None), (8, None), (None, "")])
+    wordless = [(7, None), (8, None), (None, "")]
+    docs = documents(spark, rows + wordless)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "text"), [(3, text), (9, other), (7, None), (8, None), (None, "")])
+    assert_rows(kept.select("doc_id", "text"), [(3, text), (9, other), *wordless])
 
 
 def test_no_rows_give_no_groups(spark):

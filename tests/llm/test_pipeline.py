@@ -33,14 +33,17 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     columns = write_corpus(spark, tmp_path, rows + odd_documents())
     pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
 
-    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name in names[:-1]]
     assert all(stage.dtypes == columns for stage in stages)
     planted = [stage.where("doc_id BETWEEN 0 AND 7").select("doc_id") for stage in stages]
     assert [sorted(doc_id for (doc_id,) in rows_of(ids)) for ids in planted] == [
         [1, 2, 3, 4, 5, 6, 7], [1, 3, 4, 5, 6, 7], [1, 3, 4, 6, 7], [1, 3, 4, 7],
     ]
     survivors = stages[-1].where("doc_id IN (3, 4, 1001, 1002)").select("text", "n_chars", "dedup")
-    assert_rows(survivors, [(rows[3][1], len(rows[3][1]), 7), ("Før:!", 5, 7), (None, None, 7), ("", 0, 7)])
+    assert_rows(survivors, [
+        (rows[3][1], len(rows[3][1]), 7), ("Før:!", 5, 7), (None, None, 7), ("", 0, 7),
+    ])
     assert_rows(pieces.where("start = 0").select("doc_id"), stages[-1].select("doc_id"))
 
 

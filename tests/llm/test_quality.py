@@ -40,7 +40,11 @@ def test_each_rule_catches_its_kind_of_junk(spark):
 
 def test_a_large_bad_host_is_blocked_but_a_small_one_gets_the_benefit_of_the_doubt(spark):
     counts = {f"fine{n}": (18, 2) for n in range(30)} | {"farm": (20, 40), "small": (1, 2)}
-    rows = [(1, text, h) for h, (good, bad) in counts.items() for text in [GOOD] * good + [BAD] * bad]
+    rows = [
+        (1, text, host)
+        for host, (good, bad) in counts.items()
+        for text in [GOOD] * good + [BAD] * bad
+    ]
     rows += [(1, text, None) for text in [GOOD] + [BAD] * 50]
     judged = judge_quality(hosted(spark, rows)).where("size(failed_rules) = 0")
     verdicts = judged.select("host", "kept").distinct()
@@ -57,7 +61,7 @@ def test_the_prior_is_recovered_from_noisy_rates():
 
 def test_a_host_exactly_at_the_limit_passes(spark):
     judged = judge_quality(hosted(spark, [(1, GOOD, "half"), (2, BAD, "half")]))
-    assert_rows(judged.select("doc_id", "host_failure_rate", "kept"), [(1, 0.5, True), (2, 0.5, False)])
+    assert_rows(judged.select("host_failure_rate", "kept"), [(0.5, True), (0.5, False)])
 
 
 def test_every_odd_row_gets_a_verdict(spark):

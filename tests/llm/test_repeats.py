@@ -39,7 +39,8 @@ def brute_force(rows, split, join, width: int) -> list[tuple]:
         for at in range(len(symbols) - width + 1):
             if earliest.setdefault(symbols[at: at + width], doc_id) != doc_id:
                 kept[at: at + width] = [False] * width
-        gaps = [list(gap) for stays, gap in groupby(range(len(kept)), kept.__getitem__) if not stays]
+        stretches = groupby(range(len(kept)), kept.__getitem__)
+        gaps = [list(places) for stay, places in stretches if not stay]
         spans = [{"start": gap[0], "end": gap[-1] + 1} for gap in gaps]
         results.append((doc_id, len(symbols), spans, join(compress(symbols, kept))))
     return results

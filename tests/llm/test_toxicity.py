@@ -60,8 +60,9 @@ def test_odd_rows_score_nothing_and_keep_their_columns(spark):
 
 
 def test_a_learned_stem_catches_an_ending_that_was_never_labelled(spark):
-    rows = [(n, prose(40, n) + (f" grobz{'k' * (n // 10)}" if n % 10 == 0 else "")) for n in range(100)]
-    known = [(n, int(n % 10 == 0)) for n in range(100)] + [(0, 0), (1, None), (None, 1)]
+    insults = {10 * n: " grobz" + "k" * n for n in range(10)}
+    rows = [(n, prose(40, n) + insults.get(n, "")) for n in range(100)]
+    known = [(n, int(n in insults)) for n in range(100)] + [(0, 0), (1, None), (None, 1)]
     lexicon = learn_lexicon(documents(spark, rows + odd_documents()), labels(spark, known))
     unseen = documents(spark, [(1, prose(50, seed=500) + " grobzilla"), (2, rows[0][1][:-6])])
     assert_rows(drop_toxic(unseen, lexicon).select("doc_id"), [(2,)])
