@@ -5,6 +5,8 @@ other tables (``labels`` and ``benchmark``). All but the last return the columns
 given, so extra columns pass through whatever their names. Every stage gives no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from roadflow.llm.packing import pack_documents
 from roadflow.llm.queries import tokenizer_file, trained_lexicon
 from roadflow.llm.suffix_dedup import remove_repeated_bytes
 from roadflow.llm.toxicity import drop_toxic
+from roadflow.session import build_session
 from roadflow.sources import storage
 from roadflow.sources.tables import save_table
 
@@ -83,3 +86,15 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         rows = save_table(stage(spark, rows, sf_dir), storage.join(folder, name))
     return rows
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder of documents, labels and benchmark")
+    parser.add_argument("output_dir", help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data_dir, arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
