@@ -87,8 +87,8 @@ def sheet(route_summers: DataFrame, other_summers: DataFrame, months: Sequence[i
     """Months, then totals, of the routes' counters and then of the others, numbered in order."""
     groups = {ROUTE_AREA_TYPE: route_summers, WATCHLIST_AREA_TYPE: other_summers}
     stacked = stack([
-        all_rows(summers, months).withColumns({"group": F.lit(number), "area_type": F.lit(area_type)})
-        for number, (area_type, summers) in enumerate(groups.items())
+        all_rows(summers, months).withColumns({"group": F.lit(number), "area_type": F.lit(name)})
+        for number, (name, summers) in enumerate(groups.items())
     ])
     is_total = F.col("month").isNull()
     numbered = with_position(stacked, ["group", is_total, "area", "point_id", "month"])

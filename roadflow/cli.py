@@ -118,9 +118,9 @@ def _settings(path: str) -> Settings:
 
 
 def _add_date(parser: argparse.ArgumentParser) -> None:
-    explanation = "the date of the report as YYYY-MM-DD; default: today"
+    meaning = "the date of the report as YYYY-MM-DD; default: today"
     parser.add_argument(
-        "--date", dest="report_date", type=date.fromisoformat, default=date.today(), help=explanation
+        "--date", dest="report_date", type=date.fromisoformat, default=date.today(), help=meaning
     )
 
 

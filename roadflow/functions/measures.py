@@ -71,5 +71,5 @@ def _sum_sql(volume: str, where: str) -> str:
 
 
 def _change(calculation: str, base: str) -> Column:
-    """Dividing last keeps an exact tie such as 6.35, which ``(1.0635 - 1) * 100`` falls short of."""
+    """Dividing last keeps an exact tie such as 6.35, which ``(1.0635 - 1) * 100`` misses."""
     return F.expr(f"try_divide(100 * (double({calculation}) - {base}), {base})")

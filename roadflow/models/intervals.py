@@ -59,9 +59,10 @@ def _full_blocks(counted: DataFrame, block_size: int) -> DataFrame:
     numbered = with_position(counted, [*_GROUP, "point_id"])
     extent = F.count("*").alias("group_size"), F.min("position").alias("group_start")
     pair = F.array("base_volume", "calculation_volume")
+    block = F.expr(f"(position - group_start) DIV {block_size} AS block")
     return (
         with_group_totals(numbered, _GROUP, *extent)
         .where(F.col("group_size") >= MIN_POINTS)
-        .groupBy(*_GROUP, "group_size", F.expr(f"(position - group_start) DIV {block_size} AS block"))
+        .groupBy(*_GROUP, "group_size", block)
         .agg(F.sort_array(F.collect_list(pair)).alias("pairs"))
     )

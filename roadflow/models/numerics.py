@@ -46,7 +46,10 @@ def draws_in_block(
         n_members = min(high * block_size, group_size) - low * block_size
         lower_share = (middle - low) * block_size / n_members
         lower = np.random.default_rng([seed, low, high]).binomial(counts, lower_share)
-        low, high, counts = (low, middle, lower) if block < middle else (middle, high, counts - lower)
+        if block < middle:
+            high, counts = middle, lower
+        else:
+            low, counts = middle, counts - lower
     return counts
 
 

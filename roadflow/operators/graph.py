@@ -125,7 +125,8 @@ def _class_neighbours(members: DataFrame, class_hubs: DataFrame) -> DataFrame:
 def _without_crowded_hub(pairs: DataFrame, classes: DataFrame, class_hubs: DataFrame) -> DataFrame:
     """The pairs of ``node`` and ``other`` that have no crowded hub in common."""
     both = ["class", "other_class"]
-    pairs = lookup(lookup(pairs, classes, ["node"]), classes.toDF("other", "other_class"), ["other"])
+    pairs = lookup(pairs, classes, ["node"])
+    pairs = lookup(pairs, classes.toDF("other", "other_class"), ["other"])
     own_hubs = salted_lookup(pairs.select(both).dropna().distinct(), class_hubs, ["class"], both[1])
     met = lookup(own_hubs, class_hubs.toDF("other_class", "hub"), ["other_class", "hub"], "semi")
     return lookup(pairs, met.select(both).distinct(), both, "anti")

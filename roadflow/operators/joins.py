@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 256
-_MIN_SALTED_TASKS = 8
+_MIN_TASKS = 8
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 # What a row costs in a broadcast hash table beyond the text of its key.
@@ -38,7 +38,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id
     lane = F.struct(*keys, F.pmod(F.xxhash64(row_id), F.lit(SALTS)).alias("_salt"))
     salted = rows.withColumn("_lane", lane)
     copies = lookup(salted.select(*keys, "_lane").distinct(), table, keys, "inner").drop(*keys)
-    n_tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTED_TASKS)
+    n_tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_TASKS)
     left, right = (side.repartition(n_tasks, "_lane") for side in (salted, copies))
     return left.join(right, "_lane").drop("_lane")
 

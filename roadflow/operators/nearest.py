@@ -25,7 +25,7 @@ _ROUNDING_METRES = 1e-4
 def nearest_lines(
     places: DataFrame, lines: DataFrame, tie_metres: float, fan_out: int = FAN_OUT
 ) -> DataFrame:
-    """For each distinct ``lon`` and ``lat``, the ``distance`` to the nearest line, and that ``line``.
+    """For each distinct ``lon`` and ``lat``, the nearest ``line`` and the ``distance`` to it.
 
     ``lines`` has an id ``line`` and its ``vertices``. Of lines that are no more than ``tie_metres``
     further away than the nearest, the lowest id is given. Without lines there are no rows.
@@ -39,7 +39,8 @@ def nearest_lines(
 
     def children(found: DataFrame, level: DataFrame) -> DataFrame:
         below = level.withColumn("parent", F.expr(f"node DIV {fan_out}"))
-        return lookup(found.select(*_PLACE, F.col("node").alias("parent")), below, ["parent"], "inner")
+        above = found.select(*_PLACE, F.col("node").alias("parent"))
+        return lookup(above, below, ["parent"], "inner")
 
     same_place = Window.partitionBy(*_PLACE)
     found = places.select(*_PLACE).distinct().withColumn("node", F.lit(0).cast("long"))
@@ -81,8 +82,8 @@ def _pieces(segments: DataFrame) -> DataFrame:
     shares = [(F.col("piece") + step) / n_pieces for step in (0, 1)]
     xs, ys = ([a + share * (b - a) for share in shares] for a, b in ((x1, x2), (y1, y2)))
     return segments.withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1))).withColumns({
-        "x": xs[0], "y": ys[0],
-        "west": F.least(*xs), "south": F.least(*ys), "east": F.greatest(*xs), "north": F.greatest(*ys),
+        "x": xs[0], "west": F.least(*xs), "east": F.greatest(*xs),
+        "y": ys[0], "south": F.least(*ys), "north": F.greatest(*ys),
     })
 
 

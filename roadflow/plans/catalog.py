@@ -69,7 +69,7 @@ def connected_route_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_nearest_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The route whose line runs closest to each counter, beside the route that its link gives it."""
+    """The route whose line runs closest to each counter, beside the one that its link gives it."""
     study = Study(spark, data_dir)
     assigned = study.assignments.withColumnRenamed("route_id", "assigned_route_id")
     nearest = network.nearest_routes(study.register, study.inputs["routes"])

@@ -62,7 +62,8 @@ def publish_next_edition(
                 return save_output(_REJECTS[name](inputs[name]), quarantine_dir, name)
             if name in _MERGES:
                 merged = _MERGES[name](spark, data_dir, storage.scratch_folder(spark))
-                return save_output(merged[INPUTS[name].names], merged_dir, f"{name}.parquet", BY_YEAR)
+                merged = merged.select(*INPUTS[name].names)
+                return save_output(merged, merged_dir, f"{name}.parquet", BY_YEAR)
             return save_output(inputs[name], merged_dir, f"{name}.parquet")
 
         names = [*preparation.NEEDED_INPUTS, *_REJECTS]

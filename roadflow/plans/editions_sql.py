@@ -70,7 +70,8 @@ def _pruned(source: str, table: str, figure: str, measure: str) -> str:
     """
 
 
+_MONTH = "point_id, year, month"
 PRUNE_FETCH_HISTORY = " UNION ALL ".join([
-    _pruned("traffic", "monthly_traffic", "point_id, year, month", "mdt"),
-    _pruned("index", "point_indices", "point_id, year, month, day_type, period", "calculation_volume"),
+    _pruned("traffic", "monthly_traffic", _MONTH, "mdt"),
+    _pruned("index", "point_indices", f"{_MONTH}, day_type, period", "calculation_volume"),
 ])

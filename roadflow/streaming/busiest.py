@@ -27,7 +27,8 @@ def winners_table(spark: SparkSession, job_dir: str) -> KeyedTable:
 def point_figures_table(spark: SparkSession, job_dir: str) -> KeyedTable:
     """The latest traffic and index of every route counter in the focus month."""
     columns = StructType([*_COUNTER, *schema(**{BUCKET: INT})])
-    return KeyedTable(spark, storage.join(job_dir, "point_figures"), columns, ["point_id"], [BUCKET])
+    path = storage.join(job_dir, "point_figures")
+    return KeyedTable(spark, path, columns, ["point_id"], [BUCKET])
 
 
 def follow_busiest_points(

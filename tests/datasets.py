@@ -230,5 +230,5 @@ def _awkward_responses(draw: random.Random, ids: list[str], kinds: list[tuple])
     requests = list(product(ids[:10], (2022, 2024)))
     moments = [*_MOMENTS[-2:], datetime(2023, 10, 1), datetime(2023, 10, 1, 23, 59, 59)]
     rows = [(n, *draw.choice(requests), draw.choice(moments), any_body()) for n in range(60)]
-    rows += [(n, ids[1], 2022, moments[-1], text) for n, text in enumerate(ESCAPING_BODIES, start=60)]
+    rows += [(n, ids[1], 2022, moments[-1], text) for n, text in enumerate(ESCAPING_BODIES, 60)]
     return rows + rows[::7]

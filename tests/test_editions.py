@@ -67,5 +67,5 @@ def test_pruning_keeps_what_each_edition_saw_and_frees_the_rest(spark, tmp_path,
     pruned = editions.prune_fetch_history(spark, data_dir, str(tmp_path / "out"), [CUT_OFF])
     assert_rows(pruned, [("traffic", "T1", 2021, 8, 2, moments[1], 1010)])
     assert_rows(stored("out"), [(10,), (1000,)])
-    assert [path.name for path in (tmp_path / "out" / "monthly_traffic").iterdir()] == ["generation-2"]
+    assert [path.name for path in tmp_path.glob("out/monthly_traffic/*")] == ["generation-2"]
     assert files_in(data_dir) == raw

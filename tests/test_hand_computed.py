@@ -206,7 +206,7 @@ def test_exactly_twice_or_half_the_median_is_no_outlier(spark, network):
 def test_labels_collide_after_cleaning_and_within_one_area(spark, network):
     listed = [("b", "E10 BRUA", 10), ("Z", "brua", 10), ("C", "Brua", 20), ("C", "Brua", 20)]
     data_dir = network(
-        points=[point(n, each, name, "EV6", None, link) for n, (each, name, link) in enumerate(listed)],
+        points=[point(n, *row[:2], "EV6", link_id=row[2]) for n, row in enumerate(listed)],
         watchlist=[("b", None), ("Z", None), ("C", None)],
     )
     assert_rows(quality.label_collisions(spark, data_dir), [
@@ -234,7 +234,9 @@ def test_a_fetch_at_midnight_on_new_year_settles_the_year(spark, network):
     just_before = new_year - timedelta(microseconds=1)
     data_dir = network(
         watchlist=[("C", None), ("D", None)],
-        monthly_traffic=[traffic("A", 2021, 1, 5, 99, new_year), traffic("B", 2021, 1, 5, 99, just_before)],
+        monthly_traffic=[
+            traffic("A", 2021, 1, 5, 99, new_year), traffic("B", 2021, 1, 5, 99, just_before),
+        ],
         point_indices=[index(name, 2021, 1, None, None, None, "WEEKEND") for name in "ABC"],
     )
     plan = quality.refetch_plan(spark, data_dir)
@@ -246,20 +248,24 @@ def test_a_fetch_at_midnight_on_new_year_settles_the_year(spark, network):
 
 
 def test_an_index_may_be_ten_points_off_the_change_in_traffic(spark, network):
-    cases = {"A": (2021, 100, 40.0), "B": (2021, 100, 39.9), "C": (2020, 100, 0.0), "D": (2021, 0, 0.0)}
+    cases = {
+        "A": (2021, 100, 40.0), "B": (2021, 100, 39.9), "C": (2020, 100, 0.0), "D": (2021, 0, 0.0),
+    }
     data_dir = network(
         monthly_traffic=[traffic(name, year, 7, mdt) for name, (year, mdt, _) in cases.items()]
         + [traffic(name, 2022, 7, 150) for name in cases],
         point_indices=[index(name, 2022, 7, case[2], 1, 1) for name, case in cases.items()],
     )
-    assert_rows(quality.index_traffic_mismatch(spark, data_dir), [("B", 2022, 7, 150, 100, 50.0, 39.9)])
+    mismatches = quality.index_traffic_mismatch(spark, data_dir)
+    assert_rows(mismatches, [("B", 2022, 7, 150, 100, 50.0, 39.9)])
 
 
 def test_a_later_listing_conflicts_only_through_its_name_or_route(spark, network):
     listed = [("BRUA", 10), ("brua", 10), ("Kaia", 10), ("Brua", 20), ("Brua", None)]
-    data_dir = network(points=[point(n, "A", name, link_id=link) for n, (name, link) in enumerate(listed)])
-    assert_rows(quality.register_conflicts(spark, data_dir), [
-        ("A", 2, "Kaia", 1, "Brua", 1), ("A", 3, "Brua", 2, "Brua", 1), ("A", 4, "Brua", None, "Brua", 1),
+    points = [point(n, "A", name, link_id=link) for n, (name, link) in enumerate(listed)]
+    assert_rows(quality.register_conflicts(spark, network(points=points)), [
+        ("A", 2, "Kaia", 1, "Brua", 1), ("A", 3, "Brua", 2, "Brua", 1),
+        ("A", 4, "Brua", None, "Brua", 1),
     ])
 
 

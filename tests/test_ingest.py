@@ -80,13 +80,16 @@ def test_damaged_bodies_are_judged_like_a_strict_json_parser_would(spark):
     def status(text: str) -> str:
         try:
             entries = json.loads(text, parse_constant=int)["indices"]
-            valid = all(type(entry["month"]) is int and 1 <= entry["month"] <= 12 for entry in entries)
+            months = [entry["month"] for entry in entries]
         except (ValueError, KeyError, TypeError):
             return "rejected"
-        return "rejected" if not (valid and type(entries) is list) else "ok" if entries else "empty"
+        if type(entries) is not list or not all(type(n) is int and 1 <= n <= 12 for n in months):
+            return "rejected"
+        return "ok" if entries else "empty"
 
     draw = random.Random(1)
-    splinters = [*'{}[],:"\\ \n\0107-.e', "", "]}", '],"x":[', '],"parts":[{},', "NaN", "//", body()]
+    splinters = [*'{}[],:"\\ \n\b07-.e', ""]
+    splinters += ["]}", '],"x":[', '],"parts":[{},', "NaN", "//", body()]
     bodies = set()
     while len(bodies) < 5000:
         text = draw.choice([body(), body({"month": 7, "note": ["a", 1]}, {"month": 1})])

@@ -55,7 +55,8 @@ def test_every_version_stays_readable_across_snapshots(table, tmp_path):
 
 def test_superseded_folders_spare_the_latest_version_and_the_kept_ones(table, tmp_path):
     def superseded(*arguments):
-        return [folder.removeprefix(f"{tmp_path}/") for folder in table.superseded_folders(*arguments)]
+        folders = table.superseded_folders(*arguments)
+        return [folder.removeprefix(f"{tmp_path}/") for folder in folders]
 
     for n in range(5):
         table.commit(changes(table, ("a", n, "written")))
@@ -146,7 +147,7 @@ def test_refreshing_a_year_can_empty_it_and_touches_no_other(spark, tmp_path):
     assert files_in(tmp_path / "out" / "route_traffic" / "year=2021") == old_year
 
 
-def test_a_refresh_that_fails_while_writing_or_swapping_keeps_the_year(spark, tmp_path, monkeypatch):
+def test_a_failed_write_or_swap_keeps_the_published_year(spark, tmp_path, monkeypatch):
     published, path = [(2021, 1), (2022, 2)], str(tmp_path / "table")
     columns = save_table(frame(spark, "year int, n int", published), path, BY_YEAR).schema
     fresh = frame(spark, columns, [(2022, 3)])

@@ -59,8 +59,9 @@ def test_near_and_far_places_find_their_line_in_a_deep_tree(spark):
 def test_invalid_places_and_lines_are_ignored_and_a_millimetre_is_a_tie(spark, tmp_path):
     millimetre = 0.001 / METRES_PER_DEGREE
     broken = [
-        None, b"", wkb(0, 0), wkb(0, 0, 1, 0)[:-1], wkb(0, 0, 1, 0) + b"\0", wkb(0, 0, 1, 0, kind=4),
-        b"\2" + wkb(0, 0, 1, 0, order=">")[1:], wkb(0, 0, 0, 90), wkb(0, 0, math.nan, 0),
+        None, b"", wkb(0, 0), wkb(0, 0, 1, 0)[:-1], wkb(0, 0, 1, 0) + b"\0",
+        wkb(0, 0, 1, 0, kind=4), b"\2" + wkb(0, 0, 1, 0, order=">")[1:],
+        wkb(0, 0, 0, 90), wkb(0, 0, math.nan, 0),
     ]
     parallels = [wkb(-1, 1 + gap * millimetre, 1, 1 + gap * millimetre) for gap in (1.1, 0.9, 0)]
     located = [("A", 0, 0), ("A", 9, 9), ("B", 0, 90), ("C", None, 0), ("D", math.nan, 0)]
@@ -87,9 +88,9 @@ def test_without_lines_or_counters_there_is_no_nearest_route(spark, tmp_path, em
 
 def test_the_query_equals_brute_force_without_a_cross_join(spark, generated_dir):
     lines = {
-        route["route_id"]: np.frombuffer(geometry, "><"[geometry[0]] + "f8", offset=9).reshape(-1, 2)
+        route["route_id"]: np.frombuffer(shape, "><"[shape[0]] + "f8", offset=9).reshape(-1, 2)
         for route in pq.read_table(f"{generated_dir}/routes.parquet").to_pylist()
-        if (geometry := route["geometry"])
+        if (shape := route["geometry"])
     }
     register = pq.read_table(f"{generated_dir}/points.parquet").sort_by("source_order").to_pylist()
     places = {row["point_id"]: (row["lon"], row["lat"]) for row in reversed(register)}
