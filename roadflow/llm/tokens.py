@@ -1,5 +1,6 @@
 """Token ids of many texts, with each distinct word sent through the tokenizer only once."""
 
+import os
 import re
 import string
 from itertools import chain
@@ -11,7 +12,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from roadflow.llm.arrays import Ragged, from_binary, offsets_of
 
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 128
 _STOPS = ".,;:!?"
 # Control characters, and the first bytes in UTF-8 of all white space and of special tokens.
 _MAY_START_SPACE = bytes(range(0x21)) + b"<\xc2\xe1\xe2\xe3"
@@ -22,6 +23,8 @@ class TextEncoder:
     """Gives the ids that a ``tokenizers`` definition gives, without special tokens added."""
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -34,28 +37,38 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """Each text's ids, as little-endian unsigned 32-bit numbers."""
         if not self._by_word:
-            rows = [self._ids([text]) for text in texts.to_pylist()]
+            rows = list(map(self._ids, texts.to_pylist()))
             return Ragged(np.fromiter(chain(*rows), "<u4"), offsets_of(list(map(len, rows))))
         data = from_binary(texts)
-        cuts = _safe_cuts(data)
-        words = Ragged(data.values, cuts).to_binary().view(pa.string()).dictionary_encode()
-        ids = self._encode_words(words.dictionary).to_lists().take(words.indices)
+        is_cut = _is_safe_cut(data.values)
+        is_cut[data.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = _as_texts(Ragged(data.values, cuts)).dictionary_encode()
+        ids = self._encode_words(from_binary(words.dictionary)).to_lists().take(words.indices)
         offsets = np.asarray(ids.offsets, np.int64)[np.searchsorted(cuts, data.offsets)]
         return Ragged(np.asarray(ids.values, "<u4"), offsets)
 
-    def _encode_words(self, words: pa.Array) -> Ragged:
-        calls = (words[at: at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(self._ids(call.to_pylist()) for call in calls), "<u4")
+    def _encode_words(self, words: Ragged) -> Ragged:
+        """Each word's ids. Neighbours are encoded as one text where their joint is a safe cut."""
+        joints = words.offsets[1:-1]
+        joined = _is_safe_cut(words.values)[joints] & (words.lengths[1:] > 1)
+        joined[::_WORDS_PER_CALL] = False
+        ends = np.concatenate([[0], joints[~joined], words.offsets[-1:]])
+        texts = _as_texts(Ragged(words.values, ends)).to_pylist()
+        ids = np.fromiter(chain.from_iterable(map(self._ids, texts)), "<u4")
         token_starts = offsets_of(self._token_bytes[ids])
-        return Ragged(ids, np.searchsorted(token_starts, from_binary(words).offsets))
+        return Ragged(ids, np.searchsorted(token_starts, words.offsets))
 
-    def _ids(self, parts: list[str]) -> list[int]:
-        """The ids of each part, encoded on its own, one after the other."""
-        return self._tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False).ids
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _as_texts(utf8: Ragged) -> pa.StringArray:
+    return utf8.to_binary().view(pa.string())
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
-    """Whether tokens spell out the text byte for byte and never span one of :func:`_safe_cuts`."""
+    """Whether tokens spell out the text byte for byte and never span a safe cut."""
     splitter = tokenizer.pre_tokenizer
     return (
         tokenizer.normalizer is None
@@ -74,12 +87,12 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _safe_cuts(texts: Ragged) -> np.ndarray:
-    """Places where byte-level pre-tokenisation always splits, and the ends of the texts.
+def _is_safe_cut(utf8: np.ndarray) -> np.ndarray:
+    """For each place between bytes, whether byte-level pre-tokenisation is sure to split there.
 
     It does so before the last character of a run of white space, and between a letter and a stop.
     """
-    data = texts.values.tobytes()
+    data = utf8.tobytes()
 
     def among(characters: bytes) -> np.ndarray:
         return np.frombuffer(data.translate(bytes(code in characters for code in range(256))), bool)
@@ -87,5 +100,4 @@ def _safe_cuts(texts: Ragged) -> np.ndarray:
     cuts = np.zeros(len(data) + 1, bool)
     cuts[:-2] = among(string.whitespace.encode())[:-1] & ~among(_MAY_START_SPACE)[1:]
     cuts[1:-1] |= among(string.ascii_letters.encode())[:-1] & among(_STOPS.encode())[1:]
-    cuts[texts.offsets] = True
-    return np.flatnonzero(cuts)
+    return cuts
