@@ -3,6 +3,7 @@
 import re
 import unicodedata
 from collections.abc import Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import ahocorasick
@@ -13,8 +14,8 @@ _HOMOGLYPHS = {
     "k": "кκ", "m": "мμ", "n": "η", "o": "оο", "p": "рρ", "s": "ѕ", "t": "тτ", "u": "υ",
     "v": "ν", "w": "ԝω", "x": "хχ", "y": "уγ",
 }
-# Digits and signs that are typed in place of letters.
-_DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
+# Digits and signs that are typed in place of letters. The digit 1 may be either i or l.
+_DIGITS = {"0": "o", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
 _SIGNS = {"@": "a", "$": "s", "!": "i"}
 # A sign stands for a letter only if it is single and a word goes on after it.
 _SIGN_IN_WORD = re.compile(r"[@$!](?<![@$!]{2})(?=\w)")
@@ -65,7 +66,8 @@ _FOLDING = _CharacterFolding(str.maketrans(
 def folded_words(text: str) -> list[str]:
     """The lower-case words of a text with look-alike letters, digits and signs undone.
 
-    Accents stay, since they tell words apart in most languages that have them.
+    Accents stay, since they tell words apart in most languages that have them. So does the digit 1,
+    which :func:`find_terms` reads both ways.
     """
     text = unicodedata.normalize("NFKC", text).lower()
     return _SIGN_IN_WORD.sub(lambda sign: _SIGNS[sign[0]], text).translate(_FOLDING).split()
@@ -78,10 +80,8 @@ def build_automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for term, weight in entries:
         if words := folded_words(term):
-            pattern = " " + " ".join(words) + ("" if term.endswith("*") else " ")
-            # The digit 1 folds to i, but is also typed for l.
-            for spelling in (pattern.replace("l", "i"), pattern):
-                automaton.add_word(spelling, (len(pattern), term, weight))
+            pattern = " " + " ".join(words).replace("1", "i") + ("" if term.endswith("*") else " ")
+            automaton.add_word(pattern, (len(pattern), term, weight))
     automaton.make_automaton()
     return automaton
 
@@ -90,8 +90,9 @@ def find_terms(automaton: ahocorasick.Automaton, words: list[str]) -> list[tuple
     """Weight and term of the heaviest match that starts at each word, outside exception phrases."""
     if not len(automaton):
         return []
-    matches, excused_until = [], {}
-    for end, (length, term, weight) in automaton.iter(f" {' '.join(words)} "):
+    text, matches, excused_until = f" {' '.join(words)} ", [], {}
+    readings = {text.replace("1", letter) for letter in "il"}
+    for end, (length, term, weight) in chain.from_iterable(map(automaton.iter, readings)):
         if weight is not None:
             matches.append((end - length, end, weight, term))
         else:

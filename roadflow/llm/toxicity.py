@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,10 @@ _STEM_LENGTHS = range(4, 9)
 # has such a term to be toxic nearly always.
 _ABUSIVE_ODDS, _ABUSIVE_PRECISION = 1e-3, 0.98
 _MIN_PRECISION, _MIN_WEIGHT = 0.8, 0.05
+# A toxic example is accounted for once its terms weigh this many times the threshold.
+_MARGIN = 1.5
+# A term must be needed for this share of the toxic examples that have it.
+_MIN_NEEDED = 0.02
 _COUNTED_BYTES = 2**22
 
 _ASSESSMENT = pa.struct(
@@ -76,9 +81,11 @@ def learn_lexicon(
 ) -> Lexicon:
     """Extend ``seed`` with the words and stems that mark the documents labelled ``toxic`` = 1.
 
-    It learns from at most ``max_examples`` ids of each label, picked by hash, and adds the
+    It learns from at most ``max_examples`` ids of each label, picked by hash, and considers the
     ``max_terms`` terms with the strongest evidence. A term's weight is the probability that it is
     abusive rather than unrelated to the label, times the share of its documents that are toxic.
+    It is added only if stronger terms do not account for its toxic examples, which keeps out the
+    harmless words of a toxic text that has many near copies.
 
     Labels with a null are ignored, and a document or text that has both labels is toxic. Copies
     of a text count once. Without examples of both labels, the result is ``seed``.
@@ -94,19 +101,26 @@ def learn_lexicon(
         + n_toxic * math.log(_ABUSIVE_PRECISION / toxic_share)
         + n_clean * math.log((1 - _ABUSIVE_PRECISION) / (1 - toxic_share))
     )
-    learned = (
+    candidates = (
         examples.mapInArrow(_count_terms, "term string, n_toxic long, n_clean long")
         .groupBy("term")
-        .agg(log_odds.alias("log_odds"), (n_toxic / (n_toxic + n_clean)).alias("precision"))
+        .agg(
+            log_odds.alias("log_odds"),
+            (n_toxic / (n_toxic + n_clean)).alias("precision"),
+            n_toxic.alias("n_toxic"),
+        )
         .withColumn("weight", F.col("precision") / (1 + F.exp(-F.col("log_odds"))))
         .where((F.col("precision") >= _MIN_PRECISION) & (F.col("weight") >= _MIN_WEIGHT))
         .orderBy(F.desc("log_odds"), "term")
         .limit(max_terms)
-        .select("term", "weight")
         .collect()
     )
-    weights = {term: max(weight, seed.weights.get(term, 0.0)) for term, weight in learned}
-    return Lexicon({**seed.weights, **weights}, seed.exceptions)
+    weights = {row.term: max(row.weight, seed.weights.get(row.term, 0.0)) for row in candidates}
+    find_needed = partial(_needed_terms, seed._replace(weights={**seed.weights, **weights}))
+    needed = examples.where("toxic").mapInArrow(find_needed, "term string, n long")
+    n_needed = Counter(dict(needed.groupBy("term").sum("n").collect()))
+    added = [row.term for row in candidates if n_needed[row.term] >= _MIN_NEEDED * row.n_toxic]
+    return seed._replace(weights={**seed.weights, **{term: weights[term] for term in added}})
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -144,3 +158,21 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_toxic": pa.array([toxic.get(term, 0) for term in terms], pa.int64()),
                 "n_clean": pa.array([clean.get(term, 0) for term in terms], pa.int64()),
             })
+
+
+def _needed_terms(ranked: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts each term is needed for, if terms are taken in the order of the lexicon."""
+    priorities = {term: -rank for rank, term in enumerate(ranked.weights)}
+    automaton, needed = build_automaton(ranked._replace(weights=priorities)), Counter()
+    for batch in batches:
+        for text in batch["text"]:
+            words = folded_words(text.as_py())
+            missing = _MARGIN * THRESHOLD_DENSITY * (len(words) + PRIOR_WORDS)
+            used = set()
+            for _, term in sorted(find_terms(automaton, words), reverse=True):
+                if missing > 0:
+                    used.add(term)
+                    missing -= ranked.weights[term]
+            needed.update(used)
+    if needed:
+        yield pa.record_batch({"term": list(needed), "n": list(needed.values())})

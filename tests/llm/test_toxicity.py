@@ -39,6 +39,11 @@ def test_a_word_counts_once_with_its_heaviest_term():
     assert find_terms(build_automaton(Lexicon({})), ["grobian"]) == []
 
 
+def test_only_the_digit_one_stands_for_both_i_and_l():
+    automaton = build_automaton(Lexicon({"antl*": 1.0}))
+    assert find_terms(automaton, folded_words("ant1er antique")) == [(1.0, "antl*")]
+
+
 def test_the_score_follows_the_weight_per_word(spark):
     rows = [
         (1, "idiot " * 3 + prose(437, seed=1)),
@@ -68,6 +73,16 @@ def test_a_learned_stem_catches_an_ending_that_was_never_labelled(spark):
     assert_rows(drop_toxic(unseen, lexicon).select("doc_id"), [(2,)])
 
 
+def test_the_harmless_words_of_much_copied_abuse_are_not_learned(spark):
+    harmless = prose(80, seed=1)
+    rows = [(n, f"{harmless} grobian grobian {prose(1, n + 10)}") for n in range(20)]
+    rows += [(n, prose(40, n + 10) + " grobian" * (n < 25)) for n in range(20, 200)]
+    known = labels(spark, [(n, int(n < 25)) for n, _ in rows])
+    lexicon = learn_lexicon(documents(spark, rows), known)
+    unseen = documents(spark, [(1, harmless), (2, "what a grobian")])
+    assert_rows(drop_toxic(unseen, lexicon).select("doc_id"), [(1,)])
+
+
 @pytest.mark.parametrize("known", [[], [(1, 1)], [(1, 0)]])
 def test_nothing_is_learned_without_both_labels(spark, known):
     assert learn_lexicon(documents(spark, [(1, "some text")]), labels(spark, known)) == ENGLISH
