@@ -5,24 +5,21 @@ within a bucket are never listed. Instead:
 
 1. Each node is compared with the most central node of each of its buckets. In a group of near
    copies that links nearly all of them, however many there are.
-2. The *outsiders* that this leaves are compared with their whole bucket, in tiles of bounded size.
-   A pair is looked at only in the first band that it shares, and a tile reports only the links
-   that join something new.
+2. Whatever this leaves unconnected to a bucket's centre is compared with the whole bucket, by
+   :mod:`roadflow.llm.tiles`. Where that is much, :mod:`roadflow.llm.prefix_filter` thins it first.
 
 Either way the odd sketches decide whose texts are fetched, and the texts decide on the link.
 """
 
-from functools import cache
-
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from roadflow.llm import corpus
 from roadflow.llm.corpus import ROW_KEY
-from roadflow.llm.minhash import SIGNATURE, SKETCH_BITS, Similarity, sketch_distances
+from roadflow.llm.minhash import SIGNATURE, SKETCH_BITS, Similarity
+from roadflow.llm.prefix_filter import relieve_crowded_buckets
+from roadflow.llm.tiles import links_in_tiles
 from roadflow.operators.execution import materialize_sized
 from roadflow.operators.graph import linked_groups
 from roadflow.operators.joins import lookup
@@ -30,11 +27,6 @@ from roadflow.operators.joins import lookup
 # A node takes up at least this much of a tile, which bounds the number of nodes there.
 _MIN_WEIGHT = 256
 
-_INVOLVED = pa.list_(
-    pa.struct({"node": pa.int64(), "star": pa.int64(), "partners": pa.list_(pa.int64())})
-)
-_LINKS = pa.list_(pa.struct({"node": pa.int64(), "other": pa.int64()}))
-
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = 2**17
@@ -88,9 +80,11 @@ def _groups(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> Data
     # A node's star is the most central node that it has been linked to, or else the node itself.
     most_central = F.max(F.struct("other_reach", "other"))["other"].alias("star")
     stars = corpus.broadcast_if_small(to_centres.groupBy("node").agg(most_central))
-    tiles = _tiles(members, candidates, stars, tile_shingles)
-    links = _relabel(_relabel(to_centres, "node", stars), "other", stars).select("node", "other")
-    merged = linked_groups(links.union(_links_in_tiles(tiles, nodes, texts, similarity)))
+    rest = _other_members(members, candidates, stars)
+    rest = relieve_crowded_buckets(rest, texts, similarity, tile_shingles)
+    in_tiles = links_in_tiles(rest, nodes, texts, similarity, tile_shingles)
+    between_stars = _relabel(_relabel(to_centres, "node", stars), "other", stars)
+    merged = linked_groups(between_stars.select("node", "other").union(in_tiles))
 
     grouped = _relabel(_relabel(nodes, "node", stars), "node", merged)
     leaders = grouped.groupBy("node").agg(F.min(F.struct("seniority", *ROW_KEY)).alias("leader"))
@@ -161,107 +155,16 @@ def _links_to_centres(
     )
 
 
-def _tiles(
-    members: DataFrame, candidates: DataFrame, stars: DataFrame, tile_shingles: int
-) -> DataFrame:
-    """The members of buckets that have outsiders, each with its ``places``: a tile and a side.
-
-    A bucket is cut into blocks, and so are its outsiders. A tile has one block of outsiders on the
-    ``left`` and one block of the bucket on the right. Centres have already met every member.
-    """
+def _other_members(members: DataFrame, candidates: DataFrame, stars: DataFrame) -> DataFrame:
+    """The members but for the centres, which have met everyone. Unconnected ones seek."""
     rest = members.where("size > 2 AND node != centre").join(candidates, "node")
     rest = rest.withColumns({"star": F.col("node"), "centre_star": F.col("centre")})
-    rest = _relabel(_relabel(rest, "star", stars), "centre_star", stars).select(
+    return _relabel(_relabel(rest, "star", stars), "centre_star", stars).select(
         "bucket", "node", "star",
         F.greatest("n_shingles", F.lit(_MIN_WEIGHT)).alias("weight"),
-        F.expr("star NOT IN (centre, centre_star)").alias("outsider"),
-    )
-    outsiders = F.sum(F.when(F.col("outsider"), F.col("weight")))
-    shapes = rest.groupBy("bucket").agg(
-        F.ceil(outsiders / tile_shingles).alias("n_rows"),
-        F.ceil(F.sum("weight") / tile_shingles).alias("n_columns"),
+        F.expr("star NOT IN (centre, centre_star)").alias("seeks"),
     )
 
-    def places(own_blocks: str, other_blocks: str, left: bool) -> Column:
-        own = F.pmod(F.xxhash64("node"), F.col(own_blocks))
-        return F.transform(F.sequence(F.lit(0), F.col(other_blocks) - 1), lambda other: F.struct(
-            (own if left else other).alias("row"),
-            (other if left else own).alias("column"),
-            F.lit(left).alias("left"),
-        ))
-
-    right, left = places("n_columns", "n_rows", False), places("n_rows", "n_columns", True)
-    both = F.when(F.col("outsider"), F.concat(right, left)).otherwise(right)
-    return lookup(rest, shapes.where("n_rows > 0"), ["bucket"], "inner").withColumn("places", both)
-
-
-def _links_in_tiles(
-    tiles: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Links between stars, ``node`` and ``other``: a spanning forest of those in each tile."""
-    def gathered(members: DataFrame, *fields: str) -> DataFrame:
-        members = members.groupBy("bucket", "row", "column")
-        return members.agg(F.collect_list(F.struct("node", "star", *fields)).alias("members"))
-
-    @F.arrow_udf(from_arrow_type(_INVOLVED))
-    def involved(buckets: pa.Array, tiles: pa.Array) -> pa.Array:
-        each = zip(buckets.to_pylist(), tiles)
-        return pa.array([_likely_partners(similarity, key, t.values) for key, t in each], _INVOLVED)
-
-    @F.arrow_udf(from_arrow_type(_LINKS))
-    def links(tiles: pa.Array) -> pa.Array:
-        return pa.array([_spanning_links(similarity, tile.values) for tile in tiles], _LINKS)
-
-    sketched = tiles.join(nodes, "node").select("*", F.inline("places"))
-    likely = gathered(sketched, "left", "outsider", "sketch", "bands").select(
-        "bucket", "row", "column", F.inline(involved("bucket", "members"))
-    )
-    with_texts = gathered(likely.join(texts, "node"), "partners", "text")
-    return with_texts.select(F.inline(links("members")))
-
-
-def _likely_partners(similarity: Similarity, bucket: int, members: pa.StructArray) -> list[tuple]:
-    """Node, star and partners of the tile's members that are in a pair with close sketches."""
-    node, star, is_left, outsider = (
-        np.asarray(members.field(name)) for name in ("node", "star", "left", "outsider")
-    )
-    sketches, bands = (
-        np.asarray(members.field(name).flatten()).reshape(len(members), -1)
-        for name in ("sketch", "bands")
-    )
-    left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
-    likely = sketch_distances(sketches[left], sketches[right]) <= similarity.max_sketch_distance
-    # Two outsiders meet twice, once either way round.
-    likely &= ~outsider[right] | (star[left, None] < star[right])
-    if not likely.any():
-        return []
-    for earlier_band in bands.T[: np.argmax(bands[0] == bucket)]:
-        likely &= earlier_band[left, None] != earlier_band[right]
-    involved = {node[at]: (node[at], star[at], []) for at in right[likely.any(axis=0)]}
-    for row in np.flatnonzero(likely.any(axis=1)):
-        involved[node[left[row]]] = node[left[row]], star[left[row]], node[right[likely[row]]]
-    return list(involved.values())
-
-
-def _spanning_links(similarity: Similarity, members: pa.StructArray) -> list[tuple[int, int]]:
-    """Confirm the members' partners, skipping those that earlier links already connect."""
-    by_node = {member["node"]: member for member in members.to_pylist()}
-    shingles = cache(lambda node: similarity.shingles(by_node[node]["text"]))
-    parents = {}
-
-    def root(star: int) -> int:
-        while star in parents:
-            parent = parents[star]
-            parents[star], star = parents.get(parent, parent), parent
-        return star
-
-    for node, member in by_node.items():
-        for partner in member["partners"]:
-            one, other = root(member["star"]), root(by_node[partner]["star"])
-            if one != other and similarity.links(shingles(node), shingles(partner)):
-                parents[max(one, other)] = min(one, other)
-    return list(parents.items())
-
 
 def _relabel(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
     """Replace the node in ``column`` by its group, where it has one."""

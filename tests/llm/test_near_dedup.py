@@ -2,7 +2,8 @@
 
 import math
 import random
-from itertools import combinations
+from collections import defaultdict
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,9 @@ import pytest
 from roadflow.llm import queries
 from roadflow.llm.minhash import SKETCH_BITS, Similarity, sketch_distances
 from roadflow.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from roadflow.llm.prefix_filter import relieve_crowded_buckets
 from tests.comparing import assert_rows
+from tests.llm import samples
 from tests.llm.samples import documents, invented_words, odd_documents, prose, seniority
 
 
@@ -59,6 +62,25 @@ def test_groups_equal_brute_force(spark, width, tile_shingles):
     assert_rows(groups.drop("text_hash"), brute_force(rows, width))
 
 
+def test_a_crowded_bucket_is_thinned_without_parting_any_similar_pair(spark):
+    boilerplate, similarity = invented_words(100, seed=7), Similarity(2)
+    texts = [" ".join(boilerplate + invented_words(14 + n % 40, seed=50 + n)) for n in range(300)]
+    texts += [" ".join(boilerplate), texts[39] + " more", *(text for _, text in families())]
+    nodes = samples.table(spark, enumerate(texts), node=pa.int64(), text=pa.binary())
+    crowd = nodes.selectExpr("0L bucket", "node", "node star", "1L weight", "true seeks")
+    seekers, members = defaultdict(set), defaultdict(set)
+    for member in relieve_crowded_buckets(crowd, nodes, similarity, block_weight=3).collect():
+        members[member.bucket].add(member.node)
+        seekers[member.bucket] |= {member.node} if member.seeks else set()
+
+    met = {frozenset(pair) for key in members for pair in product(seekers[key], members[key])}
+    sets = [similarity.shingles(text.encode()) for text in texts]
+    for one, other in combinations(range(len(texts)), 2):
+        assert {one, other} in met or not similarity.links(sets[one], sets[other])
+    assert 0 < len(members[0]) < 150 and not members[0] & set(range(300))
+    assert len(met) < math.comb(len(texts), 2) / 10
+
+
 def test_exactly_the_threshold_links_and_just_below_does_not(spark):
     rows = []
     for pair in range(200):
