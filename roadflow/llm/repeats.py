@@ -23,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from pyspark.sql.types import StructType
@@ -52,8 +52,10 @@ STRETCH = 1024
 # The two lowest bits of a route say how many occurrences its anchor has.
 UNIQUE, RARE, COMMON, CROWDED = range(4)
 _TIER_BITS = 3
-# What a row that is sent to a shard holds.
-_PASSAGE, _DIGEST, _SETTLED = range(3)
+# What a row that is sent to a shard holds. The shard only passes the last two on: a settled repeat,
+# and the twin of a window in the same document, whose ``route`` is that window's place.
+_PASSAGE, _DIGEST, _SETTLED, _TWIN = range(4)
+_MIN_BLOCK_BYTES = 2**18
 
 _ANCHORS = pa.schema({
     "bucket": pa.int32(), "block": pa.int32(),
@@ -64,7 +66,9 @@ _PASSAGES = pa.schema({
     "shard": pa.int32(), "kind": pa.int8(), "route": pa.int64(), "block": pa.int32(),
     "start": pa.int64(), "n_windows": pa.int64(), "seniority": pa.int64(), "content": pa.binary(),
 })
-_SPANS = pa.schema({"block": pa.int32(), "start": pa.int64(), "end": pa.int64()})
+_SPANS = pa.schema(
+    {"block": pa.int32(), "start": pa.int64(), "n_windows": pa.int64(), "twin_of": pa.int64()}
+)
 _RESULT = pa.struct({
     "length": pa.int64(),
     "removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
@@ -115,35 +119,40 @@ def remove_repeats(
         corpus.text(),
         F.struct("*").dropFields("text").alias("row"),
     )
+
+    def by(key: str, table: DataFrame) -> GroupedData:
+        """Exactly one block, bucket or shard per task."""
+        return table.repartitionById(n_blocks, key).groupBy(key)
+
+    blocks = by("block", rows)
+    anchors = _apply(steps.list_anchors, blocks, _ANCHORS)
+    routes = by("block", _apply(steps.route_anchors, by("bucket", anchors), _ROUTES))
+    passages = _apply_with(steps.send_passages, blocks, routes, from_arrow_schema(_PASSAGES))
+    spans = by("block", _apply(steps.match_shard, by("shard", passages), _SPANS))
     result = StructType([rows.schema["row"]]).add("dedup", from_arrow_type(_RESULT))
-    anchors = _apply(steps.list_anchors, "block", rows, _ANCHORS)
-    routes = _apply(steps.route_anchors, "bucket", anchors, _ROUTES)
-    passages = _apply_to_blocks(steps.send_passages, rows, routes, from_arrow_schema(_PASSAGES))
-    spans = _apply(steps.match_shard, "shard", passages, _SPANS)
     return (
-        _apply_to_blocks(steps.cut_spans, rows, spans, result)
+        _apply_with(steps.cut_spans, blocks, spans, result)
         .select(F.col("row").withField("dedup", F.col("dedup")).alias("row"))
         .select("row.*")
     )
 
 
-def _apply(step: Callable, key: str, rows: DataFrame, schema: pa.Schema) -> DataFrame:
+def _apply(step: Callable, groups: GroupedData, schema: pa.Schema) -> DataFrame:
     # Spark counts a function's arguments, and would count a method's ``self``.
-    return rows.groupBy(key).applyInArrow(lambda group: step(group), from_arrow_schema(schema))
+    return groups.applyInArrow(lambda group: step(group), from_arrow_schema(schema))
 
 
-def _apply_to_blocks(
-    step: Callable, rows: DataFrame, replies: DataFrame, schema: StructType
+def _apply_with(
+    step: Callable, blocks: GroupedData, replies: GroupedData, schema: StructType
 ) -> DataFrame:
-    both = rows.groupBy("block").cogroup(replies.groupBy("block"))
-    return both.applyInArrow(lambda documents, reply: step(documents, reply), schema)
+    return blocks.cogroup(replies).applyInArrow(lambda block, reply: step(block, reply), schema)
 
 
 def _count_blocks(docs: DataFrame, block_bytes: int) -> int:
-    """Enough blocks for each to be small, and for every shuffle partition to get one."""
-    (n_bytes,) = docs.agg(F.sum(F.octet_length(corpus.text()) + 64)).first()
+    """Enough blocks for each to be small and, unless the corpus is tiny, to use the cluster."""
+    n_bytes = docs.agg(F.sum(F.octet_length(corpus.text()) + 64)).first()[0] or 1
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(math.ceil((n_bytes or 0) / block_bytes), n_partitions)
+    return math.ceil(max(n_bytes / block_bytes, min(n_partitions, n_bytes / _MIN_BLOCK_BYTES)))
 
 
 class _Block(NamedTuple):
@@ -247,39 +256,49 @@ class _Steps:
         settled = self._prematch(block, routes * (tiers >= self.index.prematch_from))
         crowded = np.flatnonzero((tiers == CROWDED) & ~settled)
         digests = self._digests(block, crowded)
-        repeated = _has_earlier(digests, block.seniority_at(crowded))
-        settled[crowded[repeated]] = True
-        crowded, digests = crowded[~repeated], digests.filter(~repeated)
+        original = crowded[np.asarray(pc.index_in(digests, digests))]
+        settled[crowded] = block.seniority_at(original) < block.seniority_at(crowded)
+        is_first = original == crowded
+        is_twin = ~is_first & ~settled[crowded]
+        firsts, twins, digests = crowded[is_first], crowded[is_twin], digests.filter(is_first)
 
         routes[settled | (tiers == CROWDED)] = UNIQUE
         starts, ends, passages = self._passages(block, routes)
-        settled_starts, settled_ends = runs(settled)
         return pa.concat_tables([
             self._rows(block, _PASSAGE, starts, ends, routes[starts], passages.to_binary()),
-            self._rows(block, _DIGEST, crowded, crowded + 1, _first_words(digests), digests),
-            self._rows(block, _SETTLED, settled_starts, settled_ends, settled_starts, None),
+            self._rows(block, _DIGEST, firsts, firsts + 1, content=digests),
+            self._rows(block, _SETTLED, *runs(settled)),
+            self._rows(block, _TWIN, twins, twins + 1, original[is_twin]),
         ])
 
     def match_shard(self, rows: pa.Table) -> pa.Table:
-        """The spans to remove, as places in their blocks."""
-        passages, digests, settled = (
-            rows.filter(pc.equal(rows["kind"], kind)) for kind in (_PASSAGE, _DIGEST, _SETTLED)
+        """The runs of repeated windows, as places in their blocks."""
+        passages, digests, settled, twins = (
+            rows.filter(pc.equal(rows["kind"], kind))
+            for kind in (_PASSAGE, _DIGEST, _SETTLED, _TWIN)
         )
-        digests = digests.filter(_has_earlier(digests["content"], np.asarray(digests["seniority"])))
-        known = pa.concat_tables([digests, settled])
-
         symbols = from_binary(passages["content"], self.windows.dtype)
         seniority, routes = np.asarray(passages["seniority"]), np.asarray(passages["route"])
         passage, skipped, n_windows = self._match(self.index.match, symbols, seniority, routes)
-        blocks = np.concatenate([np.asarray(passages["block"])[passage], known["block"]])
-        starts = np.concatenate([np.asarray(passages["start"])[passage] + skipped, known["start"]])
-        ends = starts + np.concatenate([n_windows, known["n_windows"]]) + self.windows.width - 1
-        return pa.table([blocks, starts, ends], schema=_SPANS)
+        matched = pa.table({
+            "block": passages["block"].take(passage),
+            "start": np.asarray(passages["start"])[passage] + skipped,
+            "n_windows": n_windows,
+        })
+        digests = digests.filter(_has_earlier(digests["content"], np.asarray(digests["seniority"])))
+        found = [matched, digests, settled, twins.rename_columns({"route": "twin_of"})]
+        return pa.concat_tables(found, promote_options="default").select(_SPANS.names)
 
     def cut_spans(self, documents: pa.Table, spans: pa.Table) -> pa.Table:
+        """The block's documents without the symbols of their repeated windows."""
         documents = _in_order(documents)
+        certain = spans.filter(spans["twin_of"].is_null())
+        twins = spans.filter(pc.is_in(spans["twin_of"], certain["start"].combine_chunks()))
+        spans = pa.concat_tables([certain, twins])
+        starts, lengths = np.asarray(spans["start"]), np.asarray(spans["n_windows"])
+
         offsets = self.windows.encode(documents["text"]).offsets
-        flags = covered(np.asarray(spans["start"]), np.asarray(spans["end"]), offsets[-1])
+        flags = covered(starts, starts + lengths + self.windows.width - 1, offsets[-1])
         starts, ends = runs(flags, offsets)
         per_document = Ragged(starts, np.searchsorted(starts, offsets))
         origins = per_document.spread(offsets[:-1])
@@ -343,15 +362,17 @@ class _Steps:
         kind: int,
         starts: np.ndarray,
         ends: np.ndarray,
-        routes: np.ndarray,
-        content: pa.Array | None,
+        routes: np.ndarray | None = None,
+        content: pa.Array | None = None,
     ) -> pa.Table:
-        """Runs of windows, addressed to the shards of their routes."""
-        n_rows = len(starts)
+        """Runs of windows, each addressed to a shard. Those that only pass through go to any."""
+        n_rows, address = len(starts), routes if kind == _PASSAGE else starts
+        if kind == _DIGEST:
+            address = from_binary(content, np.uint64).values[::2]
         columns = {
-            "shard": mix(routes.astype(np.uint64)) % np.uint64(self.n_blocks),
+            "shard": mix(address.astype(np.uint64)) % np.uint64(self.n_blocks),
             "kind": np.full(n_rows, kind),
-            "route": routes * (kind == _PASSAGE),
+            "route": pa.nulls(n_rows, pa.int64()) if routes is None else routes,
             "block": np.full(n_rows, block.number),
             "start": starts,
             "n_windows": ends - starts,
@@ -359,8 +380,3 @@ class _Steps:
             "content": pa.nulls(n_rows, pa.binary()) if content is None else content,
         }
         return pa.table(columns, schema=_PASSAGES)
-
-
-def _first_words(digests: pa.Array) -> np.ndarray:
-    """The first 32 bits of each 128-bit digest."""
-    return from_binary(digests, np.uint32).values[::4]
