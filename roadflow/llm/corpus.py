@@ -32,6 +32,11 @@ def text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def decodable_text() -> Column:
+    """:func:`text` for tasks that decode it: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(text()).alias("text")
+
+
 def text_hash() -> Column:
     return F.xxhash64(text()).alias("text_hash")
 

@@ -40,7 +40,8 @@ def scan_licenses(
 
     A match has the number of its ``template``, its ``label``, its ``start`` in words from 0 and
     that ``score``. Every row gives one row, repeated or not; a null or empty text has no words and
-    no matches. Words of equal IDF are taken in template order. Other columns are ignored.
+    no matches. Words of equal IDF are taken in template order. Other columns are ignored. Texts of
+    any length are read whole, and an empty table gives no rows.
     """
     wordings = [_words_of(template.text) for template in templates]
     if not wordings or not all(wordings):

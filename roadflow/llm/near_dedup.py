@@ -40,7 +40,8 @@ def near_duplicate_groups(
 
     A null or wordless text is linked with nothing. Every row gives one row, and rows that share an
     id are judged each by its own text. A null id comes after all others, so ``component_id`` is
-    null only in a group without ids. Other columns are ignored.
+    null only in a group without ids. Other columns are ignored. Texts of any length are read whole,
+    and an empty table gives no rows.
     """
     return _groups(docs, similarity, tile_shingles).drop("leads")
 

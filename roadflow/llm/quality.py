@@ -46,7 +46,8 @@ def judge_quality(
     verdicts return by a join that splits a large host.
 
     Every row gives one row and counts towards its host, repeated or not. Rows without a host are
-    judged by the rules alone. Other columns are ignored.
+    judged by the rules alone. Other columns are ignored. A null or empty text is too short. Texts
+    of any length are read whole, and an empty table gives no rows.
     """
     checked = materialize(check_rules(docs, host, rules))
     verdicts = judge_hosts(checked, list(rules), max_failure_rate).select(

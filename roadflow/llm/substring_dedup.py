@@ -38,7 +38,8 @@ def remove_repeated_words(
 
     Windows are judged on the input and never cross documents. Null text has no words. Every row
     gives one row. Rows with the same id do not remove from each other, and a null id comes after
-    all others. Other columns pass through, except that one named ``dedup`` is replaced.
+    all others. Other columns pass through, except that one named ``dedup`` is replaced. Texts of
+    any length are read whole, and an empty table gives no rows.
     """
     windows = Windows(_word_hashes, np.uint64, width, gram=(width + 2) // 3)
     references = docs.sparkSession.sparkContext.broadcast(

@@ -28,7 +28,8 @@ def remove_repeated_bytes(
 
     Strings are judged on the input and never cross documents. Null text is empty. Every row gives
     one row. Rows with the same id do not remove from each other, and a null id comes after all
-    others. Other columns pass through, except that one named ``dedup`` is replaced.
+    others. Other columns pass through, except that one named ``dedup`` is replaced. Texts of any
+    length are read whole, and an empty table gives no rows.
     """
     match = partial(repeated_windows, width=width)
     windows = Windows(from_binary, np.uint8, width, gram=(width + 1) // 2)

@@ -43,7 +43,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
     per word. Nothing but the text is looked at, and nothing is shuffled.
 
     Every row is kept, repeated or not. A null or empty text scores 0. Other columns pass through,
-    except that one named ``toxicity`` is replaced.
+    except that one named ``toxicity`` is replaced. Texts of any length are read whole, and an empty
+    table gives no rows.
     """
     return docs.withColumn("toxicity", _assessment(lexicon))
 
@@ -69,7 +70,7 @@ def _assessment(lexicon: Lexicon) -> Column:
                 assessments.append((score, len(words), sorted({term for _, term in found})))
             yield pa.array(assessments, _ASSESSMENT)
 
-    return assess(corpus.text())
+    return assess(corpus.decodable_text())
 
 
 def learn_lexicon(
@@ -136,7 +137,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         for label in (True, False)
     )
     return (
-        docs.select(corpus.doc_id(), corpus.text())
+        docs.select(corpus.doc_id(), corpus.decodable_text())
         .join(F.broadcast(toxic.union(clean)), "doc_id")
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))

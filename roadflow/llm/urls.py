@@ -48,7 +48,8 @@ def judge_urls(
 
     The host follows the first ``://`` and has A-Z lower-cased; query and fragment are ignored. A
     null address, or one without ``://``, has an empty host and path and is judged by the bias.
-    Every row gives one row, repeated or not. Other columns are ignored.
+    Every row gives one row, repeated or not. Other columns are ignored. Addresses of any length are
+    read whole, and an empty table gives no rows.
     """
     host, path = F.col("host"), F.col("path")
     fitting = [

@@ -73,9 +73,10 @@ def write_warc(
     ``Refers-To-Page-ID``. Each task writes one ``file`` of ``n_records``, which gets its name only
     once it is complete, so a task can be run again or twice at once.
 
-    Every row gives one record; rows that tie for the largest id are all responses, and a null id
-    is smaller than any other. Null html is an empty payload, and a null or empty address is
-    ``about:blank``. Other columns are ignored. No rows give no files.
+    Every row gives one record; rows that tie for the largest id are all responses, and a null id is
+    smaller than any other. Null html is an empty payload, and a null or empty address is
+    ``about:blank``. Other columns are ignored. No rows give no files. Payloads of any length are
+    written whole.
     """
     spark = pages.sparkSession
     if storage.list_names(spark, folder):

@@ -64,6 +64,12 @@ def test_odd_rows_score_nothing_and_keep_their_columns(spark):
     assert score_toxicity(documents(spark, [])).collect() == []
 
 
+def test_bytes_that_are_not_utf8_separate_words(spark):
+    # Deliberately corrupted text.
+    broken = spark.range(1).selectExpr("concat('you', string(X'FF'), 'idiot') AS text")
+    assert score_toxicity(broken).first().toxicity.terms == ["idiot*"]
+
+
 def test_a_learned_stem_catches_an_ending_that_was_never_labelled(spark):
     insults = {10 * n: " grobz" + "k" * n for n in range(10)}
     rows = [(n, prose(40, n) + insults.get(n, "")) for n in range(100)]
