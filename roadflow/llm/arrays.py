@@ -49,6 +49,12 @@ class Ragged(NamedTuple):
         return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Spark keeps idle workers, and these would keep their peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def from_binary(column: pa.Array | pa.ChunkedArray, dtype: type = np.uint8) -> Ragged:
     """The bytes of a text or binary column, read as ``dtype``. A null is an empty row."""
     column = column.cast(pa.large_binary()).fill_null(b"")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadflow.llm import corpus
+from roadflow.llm.arrays import release_memory
 from roadflow.llm.tokens import TextEncoder
 from roadflow.llm.words import text_slices
 
@@ -65,24 +66,23 @@ def pack_documents(
     A null or empty text is just ``end_id``. Every row is packed, whether its id is null or
     repeated, and pieces of equal length are used in their order of arrival. Other columns are
     ignored. ``tokenizer_file`` is a ``tokenizers`` definition on the machine that submits the job.
+    Texts of any length are read whole, and an empty table gives no rows.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    end = np.array([end_id], "<u4")
 
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         encoder = None
-        for batch in batches:
+        for portion in _in_portions(batches):
             encoder = encoder or TextEncoder(definition.value)
-            for part in text_slices(batch["text"], _ENCODED_BYTES):
-                encoded = encoder.encode(batch["text"][part])
-                for doc_id, ids in zip(batch["doc_id"][part].to_pylist(), encoded.rows()):
-                    yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
+            yield from _whole_documents(encoder, portion, end_id)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = fill_sequences(tokenised(batches), capacity, max_slack, pool_size)
-        return _piece_batches(sequences, TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
+        yield from _piece_batches(sequences, TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
+        release_memory()
 
-    return docs.select(corpus.doc_id(), corpus.text()).mapInArrow(pack, from_arrow_schema(_PIECES))
+    texts = docs.select(corpus.doc_id(), corpus.decodable_text())
+    return texts.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -180,6 +180,27 @@ class _Pool:
         return piece
 
 
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in portions large enough for most words to recur, whatever the batches' size."""
+    parts, n_bytes = [], 0
+    for batch in batches:
+        for part in text_slices(batch["text"]):
+            parts.append(batch[part])
+            n_bytes += parts[-1].nbytes
+            if n_bytes >= _ENCODED_BYTES:
+                yield pa.Table.from_batches(parts)
+                parts, n_bytes = [], 0
+    if parts:
+        yield pa.Table.from_batches(parts)
+
+
+def _whole_documents(encoder: TextEncoder, docs: pa.Table, end_id: int) -> Iterator[Piece]:
+    encoded, end = encoder.encode(docs["text"]), np.array([end_id], "<u4")
+    release_memory()
+    for doc_id, ids in zip(docs["doc_id"].to_pylist(), encoded.rows()):
+        yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
+
+
 def _piece_batches(sequences: Iterable[list[Piece]], first_id: int) -> Iterator[pa.RecordBatch]:
     rows, n_tokens = [], 0
     for sequence_id, sequence in zip(count(first_id), sequences):

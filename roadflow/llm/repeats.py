@@ -37,11 +37,13 @@ from roadflow.llm.arrays import (
     group_offsets,
     mix,
     portions,
+    release_memory,
     runs,
     slices,
 )
 from roadflow.llm.minimizers import Segments, Windows, find_segments
 from roadflow.llm.words import Texts
+from roadflow.operators.execution import materialize
 
 # Takes passages and the seniority of their documents. Says for each symbol whether the window that
 # starts there lies within its passage and also occurs in an earlier document.
@@ -55,7 +57,7 @@ _TIER_BITS = 3
 # What a row that is sent to a shard holds. The shard only passes the last two on: a settled repeat,
 # and the twin of a window in the same document, whose ``route`` is that window's place.
 _PASSAGE, _DIGEST, _SETTLED, _TWIN = range(4)
-_MIN_BLOCK_BYTES = 2**18
+_MIN_BLOCK_BYTES, _ROW_BYTES = 2**18, 64
 
 _ANCHORS = pa.schema({
     "bucket": pa.int32(), "block": pa.int32(),
@@ -111,14 +113,8 @@ def remove_repeats(
     """
     if not 0 < windows.gram <= windows.width:
         raise ValueError("a window must have at least one symbol")
-    n_blocks = _count_blocks(docs, sizing.block_bytes)
+    rows, n_blocks = _dealt_into_blocks(docs, sizing.block_bytes)
     steps = _Steps(windows, index, cut, sizing, n_blocks)
-    rows = docs.select(
-        F.pmod(F.xxhash64(corpus.doc_id(), corpus.text()), n_blocks).cast("int").alias("block"),
-        corpus.seniority(),
-        corpus.text(),
-        F.struct("*").dropFields("text").alias("row"),
-    )
 
     def by(key: str, table: DataFrame) -> GroupedData:
         """Exactly one block, bucket or shard per task."""
@@ -138,21 +134,44 @@ def remove_repeats(
 
 
 def _apply(step: Callable, groups: GroupedData, schema: pa.Schema) -> DataFrame:
-    # Spark counts a function's arguments, and would count a method's ``self``.
-    return groups.applyInArrow(lambda group: step(group), from_arrow_schema(schema))
+    return groups.applyInArrow(lambda group: _run(step, group), from_arrow_schema(schema))
 
 
 def _apply_with(
     step: Callable, blocks: GroupedData, replies: GroupedData, schema: StructType
 ) -> DataFrame:
-    return blocks.cogroup(replies).applyInArrow(lambda block, reply: step(block, reply), schema)
+    both = blocks.cogroup(replies)
+    return both.applyInArrow(lambda block, reply: _run(step, block, reply), schema)
+
+
+def _run(step: Callable, *tables: pa.Table) -> pa.Table:
+    result = step(*tables)
+    release_memory()
+    return result
+
 
+def _dealt_into_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """``block``, ``seniority``, ``text`` and the rest of each ``row``, and the number of blocks.
 
-def _count_blocks(docs: DataFrame, block_bytes: int) -> int:
-    """Enough blocks for each to be small and, unless the corpus is tiny, to use the cluster."""
-    n_bytes = docs.agg(F.sum(F.octet_length(corpus.text()) + 64)).first()[0] or 1
+    There are enough blocks for each to be small and, unless the corpus is tiny, to use the cluster.
+    Rows are dealt by id and text, so a repeated task deals them alike. If the repeats of one row
+    would overfill a block, the rows are numbered and stored first, and dealt by their numbers.
+    """
+    rows = docs.select(
+        F.xxhash64(corpus.doc_id(), corpus.text()).alias("lot"),
+        corpus.seniority(),
+        corpus.text(),
+        F.struct("*").dropFields("text").alias("row"),
+    )
+    size = F.octet_length("text") + _ROW_BYTES
+    lots = rows.groupBy("lot").agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+    totals = lots.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+    n_bytes, most_repeated = (total or 1 for total in totals)
+    if most_repeated > block_bytes:
+        rows = materialize(rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return math.ceil(max(n_bytes / block_bytes, min(n_partitions, n_bytes / _MIN_BLOCK_BYTES)))
+    n_blocks = math.ceil(max(n_bytes / block_bytes, min(n_partitions, n_bytes / _MIN_BLOCK_BYTES)))
+    return rows.withColumn("block", F.pmod("lot", n_blocks).cast("int")).drop("lot"), n_blocks
 
 
 class _Block(NamedTuple):
@@ -247,13 +266,13 @@ class _Steps:
         """The block's windows with shared anchors, as settled repeats, passages and digests."""
         block = self._read(documents)
         per_key = from_binary(answers.sort_by("bucket")["routes"], np.uint32).values
-        routes = np.zeros(len(block.symbols.values), np.uint32)
-        routes[block.symbols.starts_window(self.windows.width)] = np.repeat(
-            _per_place(block.by_key, per_key), block.segments.ends - block.segments.starts
+        routes = _per_place(block.by_key, per_key)
+        tiers = np.zeros(len(block.symbols.values), np.uint8)
+        tiers[block.symbols.starts_window(self.windows.width)] = np.repeat(
+            routes.astype(np.uint8) & _TIER_BITS, block.segments.ends - block.segments.starts
         )
-        tiers = routes.astype(np.uint8) & _TIER_BITS
 
-        settled = self._prematch(block, routes * (tiers >= self.index.prematch_from))
+        settled = self._prematch(block, routes, tiers >= self.index.prematch_from)
         crowded = np.flatnonzero((tiers == CROWDED) & ~settled)
         digests = self._digests(block, crowded)
         original = crowded[np.asarray(pc.index_in(digests, digests))]
@@ -262,10 +281,10 @@ class _Steps:
         is_twin = ~is_first & ~settled[crowded]
         firsts, twins, digests = crowded[is_first], crowded[is_twin], digests.filter(is_first)
 
-        routes[settled | (tiers == CROWDED)] = UNIQUE
-        starts, ends, passages = self._passages(block, routes)
+        tiers[settled] = tiers[crowded] = UNIQUE
+        starts, ends, its_routes, passages = self._passages(block, routes, tiers)
         return pa.concat_tables([
-            self._rows(block, _PASSAGE, starts, ends, routes[starts], passages.to_binary()),
+            self._rows(block, _PASSAGE, starts, ends, its_routes, passages.to_binary()),
             self._rows(block, _DIGEST, firsts, firsts + 1, content=digests),
             self._rows(block, _SETTLED, *runs(settled)),
             self._rows(block, _TWIN, twins, twins + 1, original[is_twin]),
@@ -322,19 +341,29 @@ class _Steps:
         distinct_keys = keys[by_key.values[by_key.offsets[:-1]]]
         return _Block(number, seniority, symbols, segments, distinct_keys, by_key)
 
-    def _passages(self, block: _Block, routes: np.ndarray) -> tuple[np.ndarray, np.ndarray, Ragged]:
-        """The runs of windows with one route, none longer than a stretch, and their symbols."""
-        starts, ends = runs(routes, max_length=STRETCH)
-        return starts, ends, slices(block.symbols.values, starts, ends + self.windows.width - 1)
-
-    def _prematch(self, block: _Block, routes: np.ndarray) -> np.ndarray:
-        """Which of the windows that have a route are known repeats without leaving the block."""
-        starts, _, passages = self._passages(block, routes)
+    def _passages(
+        self, block: _Block, routes: np.ndarray, wanted: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, Ragged]:
+        """Start, end, route and symbols of each run of ``wanted`` windows with one route.
+
+        ``routes`` has one route per segment. No run is longer than a stretch.
+        """
+        changes = group_offsets(routes)[:-1]
+        cuts = block.segments.starts[changes]
+        starts, ends = runs(wanted, cuts, STRETCH)
+        symbols = slices(block.symbols.values, starts, ends + self.windows.width - 1)
+        return starts, ends, routes[changes][np.searchsorted(cuts, starts, "right") - 1], symbols
+
+    def _prematch(self, block: _Block, routes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Which of the ``wanted`` windows are known repeats without leaving the block."""
+        starts, _, its_routes, passages = self._passages(block, routes, wanted)
+        # A crowded route may fill the block, so here a batch can end between any two passages.
+        rank_by_route = np.argsort(_grouped(its_routes).values)
         passage, skipped, n_windows = self._match(
-            self.index.prematch, passages, block.seniority_at(starts), routes[starts]
+            self.index.prematch, passages, block.seniority_at(starts), rank_by_route
         )
         found = starts[passage] + skipped
-        return covered(found, found + n_windows, len(routes))
+        return covered(found, found + n_windows, len(wanted))
 
     def _match(
         self, matcher: Matcher, passages: Ragged, seniority: np.ndarray, routes: np.ndarray

@@ -10,7 +10,8 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from roadflow.llm.arrays import Ragged, from_binary, offsets_of
+from roadflow.llm.arrays import Ragged, from_binary, offsets_of, release_memory
+from roadflow.llm.words import Texts, text_slices
 
 _WORDS_PER_CALL = 128
 _STOPS = ".,;:!?"
@@ -30,23 +31,19 @@ class TextEncoder:
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
         # A byte-level vocabulary writes each byte as one character.
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._by_word = _is_plain_byte_level(self._tokenizer)
 
-    def encode(self, texts: pa.Array) -> Ragged:
+    def encode(self, texts: Texts) -> Ragged:
         """Each text's ids, as little-endian unsigned 32-bit numbers."""
         if not self._by_word:
             rows = list(map(self._ids, texts.to_pylist()))
             return Ragged(np.fromiter(chain(*rows), "<u4"), offsets_of(list(map(len, rows))))
-        data = from_binary(texts)
-        is_cut = _is_safe_cut(data.values)
-        is_cut[data.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = _as_texts(Ragged(data.values, cuts)).dictionary_encode()
+        words, first_words = _cut_into_words(texts)
+        release_memory()
         ids = self._encode_words(from_binary(words.dictionary)).to_lists().take(words.indices)
-        offsets = np.asarray(ids.offsets, np.int64)[np.searchsorted(cuts, data.offsets)]
-        return Ragged(np.asarray(ids.values, "<u4"), offsets)
+        return Ragged(np.asarray(ids.values, "<u4"), np.asarray(ids.offsets)[first_words])
 
     def _encode_words(self, words: Ragged) -> Ragged:
         """Each word's ids. Neighbours are encoded as one text where their joint is a safe cut."""
@@ -63,6 +60,19 @@ class TextEncoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+def _cut_into_words(texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The parts between safe cuts, and the number of the first part of each text."""
+    words, counts = [pa.array([], pa.string())], []
+    for part in text_slices(texts):
+        data = from_binary(texts[part])
+        is_cut = _is_safe_cut(data.values)
+        is_cut[data.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words.append(_as_texts(Ragged(data.values, cuts)))
+        counts += np.diff(np.searchsorted(cuts, data.offsets)).tolist()
+    return pa.concat_arrays(words).dictionary_encode(), offsets_of(counts)
+
+
 def _as_texts(utf8: Ragged) -> pa.StringArray:
     return utf8.to_binary().view(pa.string())
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 from itertools import compress, groupby
 
 import pyarrow.parquet as pq
@@ -82,6 +83,14 @@ def test_very_long_texts_are_processed_to_their_ends(spark):
     assert_rows(by_bytes, brute_force(rows, as_bytes, bytes, 50))
 
 
+def test_one_much_repeated_row_is_spread_over_the_blocks(spark):
+    rows = [(5, prose(40, seed=1))] * 300 + [(n, prose(40, seed=n % 3)) for n in range(20)]
+    result = remove_repeated_bytes(documents(spark, rows), sizing=Sizing(block_bytes=16_000))
+    found = result.selectExpr("doc_id", "dedup.*", "spark_partition_id() AS task").toArrow()
+    assert_rows(found.drop_columns("task"), brute_force(rows, as_bytes, bytes, 50))
+    assert max(Counter(found["task"].to_pylist()).values()) < len(rows) / 4
+
+
 def test_a_repeat_must_reach_the_width_and_lie_in_another_document(spark):
     rows = [(1, "abcde-abcde"), (2, "xabcdy"), (3, "xabcdey"), (4, "vw"), (5, "xyz"), (6, "vwxyz")]
     result = remove_repeated_bytes(documents(spark, rows), width=5).select("doc_id", "dedup.kept")
