@@ -6,6 +6,8 @@ given, so extra columns pass through whatever their names. Every stage gives no
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +17,42 @@ from roadflow.llm.decontamination import drop_contaminated
 from roadflow.llm.near_dedup import drop_near_duplicates
 from roadflow.llm.packing import pack_documents
 from roadflow.llm.queries import tokenizer_file, trained_lexicon
+from roadflow.llm.repeats import Sizing
 from roadflow.llm.suffix_dedup import remove_repeated_bytes
 from roadflow.llm.toxicity import drop_toxic
 from roadflow.session import build_session
 from roadflow.sources import storage
-from roadflow.sources.tables import save_table
+from roadflow.sources.tables import load_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**21
+# The five stages share their executors, whose heaps have grown by the time strings are cut.
+_SMALL_BLOCKS = Sizing(block_bytes=2**22)
+
+
+def _with_small_batches(stage: Stage) -> Stage:
+    """Hand texts to Python in small batches, unless the session has chosen a size.
+
+    Each running task holds several copies of its batch outside the heap, and by default a batch of
+    documents has tens of megabytes. The setting stays, since a stage's result is computed later.
+    """
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(_BATCH_SETTING, None) is None:
+            spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
+
+@_with_small_batches
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score 0.7 or more. Null and empty texts stay, as do repeated rows."""
     return drop_toxic(docs, trained_lexicon(docs, sf_dir))
 
 
+@_with_small_batches
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the earliest row of each group of texts that share 80 percent of their 5-word shingles.
 
@@ -35,6 +61,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return drop_near_duplicates(docs)
 
 
+@_with_small_batches
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every string of 50 bytes that an earlier document has, and count ``n_chars`` anew.
 
@@ -50,17 +77,19 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         n_chars = F.length(text).cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(n_chars))
     return (
-        remove_repeated_bytes(wrapped, whole_characters=True)
+        remove_repeated_bytes(wrapped, whole_characters=True, sizing=_SMALL_BLOCKS)
         .where(untouched | (text != ""))
         .select(*(row[name].alias(name) for name in docs.columns))
     )
 
 
+@_with_small_batches
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that gives away a benchmark item. Null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_with_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of every row, with their token ids, in sequences of 1,024. Null text is empty."""
     return pack_documents(docs, tokenizer_file())
@@ -79,12 +108,14 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to ``documents``, and return the packed pieces.
 
     Each stage is saved as Parquet under its name in ``output_dir``, by default a new folder in the
-    cluster's shared one, and the next stage reads it from there.
+    cluster's shared one, and the next stage reads it from there. Nothing is overwritten.
     """
     folder = storage.output_folder(spark, output_dir)
     rows = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        rows = save_table(stage(spark, rows, sf_dir), storage.join(folder, name))
+        result, path = stage(spark, rows, sf_dir), storage.join(folder, name)
+        result.write.parquet(path)
+        rows = load_table(spark, path, result.schema)
     return rows
 
 
