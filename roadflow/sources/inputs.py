@@ -1,9 +1,11 @@
 """The raw input tables in one folder."""
 
+import posixpath
 from collections.abc import Iterable
 from itertools import chain
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,6 +16,8 @@ from roadflow.sources.schemas import INPUTS, schema_problems
 from roadflow.sources.tables import load_table
 from roadflow.sources.text_files import csv_header, read_csv, read_json
 
+_TYPE_MISMATCH = "[FAILED_READ_FILE.PARQUET_COLUMN_DATA_TYPE_MISMATCH]"
+
 
 def _parquet_problems(spark: SparkSession, path: str, declared: StructType) -> list[str]:
     # This is all that Spark writes for a partitioned table without rows.
@@ -22,10 +26,21 @@ def _parquet_problems(spark: SparkSession, path: str, declared: StructType) -> l
     problems = schema_problems(declared, spark.read.parquet(path).schema)
     if problems or storage.is_file(spark, path):
         return problems
-    absent = absent_from_a_parquet_file(spark, path, declared)
+    try:
+        absent = absent_from_a_parquet_file(spark, path, declared)
+    except Py4JJavaError as error:
+        if not str(error.java_exception.getMessage()).startswith(_TYPE_MISMATCH):
+            raise
+        return [_mistyped(dict(error.java_exception.getMessageParameters()))]
     return [f"column {column} is missing in {file}" for column, file in absent.items()]
 
 
+def _mistyped(details: dict[str, str]) -> str:
+    """Describe the column at which Spark's Parquet reader gave up."""
+    column, file = details["column"].strip("[]"), posixpath.basename(details["path"])
+    return f"column {column} is {details['actualType']}, not {details['expectedType']}, in {file}"
+
+
 def _csv_problems(spark: SparkSession, path: str, declared: StructType) -> list[str]:
     header = csv_header(spark, path)
     return [f"column {column} is missing" for column in declared.names if column not in header]
@@ -69,8 +84,9 @@ class Inputs:
 
         Spark would read a column that a file lacks as all null, so jobs that publish call this
         before they write. Every Parquet file must have every column, and some JSON record must
-        name it. Types are taken from one Parquet footer. A value of another type elsewhere, like a
-        CSV file with another header, fails the job that reads it.
+        name it. One Parquet footer must have exactly the declared types; of the other files, the
+        first that cannot be read under them is named. A mistyped value in a text file, like a CSV
+        file with another header, fails the job that reads it.
         """
         problems = list(chain.from_iterable(run_together(self.spark, self._problems, names)))
         if problems:

@@ -95,6 +95,19 @@ def test_every_parquet_file_must_have_every_column(spark, tmp_path, table, lacki
         Inputs(spark, tmp_path).check([table])
 
 
+@pytest.mark.parametrize("column, other_type", [
+    ("coverage", pa.string()), ("mdt", pa.float64()), ("year", pa.int64()), ("month", pa.string()),
+])
+def test_a_wrong_type_in_a_later_parquet_file_is_refused(spark, tmp_path, column, other_type):
+    folder = tmp_path / "monthly_traffic.parquet"
+    write_rows(folder / "a.parquet", "monthly_traffic", worked_example()["monthly_traffic"])
+    rows = pq.read_table(folder / "a.parquet")
+    retyped = rows.drop_columns(column).append_column(column, rows[column].cast(other_type))
+    pq.write_table(retyped, folder / "b.parquet")
+    with pytest.raises(InputError, match=f"monthly_traffic: column {column} is .* in b.parquet$"):
+        Inputs(spark, tmp_path).check(["monthly_traffic"])
+
+
 def test_a_json_field_may_be_null_throughout_but_not_absent(spark, tmp_path):
     for name, rows in worked_example().items():
         if name != "monthly_traffic":
