@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roadflow.llm import latent, queries
 from roadflow.llm.decontamination import Retrieval, drop_contaminated, find_leaks
+from roadflow.llm.evidence import Item
 from roadflow.llm.words import NO_PUNCTUATION, hash_words
 from tests.comparing import assert_rows, rows_of
 from tests.llm import samples
@@ -58,6 +59,51 @@ def test_quotes_edits_and_paraphrases_leak_but_fragments_do_not(spark, block_byt
     ])
 
 
+def test_short_quotes_and_bare_paraphrases_leak_amid_rarer_words(spark):
+    long, short = invented_words(60, seed=1), invented_words(16, seed=2)
+    leaking = [long[at: at + 13] for at in range(48)]
+    leaking += [[*short[half::2][::-1], "oslo"] for half in (0, 1) for _ in range(10)]
+    harmless = [long[:12], long[48:], short[::2], short[1::2], ["oslo"]]
+    rows = [(n, amid_prose(" ".join(part), 100 + n)) for n, part in enumerate(harmless + leaking)]
+    items = benchmark(spark, [(1, " ".join(long), None), (2, " ".join(short), "Oslo")])
+    kept = drop_contaminated(documents(spark, rows), items)
+    assert_rows(kept.select("doc_id"), [(n,) for n in range(len(harmless))])
+
+
+def test_leaks_equal_those_of_judging_every_stretch(spark):
+    generator, vocabulary = random.Random(3), invented_words(400, seed=3)
+
+    def draw(n):
+        return generator.choices(vocabulary, [1 / rank for rank in range(1, 401)], k=n)
+
+    items = [(draw(length), draw(2)) for length in (5, 9, 13, 16, 30, 70)]
+    texts = []
+    for words, answer in items * 20:
+        at, text = generator.randrange(len(words)), draw(generator.randrange(150))
+        scattered = [[word] for word in words if generator.random() < 0.7] + [answer]
+        for part in generator.choice([[words[at: at + 13]], scattered]):
+            place = generator.randint(0, len(text))
+            text[place:place] = part
+        texts.append(text)
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    idf, _ = latent.inverse_frequencies(docs)
+    terms = latent.terms_of(hash_words(pa.array(vocabulary), NO_PUNCTUATION).values)
+    weights = dict(zip(vocabulary, idf[terms].tolist()))
+
+    expected = []
+    for item_id, (words, answer) in enumerate(items):
+        item = Item(words, [weights[word] for word in words], answer)
+        width = len(words) + len(answer) + 2 * latent.PASSAGE_WORDS
+        for doc_id, text in enumerate(texts):
+            judged = (item.evidence_in(text[at: at + width]) for at in range(len(text)))
+            if best := max(filter(None, judged), default=None):
+                expected.append((doc_id, item_id, *best))
+    rows = [(n, " ".join(words), " ".join(answer)) for n, (words, answer) in enumerate(items)]
+    leaks = find_leaks(docs, benchmark(spark, rows))
+    assert len(expected) > 40
+    assert_rows(leaks.select("doc_id", "item_id", "subsequence", "overlap", "has_answer"), expected)
+
+
 def test_only_the_leaking_row_of_a_shared_id_is_dropped(spark):
     item = prose(30, seed=1)
     docs = documents(spark, [(1, item), (1, "harmless"), (None, item), (None, None)])
