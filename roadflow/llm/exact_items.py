@@ -1,0 +1,105 @@
+"""Exact copies of the benchmark items that cannot be compared word by word."""
+
+import re
+from collections import defaultdict
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import ahocorasick
+import numpy as np
+import pyarrow as pa
+
+from roadflow.llm.words import NO_PUNCTUATION, Texts
+
+# Text with fewer words, and also fewer bytes in them, would be found everywhere by chance.
+MIN_ITEM_WORDS, MIN_ITEM_BYTES = 5, 20
+
+# Scripts in which a word can end without a space: Thai to Myanmar, Khmer, and those of East Asia.
+_UNSPACED = (
+    "\u0e00-\u109f\u1780-\u17ff\u2e80-\ud7ff\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff"
+)
+_UNSPACED_CHARACTER = re.compile(f"[{_UNSPACED}]")
+_INSIDE_WORD = re.compile(rf"(?<=[^\W{_UNSPACED}])[^\W{_UNSPACED}]")
+
+
+class _Entry(NamedTuple):
+    """An item that is found by its text or its answer, and the ``other`` of the two."""
+
+    item: int
+    other: str
+    needs_other: bool
+
+
+class ExactItems:
+    """An automaton of the items that have few words, or no spaces between them.
+
+    A text that is too slight on its own counts only with its answer at most ``reach`` words away.
+    An item that is too slight even with its answer is not searched for.
+    """
+
+    def __init__(self, texts: Texts, answers: Texts, reach: int):
+        entries = defaultdict(list)
+        for item, (text, answer) in enumerate(zip(_folded(texts), _folded(answers))):
+            if _n_words(text) >= MIN_ITEM_WORDS and not _UNSPACED_CHARACTER.search(text):
+                continue
+            if _distinctive(text):
+                entries[text].append(_Entry(item, answer, needs_other=False))
+            elif _distinctive(f"{text} {answer}".strip(" ")):
+                shorter, longer = sorted([text, answer], key=len)
+                entries[longer].append(_Entry(item, shorter, needs_other=True))
+        self._automaton, self._reach = ahocorasick.Automaton(), reach
+        for pattern, sharing in entries.items():
+            self._automaton.add_word(pattern, (len(pattern), sharing))
+        self._automaton.make_automaton()
+
+    def copies(self, texts: Texts) -> Iterator[tuple[int, int, int, int, bool]]:
+        """Text, item, first word and number of words of each copy, and if it has the answer."""
+        if not len(self._automaton):
+            return
+        for number, text in enumerate(_folded(texts)):
+            spaces = None
+            for last, (length, sharing) in self._automaton.iter(text):
+                start, end = last + 1 - length, last + 1
+                if not _whole_words(text, start, end):
+                    continue
+                if spaces is None:
+                    characters = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
+                    spaces = np.flatnonzero(characters == ord(" "))
+                first, final = (np.searchsorted(spaces, [start, last], "right") - 1).tolist()
+                before = spaces[max(first - self._reach, 0)]
+                after = spaces[min(final + 1 + self._reach, len(spaces) - 1)]
+                for item, other, needs_other in sharing:
+                    has_other = (
+                        not other
+                        or _occurs(other, text, end, after + len(other))
+                        or _occurs(other, text, max(before - len(other) - 1, 0), start)
+                    )
+                    if has_other or not needs_other:
+                        yield number, item, first, final + 1 - first, has_other
+
+
+def _folded(texts: Texts) -> Iterator[str]:
+    """The words of each text with one space between them."""
+    for text in texts.cast(pa.binary()).fill_null(b""):
+        yield b" ".join(text.as_py().translate(NO_PUNCTUATION).split()).decode(errors="replace")
+
+
+def _n_words(text: str) -> int:
+    return len(text.encode().split())
+
+
+def _distinctive(text: str) -> bool:
+    n_bytes = len(text.replace(" ", "").encode())
+    return _n_words(text) >= MIN_ITEM_WORDS or n_bytes >= MIN_ITEM_BYTES
+
+
+def _whole_words(text: str, start: int, end: int) -> bool:
+    return not (_INSIDE_WORD.match(text, start) or _INSIDE_WORD.match(text, end))
+
+
+def _occurs(part: str, text: str, start: int, end: int) -> bool:
+    while (start := text.find(part, start, end)) >= 0:
+        if _whole_words(text, start, start + len(part)):
+            return True
+        start += 1
+    return False

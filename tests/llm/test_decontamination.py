@@ -104,6 +104,32 @@ def test_leaks_equal_those_of_judging_every_stretch(spark):
     assert_rows(leaks.select("doc_id", "item_id", "subsequence", "overlap", "has_answer"), expected)
 
 
+def test_short_but_distinctive_items_leak_when_copied_exactly(spark):
+    # All questions and answers are made up for this test.
+    answer = "The night ferryman of the outer islands"
+    chinese, japanese = "挪威最长的公路隧道叫什么名字？", "2031年に 新しい 橋を 設計した 技師は誰ですか"
+    items = [
+        (1, "Who lit it first?", answer), (2, chinese, "洛达尔"), (3, japanese, None),
+        (4, "Define electroencephalographic hyperventilation", None), (5, "Why not?", "No"),
+        (6, "Who lit it first?", "It"),
+    ]
+    rows = [
+        (1, amid_prose(f"WHO lit it, first? Answer: {answer}.", seed=1)),
+        (2, amid_prose(f"{answer} is the reply to “Who lit it first”", seed=2)),
+        (3, chinese), (4, f"今天的问题是{chinese}答案是洛达尔隧道。"), (5, f"問題は{japanese}という"),
+        (6, amid_prose("define: Electroencephalographic\nhyperventilation", seed=3)),
+        (20, amid_prose("Who lit it first?", seed=4)), (21, amid_prose(answer, seed=5)),
+        (22, f"Who lit it first? {prose(200, seed=6)} {answer}"),
+        (23, f"Who lit it firstly? {answer}"), (24, "Why not? No."), (25, "挪威最长的河流"),
+        (26, "redefine electroencephalographic hyperventilation"),
+    ]
+    leaks = find_leaks(documents(spark, rows + odd_documents()), benchmark(spark, items))
+    assert_rows(leaks.select("doc_id", "item_id", "subsequence", "has_answer"), [
+        (1, 1, 1.0, True), (2, 1, 1.0, True), (3, 2, 1.0, False), (4, 2, 1.0, True),
+        (5, 3, 1.0, True), (6, 4, 1.0, True),
+    ])
+
+
 def test_only_the_leaking_row_of_a_shared_id_is_dropped(spark):
     item = prose(30, seed=1)
     docs = documents(spark, [(1, item), (1, "harmless"), (None, item), (None, None)])
