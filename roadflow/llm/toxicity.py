@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -82,11 +82,13 @@ def learn_lexicon(
 ) -> Lexicon:
     """Extend ``seed`` with the words and stems that mark the documents labelled ``toxic`` = 1.
 
-    It learns from at most ``max_examples`` ids of each label, picked by hash, and considers the
-    ``max_terms`` terms with the strongest evidence. A term's weight is the probability that it is
-    abusive rather than unrelated to the label, times the share of its documents that are toxic.
-    It is added only if stronger terms do not account for its toxic examples, which keeps out the
-    harmless words of a toxic text that has many near copies.
+    It learns from at most ``max_examples`` ids of each label, picked by hash. A term's weight is
+    the probability that it is abusive rather than unrelated to the label, times the share of its
+    documents that are toxic. It is added only if stronger terms do not account for its toxic
+    examples, which keeps out the harmless words of a toxic text that has many near copies.
+
+    Terms are considered from the strongest down, ``max_terms`` at a time, until none is left that a
+    toxic example could need. So ``max_terms`` bounds memory and has no effect on the result.
 
     Labels with a null are ignored, and a document or text that has both labels is toxic. Copies
     of a text count once. Without examples of both labels, the result is ``seed``.
@@ -102,7 +104,7 @@ def learn_lexicon(
         + n_toxic * math.log(_ABUSIVE_PRECISION / toxic_share)
         + n_clean * math.log((1 - _ABUSIVE_PRECISION) / (1 - toxic_share))
     )
-    candidates = (
+    candidates = materialize(
         examples.mapInArrow(_count_terms, "term string, n_toxic long, n_clean long")
         .groupBy("term")
         .agg(
@@ -112,16 +114,40 @@ def learn_lexicon(
         )
         .withColumn("weight", F.col("precision") / (1 + F.exp(-F.col("log_odds"))))
         .where((F.col("precision") >= _MIN_PRECISION) & (F.col("weight") >= _MIN_WEIGHT))
-        .orderBy(F.desc("log_odds"), "term")
-        .limit(max_terms)
-        .collect()
     )
-    weights = {row.term: max(row.weight, seed.weights.get(row.term, 0.0)) for row in candidates}
-    find_needed = partial(_needed_terms, seed._replace(weights={**seed.weights, **weights}))
-    needed = examples.where("toxic").mapInArrow(find_needed, "term string, n long")
-    n_needed = Counter(dict(needed.groupBy("term").sum("n").collect()))
-    added = [row.term for row in candidates if n_needed[row.term] >= _MIN_NEEDED * row.n_toxic]
-    return seed._replace(weights={**seed.weights, **{term: weights[term] for term in added}})
+    added = _select_terms(candidates, examples.where("toxic"), seed, max_terms)
+    return seed._replace(weights={**seed.weights, **dict(added)})
+
+
+def _select_terms(
+    candidates: DataFrame, toxic: DataFrame, seed: Lexicon, max_terms: int
+) -> Iterator[tuple[str, float]]:
+    """Term and weight of each candidate that enough of the ``toxic`` examples need."""
+    # The seed's own terms rank before all others, so the first batch has room for them too.
+    order = F.col("term").isin(list(seed.weights)).desc(), F.desc("log_odds"), "term"
+    ranked, batch_size = seed, max_terms + len(seed.weights)
+    while rows := (strongest := candidates.orderBy(*order).limit(batch_size)).collect():
+        weights = {row.term: max(row.weight, seed.weights.get(row.term, 0.0)) for row in rows}
+        find_needed = partial(_needed_terms, ranked._replace(weights={**ranked.weights, **weights}))
+        needed = toxic.mapInArrow(find_needed, "term string, n long")
+        n_needed = Counter(dict(needed.groupBy("term").sum("n").collect()))
+        for row in rows:
+            if n_needed[row.term] >= _MIN_NEEDED * row.n_toxic:
+                yield row.term, weights[row.term]
+        if len(rows) < batch_size:
+            return
+
+        # A weaker term can be needed only where the terms so far do not weigh enough.
+        used = {term: weight for term, weight in weights.items() if n_needed[term]}
+        ranked = ranked._replace(weights={**ranked.weights, **used})
+        toxic = materialize(toxic.mapInArrow(partial(_unaccounted, ranked), toxic.schema))
+        terms = toxic.mapInArrow(_count_terms, "term string, n_toxic long, n_clean long")
+        # The digit 1 also matches i and l.
+        spelling = F.translate("term", "1l", "ii")
+        candidates = materialize(
+            candidates.join(F.broadcast(strongest.select("term")), "term", "left_anti")
+            .join(terms.select(spelling.alias("open")), spelling == F.col("open"), "left_semi")
+        )
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -163,17 +189,36 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _needed_terms(ranked: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many texts each term is needed for, if terms are taken in the order of the lexicon."""
-    priorities = {term: -rank for rank, term in enumerate(ranked.weights)}
-    automaton, needed = build_automaton(ranked._replace(weights=priorities)), Counter()
+    account, needed = _accounting(ranked), Counter()
     for batch in batches:
         for text in batch["text"]:
-            words = folded_words(text.as_py())
-            missing = _MARGIN * THRESHOLD_DENSITY * (len(words) + PRIOR_WORDS)
-            used = set()
-            for _, term in sorted(find_terms(automaton, words), reverse=True):
-                if missing > 0:
-                    used.add(term)
-                    missing -= ranked.weights[term]
+            used, _ = account(text.as_py())
             needed.update(used)
     if needed:
         yield pa.record_batch({"term": list(needed), "n": list(needed.values())})
+
+
+def _unaccounted(ranked: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The examples in which the terms of the lexicon do not weigh enough."""
+    account = _accounting(ranked)
+    for batch in batches:
+        lacking = [account(text.as_py())[1] > 0 for text in batch["text"]]
+        yield batch.filter(pa.array(lacking, pa.bool_()))
+
+
+def _accounting(ranked: Lexicon) -> Callable[[str], tuple[set[str], float]]:
+    """A function from a text to the terms that it needs and the weight that it still lacks."""
+    priorities = {term: -rank for rank, term in enumerate(ranked.weights)}
+    automaton = build_automaton(ranked._replace(weights=priorities))
+
+    def account(text: str) -> tuple[set[str], float]:
+        words = folded_words(text)
+        missing = _MARGIN * THRESHOLD_DENSITY * (len(words) + PRIOR_WORDS)
+        used = set()
+        for _, term in sorted(find_terms(automaton, words), reverse=True):
+            if missing > 0:
+                used.add(term)
+                missing -= ranked.weights[term]
+        return used, missing
+
+    return account

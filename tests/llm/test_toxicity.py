@@ -89,6 +89,16 @@ def test_the_harmless_words_of_much_copied_abuse_are_not_learned(spark):
     assert_rows(drop_toxic(unseen, lexicon).select("doc_id"), [(1,)])
 
 
+def test_a_long_much_copied_text_does_not_crowd_out_other_abuse(spark):
+    copied = prose(1500, seed=1)
+    rows = [(n, f"{copied} {'grobian ' * 20}{prose(1, n + 10)}") for n in range(20)]
+    rows += [(n, prose(40, n + 10) + " zwulqy" * (n < 28)) for n in range(20, 200)]
+    docs, known = documents(spark, rows), labels(spark, [(n, int(n < 28)) for n, _ in rows])
+    lexicon = learn_lexicon(docs, known)
+    assert find_terms(build_automaton(lexicon), ["zwulqy"])
+    assert lexicon == learn_lexicon(docs, known, max_terms=100_000)
+
+
 @pytest.mark.parametrize("known", [[], [(1, 1)], [(1, 0)]])
 def test_nothing_is_learned_without_both_labels(spark, known):
     assert learn_lexicon(documents(spark, [(1, "some text")]), labels(spark, known)) == ENGLISH
