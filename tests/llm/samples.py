@@ -3,6 +3,7 @@
 import random
 import re
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +18,7 @@ Document = tuple[int | None, str | None]
 CLASHING = (
     "row", "block", "seniority", "text_hash", "node", "digest", "words", "votes", "matches", "host",
     "score", "kept", "count", "start", "length", "n_words", "toxic", "features", "payload", "a.b",
+    "n", "bucket", "rest", "vector", "cluster", "distance", "lot", "item", "serial",
 )
 
 
@@ -63,8 +65,8 @@ def seniority(doc_id: int | None) -> int:
 def assert_columns_match_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """The columns that the SQL gives have the same types and rows in ``actual``."""
     with duckdb.connect() as database:
-        for name in ("documents", "pages"):
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         expected = database.sql(sql).to_arrow_table()
     found = actual.select(*expected.column_names).toArrow()
     assert found.schema.types == expected.schema.types
