@@ -19,7 +19,7 @@ _KEY_ROW_BYTES = 192
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the Parquet tables ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+    """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``, in Parquet."""
     return spark.read.parquet(storage.join(data_dir, f"{name}.parquet"))
 
 

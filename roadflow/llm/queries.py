@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm import corpus, licenses, packing, quality, toxicity, warc
+from roadflow.llm.centroids import cluster_embeddings
 from roadflow.llm.corpus import ROW_KEY, read_table
 from roadflow.llm.decontamination import find_leaks
 from roadflow.llm.lexicon import Lexicon
@@ -158,3 +159,13 @@ def packed_pieces(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset",
     )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster out of 16, its distance, the inertias and the centroid's digest."""
+    members, clusters = cluster_embeddings(read_table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    described = clusters.withColumn("centroid_sha256", digest)
+    return members.join(F.broadcast(described), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )

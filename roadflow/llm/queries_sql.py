@@ -108,3 +108,43 @@ ARCHIVED_PAGES = """
         refers_to, NULL::VARCHAR AS error
     FROM records
 """
+
+_ASSIGNED = """
+    assigned_{round} AS MATERIALIZED (
+        SELECT vec_id, vector, cluster, centroid, list_sum(list_transform(
+            vector, lambda x, i: (x - centroid[i]) * (x - centroid[i])
+        ))::BIGINT AS distance
+        FROM vectors, centroids_{round}
+        QUALIFY row_number() OVER (PARTITION BY row ORDER BY distance, cluster) = 1
+    )"""
+_MOVED = """
+    centroids_{next} AS MATERIALIZED (
+        SELECT cluster, coalesce(mean, centroid) AS centroid
+        FROM centroids_{round} LEFT JOIN (
+            SELECT cluster, list(((total - (total % n + n) % n) // n)::BIGINT ORDER BY i) AS mean
+            FROM (
+                SELECT cluster, i, sum(vector[i]) AS total, count(*) AS n
+                FROM assigned_{round}, range(1, 65) AS dimensions(i) GROUP BY ALL
+            ) GROUP BY cluster
+        ) USING (cluster)
+    )"""
+_ROUNDS = ",".join(f"{_ASSIGNED},{_MOVED}".format(round=n, next=n + 1) for n in range(3))
+
+EMBEDDING_CLUSTERS = f"""
+    WITH vectors AS MATERIALIZED (
+        SELECT row_number() OVER () AS row, vec_id,
+            list_transform(embedding, lambda x: floor(64 * x::DOUBLE)::BIGINT) AS vector
+        FROM embeddings
+        WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
+    ),
+    centroids_0 AS MATERIALIZED (
+        SELECT (row_number() OVER (ORDER BY sha256('1:' || vec_id), vector) - 1)::INT AS cluster,
+            vector AS centroid
+        FROM vectors QUALIFY cluster < 16
+    ),{_ROUNDS},{_ASSIGNED.format(round=3)}
+    SELECT vec_id, cluster, distance,
+        (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+        (sum(distance) OVER ())::BIGINT AS inertia,
+        sha256(array_to_string(centroid, ',')) AS centroid_sha256
+    FROM assigned_3
+"""

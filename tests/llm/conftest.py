@@ -1,5 +1,7 @@
 """A folder of corpus tables with nulls, repeated rows and unusual texts."""
 
+import math
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +20,13 @@ def odd_corpus_dir(tmp_path_factory) -> str:
     documents = {"doc_id": ids, "text": texts, "source": [None, *["a"] * (len(ids) - 1)]}
     html = ["é", "é", "é", "", None]
     pages = {"page_id": [1, 2, 2, 3, 4], "url": ["", *[None] * 4], "html": html}
+    vectors = [[(n * at % 7 - 3) / 9 for at in range(64)] for n in range(20)]
+    vectors += [None, [], [0.5] * 65, *([0.5] * 63 + [x] for x in (None, math.nan, -math.inf))]
+    embeddings = {
+        "vec_id": [None, 1, *range(1, len(vectors) - 1)],
+        "embedding": pa.array(vectors, pa.list_(pa.float32())),
+    }
+    pq.write_table(pa.table(embeddings), folder / "embeddings.parquet")
     pq.write_table(pa.table(documents), folder / "documents.parquet")
     pq.write_table(pa.table(pages), folder / "pages.parquet")
     return str(folder)
