@@ -59,17 +59,20 @@ def _induce(data: np.ndarray, smaller: np.ndarray, sorted_smaller: np.ndarray) -
     """Fill in the larger suffixes by scanning the buckets of first bytes from left to right.
 
     In its bucket a larger suffix comes before all smaller ones, and takes the next free place when
-    the scan passes its successor.
+    the scan passes its successor. Within a run of one byte that would be a step per byte, so a
+    bucket's runs are placed at once: by distance from their end, and then in the order of the ends.
     """
     buckets = offsets_of(np.bincount(data, minlength=256))
     free = buckets[:-1].copy()
     suffixes = np.empty(len(data), np.int64)
     n_smaller = np.bincount(data[sorted_smaller], minlength=256)
     suffixes[ranges(buckets[1:] - n_smaller, buckets[1:]).values] = sorted_smaller
-    follows_larger = np.append(False, ~smaller)
+    follows_larger_byte = np.concatenate([[False], data[:-1] > data[1:], [True]])
+    edges = group_offsets(data)
+    run_starts = np.repeat(edges[:-1], np.diff(edges))
 
     def place_predecessors(scanned: np.ndarray) -> None:
-        starts = scanned[follows_larger[scanned]] - 1
+        starts = scanned[follows_larger_byte[scanned]] - 1
         first_bytes = data[starts]
         filled = free + np.bincount(first_bytes, minlength=256)
         suffixes[ranges(free, filled).values] = starts[np.argsort(first_bytes, kind="stable")]
@@ -77,10 +80,10 @@ def _induce(data: np.ndarray, smaller: np.ndarray, sorted_smaller: np.ndarray) -
 
     place_predecessors(np.array([len(data)]))
     for byte in np.flatnonzero(np.diff(buckets)):
-        reached = buckets[byte]
-        # Scanning a bucket adds to that same bucket wherever its byte is doubled.
-        while reached < free[byte]:
-            start, reached = reached, free[byte]
-            place_predecessors(suffixes[start:reached])
-        place_predecessors(suffixes[reached: buckets[byte + 1]])
+        run_ends = suffixes[buckets[byte]: free[byte]]
+        run_ends = run_ends[run_starts[run_ends] < run_ends]
+        distances = ranges(np.ones_like(run_ends), run_ends - run_starts[run_ends] + 1)
+        inside = distances.spread(run_ends) - distances.values
+        suffixes[free[byte]:][: len(inside)] = inside[np.argsort(distances.values, kind="stable")]
+        place_predecessors(suffixes[buckets[byte]: buckets[byte + 1]])
     return suffixes
