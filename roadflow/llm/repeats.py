@@ -1,33 +1,35 @@
-"""Bringing all copies of a window to one task, so that a string index can find the repeats.
+"""Bringing all copies of a window together, so that a string index can find the repeats.
 
-Documents are dealt into blocks of a few megabytes, and that one shuffle of the text is read three
-times. In between, only anchors and the passages that may be repeated travel:
+Documents are dealt into blocks of a few megabytes, many to a task, and that one shuffle of the text
+is read three times. In between, only anchors and the passages that may be repeated travel:
 
 1. Each block lists its distinct anchors (see :mod:`roadflow.llm.minimizers`).
 2. Each bucket of anchors tells the blocks which of these other documents have too, and their route.
+   Both ways the anchors go by :mod:`roadflow.llm.relay`.
 3. Each block sends the windows of those anchors along their routes, joined into passages.
 4. Each shard of routes runs the string index over its passages and reports the repeated spans.
 5. Each block cuts the spans out.
 
 Equal windows have equal anchors and so the same route, which makes the result exact. No route can
 grow large. Rare anchors from one stretch of text share a route, so that their passages stay whole.
-A common anchor has its own. The windows of a crowded one are spread by their own 128-bit digests,
-which are compared directly, after each block has settled the repeats that it can see by itself.
+A common anchor has its own. Each window of a crowded one is routed by its own hash, and the index
+thins its copies in steps: in each block, in ever larger groups of blocks, and last in all. A hash
+is only ever an address. Whether an earlier document has a window is always decided by the index.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from pyspark.sql.types import StructType
-from xxhash import xxh3_128_digest
 
 from roadflow.llm import corpus
 from roadflow.llm.arrays import (
@@ -37,11 +39,12 @@ from roadflow.llm.arrays import (
     group_offsets,
     mix,
     portions,
-    release_memory,
     runs,
     slices,
+    window_hashes,
 )
 from roadflow.llm.minimizers import Segments, Windows, find_segments
+from roadflow.llm.relay import Relay, in_each, in_each_pair, parcel_schema, unpack
 from roadflow.llm.words import Texts
 from roadflow.operators.execution import materialize
 
@@ -54,23 +57,22 @@ STRETCH = 1024
 # The two lowest bits of a route say how many occurrences its anchor has.
 UNIQUE, RARE, COMMON, CROWDED = range(4)
 _TIER_BITS = 3
-# What a row that is sent to a shard holds. The shard only passes the last two on: a settled repeat,
-# and the twin of a window in the same document, whose ``route`` is that window's place.
-_PASSAGE, _DIGEST, _SETTLED, _TWIN = range(4)
 _MIN_BLOCK_BYTES, _ROW_BYTES = 2**18, 64
-
-_ANCHORS = pa.schema({
-    "bucket": pa.int32(), "block": pa.int32(),
-    "keys": pa.binary(), "stretches": pa.binary(), "counts": pa.binary(), "several": pa.binary(),
-})
-_ROUTES = pa.schema({"block": pa.int32(), "bucket": pa.int32(), "routes": pa.binary()})
-_PASSAGES = pa.schema({
-    "shard": pa.int32(), "kind": pa.int8(), "route": pa.int64(), "block": pa.int32(),
-    "start": pa.int64(), "n_windows": pa.int64(), "seniority": pa.int64(), "content": pa.binary(),
-})
-_SPANS = pa.schema(
-    {"block": pa.int32(), "start": pa.int64(), "n_windows": pa.int64(), "twin_of": pa.int64()}
+# Windows that are hashed, compared or listed as twins at a time.
+_CHUNK = 2**15
+
+_ANCHORS = {
+    "to": np.uint32, "block": np.uint32, "key": np.uint32, "stretch": np.uint32,
+    "count": np.uint16, "several": np.uint8,
+}
+_ROUTES = {"to": np.uint32, "bucket": np.uint32, "key": np.uint32, "route": np.uint32}
+# What returns to a block: a run of repeated windows or, as ``content``, pairs of places. Each pair
+# is a window and its twin earlier in the same document, whose verdict it shares.
+SPANS = pa.schema(
+    {"block": pa.int32(), "start": pa.int64(), "n_windows": pa.int64(), "content": pa.binary()}
 )
+# What goes to a shard. A row with a route is a passage; the others are spans that pass through.
+_SENT = pa.schema([*SPANS, ("shard", pa.int32()), ("route", pa.int64()), ("seniority", pa.int64())])
 _RESULT = pa.struct({
     "length": pa.int64(),
     "removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
@@ -79,24 +81,29 @@ _RESULT = pa.struct({
 
 
 class Sizing(NamedTuple):
-    """How the work is divided. None of these numbers changes a result."""
+    """How the work is divided. None of these numbers changes a result.
+
+    A task holds one block at a time. It gets ``blocks_per_task``, or fewer if the session has more
+    shuffle partitions. ``fan_out`` is that of the relay.
+    """
 
     block_bytes: int = 2**23
     max_rare: int = 64
     max_common: int = 2048
+    blocks_per_task: int = 32
+    fan_out: int = 256
 
 
 class Index(NamedTuple):
-    """A string index that finds repeats, given about ``batch_symbols`` at a time.
+    """A string index whose ``match`` is given about ``batch_symbols`` at a time.
 
-    ``match`` must find every repeat among the passages that it is given. ``prematch`` sees a
-    block's passages from tier ``prematch_from`` up before they are sent, and may miss repeats.
+    With ``match_all``, shards are not matched where they are gathered. That function instead gets
+    all rows that are sent to them, and gives all :data:`SPANS`.
     """
 
     match: Matcher
-    prematch: Matcher
-    prematch_from: int
     batch_symbols: int
+    match_all: Callable[[DataFrame, Relay], DataFrame] | None = None
 
 
 def remove_repeats(
@@ -113,45 +120,37 @@ def remove_repeats(
     """
     if not 0 < windows.gram <= windows.width:
         raise ValueError("a window must have at least one symbol")
-    rows, n_blocks = _dealt_into_blocks(docs, sizing.block_bytes)
-    steps = _Steps(windows, index, cut, sizing, n_blocks)
-
-    def by(key: str, table: DataFrame) -> GroupedData:
-        """Exactly one block, bucket or shard per task."""
-        return table.repartitionById(n_blocks, key).groupBy(key)
-
-    blocks = by("block", rows)
-    anchors = _apply(steps.list_anchors, blocks, _ANCHORS)
-    routes = by("block", _apply(steps.route_anchors, by("bucket", anchors), _ROUTES))
-    passages = _apply_with(steps.send_passages, blocks, routes, from_arrow_schema(_PASSAGES))
-    spans = by("block", _apply(steps.match_shard, by("shard", passages), _SPANS))
+    rows, relay = _dealt_into_blocks(docs, sizing)
+    steps, blocks = _Steps(windows, index, cut, sizing, relay), relay.by("block", rows)
+
+    anchors = relay.deliver(in_each(blocks, steps.list_anchors, parcel_schema(_ANCHORS)), _ANCHORS)
+    routes = relay.deliver(in_each(anchors, steps.route_anchors, parcel_schema(_ROUTES)), _ROUTES)
+    sent = in_each_pair(blocks, routes, steps.send_passages, from_arrow_schema(_SENT))
+    if index.match_all:
+        sent = index.match_all(sent, relay)
+    else:
+        for hop in range(1, relay.hops + 1):
+            sent = in_each(relay.by("shard", sent), partial(steps.match_shard, hop), sent.schema)
+    spans = relay.by("block", sent.select(*SPANS.names))
     result = StructType([rows.schema["row"]]).add("dedup", from_arrow_type(_RESULT))
     return (
-        _apply_with(steps.cut_spans, blocks, spans, result)
+        in_each_pair(blocks, spans, steps.cut_spans, result)
         .select(F.col("row").withField("dedup", F.col("dedup")).alias("row"))
         .select("row.*")
     )
 
 
-def _apply(step: Callable, groups: GroupedData, schema: pa.Schema) -> DataFrame:
-    return groups.applyInArrow(lambda group: _run(step, group), from_arrow_schema(schema))
-
-
-def _apply_with(
-    step: Callable, blocks: GroupedData, replies: GroupedData, schema: StructType
-) -> DataFrame:
-    both = blocks.cogroup(replies)
-    return both.applyInArrow(lambda block, reply: _run(step, block, reply), schema)
-
+def spans_of(passages: pa.Table | pa.RecordBatch, repeated: Ragged) -> pa.Table:
+    """The :data:`SPANS` of some passages, from a flag for each of their symbols."""
+    starts, ends = runs(repeated.values, repeated.offsets)
+    within = np.searchsorted(repeated.offsets, starts, "right") - 1
+    places = np.asarray(passages["start"])[within] + starts - repeated.offsets[within]
+    columns = [passages["block"].take(within), places, ends - starts, pa.nulls(len(starts))]
+    return pa.table(columns, schema=SPANS)
 
-def _run(step: Callable, *tables: pa.Table) -> pa.Table:
-    result = step(*tables)
-    release_memory()
-    return result
 
-
-def _dealt_into_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """``block``, ``seniority``, ``text`` and the rest of each ``row``, and the number of blocks.
+def _dealt_into_blocks(docs: DataFrame, sizing: Sizing) -> tuple[DataFrame, Relay]:
+    """``block``, ``seniority``, ``text`` and the rest of each ``row``, and the blocks' relay.
 
     There are enough blocks for each to be small and, unless the corpus is tiny, to use the cluster.
     Rows are dealt by id and text, so a repeated task deals them alike. If the repeats of one row
@@ -167,11 +166,14 @@ def _dealt_into_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, in
     lots = rows.groupBy("lot").agg(F.sum(size).alias("all"), F.max(size).alias("one"))
     totals = lots.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
     n_bytes, most_repeated = (total or 1 for total in totals)
-    if most_repeated > block_bytes:
+    if most_repeated > sizing.block_bytes:
         rows = materialize(rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_blocks = math.ceil(max(n_bytes / block_bytes, min(n_partitions, n_bytes / _MIN_BLOCK_BYTES)))
-    return rows.withColumn("block", F.pmod("lot", n_blocks).cast("int")).drop("lot"), n_blocks
+    for_all_cores = min(n_partitions, n_bytes / _MIN_BLOCK_BYTES)
+    n_blocks = math.ceil(max(n_bytes / sizing.block_bytes, for_all_cores))
+    n_tasks = max(math.ceil(n_blocks / sizing.blocks_per_task), min(n_partitions, n_blocks))
+    rows = rows.withColumn("block", F.pmod("lot", n_blocks).cast("int")).drop("lot")
+    return rows, Relay(n_blocks, n_tasks, sizing.fan_out)
 
 
 class _Block(NamedTuple):
@@ -209,115 +211,102 @@ def _per_place(groups: Ragged, per_group: np.ndarray) -> np.ndarray:
     return values
 
 
-def _has_earlier(digests: Texts, seniority: np.ndarray) -> np.ndarray:
-    """Whether each digest is also that of a window in an earlier document."""
-    groups = _grouped(np.asarray(pc.index_in(digests, pc.unique(digests))))
-    earliest = np.minimum.reduceat(seniority[groups.values], groups.offsets[:-1])
-    return seniority > _per_place(groups, earliest)
-
-
 @dataclass(frozen=True)
 class _Steps:
-    """What the tasks do. There are as many buckets and shards as blocks."""
+    """What the tasks do. Blocks, buckets and shards are each numbered as the nodes of the relay."""
 
     windows: Windows
     index: Index
     cut: Callable[[Texts, Ragged], pa.Array]
     sizing: Sizing
-    n_blocks: int
+    relay: Relay
 
     def list_anchors(self, documents: pa.Table) -> pa.Table:
-        """One row per bucket, with the block's distinct anchors there packed into arrays."""
+        """The block's distinct anchors, in parcels for their buckets."""
         block = self._read(documents)
         places = block.segments.starts[block.by_key.values]
         first, last = places[block.by_key.offsets[:-1]], places[block.by_key.offsets[1:] - 1]
         owner = block.document_at(first)
         stretch = ((first - block.symbols.offsets[owner]) // STRETCH).astype(np.uint64)
-        packed = (
-            block.keys.astype(np.uint32),
-            mix(mix(block.seniority.view(np.uint64))[owner] + stretch).astype(np.uint32),
-            np.minimum(block.by_key.lengths, 2**16 - 1).astype(np.uint16),
-            (block.seniority[owner] != block.seniority_at(last)).view(np.uint8),
-        )
-        offsets = group_offsets(block.keys >> 32)
-        buckets = block.keys[offsets[:-1]] >> 32
-        columns = [Ragged(column, offsets).to_binary() for column in packed]
-        return pa.table([buckets, np.full(len(buckets), block.number), *columns], schema=_ANCHORS)
-
-    def route_anchors(self, bucket: pa.Table) -> pa.Table:
-        """The answer to each row of :meth:`list_anchors`: a route per anchor, in the same order."""
-        keys = from_binary(bucket["keys"], np.uint32)
-        groups = _grouped(keys.values)
-
-        def combined(column: str, dtype: type, how: np.ufunc) -> np.ndarray:
-            values = from_binary(bucket[column], dtype).values[groups.values]
-            return how.reduceat(values, groups.offsets[:-1], dtype=np.int64)
-
-        counts = combined("counts", np.uint16, np.add)
-        shared = groups.lengths + combined("several", np.uint8, np.add) > 1
-        tiers = RARE + np.searchsorted([self.sizing.max_rare, self.sizing.max_common], counts)
-        own_keys = keys.values[groups.values[groups.offsets[:-1]]]
-        names = np.where(tiers == RARE, combined("stretches", np.uint32, np.minimum), own_keys)
-        routes = np.where(shared, names & ~_TIER_BITS | tiers, UNIQUE).astype(np.uint32)
-        answers = Ragged(_per_place(groups, routes), keys.offsets).to_binary()
-        return pa.table([bucket["block"], bucket["bucket"], answers], schema=_ROUTES)
-
-    def send_passages(self, documents: pa.Table, answers: pa.Table) -> pa.Table:
-        """The block's windows with shared anchors, as settled repeats, passages and digests."""
-        block = self._read(documents)
-        per_key = from_binary(answers.sort_by("bucket")["routes"], np.uint32).values
+        return self.relay.pack(block.number, {
+            "to": block.keys >> 32,
+            "block": np.full(len(first), block.number, np.uint32),
+            "key": block.keys,
+            "stretch": mix(mix(block.seniority.view(np.uint64))[owner] + stretch),
+            "count": np.minimum(block.by_key.lengths, 2**16 - 1),
+            "several": block.seniority[owner] != block.seniority_at(last),
+        }, _ANCHORS)
+
+    def route_anchors(self, parcels: pa.Table) -> pa.Table:
+        """The routes of a bucket's shared anchors, in parcels for the blocks that have them."""
+        bucket, anchors = parcels["node"][0].as_py(), unpack(parcels, _ANCHORS)
+        groups = _grouped(anchors["key"])
+
+        def combined(field: str, how: np.ufunc) -> np.ndarray:
+            return how.reduceat(anchors[field][groups.values], groups.offsets[:-1], dtype=np.int64)
+
+        limits = [self.sizing.max_rare, self.sizing.max_common]
+        tiers = RARE + np.searchsorted(limits, combined("count", np.add))
+        shared = groups.lengths + combined("several", np.add) > 1
+        own_keys = anchors["key"][groups.values[groups.offsets[:-1]]]
+        names = np.where(tiers == RARE, combined("stretch", np.minimum), own_keys)
+        routes = _per_place(groups, np.where(shared, names & ~_TIER_BITS | tiers, UNIQUE))
+        answered = np.flatnonzero(routes)
+        return self.relay.pack(bucket, {
+            "to": anchors["block"][answered],
+            "bucket": np.full(len(answered), bucket),
+            "key": anchors["key"][answered],
+            "route": routes[answered],
+        }, _ROUTES)
+
+    def send_passages(self, documents: pa.Table, parcels: pa.Table) -> pa.Table:
+        """The block's windows with shared anchors: as passages, or settled within the block."""
+        block, answers = self._read(documents), unpack(parcels, _ROUTES)
+        per_key = np.zeros(len(block.keys), np.uint32)
+        keys = answers["bucket"].astype(np.uint64) << 32 | answers["key"]
+        per_key[np.searchsorted(block.keys, keys)] = answers["route"]
         routes = _per_place(block.by_key, per_key)
         tiers = np.zeros(len(block.symbols.values), np.uint8)
         tiers[block.symbols.starts_window(self.windows.width)] = np.repeat(
             routes.astype(np.uint8) & _TIER_BITS, block.segments.ends - block.segments.starts
         )
 
-        settled = self._prematch(block, routes, tiers >= self.index.prematch_from)
-        crowded = np.flatnonzero((tiers == CROWDED) & ~settled)
-        digests = self._digests(block, crowded)
-        original = crowded[np.asarray(pc.index_in(digests, digests))]
-        settled[crowded] = block.seniority_at(original) < block.seniority_at(crowded)
-        is_first = original == crowded
-        is_twin = ~is_first & ~settled[crowded]
-        firsts, twins, digests = crowded[is_first], crowded[is_twin], digests.filter(is_first)
-
-        tiers[settled] = tiers[crowded] = UNIQUE
-        starts, ends, its_routes, passages = self._passages(block, routes, tiers)
-        return pa.concat_tables([
-            self._rows(block, _PASSAGE, starts, ends, its_routes, passages.to_binary()),
-            self._rows(block, _DIGEST, firsts, firsts + 1, content=digests),
-            self._rows(block, _SETTLED, *runs(settled)),
-            self._rows(block, _TWIN, twins, twins + 1, original[is_twin]),
-        ])
-
-    def match_shard(self, rows: pa.Table) -> pa.Table:
-        """The runs of repeated windows, as places in their blocks."""
-        passages, digests, settled, twins = (
-            rows.filter(pc.equal(rows["kind"], kind))
-            for kind in (_PASSAGE, _DIGEST, _SETTLED, _TWIN)
+        settled = self._match_in_block(block, routes, tiers >= COMMON)
+        tiers[settled] = UNIQUE
+        crowded, addresses, twins = self._crowded_windows(block, tiers == CROWDED)
+        tiers[tiers == CROWDED] = UNIQUE
+        starts, ends = runs(settled)
+        passing = pa.concat_tables(
+            [pa.table({"start": starts, "n_windows": ends - starts}), pa.table({"content": twins})],
+            promote_options="default",
+        )
+        return self._addressed(
+            self.relay.hops if self.index.match_all else 1,
+            self._passages(block, *self._runs_by_route(block, routes, tiers)),
+            self._passages(block, crowded, crowded + 1, addresses),
+            passing.append_column("block", [np.full(len(passing), block.number, np.int32)]),
         )
-        symbols = from_binary(passages["content"], self.windows.dtype)
-        seniority, routes = np.asarray(passages["seniority"]), np.asarray(passages["route"])
-        passage, skipped, n_windows = self._match(self.index.match, symbols, seniority, routes)
-        matched = pa.table({
-            "block": passages["block"].take(passage),
-            "start": np.asarray(passages["start"])[passage] + skipped,
-            "n_windows": n_windows,
-        })
-        digests = digests.filter(_has_earlier(digests["content"], np.asarray(digests["seniority"])))
-        found = [matched, digests, settled, twins.rename_columns({"route": "twin_of"})]
-        return pa.concat_tables(found, promote_options="default").select(_SPANS.names)
+
+    def match_shard(self, hop: int, rows: pa.Table) -> pa.Table:
+        """The spans that a shard finds, and the crowded windows that must meet yet more blocks."""
+        passing = rows.filter(rows["route"].is_null())
+        passages = rows.filter(rows["route"].is_valid())
+        routes = np.asarray(passages["route"])
+        repeated = self._match(passages, routes)
+        still_open = (routes & _TIER_BITS == CROWDED) & ~repeated.values[repeated.offsets[:-1]]
+        going_on = passages.filter(still_open & (hop < self.relay.hops))
+        return self._addressed(hop + 1, going_on, passing, spans_of(passages, repeated))
 
     def cut_spans(self, documents: pa.Table, spans: pa.Table) -> pa.Table:
         """The block's documents without the symbols of their repeated windows."""
         documents = _in_order(documents)
-        certain = spans.filter(spans["twin_of"].is_null())
-        twins = spans.filter(pc.is_in(spans["twin_of"], certain["start"].combine_chunks()))
-        spans = pa.concat_tables([certain, twins])
-        starts, lengths = np.asarray(spans["start"]), np.asarray(spans["n_windows"])
-
         offsets = self.windows.encode(documents["text"]).offsets
-        flags = covered(starts, starts + lengths + self.windows.width - 1, offsets[-1])
+        repeated = _windows_in(spans.filter(spans["content"].is_null()), offsets[-1])
+        twins, originals = from_binary(spans["content"], np.uint32).values.reshape(-1, 2).T
+        repeated[twins] = repeated[originals]
+        starts, ends = runs(repeated)
+        flags = covered(starts, ends + self.windows.width - 1, offsets[-1])
+
         starts, ends = runs(flags, offsets)
         per_document = Ragged(starts, np.searchsorted(starts, offsets))
         origins = per_document.spread(offsets[:-1])
@@ -335,77 +324,96 @@ class _Steps:
         symbols = self.windows.encode(documents["text"])
         segments = find_segments(symbols, self.windows)
         # A key is a bucket and 32 bits. Anchors that collide only send a few passages too many.
-        keys = segments.anchors % np.uint64(self.n_blocks << 32)
+        keys = segments.anchors % np.uint64(self.relay.n_nodes << 32)
         by_key = _grouped(keys)
         number, seniority = documents["block"][0].as_py(), np.asarray(documents["seniority"])
         distinct_keys = keys[by_key.values[by_key.offsets[:-1]]]
         return _Block(number, seniority, symbols, segments, distinct_keys, by_key)
 
-    def _passages(
+    def _runs_by_route(
         self, block: _Block, routes: np.ndarray, wanted: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, Ragged]:
-        """Start, end, route and symbols of each run of ``wanted`` windows with one route.
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and route of each run of ``wanted`` windows with one route.
 
-        ``routes`` has one route per segment. No run is longer than a stretch.
+        ``routes`` has one route per segment. No run is longer than a stretch or leaves its
+        document.
         """
         changes = group_offsets(routes)[:-1]
         cuts = block.segments.starts[changes]
-        starts, ends = runs(wanted, cuts, STRETCH)
+        starts, ends = runs(wanted, np.append(cuts, block.symbols.offsets), STRETCH)
+        return starts, ends, routes[changes][np.searchsorted(cuts, starts, "right") - 1]
+
+    def _passages(
+        self, block: _Block, starts: np.ndarray, ends: np.ndarray, routes: np.ndarray
+    ) -> pa.Table:
         symbols = slices(block.symbols.values, starts, ends + self.windows.width - 1)
-        return starts, ends, routes[changes][np.searchsorted(cuts, starts, "right") - 1], symbols
+        return pa.table({
+            "block": np.full(len(starts), block.number, np.int32),
+            "start": starts,
+            "content": symbols.to_binary(),
+            "route": routes.astype(np.int64),
+            "seniority": block.seniority_at(starts),
+        })
 
-    def _prematch(self, block: _Block, routes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """Which of the ``wanted`` windows are known repeats without leaving the block."""
-        starts, _, its_routes, passages = self._passages(block, routes, wanted)
+    def _match_in_block(self, block: _Block, routes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Which of the ``wanted`` windows the index finds repeated without leaving the block."""
+        passages = self._passages(block, *self._runs_by_route(block, routes, wanted))
         # A crowded route may fill the block, so here a batch can end between any two passages.
-        rank_by_route = np.argsort(_grouped(its_routes).values)
-        passage, skipped, n_windows = self._match(
-            self.index.prematch, passages, block.seniority_at(starts), rank_by_route
-        )
-        found = starts[passage] + skipped
-        return covered(found, found + n_windows, len(wanted))
+        rank_by_route = np.argsort(_grouped(np.asarray(passages["route"])).values)
+        return _windows_in(spans_of(passages, self._match(passages, rank_by_route)), len(wanted))
 
-    def _match(
-        self, matcher: Matcher, passages: Ragged, seniority: np.ndarray, routes: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Runs of repeated windows, by batches of whole routes: passage, start in it and length."""
-        by_route = _grouped(routes)
-        route_sizes = np.add.reduceat(passages.lengths[by_route.values], by_route.offsets[:-1])
-        found = [(np.empty(0, np.int64),) * 3]
+    def _match(self, passages: pa.Table, routes: np.ndarray) -> Ragged:
+        """The index's verdict on each symbol of the passages, by batches of whole routes."""
+        symbols = from_binary(passages["content"], self.windows.dtype)
+        seniority, by_route = np.asarray(passages["seniority"]), _grouped(routes)
+        lengths = symbols.lengths[by_route.values]
+        route_sizes, verdicts = np.add.reduceat(lengths, by_route.offsets[:-1]), [np.empty(0, bool)]
         for part in portions(route_sizes, self.index.batch_symbols):
             chosen = by_route.values[by_route.offsets[part.start]: by_route.offsets[part.stop]]
-            batch = slices(passages.values, passages.offsets[chosen], passages.offsets[chosen + 1])
-            starts, ends = runs(matcher(batch, seniority[chosen]), batch.offsets)
-            within = np.searchsorted(batch.offsets, starts, "right") - 1
-            found.append((chosen[within], starts - batch.offsets[within], ends - starts))
-        return tuple(map(np.concatenate, zip(*found)))
-
-    def _digests(self, block: _Block, starts: np.ndarray) -> pa.Array:
-        symbols, width = memoryview(block.symbols.values), self.windows.width
-        digests = (xxh3_128_digest(symbols[start: start + width]) for start in memoryview(starts))
-        return pa.array(digests, pa.binary(), size=len(starts))
-
-    def _rows(
-        self,
-        block: _Block,
-        kind: int,
-        starts: np.ndarray,
-        ends: np.ndarray,
-        routes: np.ndarray | None = None,
-        content: pa.Array | None = None,
-    ) -> pa.Table:
-        """Runs of windows, each addressed to a shard. Those that only pass through go to any."""
-        n_rows, address = len(starts), routes if kind == _PASSAGE else starts
-        if kind == _DIGEST:
-            address = from_binary(content, np.uint64).values[::2]
-        columns = {
-            "shard": mix(address.astype(np.uint64)) % np.uint64(self.n_blocks),
-            "kind": np.full(n_rows, kind),
-            "route": pa.nulls(n_rows, pa.int64()) if routes is None else routes,
-            "block": np.full(n_rows, block.number),
-            "start": starts,
-            "n_windows": ends - starts,
-            "seniority": block.seniority_at(starts),
-            "content": pa.nulls(n_rows, pa.binary()) if content is None else content,
-        }
-        return pa.table(columns, schema=_PASSAGES)
+            batch = slices(symbols.values, symbols.offsets[chosen], symbols.offsets[chosen + 1])
+            verdicts.append(self.index.match(batch, seniority[chosen]))
+        ends = np.empty_like(lengths)
+        ends[by_route.values] = np.cumsum(lengths)
+        in_order = slices(np.concatenate(verdicts).view(np.uint8), ends - symbols.lengths, ends)
+        return in_order._replace(values=in_order.values.view(bool))
+
+    def _crowded_windows(
+        self, block: _Block, wanted: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Place and route of the ``wanted`` windows, once per document, and the rest as twins."""
+        symbols, width = block.symbols.values, self.windows.width
+        starts, ends = runs(wanted, max_length=STRETCH)
+        hashes = [np.empty(0, np.uint64)]
+        for part in portions(ends - starts + width, _CHUNK):
+            passages = slices(symbols, starts[part], ends[part] + width - 1)
+            hashed = window_hashes(passages.values, width)
+            hashes.append(hashed[passages.starts_window(width)[: len(hashed)]])
+        places, hashes = np.flatnonzero(wanted), np.concatenate(hashes)
+
+        seniority = block.seniority_at(places)
+        alike = _grouped(hashes + mix(seniority.view(np.uint64)))
+        first = _per_place(alike, alike.values[alike.offsets[:-1]])
+        is_twin = (places[first] < places) & (seniority[first] == seniority)
+        pairs = []
+        for start in range(0, len(places), _CHUNK):
+            chosen = start + np.flatnonzero(is_twin[start: start + _CHUNK])
+            both = np.column_stack([places[chosen], places[first[chosen]]])
+            contents = sliding_window_view(symbols, width)[both]
+            is_twin[chosen] = (contents[:, 0] == contents[:, 1]).all(axis=1)
+            pairs.append(both[is_twin[chosen]].astype(np.uint32).tobytes())
+        return places[~is_twin], hashes[~is_twin] | CROWDED, pa.array(pairs, pa.binary())
+
+    def _addressed(self, hop: int, *parts: pa.Table) -> pa.Table:
+        """Rows with the shard to which a hop takes them. Spans go by the number of their block."""
+        rows = pa.concat_tables([_SENT.empty_table(), *parts], promote_options="default")
+        routes, blocks = np.asarray(rows["route"].fill_null(UNIQUE)), np.asarray(rows["block"])
+        group = np.where(routes & _TIER_BITS == CROWDED, blocks // self.relay.reach(hop), 0)
+        address = mix(mix(routes.view(np.uint64)) + group.astype(np.uint64))
+        shards = (address % np.uint64(self.relay.n_nodes)).astype(np.int32)
+        shards = np.where(routes == UNIQUE, blocks, shards)
+        return rows.set_column(_SENT.get_field_index("shard"), "shard", [shards])
+
+
+def _windows_in(spans: pa.Table, size: int) -> np.ndarray:
+    starts = np.asarray(spans["start"])
+    return covered(starts, starts + np.asarray(spans["n_windows"]), size)

@@ -1,29 +1,23 @@
 """Removing runs of words that an earlier document already has, found with suffix automata."""
 
-import pickle
-from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from roadflow.llm import corpus
-from roadflow.llm.arrays import Ragged, from_binary, slices, stacked
-from roadflow.llm.minimizers import Windows, find_segments
-from roadflow.llm.repeats import RARE, Index, Sizing, remove_repeats
-from roadflow.llm.suffix_automaton import Automaton, build_automaton, matching_statistics
+from roadflow.llm.arrays import Ragged, slices, stacked
+from roadflow.llm.minimizers import Windows
+from roadflow.llm.repeats import Index, Sizing, remove_repeats
+from roadflow.llm.suffix_automaton import build_automaton, matched_windows
+from roadflow.llm.waves import match_in_waves
 from roadflow.llm.words import VERBATIM, Texts, hash_words, split_words, text_slices
 
-SHARD_WORDS = 2**16
-
-_REFERENCE_WINDOWS = 128
+_AUTOMATON_WORDS = 2**16
 
 
 def remove_repeated_words(
-    docs: DataFrame, width: int = 50, broadcast_shards: int = 2, sizing: Sizing = Sizing()
+    docs: DataFrame, width: int = 50, wave_words: int | None = 2**20, sizing: Sizing = Sizing()
 ) -> DataFrame:
     """Remove every word that lies in ``width`` words which a document with a smaller id has too.
 
@@ -31,10 +25,11 @@ def remove_repeated_words(
     (``start``, exclusive ``end``) and the ``kept`` words, joined by one space, in UTF-8. Words are
     separated by ASCII white space and compared by 64-bit hashes.
 
-    The first occurrences of the most repeated passages make up ``broadcast_shards`` reference
-    shards of about :data:`SHARD_WORDS` words. Their automata are broadcast, and documents stream
-    through them in place. What they do not match goes, by :mod:`roadflow.llm.repeats`, to the
-    automaton of the one shard that can hold its earlier copies, so no repeat is missed.
+    :mod:`roadflow.llm.repeats` picks out all text that may be repeated. The suffix automata of its
+    reference shards are broadcast in :mod:`roadflow.llm.waves` of ``wave_words``, at about 50 bytes
+    a word, and the text streams through them. Every wave passes through Spark's driver, which is
+    too slow for terabytes of repeated text. There, set ``wave_words`` to None: each automaton is
+    then used in the task that builds it, with the same result.
 
     Windows are judged on the input and never cross documents. Null text has no words. Every row
     gives one row. Rows with the same id do not remove from each other, and a null id comes after
@@ -42,96 +37,14 @@ def remove_repeated_words(
     any length are read whole, and an empty table gives no rows.
     """
     windows = Windows(_word_hashes, np.uint64, width, gram=(width + 2) // 3)
-    references = docs.sparkSession.sparkContext.broadcast(
-        _reference_automata(docs, windows, broadcast_shards)
-    )
-
-    def match_references(passages: Ragged, seniority: np.ndarray) -> np.ndarray:
-        return matched_windows(references.value, passages, seniority, width)
-
-    def match_each_other(passages: Ragged, seniority: np.ndarray) -> np.ndarray:
-        return matched_windows([_automaton_of(passages, seniority)], passages, seniority, width)
-
-    index = Index(match_each_other, match_references, RARE, batch_symbols=SHARD_WORDS)
+    in_waves = partial(match_in_waves, width=width, wave_words=wave_words) if wave_words else None
+    index = Index(partial(_match_each_other, width=width), _AUTOMATON_WORDS, in_waves)
     return remove_repeats(docs, windows, index, _kept_words, sizing)
 
 
-def matched_windows(
-    automata: Sequence[Automaton], passages: Ragged, seniority: np.ndarray, width: int
-) -> np.ndarray:
-    """For each word, whether an earlier document in the automata has ``width`` words from it."""
-    ends_match = np.zeros(len(passages.values), bool)
-    for automaton in automata:
-        lengths = chain.from_iterable(
-            matching_statistics(automaton, words.tolist(), its_seniority)
-            for words, its_seniority in zip(passages.rows(), seniority.tolist())
-        )
-        ends_match |= np.fromiter(lengths, np.int64, len(ends_match)) >= width
-    return np.roll(ends_match, 1 - width)
-
-
-def _automaton_of(passages: Ragged, seniority: np.ndarray) -> Automaton:
-    """The automaton of the earliest copy of each passage."""
-    rows, earliest = list(passages.rows()), {}
-    for at in np.argsort(seniority).tolist():
-        earliest.setdefault(rows[at].tobytes(), at)
-    return build_automaton((int(seniority[at]), rows[at].tolist()) for at in earliest.values())
-
-
-def _reference_automata(docs: DataFrame, windows: Windows, n_shards: int) -> list[tuple]:
-    """Automata, built on the executors, of at most ``n_shards * SHARD_WORDS`` words in all."""
-    texts = docs.select(corpus.seniority(), corpus.text())
-    stretch_words = _REFERENCE_WINDOWS + windows.width - 1
-    most_repeated = (
-        texts.mapInArrow(partial(_anchors, windows), "anchor long, seniority long, stretch long")
-        .groupBy("anchor")
-        .agg(
-            F.min("seniority").alias("seniority"),
-            F.min_by("stretch", "seniority").alias("stretch"),
-            F.max("seniority").alias("latest"),
-            F.count("*").alias("n"),
-        )
-        .where("latest > seniority")
-        .groupBy("seniority", "stretch")
-        .agg(F.sum(F.col("n") - 1).alias("n_repeats"))
-        .orderBy(F.desc("n_repeats"), "seniority", "stretch")
-        .limit(n_shards * SHARD_WORDS // stretch_words)
-    )
-
-    @F.arrow_udf("binary")
-    def words_of(texts: pa.Array, stretches: pa.Array) -> pa.Array:
-        words = _word_hashes(texts)
-        ends = words.offsets[1:]
-        starts = np.minimum(words.offsets[:-1] + np.asarray(stretches) * _REFERENCE_WINDOWS, ends)
-        return slices(words.values, starts, np.minimum(starts + stretch_words, ends)).to_binary()
-
-    def build(shard: pa.Table) -> pa.Table:
-        passages = from_binary(shard["words"], np.uint64)
-        automaton = _automaton_of(passages, np.asarray(shard["seniority"]))
-        return pa.table({"automaton": [pickle.dumps(tuple(automaton))]})
-
-    automata = (
-        texts.join(F.broadcast(most_repeated), "seniority")
-        .select("seniority", "stretch", words_of("text", "stretch").alias("words"))
-        .dropDuplicates(["seniority", "stretch"])
-        .groupBy(F.pmod(F.xxhash64("seniority", "stretch"), max(n_shards, 1)))
-        .applyInArrow(build, "automaton binary")
-    )
-    return [pickle.loads(automaton) for (automaton,) in automata.collect()]
-
-
-def _anchors(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each occurrence of an anchor, with the document and the stretch of it where it starts."""
-    for batch in batches:
-        for part in text_slices(batch["text"]):
-            words = hash_words(batch["text"][part], VERBATIM)
-            starts, _, anchors = find_segments(words, windows)
-            owners = np.searchsorted(words.offsets, starts, "right") - 1
-            yield pa.record_batch({
-                "anchor": anchors.view(np.int64),
-                "seniority": batch["seniority"][part].take(owners),
-                "stretch": (starts - words.offsets[owners]) // _REFERENCE_WINDOWS,
-            })
+def _match_each_other(passages: Ragged, seniority: np.ndarray, width: int) -> np.ndarray:
+    automaton, only_one = build_automaton(passages, seniority), np.zeros_like(seniority)
+    return matched_windows(automaton, only_one, passages, seniority, width)
 
 
 def _word_hashes(texts: Texts) -> Ragged:

@@ -1,47 +1,79 @@
-"""The suffix automaton of a set of passages, and matching statistics against it.
+"""Suffix automata of sets of passages, and matching statistics against them.
 
 After Blumer et al., "The Smallest Automaton Recognizing the Subwords of a Text" (1985).
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Sequence
+from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
+
+from roadflow.llm.arrays import Ragged, offsets_of, ranges
+
 _ROOT, _NONE = 0, -1
+_LETTER_BITS = 32
+_UNKNOWN = 2**_LETTER_BITS - 1
+
 
+class Automata(NamedTuple):
+    """One or more automata in flat arrays, which take about 50 bytes per symbol.
 
-class Automaton(NamedTuple):
-    """Per state: transitions, suffix link, greatest length and earliest document."""
+    Automaton ``i`` starts at state ``roots[i]``. Its symbols are sorted in ``alphabets``, from
+    ``alphabet_offsets[i]`` on, and a symbol's *letter* is its rank there. The sorted ``moves`` are
+    state and letter in one number, and lead to the ``targets``. Each state has a suffix link, a
+    greatest length and an earliest document.
+    """
 
-    moves: list[dict[int, int]]
-    links: list[int]
-    lengths: list[int]
-    earliest: list[int]
+    roots: np.ndarray
+    alphabet_offsets: np.ndarray
+    alphabets: np.ndarray
+    moves: np.ndarray
+    targets: np.ndarray
+    links: np.ndarray
+    lengths: np.ndarray
+    earliest: np.ndarray
 
 
-def build_automaton(passages: Iterable[tuple[int, list[int]]]) -> Automaton:
-    """The automaton of ``(seniority, non-negative symbols)`` pairs, given earliest first."""
-    automaton = moves, links, lengths, earliest = Automaton([{}], [_NONE], [0], [0])
-    last = _ROOT
-    for number, (seniority, symbols) in enumerate(passages):
-        # A separator that occurs nowhere else keeps matches from running into the next passage.
-        for symbol in (*symbols, ~number):
+def build_automaton(passages: Ragged, seniority: np.ndarray) -> Automata:
+    """The automaton of some passages. Of equal ones, only the earliest adds to it."""
+    alphabet, letters = np.unique(passages.values, return_inverse=True)
+    rows, distinct = list(Ragged(letters, passages.offsets).rows()), {}
+    for at in np.argsort(seniority).tolist():
+        distinct.setdefault(rows[at].tobytes(), at)
+
+    growing = moves, links, lengths, earliest = [{}], [_NONE], [0], [0]
+    for at in distinct.values():
+        last, its_seniority = _ROOT, int(seniority[at])
+        for letter in rows[at].tolist():
+            if letter in moves[last]:
+                last = _state_after(growing, last, letter)
+                continue
             state, last = last, len(moves)
             moves.append({})
             links.append(_ROOT)
             lengths.append(lengths[state] + 1)
-            earliest.append(seniority)
-            while state != _NONE and symbol not in moves[state]:
-                moves[state][symbol] = last
+            earliest.append(its_seniority)
+            while state != _NONE and letter not in moves[state]:
+                moves[state][letter] = last
                 state = links[state]
             if state != _NONE:
-                links[last] = _state_after(automaton, state, symbol)
-    return automaton
+                links[last] = _state_after(growing, state, letter)
+
+    states = np.repeat(np.arange(len(moves)), np.fromiter(map(len, moves), np.int64))
+    keys = states << _LETTER_BITS | np.fromiter(chain.from_iterable(moves), np.int64)
+    targets = np.fromiter(chain.from_iterable(map(dict.values, moves)), np.int32)
+    order = np.argsort(keys, kind="stable")
+    return Automata(
+        np.array([_ROOT]), np.array([0, len(alphabet)]), alphabet, keys[order], targets[order],
+        np.maximum(links, _ROOT, dtype=np.int32), np.array(lengths, np.int32), np.array(earliest),
+    )
 
 
-def _state_after(automaton: Automaton, state: int, symbol: int) -> int:
-    """The state whose longest string is that of ``state`` plus ``symbol``, split off if need be."""
-    moves, links, lengths, earliest = automaton
-    target = moves[state][symbol]
+def _state_after(growing: tuple[list, ...], state: int, letter: int) -> int:
+    """The state whose longest string is that of ``state`` plus ``letter``, split off if need be."""
+    moves, links, lengths, earliest = growing
+    target = moves[state][letter]
     if lengths[target] == lengths[state] + 1:
         return target
     clone = len(moves)
@@ -50,24 +82,68 @@ def _state_after(automaton: Automaton, state: int, symbol: int) -> int:
     lengths.append(lengths[state] + 1)
     earliest.append(earliest[target])
     links[target] = clone
-    while state != _NONE and moves[state].get(symbol) == target:
-        moves[state][symbol] = clone
+    while state != _NONE and moves[state].get(letter) == target:
+        moves[state][letter] = clone
         state = links[state]
     return clone
 
 
-def matching_statistics(automaton: Automaton, symbols: list[int], seniority: int) -> Iterator[int]:
-    """For each symbol, the length of the longest string up to it that an earlier document has."""
-    moves, links, lengths, earliest = automaton
-    state, length = _ROOT, 0
-    for symbol in symbols:
-        while True:
-            target = moves[state].get(symbol)
-            if target is not None and earliest[target] < seniority:
-                state, length = target, length + 1
-                break
-            if state == _ROOT:
-                break
-            state = links[state]
-            length = lengths[state]
-        yield length
+def side_by_side(singles: Sequence[Automata]) -> Automata:
+    """Automata from :func:`build_automaton` in one set of arrays, in the given order."""
+    roots = offsets_of([len(single.links) for single in singles])[:-1]
+    renumbered = (
+        single._replace(
+            moves=single.moves + (root << _LETTER_BITS),
+            targets=single.targets + root,
+            links=single.links + root,
+        )
+        for single, root in zip(singles, roots.tolist())
+    )
+    alphabet_offsets = offsets_of([len(single.alphabets) for single in singles])
+    joined = Automata(*map(np.concatenate, zip(*renumbered)))
+    return joined._replace(roots=roots, alphabet_offsets=alphabet_offsets)
+
+
+def matching_statistics(
+    automata: Automata, which: np.ndarray, passages: Ragged, seniority: np.ndarray
+) -> np.ndarray:
+    """For each symbol, the length of the longest string up to it that an earlier document has.
+
+    ``which`` gives each passage's automaton. All passages take their steps together: each either
+    moves on by a symbol or follows a suffix link.
+    """
+    letters, found = _letters(automata, which, passages), np.zeros(len(passages.values), np.int32)
+    at, end = passages.offsets[:-1], passages.offsets[1:]
+    state, length = automata.roots[which], np.zeros(len(which), np.int32)
+    while len(automata.moves) and (unfinished := at < end).any():
+        if not unfinished.all():
+            at, end, state, length, seniority = (
+                column[unfinished] for column in (at, end, state, length, seniority)
+            )
+        wanted = state << _LETTER_BITS | letters[at]
+        move = np.minimum(np.searchsorted(automata.moves, wanted), len(automata.moves) - 1)
+        target, link = automata.targets[move], automata.links[state]
+        fits = (automata.moves[move] == wanted) & (automata.earliest[target] < seniority)
+        found[at] = length = np.where(fits, length + 1, automata.lengths[link])
+        at = at + (fits | (link == state))
+        state = np.where(fits, target, link).astype(np.int64)
+    return found
+
+
+def matched_windows(
+    automata: Automata, which: np.ndarray, passages: Ragged, seniority: np.ndarray, width: int
+) -> np.ndarray:
+    """For each symbol, whether an earlier document has the ``width`` symbols from it on."""
+    return np.roll(matching_statistics(automata, which, passages, seniority) >= width, 1 - width)
+
+
+def _letters(automata: Automata, which: np.ndarray, passages: Ragged) -> np.ndarray:
+    letters = np.full(len(passages.values), _UNKNOWN, np.uint32)
+    for number, alphabet in enumerate(Ragged(automata.alphabets, automata.alphabet_offsets).rows()):
+        if len(alphabet):
+            own = np.flatnonzero(which == number)
+            places = ranges(passages.offsets[own], passages.offsets[own + 1]).values
+            ranks = np.searchsorted(alphabet, passages.values[places])
+            known = alphabet.take(ranks, mode="clip") == passages.values[places]
+            letters[places[known]] = ranks[known]
+    return letters

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from roadflow.llm.arrays import Ragged, from_binary
 from roadflow.llm.minimizers import Windows
-from roadflow.llm.repeats import COMMON, Index, Sizing, remove_repeats
+from roadflow.llm.repeats import Index, Sizing, remove_repeats
 from roadflow.llm.suffix_array import common_prefixes, sort_suffixes
 from roadflow.llm.words import Texts
 
@@ -31,9 +31,8 @@ def remove_repeated_bytes(
     others. Other columns pass through, except that one named ``dedup`` is replaced. Texts of any
     length are read whole, and an empty table gives no rows.
     """
-    match = partial(repeated_windows, width=width)
     windows = Windows(from_binary, np.uint8, width, gram=(width + 1) // 2)
-    index = Index(match, prematch=match, prematch_from=COMMON, batch_symbols=_SORTED_BYTES)
+    index = Index(partial(repeated_windows, width=width), _SORTED_BYTES)
     cut = partial(_kept_bytes, whole_characters=whole_characters)
     return remove_repeats(docs, windows, index, cut, sizing)
 

@@ -1,20 +1,23 @@
 """The array helpers, string indexes and sketches, each against its plain definition."""
 
 import os
+import time
+import timeit
 from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from roadflow.llm.arrays import Ragged, covered, from_binary, runs, window_hashes
+from roadflow.llm.arrays import Ragged, covered, from_binary, offsets_of, runs, window_hashes
 from roadflow.llm.evidence import common_subsequence, word_places
 from roadflow.llm.minhash import Similarity, hashed_shingles
 from roadflow.llm.minimizers import Windows, find_segments
 from roadflow.llm.packing import closest_fill
 from roadflow.llm.suffix_array import common_prefixes, sort_suffixes
-from roadflow.llm.suffix_automaton import build_automaton, matching_statistics
+from roadflow.llm.suffix_automaton import build_automaton, matching_statistics, side_by_side
 from roadflow.llm.words import LOWER_CASE, hash_words
 
 many_examples = settings(max_examples=200)
@@ -23,6 +26,10 @@ few_symbols = st.lists(st.integers(0, 2), max_size=20)
 texts = st.lists(st.none() | st.text("aAé\0 \n\v\x1c", max_size=30) | st.text("ab", min_size=30))
 
 
+def ragged(rows: list[list[int]]) -> Ragged:
+    return Ragged(np.array(sum(rows, []), np.uint64), offsets_of([len(row) for row in rows]))
+
+
 def same_grouping(left: list, right: list) -> bool:
     """Whether two lists are equal at the same pairs of places."""
     return len(set(left)) == len(set(right)) == len(set(zip(left, right, strict=True)))
@@ -91,6 +98,15 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(data, depth):
     assert common_prefixes(array, suffixes, depth).tolist() == shared
 
 
+@pytest.mark.parametrize("pattern", [b"=", b"=" * 5000 + b" ", b"ba"], ids=["one", "many", "pairs"])
+def test_runs_sort_about_as_fast_as_random_letters(pattern):
+    def seconds(data: np.ndarray) -> float:
+        return min(timeit.repeat(lambda: sort_suffixes(data, 50), timer=time.thread_time, number=1))
+
+    letters = np.random.default_rng(1).integers(97, 123, 2**17, np.uint8)
+    assert seconds(np.resize(np.frombuffer(pattern, np.uint8), len(letters))) < 3 * seconds(letters)
+
+
 @many_examples
 @given(st.lists(few_symbols, max_size=4), few_symbols, st.integers(0, 4))
 def test_matching_statistics_see_only_earlier_passages(passages, symbols, seniority):
@@ -101,8 +117,13 @@ def test_matching_statistics_see_only_earlier_passages(passages, symbols, senior
         max(end - start for start in range(end + 1) if occurs(symbols[start:end]))
         for end in range(1, len(symbols) + 1)
     ]
-    automaton = build_automaton(enumerate(passages))
-    assert list(matching_statistics(automaton, symbols, seniority)) == expected
+    automata = side_by_side([
+        build_automaton(ragged([symbols]), np.array([-1])),
+        build_automaton(ragged(passages), np.arange(len(passages))),
+    ])
+    twice = np.array([1, 0]), ragged([symbols] * 2), np.full(2, seniority)
+    against_itself = list(range(1, len(symbols) + 1))
+    assert matching_statistics(automata, *twice).tolist() == expected + against_itself
 
 
 @many_examples

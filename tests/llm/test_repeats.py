@@ -5,12 +5,16 @@ import random
 from collections import Counter
 from itertools import compress, groupby
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from roadflow.llm import queries, queries_sql
-from roadflow.llm.repeats import Sizing
+from roadflow.llm import queries, queries_sql, waves
+from roadflow.llm.arrays import from_binary
+from roadflow.llm.minimizers import Windows
+from roadflow.llm.repeats import Index, Sizing, remove_repeats
 from roadflow.llm.substring_dedup import remove_repeated_words
+from roadflow.llm.suffix_automaton import side_by_side
 from roadflow.llm.suffix_dedup import remove_repeated_bytes
 from tests.comparing import assert_rows
 from tests.llm import samples
@@ -20,6 +24,7 @@ SIZINGS = {
     "default": Sizing(),
     "every_tier": Sizing(block_bytes=8_000, max_rare=3, max_common=12),
     "all_crowded": Sizing(block_bytes=20_000, max_rare=0, max_common=0),
+    "three_hops": Sizing(5_000, max_rare=2, max_common=4, blocks_per_task=4, fan_out=3),
 }
 
 
@@ -66,10 +71,11 @@ def test_bytes_equal_brute_force(spark, sizing):
     assert_rows(result.select("doc_id", "dedup.*"), brute_force(rows, as_bytes, bytes, 30))
 
 
-@pytest.mark.parametrize("sizing, shards", [("default", 2), *((name, 0) for name in SIZINGS)])
-def test_words_equal_brute_force_with_and_without_broadcasts(spark, sizing, shards):
+@pytest.mark.parametrize("wave_words", [8_000, None])
+@pytest.mark.parametrize("sizing", SIZINGS)
+def test_words_equal_brute_force_with_and_without_broadcasts(spark, sizing, wave_words):
     rows = tangled_documents()
-    result = remove_repeated_words(documents(spark, rows), 7, shards, SIZINGS[sizing])
+    result = remove_repeated_words(documents(spark, rows), 7, wave_words, SIZINGS[sizing])
     assert_rows(result.select("doc_id", "dedup.*"), brute_force(rows, as_words, b" ".join, 7))
 
 
@@ -77,15 +83,55 @@ def test_very_long_texts_are_processed_to_their_ends(spark):
     long = prose(90_000, seed=1)
     rows = [(1, long), (2, f"{long[:300_000]} edit {long[300_000:]} end"), (3, long[-450:])]
     docs = documents(spark, rows)
-    by_words = remove_repeated_words(docs, broadcast_shards=1).select("doc_id", "dedup.*")
+    by_words = remove_repeated_words(docs).select("doc_id", "dedup.*")
+    assert_rows(by_words, brute_force(rows, as_words, b" ".join, 50))
+    by_bytes = remove_repeated_bytes(docs).select("doc_id", "dedup.*")
+    assert_rows(by_bytes, brute_force(rows, as_bytes, bytes, 50))
+
+
+def test_long_runs_of_one_symbol_are_removed_exactly(spark):
+    rows = [*enumerate(["=" * 90_000, f"a{'=' * 70_000}b{'=' * 49}", "x " * 40_000, "x " * 99])]
+    docs = documents(spark, rows)
+    by_words = remove_repeated_words(docs).select("doc_id", "dedup.*")
     assert_rows(by_words, brute_force(rows, as_words, b" ".join, 50))
     by_bytes = remove_repeated_bytes(docs).select("doc_id", "dedup.*")
     assert_rows(by_bytes, brute_force(rows, as_bytes, bytes, 50))
 
 
+def test_nothing_is_removed_unless_the_index_says_so(spark):
+    def uncut(texts, _):
+        return from_binary(texts).to_binary()
+
+    blind = Index(lambda passages, _: np.zeros(len(passages.values), bool), batch_symbols=1000)
+    windows, docs = Windows(from_binary, np.uint8, 30, 15), documents(spark, tangled_documents())
+    result = remove_repeats(docs, windows, blind, uncut, SIZINGS["every_tier"])
+    assert result.where("size(dedup.removed) > 0").isEmpty()
+
+
+def test_broadcast_automata_decide_and_grow_with_the_repeated_text(spark, monkeypatch):
+    def sizes_of_waves(n_texts: int) -> list[int]:
+        sizes.clear()
+        rows = [(n, prose(60, seed=n % n_texts)) for n in range(2 * n_texts)]
+        result = remove_repeated_words(documents(spark, rows), wave_words=3000)
+        kept = result.where("length(dedup.kept) > 0")
+        assert_rows(kept.select("doc_id"), [(n,) for n in range(n_texts)])
+        return list(sizes)
+
+    def recorded(singles):
+        sizes.append(sum(len(single.alphabets) for single in singles))
+        return side_by_side(singles)
+
+    sizes = []
+    monkeypatch.setattr(waves, "side_by_side", recorded)
+    few, many = sizes_of_waves(20), sizes_of_waves(80)
+    assert (sum(few), sum(many)) == (20 * 60, 80 * 60)
+    assert len(few) == 1 and max(many) <= 3000
+
+
 def test_one_much_repeated_row_is_spread_over_the_blocks(spark):
     rows = [(5, prose(40, seed=1))] * 300 + [(n, prose(40, seed=n % 3)) for n in range(20)]
-    result = remove_repeated_bytes(documents(spark, rows), sizing=Sizing(block_bytes=16_000))
+    a_task_per_block = Sizing(block_bytes=16_000, blocks_per_task=1)
+    result = remove_repeated_bytes(documents(spark, rows), sizing=a_task_per_block)
     found = result.selectExpr("doc_id", "dedup.*", "spark_partition_id() AS task").toArrow()
     assert_rows(found.drop_columns("task"), brute_force(rows, as_bytes, bytes, 50))
     assert max(Counter(found["task"].to_pylist()).values()) < len(rows) / 4
@@ -114,6 +160,13 @@ def test_other_columns_pass_through_and_no_rows_give_none(spark, remove):
     assert remove(documents(spark, [])).collect() == []
 
 
+def test_a_task_takes_many_blocks(spark):
+    sizing = Sizing(block_bytes=2_000, blocks_per_task=10)
+    docs = documents(spark, [(n, prose(100, seed=n)) for n in range(110)])
+    tasks = remove_repeated_bytes(docs, sizing=sizing).selectExpr("spark_partition_id()")
+    assert tasks.distinct().count() == 5
+
+
 def test_texts_are_shuffled_only_once(spark, generated_dir):
     result = queries.repeated_bytes(spark, generated_dir)
     result.collect()
