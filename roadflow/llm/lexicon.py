@@ -2,8 +2,9 @@
 
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import chain
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import ahocorasick
@@ -14,6 +15,9 @@ _HOMOGLYPHS = {
     "k": "кκ", "m": "мμ", "n": "η", "o": "оο", "p": "рρ", "s": "ѕ", "t": "тτ", "u": "υ",
     "v": "ν", "w": "ԝω", "x": "хχ", "y": "уγ",
 }
+# Greek capitals that look like another Latin letter than their small letters do.
+_CAPITAL_HOMOGLYPHS = {"h": "Η", "n": "Ν", "y": "Υ", "z": "Ζ"}
+_FINAL_SIGMA = {"ς": "σ"}
 # Digits and signs that are typed in place of letters. The digit 1 may be either i or l.
 _DIGITS = {"0": "o", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
 _SIGNS = {"@": "a", "$": "s", "!": "i"}
@@ -48,57 +52,79 @@ ENGLISH = Lexicon(
 )
 
 
+def _plain_letters(look_alikes: Mapping[str, str]) -> dict[str, str]:
+    return {twin: letter for letter, twins in look_alikes.items() for twin in twins}
+
+
 class _CharacterFolding(dict):
     """A table for ``str.translate`` that works out each character when it first meets it."""
 
     def __missing__(self, code: int) -> str | None:
-        category = unicodedata.category(chr(code))
-        invisible, in_word = category == "Cf", category[0] in "LMN"
-        self[code] = None if invisible else chr(code) if in_word else " "
+        character = chr(code)
+        category = unicodedata.category(character)
+        if character.lower() != character:
+            self[code] = character.lower().translate(self)
+        else:
+            self[code] = None if category == "Cf" else character if category[0] in "LMN" else " "
         return self[code]
 
 
 _FOLDING = _CharacterFolding(str.maketrans(
-    _DIGITS | {twin: letter for letter, twins in _HOMOGLYPHS.items() for twin in twins}
+    _DIGITS | _FINAL_SIGMA | _plain_letters(_HOMOGLYPHS) | _plain_letters(_CAPITAL_HOMOGLYPHS)
 ))
 
 
 def folded_words(text: str) -> list[str]:
     """The lower-case words of a text with look-alike letters, digits and signs undone.
 
-    Accents stay, since they tell words apart in most languages that have them. So does the digit 1,
-    which :func:`find_terms` reads both ways.
+    A capital is read by its own look, which need not be that of its small letter. Accents stay,
+    since they tell words apart in most languages that have them. So does the digit 1, which
+    :func:`find_terms` reads both ways.
     """
-    text = unicodedata.normalize("NFKC", text).lower()
+    text = unicodedata.normalize("NFKC", text)
     return _SIGN_IN_WORD.sub(lambda sign: _SIGNS[sign[0]], text).translate(_FOLDING).split()
 
 
 def build_automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
     """One Aho-Corasick automaton of terms and exceptions, for :func:`find_terms`."""
-    entries = sorted(lexicon.weights.items(), key=lambda entry: entry[1])
-    entries += [(phrase, None) for phrase in lexicon.exceptions]
-    automaton = ahocorasick.Automaton()
-    for term, weight in entries:
+    entries = defaultdict(list)
+    for term, weight in chain(lexicon.weights.items(), zip(lexicon.exceptions, repeat(None))):
         if words := folded_words(term):
             pattern = " " + " ".join(words).replace("1", "i") + ("" if term.endswith("*") else " ")
-            automaton.add_word(pattern, (len(pattern), term, weight))
+            entries[_blurred(pattern)].append((pattern, term, weight))
+    automaton = ahocorasick.Automaton()
+    for key, sharing in entries.items():
+        automaton.add_word(key, sharing)
     automaton.make_automaton()
     return automaton
 
 
 def find_terms(automaton: ahocorasick.Automaton, words: list[str]) -> list[tuple[float, str]]:
-    """Weight and term of the heaviest match that starts at each word, outside exception phrases."""
+    """Weight and term of the heaviest match that starts at each word, outside exception phrases.
+
+    Matches come in the order of the text. Of equally heavy terms, the last by code point counts.
+    Each digit 1 may stand for i or for l, whatever the others stand for.
+    """
     if not len(automaton):
         return []
     text, matches, excused_until = f" {' '.join(words)} ", [], {}
-    readings = {text.replace("1", letter) for letter in "il"}
-    for end, (length, term, weight) in chain.from_iterable(map(automaton.iter, readings)):
-        if weight is not None:
-            matches.append((end - length, end, weight, term))
-        else:
-            excused_until.update(dict.fromkeys(range(end - length, end), end))
-    heaviest = {}
-    for start, end, weight, term in matches:
-        if end > excused_until.get(start, -1):
-            heaviest[start] = max(heaviest.get(start, ()), (weight, term))
-    return list(heaviest.values())
+    for last, sharing in automaton.iter(_blurred(text)):
+        for pattern, term, weight in sharing:
+            start, end = last + 1 - len(pattern), last + 1
+            if not _reads_as(text[start:end], pattern):
+                continue
+            if weight is None:
+                excused_until.update(dict.fromkeys(range(start, end), end))
+            else:
+                matches.append((start, weight, term, end))
+    unexcused = (match for match in sorted(matches) if match[-1] > excused_until.get(match[0], 0))
+    return list({start: (weight, term) for start, weight, term, _ in unexcused}.values())
+
+
+def _blurred(text: str) -> str:
+    """The text as the automaton sees it, which does not tell i, l and 1 apart."""
+    return text.replace("l", "i").replace("1", "i")
+
+
+def _reads_as(found: str, pattern: str) -> bool:
+    return found == pattern or all(own in (wanted, "1") for own, wanted in zip(found, pattern))

@@ -1,5 +1,8 @@
 """Toxicity scores. The insults and their disguises are made up for these tests."""
 
+import random
+import re
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +31,9 @@ def labels(spark, rows):
     ("take out the trash, you trash", ["trash"]),
     ("an idiot-proof trash can", []),
     ("trash cannot", ["trash"]),
+    ("MORO\u039d! S\u0397UT UP, KILL \u03a5OURSELF", ["moron*", "shut up", "kill yourself"]),
+    ("1mbec11e, k1ll yourse1f", ["imbecil*", "kill yourself"]),
+    ("ldlot, a ioser, moro\u03bd", []),
 ])
 def test_disguises_are_undone_and_exceptions_excused(text, terms):
     assert [term for _, term in find_terms(build_automaton(ENGLISH), folded_words(text))] == terms
@@ -44,6 +50,38 @@ def test_only_the_digit_one_stands_for_both_i_and_l():
     assert find_terms(automaton, folded_words("ant1er antique")) == [(1.0, "antl*")]
 
 
+def brute_force(text: str) -> tuple[float, int, list[str]]:
+    """Score, number of words and terms, from trying every term and exception at every word."""
+    def fits(term: str, at: int) -> bool:
+        pattern = re.sub("[il]", r"[\g<0>1]", term).replace("*", r"\S*")
+        return bool(re.fullmatch(pattern, " ".join(words[at: at + len(term.split())])))
+
+    words, found = folded_words(text), []
+    excused = [
+        range(at, at + len(phrase.split()))
+        for at in range(len(words)) for phrase in ENGLISH.exceptions if fits(phrase, at)
+    ]
+    for at in range(len(words)):
+        found += sorted(
+            (weight, term) for term, weight in ENGLISH.weights.items()
+            if fits(term, at) and not any(at in ok and at + term.count(" ") in ok for ok in excused)
+        )[-1:]
+    density = sum(weight for weight, _ in found) / (len(words) + 60)
+    return 1 - 0.3 ** (density / 0.006), len(words), sorted({term for _, term in found})
+
+
+def test_scores_equal_brute_force(spark):
+    generator = random.Random(1)
+    parts = [*ENGLISH.weights, *ENGLISH.exceptions, "can", "fish", "go to", "up", "pond", "s"]
+    disguises = {"i": "1l\u0399", "l": "1i", "o": "0\u041e", "n": "N\u039d", " ": "-\n", "*": "s"}
+    texts = []
+    for _ in range(300):
+        plain = "".join(one + generator.choice(["", *"   "]) for one in generator.sample(parts, 6))
+        texts.append("".join(generator.choice(c * 5 + disguises.get(c, "")) for c in plain))
+    scored = score_toxicity(documents(spark, enumerate(texts))).select("doc_id", "toxicity.*")
+    assert_rows(scored, [(n, *brute_force(text)) for n, text in enumerate(texts)])
+
+
 def test_the_score_follows_the_weight_per_word(spark):
     rows = [
         (1, "idiot " * 3 + prose(437, seed=1)),
