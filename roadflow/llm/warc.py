@@ -52,7 +52,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     one task, which checks every record's framing and digests.
 
     A damaged record gives a row with an error and no payload, and later ones are still read.
-    Empty files and folders give no rows. A revisit has an empty payload.
+    Empty files and folders give no rows. A revisit has an empty payload. Headers and payloads of
+    any length are read whole.
     """
     files = spark.read.format("binaryFile").load(
         folder, pathGlobFilter="*.warc.gz", recursiveFileLookup=True
@@ -73,10 +74,10 @@ def write_warc(
     ``Refers-To-Page-ID``. Each task writes one ``file`` of ``n_records``, which gets its name only
     once it is complete, so a task can be run again or twice at once.
 
-    Every row gives one record; rows that tie for the largest id are all responses, and a null id is
-    smaller than any other. Null html is an empty payload, and a null or empty address is
-    ``about:blank``. Other columns are ignored. No rows give no files. Payloads of any length are
-    written whole.
+    Every row gives one record, with an id of its own. Rows that tie for the largest id are all
+    responses, and revisits refer to one of them; a null id is smaller than any other. Null html is
+    an empty payload, and a null or empty address is ``about:blank``. Other columns are ignored. No
+    rows give no files. Payloads and addresses of any length are written whole.
     """
     spark = pages.sparkSession
     if storage.list_names(spark, folder):
@@ -94,7 +95,11 @@ def write_warc(
 
 
 def _with_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """``page_id``, ``url``, ``payload`` and, for a revisit, the page that it ``refers_to``."""
+    """``page``, ``url``, ``payload`` and, for a revisit, the page that it ``refers_to``.
+
+    A page is its ``page_id`` and a ``serial`` that tells rows with the same id apart. If there are
+    such rows, all are numbered and stored first, so that a repeated task sees the same numbers.
+    """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     keyed = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
@@ -102,16 +107,22 @@ def _with_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
         payload.alias("payload"),
         F.unhex(F.sha2(payload, 256)).alias("digest"),
     )
+    if keyed.groupBy("page_id").count().where("count > 1").isEmpty():
+        keyed = keyed.withColumn("serial", F.lit(0))
+    else:
+        keyed = materialize(keyed.withColumn("serial", F.monotonically_increasing_id()))
+    keyed = keyed.withColumn("page", F.struct("page_id", "serial"))
+    response = F.expr("struct(max(page_id) AS page_id, max_by(serial, page_id) AS serial)")
     repeated = (
         keyed.where(F.length("payload") >= min_bytes)
         .groupBy("digest")
-        .agg(F.max("page_id").alias("response"), F.count("*").alias("n_pages"))
+        .agg(response.alias("response"), F.count("*").alias("n_pages"))
         .where("n_pages > 1")
         .drop("n_pages")
     )
-    refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("response")), F.col("response"))
+    refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("response.page_id")), F.col("response"))
     return lookup(keyed, corpus.broadcast_if_small(repeated), ["digest"]).select(
-        "page_id", "url", "payload", refers_to.alias("refers_to")
+        "page", "url", "payload", refers_to.alias("refers_to")
     )
 
 
@@ -142,32 +153,32 @@ def _write_file(
 def _encode_page(
     folder: str,
     date: str,
-    page_id: int | None,
+    page: dict,
     url: str | None,
     payload: bytes,
-    refers_to: int | None,
+    refers_to: dict | None,
 ) -> bytes:
     digest = labelled_digest(payload)
 
-    def record_id(page: int | None) -> str:
-        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{folder}#{page}-{digest}').urn}>"
+    def record_id(page_id: int | None, serial: int) -> str:
+        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{folder}#{page_id}-{serial}-{digest}').urn}>"
 
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": record_id(page_id),
+        "WARC-Record-ID": record_id(**page),
         "WARC-Date": date,
         "WARC-Target-URI": quote(url or "about:blank", safe=string.punctuation),
         "WARC-Payload-Digest": digest,
         "Content-Type": "application/http; msgtype=response",
-        "Page-ID": page_id,
+        "Page-ID": page["page_id"],
     }
     http_head = _HTTP_HEAD % len(payload) + BLANK_LINE
     if refers_to is None:
         return encode_record(headers, http_head + payload)
     revisit = {
         "WARC-Profile": _REVISIT_PROFILE,
-        "WARC-Refers-To": record_id(refers_to),
-        "Refers-To-Page-ID": refers_to,
+        "WARC-Refers-To": record_id(**refers_to),
+        "Refers-To-Page-ID": refers_to["page_id"],
     }
     return encode_record(headers | revisit, http_head)
 
@@ -179,7 +190,7 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES) as archive:
             for record in read_records(archive):
                 rows.append({"file": file, **record._asdict()})
-                n_bytes += len(record.payload or b"")
+                n_bytes += len(record.payload or b"") + sum(map(len, record.headers.values()))
                 if n_bytes >= _BUFFER_BYTES or len(rows) >= _RECORDS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
                     rows, n_bytes = [], 0

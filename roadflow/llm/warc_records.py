@@ -12,7 +12,7 @@ BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_WINDOW = zlib.MAX_WBITS | 16
 _READ_BYTES = 2**14
-_MAX_HEADER_BYTES = 2**24
+_VERSION_PREFIX = b"WARC/"
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
@@ -101,16 +101,16 @@ class _Members:
 
 
 def _read_head(content: Iterator[bytes]) -> tuple[dict[str, str], bytes]:
-    """The record's headers, and whatever was decompressed beyond them."""
-    seen = b""
+    """The record's headers, however long, and whatever was decompressed beyond them."""
+    seen = bytearray()
     for piece in content:
+        searched = max(len(seen) - len(BLANK_LINE) + 1, 0)
         seen += piece
-        if BLANK_LINE in seen or len(seen) > _MAX_HEADER_BYTES:
+        if not _VERSION_PREFIX.startswith(seen[: len(_VERSION_PREFIX)]):
             break
-    head, blank_line, rest = seen.partition(BLANK_LINE)
-    if not (blank_line and head.startswith(b"WARC/")):
-        raise DamagedRecord("there is no WARC header")
-    return _fields(head), rest
+        if (end := seen.find(BLANK_LINE, searched)) >= 0:
+            return _fields(seen[:end]), seen[end + len(BLANK_LINE):]
+    raise DamagedRecord("there is no WARC header")
 
 
 def _read_block(headers: Mapping[str, str], start: bytes, content: Iterator[bytes]) -> bytes:

@@ -1,11 +1,13 @@
 """Web archives: exact round trips, and records that are damaged on purpose."""
 
+import base64
 import gzip
 import hashlib
 import io
 import random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from roadflow.llm import queries, queries_sql
@@ -26,6 +28,7 @@ DAMAGED = [
     (gzip.compress(PLAIN.replace(b"Length: 4", b"Length: 9")), "does not match its Content-Length"),
     (gzip.compress(PLAIN.replace(b"Length: 4", b"Length: -4")), "no valid Content-Length"),
     (gzip.compress(b"<html>\r\n\r\n"), "no WARC header"),
+    (gzip.compress(b"WARC/1.1\r\nno: end\r\n"), "is no WARC header"),
     (b"not gzip at all", "header check"),
     (LARGE[:-8] + bytes(8), "data check"),
     (LARGE[:50_000], "cut short"),
@@ -83,11 +86,36 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path):
         (None, "http://f/", "response", None, "alone"),
     ])
     referred_to = {record.headers.get("warc-refers-to") for record in records} - {None}
-    assert referred_to <= {record.headers["warc-record-id"] for record in records}
+    types = {record.headers["warc-record-id"]: record.headers["warc-type"] for record in records}
+    assert len(types) == len(rows) and set(map(types.get, referred_to)) == {"response"}
     for path in folder.glob("*.warc.gz"):
         assert gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\n")
 
 
+def test_the_end_of_a_header_is_found_wherever_the_pieces_are_cut():
+    for length in range(16_250, 16_400):
+        plain = gzip.decompress(encode_record({"Long": "x" * length}, b"body"))
+        (record,) = read_records(io.BytesIO(gzip.compress(plain, compresslevel=0)))
+        assert (len(record.headers["long"]), record.payload) == (length, b"body")
+
+
+def test_the_query_equals_brute_force_even_for_a_huge_address(spark, tmp_path):
+    generator = random.Random(1)
+    html = generator.choices([None, "", "é", "\r\n\r\n", *samples.invented_words(30, seed=1)], k=90)
+    urls = ["http://a/" + "x" * 18 * 2**20] + [f"http://a/{n}" for n in range(1, 90)]
+    ids = generator.sample(range(-500, 500), 90)
+    table = pa.table({"page_id": ids, "url": urls, "html": html})
+    pq.write_table(table, tmp_path / "pages.parquet")
+
+    payloads, expected = {n: (text or "").encode() for n, text in zip(ids, html)}, []
+    for page_id, payload in payloads.items():
+        response = max(other for other in ids if payloads[other] == payload)
+        kind = ("response", None) if response == page_id else ("revisit", response)
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((page_id, len(payload), digest, *kind, None))
+    assert_rows(queries.archived_pages(spark, str(tmp_path)), expected)
+
+
 def test_small_payloads_are_all_responses(spark, tmp_path):
     rows = [(1, "", "ab"), (2, "", "ab"), (3, "", "aé"), (4, "", "aé")]
     write_warc(pages(spark, rows), str(tmp_path), min_revisit_bytes=3)
