@@ -4,6 +4,9 @@ An odd sketch is a bitmap in which each sample flips one bit. Samples that two d
 cancel in the XOR of their sketches, so its population count measures only their differences and is
 most precise for the most similar pairs. See Mitzenmacher, Pagh and Pham, "Efficient Estimation for
 High Similarities Using Odd Sketches" (2014).
+
+Bands need few samples, and every text gets them. To tell a similarity of 0.8 from one of 0.7 takes
+many more, so a sketch has samples of its own, and only texts that share a band are sketched.
 """
 
 import math
@@ -18,14 +21,16 @@ from xxhash import xxh3_128_digest
 from roadflow.llm.arrays import Ragged, mix, window_hashes
 from roadflow.llm.words import LOWER_CASE, Texts, hash_words, text_slices
 
-SKETCH_BITS = 512
-SIGNATURE = "n_shingles long, digest binary, bands array<long>, sketch array<long>"
+SKETCH_SAMPLES, SKETCH_BITS = 2048, 4096
+SIGNATURE = "n_shingles long, digest binary, bands array<long>"
 
 # How often a pair right at the threshold may share no band, and how many standard deviations its
 # sketches may be further apart than expected.
 _MISS_PROBABILITY, _DEVIATIONS = 1e-6, 6
 _BAND_MATCH_PROBABILITY = 0.25
 _MAX_BAND_SIZE = 16
+# Text that is sketched at a time. Its shingles stay in the processor's cache for all samples.
+_SKETCHED_BYTES = 2**17
 
 
 @dataclass(frozen=True)
@@ -55,10 +60,13 @@ class Similarity:
     @property
     def max_sketch_distance(self) -> int:
         """The most bits in which the sketches of similar texts can be expected to differ."""
-        n_samples = self.n_bands * self.band_size
-        spread = math.sqrt(n_samples * self.threshold * (1 - self.threshold))
-        flips = 2 * (n_samples * (1 - self.threshold) + _DEVIATIONS * spread)
-        return math.ceil(SKETCH_BITS / 2 * (1 - math.exp(-2 * flips / SKETCH_BITS)))
+        flips = 2 * SKETCH_SAMPLES * (1 - self.threshold)
+        # What one more flip adds to the distance, now that flips may cancel.
+        gain = math.exp(-2 * flips / SKETCH_BITS)
+        from_sampling = 2 * flips * self.threshold * gain**2
+        from_cancelling = SKETCH_BITS / 4 * (1 - gain**2) - flips * gain**2
+        spread = math.sqrt(from_sampling + from_cancelling)
+        return math.ceil(SKETCH_BITS / 2 * (1 - gain) + _DEVIATIONS * spread)
 
     def shingles(self, text: bytes) -> set[bytes]:
         words = text.lower().split()
@@ -75,17 +83,25 @@ class Similarity:
         """The :data:`SIGNATURE` of each text. Equal sets of shingles have equal digests."""
         return pa.concat_arrays([self._sign(texts[part]) for part in text_slices(texts)])
 
+    def sketches(self, texts: pa.Array) -> pa.ListArray:
+        """The odd sketch of each text, as 64-bit words."""
+        first = self.n_bands * self.band_size
+        parts = (texts[part] for part in text_slices(texts, _SKETCHED_BYTES))
+        sets = (hashed_shingles(part, self.shingle_words) for part in parts)
+        samples = (_samples(part, range(first, first + SKETCH_SAMPLES)) for part in sets)
+        return pa.concat_arrays([_as_lists(_odd_sketches(part)) for part in samples])
+
     @cached_property
     def _ratio(self) -> Fraction:
         return Fraction(str(self.threshold))
 
     def _sign(self, texts: pa.Array) -> pa.StructArray:
         sets = hashed_shingles(texts, self.shingle_words)
-        samples = _samples(sets, self.n_bands * self.band_size)
+        samples = _samples(sets, range(self.n_bands * self.band_size))
         bands = samples.reshape(len(texts), self.n_bands, self.band_size).sum(axis=2)
         digests = pa.array([xxh3_128_digest(row) for row in sets.rows()], pa.binary())
-        columns = [sets.lengths, digests, _as_lists(bands), _as_lists(_odd_sketches(samples))]
-        return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "bands", "sketch"])
+        columns = [sets.lengths, digests, _as_lists(bands)]
+        return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "bands"])
 
 
 def hashed_shingles(texts: Texts, width: int) -> Ragged:
@@ -112,12 +128,12 @@ def sketch_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return distances
 
 
-def _samples(sets: Ragged, n_samples: int) -> np.ndarray:
-    """Each set's minimum under ``n_samples`` permutations, hashed with the permutation's number."""
-    numbers = np.arange(1, n_samples + 1, dtype=np.uint64)
+def _samples(sets: Ragged, permutations: range) -> np.ndarray:
+    """Each set's minimum under some numbered permutations, hashed with the permutation's number."""
+    numbers = np.array(permutations, np.uint64) + 1
     elements, filled = sets.values.astype(np.uint32), sets.lengths > 0
     starts, permuted = sets.offsets[:-1][filled], np.empty_like(elements)
-    minima = np.zeros((len(filled), n_samples), np.uint64)
+    minima = np.zeros((len(filled), len(numbers)), np.uint64)
     minima[filled] = np.column_stack([
         np.minimum.reduceat(np.multiply(elements, odd_multiplier, out=permuted), starts)
         for odd_multiplier in mix(numbers).astype(np.uint32) | 1
@@ -126,11 +142,9 @@ def _samples(sets: Ragged, n_samples: int) -> np.ndarray:
 
 
 def _odd_sketches(samples: np.ndarray) -> np.ndarray:
-    bits = np.zeros((len(samples), SKETCH_BITS), bool)
-    rows = np.arange(len(samples))
-    for flipped in (samples % SKETCH_BITS).astype(np.intp).T:
-        bits[rows, flipped] ^= True
-    return np.packbits(bits, axis=1).view(np.uint64)
+    bits = (samples % SKETCH_BITS).view(np.int64)
+    flips = (np.bincount(row, minlength=SKETCH_BITS) for row in bits)
+    return np.array([np.packbits(counts & 1) for counts in flips]).view(np.uint64)
 
 
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:

@@ -8,7 +8,7 @@ within a bucket are never listed. Instead:
 2. Whatever this leaves unconnected to a bucket's centre is compared with the whole bucket, by
    :mod:`roadflow.llm.tiles`. Where that is much, :mod:`roadflow.llm.prefix_filter` thins it first.
 
-Either way the odd sketches decide whose texts are fetched, and the texts decide on the link.
+Either way the odd sketches decide whose texts are compared, and the texts decide on the link.
 """
 
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roadflow.llm import corpus
 from roadflow.llm.corpus import ROW_KEY
-from roadflow.llm.minhash import SIGNATURE, SKETCH_BITS, Similarity
+from roadflow.llm.minhash import SIGNATURE, Similarity
 from roadflow.llm.prefix_filter import relieve_crowded_buckets
 from roadflow.llm.tiles import links_in_tiles
 from roadflow.operators.execution import materialize_sized
@@ -67,7 +67,7 @@ def _groups(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> Data
         docs.select(corpus.doc_id(), corpus.text_hash(), sign(corpus.text()).alias("signature"))
         .select(*ROW_KEY, "signature.*")
     )
-    earliest = F.min(F.struct(corpus.seniority(), *ROW_KEY, "n_shingles", "bands", "sketch"))
+    earliest = F.min(F.struct(corpus.seniority(), *ROW_KEY, "n_shingles", "bands"))
     nodes = materialize_sized(
         signed.where("n_shingles > 0")
         .groupBy("digest")
@@ -76,14 +76,15 @@ def _groups(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> Data
     )
 
     members, candidates = _buckets(nodes)
-    texts = _texts_of(docs, candidates)
+    texts = _texts_of(docs, candidates, similarity)
     to_centres = materialize_sized(_links_to_centres(members, candidates, texts, similarity))
     # A node's star is the most central node that it has been linked to, or else the node itself.
     most_central = F.max(F.struct("other_reach", "other"))["other"].alias("star")
     stars = corpus.broadcast_if_small(to_centres.groupBy("node").agg(most_central))
     rest = _other_members(members, candidates, stars)
     rest = relieve_crowded_buckets(rest, texts, similarity, tile_shingles)
-    in_tiles = links_in_tiles(rest, nodes, texts, similarity, tile_shingles)
+    signatures = nodes.select("node", "bands").join(texts.select("node", "sketch"), "node")
+    in_tiles = links_in_tiles(rest, signatures, texts, similarity, tile_shingles)
     between_stars = _relabel(_relabel(to_centres, "node", stars), "other", stars)
     merged = linked_groups(between_stars.select("node", "other").union(in_tiles))
 
@@ -113,20 +114,22 @@ def _buckets(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     members = materialize_sized(lookup(banded, sizes, ["bucket"], "inner"))
     reach = members.groupBy("node").agg(F.sum(F.col("size") - 1).alias("reach"))
     candidates = corpus.broadcast_if_small(
-        nodes.select("node", *ROW_KEY, "n_shingles", "sketch").join(reach, "node")
+        nodes.select("node", *ROW_KEY, "n_shingles").join(reach, "node")
     )
     centre = F.max(F.struct("reach", "node"))["node"]
     centres = members.join(candidates, "node").groupBy("bucket").agg(centre.alias("centre"))
     return materialize_sized(lookup(members, centres, ["bucket"], "inner")), candidates
 
 
-def _texts_of(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``node`` and ``text`` of the candidates."""
+def _texts_of(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node``, ``text`` and odd ``sketch`` of the candidates."""
+    sketch = F.arrow_udf(lambda texts: similarity.sketches(texts), "array<long>")
     texts = docs.select(corpus.doc_id(), corpus.text_hash(), corpus.text())
     return materialize_sized(
         lookup(texts, candidates, ROW_KEY, "inner")
         .select("node", F.col("text").cast("binary"))
         .dropDuplicates(["node"])
+        .withColumn("sketch", sketch("text"))
     )
 
 
@@ -144,13 +147,11 @@ def _links_to_centres(
         return pa.array(list(map(similarity.links, *sets)), pa.bool_())
 
     pairs = members.select("node", F.col("centre").alias("other")).where("node != other").distinct()
-    distance = sum(
-        F.bit_count(F.col("sketch")[word].bitwiseXOR(F.col("other_sketch")[word]))
-        for word in range(SKETCH_BITS // 64)
-    )
-    sketched = with_both(pairs, candidates.select("node", "reach", "sketch"))
+    differing = F.zip_with("sketch", "other_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    distance = F.aggregate(differing, F.lit(0), lambda so_far, bits: so_far + bits)
+    sketched = with_both(pairs, texts.join(candidates, "node").select("node", "reach", "sketch"))
     return (
-        with_both(sketched.where(distance <= similarity.max_sketch_distance), texts)
+        with_both(sketched.where(distance <= similarity.max_sketch_distance), texts.drop("sketch"))
         .where(confirmed("text", "other_text"))
         .select("node", "other", "other_reach")
     )

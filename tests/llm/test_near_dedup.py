@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from roadflow.llm import queries
-from roadflow.llm.minhash import SKETCH_BITS, Similarity, sketch_distances
+from roadflow.llm.minhash import SKETCH_BITS, SKETCH_SAMPLES, Similarity, sketch_distances
 from roadflow.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from roadflow.llm.prefix_filter import relieve_crowded_buckets
 from tests.comparing import assert_rows
@@ -90,19 +90,45 @@ def test_exactly_the_threshold_links_and_just_below_does_not(spark):
     assert_rows(groups.where("NOT kept").select("doc_id"), [(n,) for n in range(1, 400, 4)])
 
 
+def distances(similarity: Similarity, texts: list[list[str]]) -> np.ndarray:
+    sketches = np.array(similarity.sketches(pa.array(map(" ".join, texts))).to_pylist())
+    return sketch_distances(sketches, sketches)
+
+
 @pytest.mark.parametrize("shared", [800, 900, 980])
 def test_odd_sketches_estimate_high_similarities(shared):
     similarity, estimates = Similarity(1), []
     for seed in range(30):
         words = invented_words(1000, seed)
-        signed = similarity.signatures(pa.array([" ".join(words), " ".join(words[:shared])]))
-        sketches = np.array(signed.field("sketch").to_pylist())
-        bits = int(sketch_distances(sketches, sketches)[0, 1])
+        bits = int(distances(similarity, [words, words[:shared]])[0, 1])
         assert bits <= similarity.max_sketch_distance
         flips = -SKETCH_BITS / 2 * math.log(1 - 2 * bits / SKETCH_BITS)
-        estimates.append(1 - flips / (2 * similarity.n_bands * similarity.band_size))
-    assert np.mean(estimates) == pytest.approx(shared / 1000, abs=0.012)
-    assert np.std(estimates) < 0.08 * math.sqrt(1 - shared / 1000)
+        estimates.append(1 - flips / (2 * SKETCH_SAMPLES))
+    assert np.mean(estimates) == pytest.approx(shared / 1000, abs=0.005)
+    assert np.std(estimates) < 0.035 * math.sqrt(1 - shared / 1000)
+
+
+def templated_pages(n: int) -> list[list[str]]:
+    """Texts of 800 words in which every fifth is one of two. Any two are about 0.67 similar."""
+    generator, template = random.Random(4), invented_words(800, seed=4)
+    return [
+        [word + generator.choice("xy") * (at % 5 == 2) for at, word in enumerate(template)]
+        for _ in range(n)
+    ]
+
+
+def test_few_pairs_of_templated_pages_reach_the_exact_check():
+    similarity = Similarity(2)
+    apart = distances(similarity, templated_pages(300))[np.triu_indices(300, 1)]
+    assert np.mean(apart <= similarity.max_sketch_distance) < 0.01
+
+
+def test_no_link_among_templated_pages_is_lost(spark):
+    pages = templated_pages(150)
+    pages += [edited(page, 35 + n, seed=n) for n, page in enumerate(pages[:20])]
+    rows = list(enumerate(map(" ".join, pages)))
+    groups = near_duplicate_groups(documents(spark, rows), Similarity(2))
+    assert_rows(groups.drop("text_hash"), brute_force(rows, 2))
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
