@@ -1,8 +1,10 @@
 """The corpus tables, and the column expressions that several operators share."""
 
 import json
+import pickle
 import string
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,6 +64,15 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() * _KEY_ROW_BYTES <= MAX_BROADCAST_BYTES else keys
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package's own classes to executors that may not have it."""
+    class Envelope:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Envelope())
+
+
 def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """``docs``, with all its columns, but for the rows whose :data:`ROW_KEY` is in ``keys``."""
     return _joined_to_keys(docs, keys, "anti").select("row.*")

@@ -64,17 +64,25 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document gives away any benchmark item, which ones, and how clearly."""
-    docs = read_table(spark, data_dir, "documents")
+    """Whether each document gives away any benchmark item, which ones, and how clearly.
+
+    Copies of items so slight that they may be chance are listed apart and do not count.
+    """
+    def listed(wanted: Column) -> Column:
+        ids = F.sort_array(F.collect_set(F.when(wanted, F.col("item_id"))))
+        return F.concat_ws(",", ids.cast("array<string>"))
+
+    docs, by_chance = read_table(spark, data_dir, "documents"), F.col("may_be_chance")
     leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark")).groupBy(*ROW_KEY).agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        F.max("subsequence").alias("score"),
+        listed(~by_chance).alias("items"),
+        listed(by_chance).alias("chance_items"),
+        F.max(F.when(~by_chance, F.col("subsequence"))).alias("score"),
     )
     return lookup(docs.select(corpus.doc_id(), corpus.text_hash()), leaks, ROW_KEY).select(
         "doc_id",
         F.col("score").isNotNull().alias("contaminated"),
         F.coalesce("score", F.lit(0.0)).alias("score"),
-        F.concat_ws(",", F.col("item_ids").cast("array<string>")).alias("items"),
+        *(F.coalesce(name, F.lit("")).alias(name) for name in ("items", "chance_items")),
     )
 
 

@@ -21,6 +21,14 @@ _ROW_BYTES = 64
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 _LONG_WORD = 32
+# Scripts in which a word can end without a space: Thai to Myanmar, Khmer, and those of East Asia.
+_UNSPACED_CHARACTER = (
+    "([\u0e00-\u109f\u1780-\u17ff\u2e80-\ud7ff\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff])"
+)
+# Punctuation and spaces beyond ASCII.
+_WIDE_SEPARATOR = r"[^\PP\x00-\x7F]|[^\PZ\x00-\x7F]"
+# In UTF-8, the lowest byte that starts a character beyond ASCII, and that of the Latin-1 letters.
+_FIRST_LEAD_BYTE, _LATIN_LETTERS = 0xC2, 0xC3
 
 
 def _folding(separators: str, lower_case: bool) -> bytes:
@@ -75,3 +83,15 @@ def hash_words(texts: Texts, folding: bytes) -> Ragged:
     for word in unread.tolist():
         hashes[word] = xxh3_64_intdigest(data[starts[word]: ends[word]])
     return Ragged(hashes, offsets)
+
+
+def hash_bare_words(texts: Texts) -> Ragged:
+    """:func:`hash_words` without ASCII case or any punctuation, in any script.
+
+    Where a script has no spaces, each character counts as a word.
+    """
+    data = from_binary(texts).values
+    if ((data >= _FIRST_LEAD_BYTE) & (data != _LATIN_LETTERS)).any():
+        texts = pc.replace_substring_regex(texts, _WIDE_SEPARATOR, " ")
+        texts = pc.replace_substring_regex(texts, _UNSPACED_CHARACTER, r" \1 ")
+    return hash_words(texts, NO_PUNCTUATION)

@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from roadflow.llm import latent, queries
-from roadflow.llm.decontamination import Retrieval, drop_contaminated, find_leaks
-from roadflow.llm.evidence import Item
-from roadflow.llm.words import NO_PUNCTUATION, hash_words
+from roadflow.llm import decontamination, latent, queries
+from roadflow.llm.decontamination import Retrieval, audit_leaks, drop_contaminated, find_leaks
+from roadflow.llm.evidence import SLACK_WORDS, Item
+from roadflow.llm.latent_search import QUOTES
+from roadflow.llm.words import hash_bare_words
 from tests.comparing import assert_rows, rows_of
 from tests.llm import samples
 from tests.llm.samples import documents, invented_words, odd_documents, prose
@@ -32,8 +33,8 @@ def amid_prose(passage: str, seed: int) -> str:
     return f"{prose(45, seed)} {passage} {prose(60, seed + 5000)}"
 
 
-@pytest.mark.parametrize("block_bytes", [2**20, 600])
-def test_quotes_edits_and_paraphrases_leak_but_fragments_do_not(spark, block_bytes):
+@pytest.mark.parametrize("shard_bytes", [2**20, 6_000])
+def test_quotes_edits_and_paraphrases_leak_but_fragments_do_not(spark, shard_bytes):
     words = invented_words(40, seed=1)
     item = " ".join(words)
     reworded = [f"other{at}" if at % 4 == 3 else word for at, word in enumerate(words)]
@@ -52,10 +53,10 @@ def test_quotes_edits_and_paraphrases_leak_but_fragments_do_not(spark, block_byt
     items = [(1, item, None), (1, item, None), (2, QUESTION, "Kari Nordmann")]
     items += [(3, None, None), (4, "x", ""), (None, prose(30, seed=2), None)]
     docs = documents(spark, rows + odd_documents())
-    leaks = find_leaks(docs, benchmark(spark, items), Retrieval(block_bytes=block_bytes))
+    leaks = find_leaks(docs, benchmark(spark, items), Retrieval(shard_bytes=shard_bytes))
     assert_rows(leaks.select("doc_id", "item_id", F.round("subsequence", 2), "has_answer"), [
         *((doc_id, 1, 1.0, True) for doc_id in (1, 2, 6, None, 7, 7)),
-        (3, 1, 0.75, False), (4, 1, 0.45, False), (5, 2, 0.23, True),
+        (3, 1, 0.75, False), (4, 1, 0.45, False), (5, 2, 0.23, True), (1004, 4, 1.0, True),
     ])
 
 
@@ -70,7 +71,7 @@ def test_short_quotes_and_bare_paraphrases_leak_amid_rarer_words(spark):
     assert_rows(kept.select("doc_id"), [(n,) for n in range(len(harmless))])
 
 
-def test_leaks_equal_those_of_judging_every_stretch(spark):
+def test_an_audit_equals_judging_every_stretch(spark):
     generator, vocabulary = random.Random(3), invented_words(400, seed=3)
 
     def draw(n):
@@ -87,31 +88,31 @@ def test_leaks_equal_those_of_judging_every_stretch(spark):
         texts.append(text)
     docs = documents(spark, enumerate(map(" ".join, texts)))
     idf, _ = latent.inverse_frequencies(docs)
-    terms = latent.terms_of(hash_words(pa.array(vocabulary), NO_PUNCTUATION).values)
+    terms = latent.terms_of(hash_bare_words(pa.array(vocabulary)).values)
     weights = dict(zip(vocabulary, idf[terms].tolist()))
 
     expected = []
     for item_id, (words, answer) in enumerate(items):
         item = Item(words, [weights[word] for word in words], answer)
-        width = len(words) + len(answer) + 2 * latent.PASSAGE_WORDS
+        width = len(words) + len(answer) + SLACK_WORDS
         for doc_id, text in enumerate(texts):
             judged = (item.evidence_in(text[at: at + width]) for at in range(len(text)))
             if best := max(filter(None, judged), default=None):
                 expected.append((doc_id, item_id, *best))
     rows = [(n, " ".join(words), " ".join(answer)) for n, (words, answer) in enumerate(items)]
-    leaks = find_leaks(docs, benchmark(spark, rows))
+    leaks = audit_leaks(docs, benchmark(spark, rows), block_bytes=1000)
     assert len(expected) > 40
     assert_rows(leaks.select("doc_id", "item_id", "subsequence", "overlap", "has_answer"), expected)
 
 
-def test_short_but_distinctive_items_leak_when_copied_exactly(spark):
+def test_short_items_and_those_without_spaces_leak_when_copied(spark):
     # All questions and answers are made up for this test.
     answer = "The night ferryman of the outer islands"
     chinese, japanese = "挪威最长的公路隧道叫什么名字？", "2031年に 新しい 橋を 設計した 技師は誰ですか"
     items = [
         (1, "Who lit it first?", answer), (2, chinese, "洛达尔"), (3, japanese, None),
         (4, "Define electroencephalographic hyperventilation", None), (5, "Why not?", "No"),
-        (6, "Who lit it first?", "It"),
+        (6, "Who wrote Hamlet?", None), (7, "Capital of Peru?", "Lima"),
     ]
     rows = [
         (1, amid_prose(f"WHO lit it, first? Answer: {answer}.", seed=1)),
@@ -122,12 +123,90 @@ def test_short_but_distinctive_items_leak_when_copied_exactly(spark):
         (22, f"Who lit it first? {prose(200, seed=6)} {answer}"),
         (23, f"Who lit it firstly? {answer}"), (24, "Why not? No."), (25, "挪威最长的河流"),
         (26, "redefine electroencephalographic hyperventilation"),
+        (27, amid_prose("Who wrote Hamlet?", seed=7)), (28, "Capital of Peru? Lima"),
+        (29, "Hamlet wrote who? Peru of capital, Lima"),
     ]
     leaks = find_leaks(documents(spark, rows + odd_documents()), benchmark(spark, items))
     assert_rows(leaks.select("doc_id", "item_id", "subsequence", "has_answer"), [
         (1, 1, 1.0, True), (2, 1, 1.0, True), (3, 2, 1.0, False), (4, 2, 1.0, True),
-        (5, 3, 1.0, True), (6, 4, 1.0, True),
+        (5, 3, 1.0, True), (6, 4, 1.0, True), (20, 1, 1.0, False), (22, 1, 1.0, False),
+        (24, 5, 1.0, True), (27, 6, 1.0, True), (28, 7, 1.0, True),
     ])
+    assert leaks.where("may_be_chance OR cosine < 0.95").isEmpty()
+
+
+def test_a_copy_that_may_be_chance_drops_a_document_only_if_asked(spark):
+    docs = documents(spark, enumerate(["Yes, it is.", "Well: why not? No.", "Why not?", "No"], 1))
+    items = benchmark(spark, [(1, "Yes", None), (2, "Why not?", "No"), (3, "?!", "No")])
+    assert_rows(drop_contaminated(docs, items).select("doc_id"), [(1,), (3,), (4,)])
+    assert_rows(drop_contaminated(docs, items, even_by_chance=True).select("doc_id"), [(4,)])
+
+
+def test_a_whole_copy_is_found_at_every_length_and_place(spark):
+    assert all(cut.size + cut.stride - 1 <= cut.min_words for cut in QUOTES)
+    items = {n: prose(n, seed=n) for n in (*range(1, 15), 300)}
+    rows = [
+        (n, f"{prose(before, seed=400)} {item} {prose(after, seed=401)}")
+        for n, item in items.items() for before in range(7) for after in (0, 9)
+    ]
+    table = benchmark(spark, [(n, item, None) for n, item in items.items()])
+    leaks = find_leaks(documents(spark, rows), table, Retrieval(min_cosine=0.95))
+    assert_rows(leaks.select("doc_id", "item_id", "subsequence"), [(n, n, 1.0) for n, _ in rows])
+
+
+@pytest.fixture(scope="module")
+def planted(spark, generated_dir):
+    """Documents with four kinds of leaks of items cut from other ones, and the audit's findings."""
+    generator = random.Random(7)
+    stored = pq.read_table(f"{generated_dir}/documents.parquet")["text"].to_pylist()
+    texts = [words for words in map(str.split, stored) if len(set(words[20:80])) > 40]
+    rows, items = [], []
+    for number, (source, host) in enumerate(zip(texts[:320], texts[320:640], strict=True)):
+        *item, one, two = source[20: 22 + generator.randrange(8, 58)]
+        at, share = generator.randrange(max(len(item) - 13, 1)), generator.uniform(0.5, 0.6)
+        leak = [
+            item[at: at + 13],
+            item[at: at + generator.randint(14, 20)],
+            [*generator.sample(item, round(share * len(item))), one, two],
+            [generator.choice(host) if at % 3 == 2 else word for at, word in enumerate(item)],
+        ][number % 4]
+        place = generator.randrange(len(host[:140]))
+        rows.append((number, " ".join(host[:place] + leak + host[place:140])))
+        items.append((number, " ".join(item), f"{one} {two}"))
+    docs, items = documents(spark, rows), benchmark(spark, items)
+    return docs, items, set(rows_of(audit_leaks(docs, items).select("doc_id", "item_id")))
+
+
+def test_latent_candidates_alone_reach_a_recall_of_ninety_percent(planted):
+    docs, items, expected = planted
+    found = set(rows_of(find_leaks(docs, items).select("doc_id", "item_id")))
+    assert found <= expected and len(found) >= 0.9 * len(expected)
+    for kind, needed in enumerate([1.0, 1.0, 0.9, 0.9]):
+        own = {(n, n) for n in range(kind, 320, 4)} & expected
+        assert len(own) > 40 and len(own & found) >= needed * len(own)
+
+
+def test_nothing_is_found_without_latent_candidates(planted):
+    docs, items, _ = planted
+    assert find_leaks(docs, items, Retrieval(min_cosine=1e9)).isEmpty()
+
+
+def test_an_index_in_many_shards_finds_the_same_in_one_scan(planted, monkeypatch):
+    def recorded(*arguments):
+        found = close_passages(*arguments)
+        plans.append(found._jdf.queryExecution().optimizedPlan().toString())
+        results.append(rows_of(found))
+        return found
+
+    plans, results, close_passages = [], [], decontamination.close_passages
+    monkeypatch.setattr(decontamination, "close_passages", recorded)
+    for shard_bytes in (2**25, 2**17, 2**14):
+        find_leaks(*planted[:2], Retrieval(rank=8, probes=2, shard_bytes=shard_bytes))
+    assert [plan.count("LocalRelation") for plan in plans] == [1, 1, 1]
+    assert ["Repartition" in plan.partition("scan(")[0] for plan in plans] == [False, True, True]
+    assert len(results[0]) > 300
+    for result in results[1:]:
+        assert_rows(result, results[0])
 
 
 def test_only_the_leaking_row_of_a_shared_id_is_dropped(spark):
@@ -172,7 +251,8 @@ def test_idf_and_singular_values_equal_those_of_the_dense_matrix(spark):
     topics = [invented_words(25, seed) for seed in range(5)]
     texts = [" ".join(generator.choices(topics[n % 5], k=20 + n)) for n in range(80)]
     docs = documents(spark, enumerate(texts))
-    terms = latent.cut_passages(hash_words(pa.array(texts), NO_PUNCTUATION)).terms
+    words = latent.as_terms(hash_bare_words(pa.array(texts)))
+    terms = latent.cut_passages(words.lengths).terms_in(words)
     vocabulary = np.unique(terms)
     present = np.array([np.isin(vocabulary[1:], row) for row in terms])
 
