@@ -15,6 +15,8 @@ from roadflow.llm.minhash import Similarity
 from roadflow.llm.near_dedup import near_duplicate_groups
 from roadflow.llm.substring_dedup import remove_repeated_words
 from roadflow.llm.suffix_dedup import remove_repeated_bytes
+from roadflow.llm.url_examples import RULES, starter_examples
+from roadflow.llm.urls import judge_urls, train_url_model
 from roadflow.operators.joins import lookup
 from roadflow.sources import storage
 
@@ -98,6 +100,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(
+    spark: SparkSession, data_dir: str, labelled: DataFrame | None = None
+) -> DataFrame:
+    """Each page's host and path, the rule that fits them, and the verdict.
+
+    The classifier learns from ``url`` and ``blocked`` in ``labelled``, or else from made-up ones.
+    """
+    model = train_url_model(starter_examples(spark) if labelled is None else labelled)
+    return judge_urls(read_table(spark, data_dir, "pages"), model, RULES)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that share 80 percent of their word pairs."""
     docs = read_table(spark, data_dir, "documents")

@@ -94,6 +94,24 @@ QUALITY_VERDICTS_COLUMNS = rf"""
     FROM split LEFT JOIN covered USING (row)
 """
 
+URL_VERDICTS_COLUMNS = f"""
+    WITH parts AS (
+        SELECT row_number() OVER () AS row, page_id,
+            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                '{ascii_uppercase}', '{ascii_lowercase}') AS host,
+            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+        FROM pages
+    ),
+    rules(rule_verdict, domain, prefix) AS (VALUES
+        ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+        ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
+    )
+    SELECT page_id, host, path, domain || prefix AS rule, rule_verdict
+    FROM parts LEFT JOIN rules
+        ON (host = domain OR ends_with(host, '.' || domain)) AND starts_with(path, prefix)
+    QUALIFY row_number() OVER (PARTITION BY row ORDER BY length(rule) DESC) = 1
+"""
+
 ARCHIVED_PAGES = """
     WITH records AS (
         SELECT page_id, coalesce(html, '') AS payload, unhex(sha1(payload))::BIT::VARCHAR AS bits,

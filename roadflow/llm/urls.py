@@ -1,12 +1,14 @@
 """Allowing or blocking pages by their address: explicit rules first, then a learned classifier.
 
-The classifier is a logistic regression on hashed character n-grams of host and path. Features,
-gradients and scores are all Spark SQL expressions.
+The classifier is a logistic regression on hashed character n-grams of host and path. Features and
+scores are Spark SQL expressions, and MLlib fits the weights, so no step leaves the JVM.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,8 @@ ALLOW, BLOCK = "allow", "block"
 GRAM_LENGTHS = (3, 4, 5)
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_BIAS = -1
-# Feature vectors have unit length, which keeps descent stable at this step size.
-_STEP, _MOMENTUM, _L2 = 4.0, 0.9, 1e-4
+_L2 = 1e-5
+_TRAINING_TASKS = 4
 
 
 class Rule(NamedTuple):
@@ -79,41 +80,31 @@ def judge_urls(
 def train_url_model(
     labelled: DataFrame, n_features: int = 2**15, max_examples: int = 20_000, steps: int = 30
 ) -> UrlModel:
-    """Fit the classifier to ``url`` and ``blocked`` by gradient descent with momentum.
+    """Fit the classifier to ``url`` and ``blocked``, in at most ``steps`` of L-BFGS.
 
     It learns from at most ``max_examples`` rows, picked by hash. Rows with a null are ignored and
-    repeated rows count once. Without any rows, every address gets the probability 0.5.
+    repeated rows count once. With one label only, every address gets that label; without any rows,
+    the probability 0.5.
     """
     examples = materialize(
-        labelled.select("url", F.col("blocked").cast("int").alias("blocked"))
+        labelled.select("url", F.col("blocked").cast("int").alias("label"))
         .dropna()
         .distinct()
-        .orderBy(F.xxhash64("url"), "url", "blocked")
+        .orderBy(F.xxhash64("url"), "url", "label")
         .limit(max_examples)
-        .select("blocked", *_host_and_path())
-        .select("blocked", _features(n_features).alias("features"))
-    ).coalesce(1)
-    n_examples = examples.count()
-    # The bias is the last parameter, which is where the index _BIAS points.
-    parameters, velocity = [0.0] * (n_features + 1), [0.0] * (n_features + 1)
-    for _ in range(steps if n_examples else 0):
-        for feature, slope in _gradient(examples, UrlModel(parameters[_BIAS], parameters[:_BIAS])):
-            gradient = slope / n_examples + _L2 * parameters[feature]
-            velocity[feature] = _MOMENTUM * velocity[feature] - _STEP * gradient
-            parameters[feature] += velocity[feature]
-    return UrlModel(parameters[_BIAS], parameters[:_BIAS])
-
-
-def _gradient(examples: DataFrame, model: UrlModel) -> list[tuple[int, float]]:
-    """The slope of the summed log loss for the bias and for each feature that occurs."""
-    value = F.when(F.col("feature") == _BIAS, 1.0).otherwise(F.col("value"))
-    return (
-        examples.withColumns({"error": _probability(model) - F.col("blocked"), "value": _value()})
-        .select("error", "value", F.explode(F.array_append("features", _BIAS)).alias("feature"))
-        .groupBy("feature")
-        .agg(F.sum(F.col("error") * value))
-        .collect()
+        .repartition(_TRAINING_TASKS, "url")
+        .select("label", *_host_and_path())
+        .select("label", _grams().alias("grams"))
+    )
+    if examples.isEmpty():
+        return UrlModel(0.0, [0.0] * n_features)
+    present = HashingTF(numFeatures=n_features, binary=True, inputCol="grams", outputCol="present")
+    unit = Normalizer(inputCol="present", outputCol="features")
+    regression = LogisticRegression(
+        maxIter=steps, regParam=_L2, standardization=False, family="binomial"
     )
+    fitted = regression.fit(unit.transform(present.transform(examples)))
+    return UrlModel(fitted.intercept, fitted.coefficients.toArray().tolist())
 
 
 def _host_and_path() -> tuple[Column, Column]:
@@ -122,21 +113,25 @@ def _host_and_path() -> tuple[Column, Column]:
     return corpus.lower_ascii(host).alias("host"), path.alias("path")
 
 
-def _features(n_features: int) -> Column:
-    """The distinct hashed n-grams of ``host`` and ``path``, which share one feature space."""
-    address = F.concat(F.col("host"), corpus.lower_ascii(F.col("path")))
-    # A lookahead yields overlapping n-grams in one pass, however long the address is.
-    grams = [F.regexp_extract_all(address, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in GRAM_LENGTHS]
-    hashed = F.transform(F.concat(*grams), lambda gram: F.pmod(F.hash(gram), F.lit(n_features)))
-    return F.array_distinct(hashed)
+def _grams() -> Column:
+    """A number for each n-gram of ``host`` and of ``path``, which differs between the two."""
+    def of(part: str) -> Column:
+        text = corpus.lower_ascii(F.col(part))
+        # A lookahead yields overlapping n-grams in one pass, however long the address is.
+        grams = [F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in GRAM_LENGTHS]
+        return F.transform(F.concat(*grams), lambda gram: F.hash(F.concat(F.lit(part), gram)))
 
+    return F.concat(of("host"), of("path"))
 
-def _value() -> Column:
-    """The value of each of a row's ``features`` that gives their vector unit length."""
-    return 1 / F.sqrt(F.greatest(F.size("features"), F.lit(1)))
+
+def _features(n_features: int) -> Column:
+    """The distinct features that ``HashingTF`` gives the grams. It hashes numbers as SQL does."""
+    return F.array_distinct(F.transform(_grams(), lambda gram: F.pmod(F.hash(gram), n_features)))
 
 
 def _probability(model: UrlModel) -> Column:
+    """That of blocking, for ``features`` taken as a vector of unit length."""
     weights = corpus.constant(list(model.weights), "array<double>")
     total = F.aggregate("features", F.lit(0.0), lambda so_far, feature: so_far + weights[feature])
-    return 1 / (1 + F.exp(-(model.bias + total * _value())))
+    length = F.sqrt(F.greatest(F.size("features"), F.lit(1)))
+    return 1 / (1 + F.exp(-(model.bias + total / length)))

@@ -1,8 +1,14 @@
 """URL rules and the URL classifier. All addresses are made up."""
 
+import math
+import re
+
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from roadflow.llm import queries, queries_sql
+from roadflow.llm.url_examples import RULES, starter_examples
 from roadflow.llm.urls import ALLOW, BLOCK, Rule, UrlModel, judge_urls, train_url_model
 from tests.comparing import assert_rows, rows_of
 from tests.llm import samples
@@ -71,3 +77,79 @@ def test_without_examples_everything_is_allowed(spark, urls):
     model = train_url_model(labelled(spark, []), n_features=16)
     judged = judge_urls(pages(spark, urls), model).select("verdict", "block_probability")
     assert_rows(judged, [(ALLOW, 0.5)] * len(urls))
+
+
+@pytest.mark.parametrize("blocked", [False, True])
+def test_with_one_label_every_address_gets_it(spark, blocked):
+    model = train_url_model(labelled(spark, [("http://a.org/", blocked)]), n_features=16)
+    judged = judge_urls(pages(spark, ["http://b.com/c", None]), model).select("verdict")
+    assert_rows(judged, [(BLOCK if blocked else ALLOW,)] * 2)
+
+
+def spark_hash(data: bytes) -> int:
+    """MurmurHash3 with 32 bits as Spark has it, which mixes in each odd byte like a whole word."""
+    def rotated(value: int, bits: int) -> int:
+        return (value % 2**32 << bits | value % 2**32 >> 32 - bits) % 2**32
+
+    whole, state = len(data) // 4 * 4, 42
+    blocks = [data[at: at + 4] for at in range(0, whole, 4)] + [bytes([b]) for b in data[whole:]]
+    for block in blocks:
+        word = rotated(int.from_bytes(block, "little", signed=True) * 0xCC9E2D51, 15) * 0x1B873593
+        state = (rotated(state ^ word, 13) * 5 + 0xE6546B64) % 2**32
+    state ^= len(data)
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        state = (state ^ state >> shift) * factor % 2**32
+    return state
+
+
+def brute_force(url: str | None, model: UrlModel) -> tuple:
+    host, slash, path = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")
+    host, path = host.encode().lower().decode(), slash + path
+    grams = {
+        part + text[at: at + n]
+        for part, text in (("host", host), ("path", path.encode().lower().decode()))
+        for n in (3, 4, 5) for at in range(len(text) - n + 1)
+    }
+    hashes = (spark_hash(spark_hash(gram.encode()).to_bytes(4, "little")) for gram in grams)
+    features = {value % len(model.weights) for value in hashes}
+    margin = model.bias + sum(model.weights[n] for n in features) / math.sqrt(len(features) or 1)
+    fitting = [r for r in RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+    rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+    verdict = rule.verdict if rule else BLOCK if margin > 0 else ALLOW
+    return host, path, rule and rule.host + rule.path, verdict, 1 / (1 + math.exp(-margin))
+
+
+@pytest.fixture(scope="module")
+def model_and_held_out(spark):
+    held_out = F.crc32("url") % 3 == 1
+    examples = starter_examples(spark)
+    return train_url_model(examples.where(~held_out)), rows_of(examples.where(held_out))
+
+
+def test_verdicts_equal_brute_force(spark, model_and_held_out):
+    model, held_out = model_and_held_out
+    urls = [url for url, _ in held_out] + [None, "", "x://É.Example.NET/en/É?a#b", "http://net"]
+    expected = [(number, *brute_force(url, model)) for number, url in enumerate(urls)]
+    assert_rows(judge_urls(pages(spark, urls), model, RULES), expected)
+
+
+def test_held_out_addresses_need_both_host_and_path(model_and_held_out):
+    model, held_out = model_and_held_out
+
+    def accuracy(seen: str) -> float:
+        shown = ((re.sub("//([^/]*)(.*)", seen, url), blocked) for url, blocked in held_out)
+        return sum((brute_force(url, model)[-1] > 0.5) == bad for url, bad in shown) / len(held_out)
+
+    assert accuracy(r"//\1\2") > 0.97
+    assert max(accuracy(r"//\1/1"), accuracy(r"//example.com\2")) < 0.87
+
+
+@pytest.mark.parametrize("dataset", ["generated_dir", "odd_corpus_dir"])
+def test_the_query_follows_its_rules_and_blocks_gambling_hosts(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    verdicts = queries.url_verdicts(spark, data_dir)
+    by_rule = verdicts.selectExpr("*", "nvl2(rule, verdict, NULL) AS rule_verdict")
+    samples.assert_columns_match_sql(by_rule, queries_sql.URL_VERDICTS_COLUMNS, data_dir)
+    for host, verdict in verdicts.where("rule IS NULL").select("host", "verdict").collect():
+        if "casino" in host or "-" not in host:
+            assert verdict == (BLOCK if "casino" in host else ALLOW)
