@@ -48,7 +48,11 @@ def _with_small_batches(stage: Stage) -> Stage:
 
 @_with_small_batches
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that score 0.7 or more. Null and empty texts stay, as do repeated rows."""
+    """Drop documents that score 0.7 or more, over their whole text however long it is.
+
+    Null and empty texts stay. Every row is judged by its own text, whatever its id and even if it
+    is repeated.
+    """
     return drop_toxic(docs, trained_lexicon(docs, sf_dir))
 
 
@@ -56,7 +60,8 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the earliest row of each group of texts that share 80 percent of their 5-word shingles.
 
-    A null or empty text is a group of its own, and of repeated rows one stays.
+    Texts of any length are compared whole. A null or empty text is a group of its own. Of repeated
+    rows one stays, as does one of similar rows that tie for the smallest id. A null id comes last.
     """
     return drop_near_duplicates(docs)
 
@@ -66,7 +71,9 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Cut out every string of 50 bytes that an earlier document has, and count ``n_chars`` anew.
 
     No character is cut in half. A document that loses all of its text goes. One that loses nothing
-    stays exactly as it is, also if its text is null or empty.
+    stays exactly as it is, also if its text is null or empty. Texts of any length are searched
+    whole. Repeated rows, and others with the same id, take nothing from each other, and a null id
+    comes last.
     """
     others = F.struct("*").dropFields("text").alias("row")
     wrapped = docs.select("doc_id", "text", others, F.col("text").isNull().alias("was_null"))
@@ -85,13 +92,21 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 @_with_small_batches
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that gives away a benchmark item. Null and empty texts stay."""
+    """Drop every row that gives away a benchmark item, anywhere in a text of any length.
+
+    Null and empty texts stay, and so does a row whose copy of an item is so slight that it may be
+    chance. Every row is judged by its own text, whatever its id and even if it is repeated.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 @_with_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of every row, with their token ids, in sequences of 1,024. Null text is empty."""
+    """The pieces of every row, with their token ids, in sequences of 1,024.
+
+    A null or empty text is one end token, and a very long one fills as many sequences as it needs.
+    Repeated rows and those with equal or null ids are each packed.
+    """
     return pack_documents(docs, tokenizer_file())
 
 

@@ -88,14 +88,20 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
     """``sequence_id``, ``n_tokens`` and padded ``ids`` from stored :func:`pack_documents` rows.
 
-    A sequence is padded to ``capacity`` unless its length is a power of two.
+    A sequence is padded to ``capacity`` unless its length is a power of two. No group exceeds one
+    sequence, however long a document is. A piece that is listed twice counts once, and one with a
+    null in ``sequence_id``, ``offset`` or ``ids`` is ignored, as are all other columns. An empty
+    table gives no rows.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
+    in_order = F.sort_array(F.collect_set(F.struct("offset", "ids")))["ids"]
     joined = F.aggregate(in_order, F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padded = F.rpad("ids", capacity * _ID_BYTES, F.lit(pad_id.to_bytes(_ID_BYTES, "little")))
     return (
-        pieces.groupBy("sequence_id")
-        .agg(F.sum("length").alias("n_tokens"), joined.alias("ids"))
+        pieces.select("sequence_id", "offset", "ids")
+        .dropna()
+        .groupBy("sequence_id")
+        .agg(joined.alias("ids"))
+        .selectExpr("sequence_id", f"length(ids) DIV {_ID_BYTES} AS n_tokens", "ids")
         .withColumn("ids", F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded))
     )
 

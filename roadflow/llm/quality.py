@@ -117,7 +117,8 @@ def beta_prior(
     """The beta distribution of hosts' true rates, by the method of moments.
 
     Observed rates also vary by chance, the more so the smaller the hosts. That part, given by the
-    mean of 1 / documents, is taken out of the ``variance`` first.
+    mean of 1 / documents, is taken out of the ``variance`` first. The prior counts as at least one
+    document and, even if hosts do not differ at all, as at most a thousand.
     """
     mean, strength = mean or 0.0, _MAX_STRENGTH
     if 0 < mean < 1 and inverse_size < 1:

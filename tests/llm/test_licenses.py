@@ -1,10 +1,14 @@
-"""Licence scans: hand-made notices, and the base phrases against their SQL."""
+"""Licence scans: hand-made notices, brute force, and the base phrases against their SQL."""
+
+import math
+import random
+import re
 
 import pytest
 
 from roadflow.llm import queries, queries_sql
 from roadflow.llm.license_templates import NOTICES, PHRASES, Template
-from roadflow.llm.licenses import scan_licenses
+from roadflow.llm.licenses import SLACK, scan_licenses
 from tests.comparing import assert_rows
 from tests.llm import samples
 from tests.llm.samples import documents, odd_documents, prose
@@ -47,6 +51,45 @@ def test_every_place_of_a_phrase_is_found(spark):
     assert found(spark, ["no no no"], [Template("x", "no no")]) == [[("x", 0), ("x", 1)]]
 
 
+def brute_force(texts: list[str]) -> list[tuple]:
+    """Text, template, start and score of each match, from trying every template at every word."""
+    def words_of(text: str) -> list[str]:
+        return re.findall("[a-z0-9]+", text.lower())
+
+    def places(phrase: list[str], words: list[str]) -> list[int]:
+        return [at for at in range(len(words)) if words[at: at + len(phrase)] == phrase]
+
+    split, matches = list(map(words_of, texts)), []
+    for number, template in enumerate(PHRASES + NOTICES):
+        wording, slack = words_of(template.text), SLACK * bool(template.key_phrases)
+        counts = {word: sum(word in words for words in split) for word in wording}
+        idf = {word: 1 + math.log((1 + len(texts)) / (1 + n)) for word, n in counts.items()}
+        phrases = list(map(words_of, template.key_phrases or [template.text]))
+        telling = max(phrases, key=lambda phrase: sum(sorted(map(idf.get, phrase))[:-4:-1]))
+        for doc_id, words in enumerate(split):
+            for place in places(telling, words):
+                start = place - places(telling, wording)[0]
+                around = words[max(start - slack, 0): start + len(wording) + slack]
+                score = sum(idf[word] for word in idf if word in around) / sum(idf.values())
+                if score >= 0.7 and all(places(phrase, around) for phrase in phrases):
+                    matches.append((doc_id, number, max(start, 0), round(score, 6)))
+    return matches
+
+
+def test_matches_in_damaged_notices_equal_brute_force(spark):
+    generator, texts = random.Random(1), []
+    for seed in range(150):
+        words = " ".join(one.text for one in generator.choices(PHRASES + NOTICES, k=2)).split()
+        for _ in range(generator.randrange(6)):
+            at = generator.randrange(len(words) + 1)
+            words[at: at + generator.randrange(4)] = ["other"] * generator.randrange(5)
+        texts.append(" ".join([prose(seed % 9, seed), *words]))
+    scanned = scan_licenses(documents(spark, enumerate(texts)))
+    expected = brute_force(texts)
+    assert sum(score < 1 for *_, score in expected) > 20 and len(expected) < 300
+    assert_rows(scanned.selectExpr("doc_id", "inline(matches)").drop("label"), expected)
+
+
 def test_odd_rows_have_no_matches(spark):
     scanned = scan_licenses(documents(spark, odd_documents())).select("doc_id", "matches")
     assert_rows(scanned, [(doc_id, []) for doc_id, _ in odd_documents()])

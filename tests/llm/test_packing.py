@@ -17,6 +17,7 @@ from roadflow.llm import queries
 from roadflow.llm.packing import Piece, assemble_sequences, fill_sequences, pack_documents
 from roadflow.llm.tokens import TextEncoder
 from tests.comparing import assert_rows, rows_of
+from tests.llm import samples
 from tests.llm.samples import documents, odd_documents, prose
 
 TRICKY_PARTS = [
@@ -98,8 +99,16 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark, ids_of, n_words, n
     assert np.frombuffer(sequence.ids, "<u4").tolist() == [*ids_of(text), 0] + [9] * n_padding
 
 
-def test_no_rows_give_no_pieces(spark):
-    assert pack_documents(documents(spark, []), queries.tokenizer_file()).collect() == []
+def test_repeated_pieces_are_assembled_once_and_null_ones_not_at_all(spark):
+    one, two = bytes([1, 0, 0, 0]), bytes([2, 0, 0, 0])
+    rows = [(7, 1, two), (7, 0, one), (7, 0, one), (7, 2, None), (7, None, one), (None, 0, one)]
+    pieces = samples.table(spark, rows, sequence_id=pa.int64(), offset=pa.int64(), ids=pa.binary())
+    assert_rows(assemble_sequences(samples.with_clashing_columns(pieces)), [(7, 2, one + two)])
+
+
+def test_no_rows_give_no_pieces_and_no_sequences(spark):
+    pieces = pack_documents(documents(spark, []), queries.tokenizer_file())
+    assert pieces.collect() == assemble_sequences(pieces).collect() == []
 
 
 def test_the_query_has_the_right_checksums_and_hardly_pads(spark, generated_dir, ids_of):

@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -47,6 +48,40 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert_rows(pieces.where("start = 0").select("doc_id"), stages[-1].select("doc_id"))
 
 
+LONG = prose(40_000, seed=6)
+# Each planted row comes twice, and shares its id with a harmless one.
+AWKWARD = [
+    (1, None), (2, ""), (None, None), (None, "no id"), (3, ESSAY), (3, ESSAY), (4, "harmless"),
+]
+STAGE_CASES = {
+    "toxicity": (LONG + " idiot" * 300, AWKWARD),
+    "near_dedup": (LONG, [*dict.fromkeys(AWKWARD), (4, LONG)]),
+    "suffix_dedup": (f"{LONG}:{ESSAY[:50]}", [*AWKWARD, *[(4, f"{LONG}:")] * 2]),
+    "decontamination": (f"{LONG} {ITEM}", AWKWARD),
+}
+
+
+@pytest.mark.parametrize("name", STAGE_CASES)
+def test_each_filtering_stage_alone_on_awkward_rows(spark, tmp_path, name):
+    planted, expected = STAGE_CASES[name]
+    columns = write_corpus(spark, tmp_path, AWKWARD + [(4, planted)] * 2)
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert kept.dtypes == columns
+    with_lengths = [(n, text, None if text is None else len(text)) for n, text in expected]
+    assert_rows(kept.select("doc_id", "text", "n_chars"), with_lengths)
+
+
+def test_packing_alone_on_awkward_rows(spark, tmp_path):
+    rows = AWKWARD + [(4, LONG)] * 2
+    pieces = corpus_pipeline.pack(spark, documents(spark, rows), str(tmp_path)).collect()
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert_rows([(piece.doc_id, piece.doc_tokens == 1) for piece in firsts], [
+        (doc_id, not text) for doc_id, text in rows
+    ])
+    assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in firsts)
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

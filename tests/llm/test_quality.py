@@ -1,5 +1,9 @@
 """Quality rules and host verdicts."""
 
+import random
+import re
+from statistics import fmean, pvariance
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -51,6 +55,48 @@ def test_a_large_bad_host_is_blocked_but_a_small_one_gets_the_benefit_of_the_dou
     assert_rows(verdicts, [(host, host != "farm") for host in [*counts, None]])
 
 
+def measured(text: str) -> tuple[tuple[int, ...], bool]:
+    """The measures of a text by their plain definitions, and whether it fails any rule."""
+    words = re.findall(r"\S+", text, re.ASCII)
+    lines = [line for line in text.split("\n") if re.search(r"\S", line, re.ASCII)]
+    windows = [words[at: at + 8] for at in range(len(words) - 7)]
+    again = [at for at, window in enumerate(windows) if windows.count(window) > 1]
+    measures = n, chars, symbols, capitals, n_lines, repeated_lines, repeated_words = (
+        len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)),
+        len(re.findall("[A-Z]", text)), len(lines),
+        sum(line in lines[:at] for at, line in enumerate(lines)),
+        len({at + step for at in again for step in range(8)}),
+    )
+    return measures, (
+        n < 20 or 10 * repeated_words > 3 * n or repeated_lines > n_lines / 2 or symbols > n / 4
+        or capitals > chars / 2 or not 2 <= chars / n <= 15
+    )
+
+
+def test_measures_and_host_verdicts_equal_brute_force(spark):
+    generator, rows = random.Random(1), []
+    junk = ["menu", " ", GOOD, GOOD.upper(), "é | # |", "x" * 900]
+    for host in range(25):
+        share_of_junk = generator.random()
+        for _ in range(generator.randint(1, 15)):
+            lines = generator.choices(junk, k=6 * (generator.random() < share_of_junk))
+            text = "\n".join([prose(generator.randint(15, 60), seed=len(rows) + 9), *lines])
+            rows.append((len(rows), text, f"host{host}"))
+    results = [(doc_id, host, *measured(text)) for doc_id, text, host in rows]
+    fails = {host: [bad for _, its, _, bad in results if its == host] for _, _, host in rows}
+    observed, chance = list(map(fmean, fails.values())), fmean(1 / len(f) for f in fails.values())
+    mean = fmean(observed)
+    strength = (1 - chance) / (pvariance(observed) / (mean * (1 - mean)) - chance) - 1
+    rates = {host: (sum(f) + mean * strength) / (len(f) + strength) for host, f in fails.items()}
+    assert 3 < sum(rate > 0.5 for rate in rates.values()) < 22
+
+    judged = judge_quality(hosted(spark, rows))
+    assert_rows(judged.select("doc_id", *MEASURES, "host_failure_rate", "kept"), [
+        (doc_id, *measures, rates[host], not bad and rates[host] <= 0.5)
+        for doc_id, host, measures, bad in results
+    ])
+
+
 def test_the_prior_is_recovered_from_noisy_rates():
     generator = np.random.default_rng(1)
     sizes = generator.integers(1, 40, 50_000)
