@@ -1,5 +1,6 @@
 """The yearly update, and trimming the fetch history to what the editions were made from."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -16,7 +17,7 @@ from roadflow.sources import extracts, responses, storage
 from roadflow.sources.generations import Generations
 from roadflow.sources.inputs import Inputs
 from roadflow.sources.schemas import INDEX_KEY, INPUTS, TRAFFIC_KEY
-from roadflow.sources.tables import BY_YEAR, save_output, save_table
+from roadflow.sources.tables import BY_YEAR, content_digest, load_table, save_output, write_table
 
 NEXT_EDITION = Settings(report_year=DEFAULTS.report_year + 1)
 PUBLISHED_CUT_OFFS = tuple(Settings(report_year=year).published_at for year in (2020, 2021, 2022))
@@ -95,6 +96,10 @@ def prune_fetch_history(
     Each history is kept as :class:`Generations` in the output folder. The whole copy is removed
     only after the pruned one has become current, and the inputs are never touched. Returns, per
     counter and year, how many rows there were and what is kept.
+
+    A rerun goes on from the stored generation: it prunes a whole copy that a stopped run saved, and
+    writes nothing if inputs and cut-offs are those of the pruned one. A run removes only what it
+    made itself. What earlier runs left is logged, and :func:`superseded_histories` lists it.
     """
     inputs, folder = Inputs(spark, data_dir), storage.output_folder(spark, output_dir)
     inputs.check(name for name, _, _ in _HISTORIES.values())
@@ -102,12 +107,7 @@ def prune_fetch_history(
     def prune(source: str) -> DataFrame:
         name, keys, measure = _HISTORIES[source]
         saved = Generations(spark, storage.join(folder, name))
-        with saved.next() as path:
-            whole = save_table(inputs[name], path, BY_YEAR)
-        with saved.next() as path:
-            kept = save_table(figures.current_at(whole, keys, cut_offs), path, BY_YEAR)
-        saved.remove_own_superseded()
-
+        kept = _pruned(inputs[name], saved, keys, cut_offs)
         before = inputs[name].groupBy("point_id", "year").agg(F.count("*").alias("n_before"))
         after = kept.groupBy("point_id", "year").agg(
             F.count("*").alias("n_kept"),
@@ -117,3 +117,30 @@ def prune_fetch_history(
         return before.join(after, ["point_id", "year"])
 
     return stack_tagged(dict(zip(_HISTORIES, run_together(spark, prune, _HISTORIES))), "source")
+
+
+def superseded_histories(spark: SparkSession, output_dir: str) -> list[str]:
+    """The folders of :func:`prune_fetch_history` that nothing reads, for a retention job."""
+    histories = (storage.join(output_dir, name) for name, _, _ in _HISTORIES.values())
+    return [left for path in histories for left in Generations(spark, path).superseded_folders()]
+
+
+def _pruned(
+    fetches: DataFrame, saved: Generations, keys: Sequence[str], cut_offs: Sequence[datetime]
+) -> DataFrame:
+    """The pruned history as read back, after whichever of saving and pruning is still to do."""
+    def stored() -> DataFrame:
+        return load_table(saved.spark, saved.current(), fetches.schema)
+
+    whole = f"fetches {content_digest(fetches)}"
+    pruned = f"{whole}, pruned to {sorted({moment.isoformat() for moment in cut_offs})}"
+    if saved.note() not in (whole, pruned):
+        with saved.next(whole) as path:
+            write_table(fetches, path, BY_YEAR)
+    if saved.note() != pruned:
+        with saved.next(pruned) as path:
+            write_table(figures.current_at(stored(), keys, cut_offs), path, BY_YEAR)
+    saved.remove_own_superseded()
+    for folder in saved.superseded_folders():
+        logging.getLogger(__name__).warning("%s is no longer read and can be removed", folder)
+    return stored()

@@ -28,12 +28,22 @@ class Generations:
         newest_first = map(self._folder, sorted(self._numbers(), reverse=True))
         return next(filter(self._is_complete, newest_first), None)
 
+    def note(self) -> str | None:
+        """What the writer of the current generation said that it holds."""
+        current = self.current()
+        return current and storage.read_marker(self.spark, storage.join(current, _COMPLETE))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders before the current one, complete or not, which a retention job may remove."""
+        folders, current = [self._folder(n) for n in sorted(self._numbers())], self.current()
+        return folders[: folders.index(current)] if current else []
+
     @contextmanager
-    def next(self) -> Iterator[str]:
+    def next(self, note: str = "") -> Iterator[str]:
         """A new folder to fill. It becomes current if the block ends without an error."""
         folder = self._folder(max(self._numbers(), default=0) + 1)
         yield folder
-        storage.write_marker(self.spark, storage.join(folder, _COMPLETE))
+        storage.write_marker(self.spark, storage.join(folder, _COMPLETE), note)
         self._made.append(folder)
 
     def remove_own_superseded(self) -> None:

@@ -33,6 +33,14 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return load_table(rows.sparkSession, path, rows.schema)
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A short text that changes with any row, but not with their order or their files."""
+    # A hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    n_rows, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28)"))).first()
+    return f"{n_rows}:{total}"
+
+
 def save_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Save a table unless an earlier run finished saving it; return whichever is stored."""
     spark, marker = rows.sparkSession, storage.join(path, _SAVED)

@@ -69,3 +69,30 @@ def test_pruning_keeps_what_each_edition_saw_and_frees_the_rest(spark, tmp_path,
     assert_rows(stored("out"), [(10,), (1000,)])
     assert [path.name for path in tmp_path.glob("out/monthly_traffic/*")] == ["generation-2"]
     assert files_in(data_dir) == raw
+
+
+def test_reruns_of_a_stopped_pruning_add_no_copy_and_list_what_is_left(
+    spark, tmp_path, monkeypatch, caplog
+):
+    fetches = [traffic("T1", 2021, 7, n, None, CUT_OFF + n * MICROSECOND) for n in range(-2, 2)]
+    data_dir, out = write_inputs(tmp_path / "raw", monthly_traffic=fetches), tmp_path / "out"
+
+    def generations() -> list[str]:
+        return sorted(path.name[-1] for path in out.glob("monthly_traffic/*"))
+
+    def n_kept(data_dir: str, cut_offs: list[datetime]) -> int:
+        return editions.prune_fetch_history(spark, data_dir, str(out), cut_offs).first().n_kept
+
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(figures, "current_at", stop)
+        n_kept(data_dir, [CUT_OFF])
+    assert editions.superseded_histories(spark, out) == []
+    assert (n_kept(data_dir, [CUT_OFF]), generations()) == (2, ["1", "2"])
+    files = files_in(out)
+    assert (n_kept(data_dir, [CUT_OFF]), files_in(out)) == (2, files)
+    left = [f"{out}/{name}/generation-1" for name in ("monthly_traffic", "point_indices")]
+    assert editions.superseded_histories(spark, out) == left and left[0] in caplog.text
+
+    assert (n_kept(data_dir, []), generations()) == (1, ["1", "2", "4"])
+    fetches[0] = traffic("T1", 2021, 8, 1)
+    assert n_kept(write_inputs(tmp_path / "changed", monthly_traffic=fetches), []) == 2
