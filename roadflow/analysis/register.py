@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from roadflow.functions.text import point_label, road_of, strip_tags, title_case
 from roadflow.operators.dedup import first_per_key
 from roadflow.operators.execution import materialize
-from roadflow.operators.joins import lookup, salted_lookup, with_group_totals
+from roadflow.operators.joins import (
+    MAX_BROADCAST_BYTES,
+    fits_broadcast,
+    lookup,
+    salted_lookup,
+    with_group_totals,
+)
 from roadflow.operators.ordering import with_position
 from roadflow.operators.reshape import first_seen_lists
 
@@ -72,10 +78,20 @@ def route_summaries(members: DataFrame) -> DataFrame:
     return summaries.withColumnRenamed("n_rows", "n_points")
 
 
-def route_points(members: DataFrame, spans: DataFrame) -> DataFrame:
-    """The catalogue row of each counter on a route, followed by the summary of that route."""
+def route_points(
+    members: DataFrame, spans: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """The catalogue row of each counter on a route, followed by the summary of that route.
+
+    The summaries cannot be larger than the roads and counties of all counters together. They are
+    broadcast if those are measured to fit; otherwise a large route's counters are shared by a salt.
+    """
     members = materialize(members.join(spans, "point_id", "left"))
-    described = salted_lookup(members, route_summaries(members), ["route_id"], "point_id")
+    summaries = route_summaries(members)
+    if fits_broadcast(members, ["road", "county_name"], max_broadcast_bytes):
+        described = lookup(members, F.broadcast(summaries), ["route_id"], "inner")
+    else:
+        described = salted_lookup(members, summaries, ["route_id"], "point_id")
     return described.select(*CATALOG_COLUMNS, *ROUTE_COLUMNS)
 
 

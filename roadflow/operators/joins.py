@@ -51,6 +51,12 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys, "inner")
 
 
+def fits_broadcast(rows: DataFrame, texts: Sequence[str], max_bytes: int) -> bool:
+    """Measure whether these text columns of all rows would fit a broadcast of ``max_bytes``."""
+    (size,) = rows.agg(F.sum(F.octet_length(F.concat_ws("", *texts)) + _ROW_OVERHEAD_BYTES)).first()
+    return (size or 0) <= max_bytes
+
+
 def early_filter(
     ids: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES
 ) -> Callable[[DataFrame], DataFrame]:
@@ -59,7 +65,6 @@ def early_filter(
     The ids are measured now. If they fit ``max_bytes`` they are broadcast. If not, the step keeps
     every row, so the caller must still join on the ids later, once hot keys have been reduced.
     """
-    (size,) = ids.selectExpr(f"sum(octet_length({key}) + {_ROW_OVERHEAD_BYTES})").first()
-    if (size or 0) > max_bytes:
+    if not fits_broadcast(ids, [key], max_bytes):
         return lambda rows: rows
     return lambda rows: rows.join(F.broadcast(ids.select(key)), key, "semi")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.analysis.figures import current_traffic
+from roadflow.analysis.register import route_points
 from roadflow.operators.execution import materialize, materialize_sized
 from roadflow.operators.joins import early_filter, salted_lookup, with_group_totals
 from roadflow.operators.ranking import top_per_group
@@ -17,6 +18,7 @@ from roadflow.plans.views import register as register_views
 from roadflow.sources import extracts, responses
 from roadflow.sources.inputs import Inputs
 from roadflow.sources.tables import save_table, write_table
+from tests.comparing import assert_rows
 from tests.datasets import index, point, traffic, write_inputs
 
 CROWD = 1500
@@ -128,6 +130,15 @@ def test_other_counters_are_dropped_early_only_while_the_ids_are_few(spark, exam
     assert early_filter(watchlist, "point_id", max_bytes=100)(fetches) is fetches
 
 
+def test_route_summaries_are_broadcast_only_while_they_are_small(spark, awkward_dir, as_if_large):
+    study = Study(spark, awkward_dir)
+    tables = study.route_members, study.inputs["point_spans"]
+    small, large = route_points(*tables), route_points(*tables, max_broadcast_bytes=100)
+    assert "Broadcast" in executed_plan(small) and "_lane" not in executed_plan(small)
+    assert "Broadcast" not in executed_plan(large) and "_lane" in executed_plan(large)
+    assert_rows(small, large)
+
+
 def test_inputs_that_are_divided_by_year_are_pruned(spark, example_dir, tmp_path):
     fetches = Inputs(spark, example_dir)["point_indices"]
     fetches.write.partitionBy("year").parquet(str(tmp_path / "point_indices.parquet"))
