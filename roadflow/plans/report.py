@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.analysis import comparisons, indices, register, report, series
+from roadflow.analysis import comparisons, indices, maps, register, report, series
 from roadflow.operators.execution import materialize, run_together
 from roadflow.operators.joins import lookup
 from roadflow.operators.reshape import stack_tagged
@@ -16,7 +16,7 @@ from roadflow.sources import storage
 from roadflow.sources.inputs import Inputs
 from roadflow.sources.prepared import TABLE, Output, PreparedFolder
 from roadflow.sources.tables import save_output
-from roadflow.sources.text_files import export_output
+from roadflow.sources.text_files import export_features, export_output
 
 NEEDED_TABLES = (
     "route_catalog", "route_points", "route_monthly_series", "route_index_table",
@@ -102,6 +102,30 @@ def report_summary(
     return report.summary(Inputs(spark, data_dir)["routes"], report_date or settings.edition_date)
 
 
+def publish_route_map(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    tolerance_m: float = 500,
+) -> DataFrame:
+    """Publish the map: each route's line, thinned for viewing, with its change; and the counters.
+
+    Each layer is a folder of GeoJSON lines. Returns the features of both as read back.
+    """
+    study, folder = Study(spark, data_dir, settings), storage.output_folder(spark, output_dir)
+    study.inputs.check(["points", "routes", "route_links", "point_indices"])
+    routes, year = study.inputs["routes"], settings.report_year
+    layers = {
+        "point": maps.point_layer(study.route_members),
+        "route": maps.route_layer(routes, study.route_indices, year, tolerance_m),
+    }
+    written = run_together(spark, lambda name: export_features(layers[name], folder, name), layers)
+    return stack_tagged(dict(zip(layers, written)), "layer").select(
+        "layer", "route_id", "point_id", "label", "summer", "geometry"
+    )
+
+
 def route_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening table: each monitored route with its counties, roads, length and counters."""
     members = Study(spark, data_dir).route_members

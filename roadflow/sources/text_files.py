@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadflow.sources import storage
@@ -74,3 +75,19 @@ def write_json(rows: DataFrame, path: str) -> None:
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read JSON lines, refusing any that do not fit the schema. Absent fields are null."""
     return spark.read.schema(schema).option("mode", "FAILFAST").json(str(path))
+
+
+def export_features(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    """Publish ``<name>.geojsonl``, with a GeoJSON feature on each line; return it as read back.
+
+    ``geometry`` is a struct of ``type`` and ``coordinates``, and the other columns are properties.
+    It comes back as JSON text.
+    """
+    spark, properties = rows.sparkSession, rows.drop("geometry").columns
+    path = storage.join(storage.output_folder(spark, output_dir), f"{name}.geojsonl")
+    features = rows.select(
+        F.lit("Feature").alias("type"), "geometry", F.struct(*properties).alias("properties")
+    )
+    write_json(features, path)
+    read_back = read_json(spark, path, features.schema)
+    return read_back.select("properties.*", F.to_json("geometry").alias("geometry"))

@@ -13,7 +13,7 @@ from tests.comparing import assert_matches_sql
 WITHOUT_SQL = {
     "approx_mdt_quantiles", "approx_reporting_points", "route_index_interval",
     "series_gap_estimates", "summer_mdt_forecast", "seasonal_profile_clusters",
-    "holiday_road_scores", "point_nearest_route",
+    "holiday_road_scores", "point_nearest_route", "publish_route_map",
 }
 
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
