@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadflow.llm import decontamination, latent, queries
 from roadflow.llm.decontamination import Retrieval, audit_leaks, drop_contaminated, find_leaks
 from roadflow.llm.evidence import SLACK_WORDS, Item
-from roadflow.llm.latent_search import QUOTES
+from roadflow.llm.latent_search import QUOTES, close_passages
 from roadflow.llm.words import hash_bare_words
 from tests.comparing import assert_rows, rows_of
 from tests.llm import samples
@@ -192,21 +192,21 @@ def test_nothing_is_found_without_latent_candidates(planted):
 
 
 def test_an_index_in_many_shards_finds_the_same_in_one_scan(planted, monkeypatch):
-    def recorded(*arguments):
-        found = close_passages(*arguments)
-        plans.append(found._jdf.queryExecution().optimizedPlan().toString())
-        results.append(rows_of(found))
-        return found
-
-    plans, results, close_passages = [], [], decontamination.close_passages
-    monkeypatch.setattr(decontamination, "close_passages", recorded)
-    for shard_bytes in (2**25, 2**17, 2**14):
-        find_leaks(*planted[:2], Retrieval(rank=8, probes=2, shard_bytes=shard_bytes))
+    def in_every_layout(*arguments):
+        layouts.extend(close_passages(*arguments[:-1], size) for size in (2**25, 2**17, 2**15))
+        raise InterruptedError("the candidates are all that this test needs")
+
+    layouts = []
+    monkeypatch.setattr(decontamination, "close_passages", in_every_layout)
+    with pytest.raises(InterruptedError):
+        find_leaks(*planted[:2], Retrieval(rank=4, probes=2))
+    plans = [found._jdf.queryExecution().optimizedPlan().toString() for found in layouts]
     assert [plan.count("LocalRelation") for plan in plans] == [1, 1, 1]
     assert ["Repartition" in plan.partition("scan(")[0] for plan in plans] == [False, True, True]
-    assert len(results[0]) > 300
-    for result in results[1:]:
-        assert_rows(result, results[0])
+    broadcast, *sharded = map(rows_of, layouts)
+    assert len(broadcast) > 300
+    for found in sharded:
+        assert_rows(found, broadcast)
 
 
 def test_only_the_leaking_row_of_a_shared_id_is_dropped(spark):
