@@ -117,13 +117,12 @@ def likeness(one: Column, other: Column) -> Column:
             return F.aggregate(F.zip_with(pair[0], pair[1], term), F.lit(0.0), lambda a, b: a + b)
 
         apart = summed(lambda a, b: (a - b) * (a - b))
-        share = F.try_divide(apart, summed(lambda a, b: a * a + b * b))
-        return F.when(pair[0] == pair[1], 1.0).when(pair[0] != pair[1], F.greatest(1 - share, zero))
+        share = F.greatest(1 - F.try_divide(apart, summed(lambda a, b: a * a + b * b)), F.lit(0.0))
+        return F.when(pair[0] == pair[1], 1.0).when(pair[0] != pair[1], share)
 
     def signed(lane: Column) -> Column:
         return (lane.bitwiseXOR(_SIGN_BIT) - _SIGN_BIT).cast("double")
 
-    zero = F.lit(0.0)
     return _given(F.array(F.transform(one, signed), F.transform(other, signed)), estimate)
 
 

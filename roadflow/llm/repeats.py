@@ -407,8 +407,8 @@ class _Steps:
         """Rows with the shard to which a hop takes them. Spans go by the number of their block."""
         rows = pa.concat_tables([_SENT.empty_table(), *parts], promote_options="default")
         routes, blocks = np.asarray(rows["route"].fill_null(UNIQUE)), np.asarray(rows["block"])
-        group = np.where(routes & _TIER_BITS == CROWDED, blocks // self.relay.reach(hop), 0)
-        address = mix(mix(routes.view(np.uint64)) + group.astype(np.uint64))
+        group = blocks.astype(np.uint64) // self.relay.reach(hop) * (routes & _TIER_BITS == CROWDED)
+        address = mix(mix(routes.view(np.uint64)) + group)
         shards = (address % np.uint64(self.relay.n_nodes)).astype(np.int32)
         shards = np.where(routes == UNIQUE, blocks, shards)
         return rows.set_column(_SENT.get_field_index("shard"), "shard", [shards])

@@ -33,7 +33,10 @@ def brute_force(rows, n_clusters: int, rounds: int) -> tuple[list[tuple], list[t
     def fitting(number):
         return number if number < 2**63 else None
 
-    rows = [(vec_id, [math.floor(64 * x) for x in vector]) for vec_id, vector in rows]
+    def quantised(vector):
+        return [min(max(math.floor(64 * x), -(2**63)), 2**63 - 1) for x in vector]
+
+    rows = [(vec_id, quantised(vector)) for vec_id, vector in rows]
     centroids = [vector for _, vector in sorted(rows, key=lot)[:n_clusters]]
     for _ in range(rounds):
         groups = [[] for _ in centroids]
@@ -75,7 +78,7 @@ def test_ties_go_to_the_first_centroid_and_empty_ones_stay(spark):
 @pytest.mark.parametrize("rounds", [0, 3])
 def test_huge_components_are_assigned_exactly(spark, rounds):
     rows = [(n, [n / 7, 1.0, -n / 3]) for n in range(40)]
-    rows += [(n, [1e17, -1e17, n]) for n in (50, 51)]
+    rows += [(n, [1e17, -1e17, n]) for n in (50, 51)] + [(52, [3e38, -3e38, 0.0])]
     assert_brute_force(spark, rows, n_clusters=3, rounds=rounds)
 
 
