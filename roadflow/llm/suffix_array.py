@@ -68,8 +68,8 @@ def _induce(data: np.ndarray, smaller: np.ndarray, sorted_smaller: np.ndarray) -
     n_smaller = np.bincount(data[sorted_smaller], minlength=256)
     suffixes[ranges(buckets[1:] - n_smaller, buckets[1:]).values] = sorted_smaller
     follows_larger_byte = np.concatenate([[False], data[:-1] > data[1:], [True]])
-    edges = group_offsets(data)
-    run_starts = np.repeat(edges[:-1], np.diff(edges))
+    follows_same_byte = np.append(False, data[:-1] == data[1:])
+    run_starts = np.flatnonzero(follows_same_byte[1:] & ~follows_same_byte[:-1])
 
     def place_predecessors(scanned: np.ndarray) -> None:
         starts = scanned[follows_larger_byte[scanned]] - 1
@@ -81,9 +81,14 @@ def _induce(data: np.ndarray, smaller: np.ndarray, sorted_smaller: np.ndarray) -
     place_predecessors(np.array([len(data)]))
     for byte in np.flatnonzero(np.diff(buckets)):
         run_ends = suffixes[buckets[byte]: free[byte]]
-        run_ends = run_ends[run_starts[run_ends] < run_ends]
-        distances = ranges(np.ones_like(run_ends), run_ends - run_starts[run_ends] + 1)
-        inside = distances.spread(run_ends) - distances.values
-        suffixes[free[byte]:][: len(inside)] = inside[np.argsort(distances.values, kind="stable")]
+        if len(run_ends := run_ends[follows_same_byte[run_ends]]):
+            inside = _from_ends(run_starts[np.searchsorted(run_starts, run_ends) - 1], run_ends)
+            suffixes[free[byte]:][: len(inside)] = inside
         place_predecessors(suffixes[buckets[byte]: buckets[byte + 1]])
     return suffixes
+
+
+def _from_ends(firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """The places one before the last of each run, then those two before it, and so on."""
+    distances = ranges(np.ones_like(lasts), lasts - firsts + 1)
+    return (distances.spread(lasts) - distances.values)[np.argsort(distances.values, kind="stable")]
