@@ -32,9 +32,10 @@ def word_occurrences(docs: DataFrame, min_length: int = 1) -> DataFrame:
     Other columns are ignored. Texts of any length are read whole.
     """
     runs = F.regexp_extract_all(corpus.text(), F.lit(f"{LETTER}{{{min_length},}}"), 0)
-    return docs.select(corpus.doc_id(), F.explode(runs).alias("word")).withColumn(
-        "word", corpus.lower_ascii(F.col("word"))
-    )
+    # On ASCII, Spark's own lower-casing gives the same in any language, and is much faster.
+    is_ascii = F.octet_length("word") == F.length("word")
+    lowered = F.when(is_ascii, F.lower("word")).otherwise(corpus.lower_ascii(F.col("word")))
+    return docs.select(corpus.doc_id(), F.explode(runs).alias("word")).withColumn("word", lowered)
 
 
 def group_variants(
@@ -57,12 +58,9 @@ def group_variants(
     """
     if ratio <= 1 or min_count < 1:
         raise ValueError("a word must occur, and its form must be more common than it is")
-    words = materialize_sized(
-        occurrences.where(F.length("word") >= min_length)
-        .groupBy("word")
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= min_count)
-    )
+    # A filter on the length would be pushed down, and compute every occurrence's word once more.
+    n = F.count_if(F.length("word") >= min_length).alias("n")
+    words = materialize_sized(occurrences.groupBy("word").agg(n).where(F.col("n") >= min_count))
     both_ways = F.array(
         F.struct("word", "n", "other", "other_n"),
         F.expr("struct(other AS word, other_n AS n, word AS other, n AS other_n)"),
