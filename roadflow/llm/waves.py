@@ -4,6 +4,7 @@ The passages of :mod:`roadflow.llm.repeats` are stored once and divided, by rout
 shards*, whose number grows with the repeated text. A *wave* is as many consecutive shards as
 have a counted number of words. The executors build its automata, these are broadcast, and its
 passages stream through them. No wave reads another's passages, so the work grows in proportion.
+Spark's driver only passes the automata on, compressed, and never unpacks them.
 """
 
 import math
@@ -28,6 +29,7 @@ from roadflow.sources.tables import save_table
 
 _SHARDS_PER_WAVE, _WAVES_AT_ONCE = 16, 2
 _WORD_BYTES = 8
+_CODEC = "zstd"
 
 
 def match_in_waves(sent: DataFrame, relay: Relay, width: int, wave_words: int) -> DataFrame:
@@ -78,18 +80,25 @@ def _waves(sizes: Iterable[tuple[int, float]], wave_words: int) -> Iterator[rang
         yield wave
 
 
-def _automata_of(passages: DataFrame) -> tuple[np.ndarray, tuple]:
-    """The sorted numbers of a wave's reference shards, and their automata as plain arrays."""
+def _automata_of(passages: DataFrame) -> list[tuple[int, bytes, int]]:
+    """A wave's reference shards in order: number, compressed automaton and its full size."""
     task = (F.col("reference") % _SHARDS_PER_WAVE).cast("int")
     built = (
         passages.withColumn("task", task)
         .repartitionById(_SHARDS_PER_WAVE, "task")
         .groupBy("task", "reference")
-        .applyInArrow(_build, "reference long, arrays binary")
+        .applyInArrow(_build, "reference long, packed binary, n_bytes long")
     )
-    numbers, pickled = zip(*sorted(built.collect()))
-    singles = [Automata(*pickle.loads(arrays)) for arrays in pickled]
-    return np.array(numbers), tuple(side_by_side(singles))
+    return sorted(map(tuple, built.collect()))
+
+
+def _packed(automaton: Automata) -> dict[str, list]:
+    plain = pickle.dumps(tuple(automaton))
+    return {"packed": [pa.compress(plain, _CODEC, asbytes=True)], "n_bytes": [len(plain)]}
+
+
+def _unpacked(packed: bytes, n_bytes: int) -> Automata:
+    return Automata(*pickle.loads(pa.decompress(packed, n_bytes, _CODEC, asbytes=True)))
 
 
 def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,17 +117,19 @@ def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     np.maximum.at(latest, route, np.asarray(distinct["last"]))
     needed = first < latest[route]
     words = from_binary(distinct["content"].filter(needed), np.uint64)
-    arrays = pickle.dumps(tuple(build_automaton(words, first[needed])))
+    automaton = _packed(build_automaton(words, first[needed]))
     release_memory()
-    yield pa.record_batch({"reference": batch["reference"][:1], "arrays": [arrays]})
+    yield pa.record_batch({"reference": batch["reference"][:1], **automaton})
 
 
 def _stream(
     shared: Broadcast, width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    automata = None
     for batch in batches:
-        numbers, arrays = shared.value
+        numbers, packed, n_bytes = zip(*shared.value)
+        automata = automata or side_by_side(list(map(_unpacked, packed, n_bytes)))
         which = np.searchsorted(numbers, batch["reference"])
         words, seniority = from_binary(batch["content"], np.uint64), np.asarray(batch["seniority"])
-        repeated = matched_windows(Automata(*arrays), which, words, seniority, width)
+        repeated = matched_windows(automata, which, words, seniority, width)
         yield from spans_of(batch, words._replace(values=repeated)).to_batches()
