@@ -14,7 +14,6 @@ from roadflow.llm.arrays import from_binary
 from roadflow.llm.minimizers import Windows
 from roadflow.llm.repeats import Index, Sizing, remove_repeats
 from roadflow.llm.substring_dedup import remove_repeated_words
-from roadflow.llm.suffix_automaton import side_by_side
 from roadflow.llm.suffix_dedup import remove_repeated_bytes
 from tests.comparing import assert_rows
 from tests.llm import samples
@@ -117,12 +116,13 @@ def test_broadcast_automata_decide_and_grow_with_the_repeated_text(spark, monkey
         assert_rows(kept.select("doc_id"), [(n,) for n in range(n_texts)])
         return list(sizes)
 
-    def recorded(singles):
-        sizes.append(sum(len(single.alphabets) for single in singles))
-        return side_by_side(singles)
+    def recorded(passages):
+        shards = automata_of(passages)
+        sizes.append(sum(len(waves._unpacked(*packed).alphabets) for _, *packed in shards))
+        return shards
 
-    sizes = []
-    monkeypatch.setattr(waves, "side_by_side", recorded)
+    sizes, automata_of = [], waves._automata_of
+    monkeypatch.setattr(waves, "_automata_of", recorded)
     few, many = sizes_of_waves(20), sizes_of_waves(80)
     assert (sum(few), sum(many)) == (20 * 60, 80 * 60)
     assert len(few) == 1 and max(many) <= 3000
