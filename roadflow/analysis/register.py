@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.text import point_label, road_of, strip_tags, title_case
 from roadflow.operators.dedup import first_per_key
-from roadflow.operators.execution import materialize
+from roadflow.operators.execution import materialize, materialize_with_sum
 from roadflow.operators.joins import (
     MAX_BROADCAST_BYTES,
-    fits_broadcast,
+    broadcast_bytes,
     lookup,
     salted_lookup,
     with_group_totals,
@@ -86,9 +86,11 @@ def route_points(
     The summaries cannot be larger than the roads and counties of all counters together. They are
     broadcast if those are measured to fit; otherwise a large route's counters are shared by a salt.
     """
-    members = materialize(members.join(spans, "point_id", "left"))
+    members, n_bytes = materialize_with_sum(
+        members.join(spans, "point_id", "left"), broadcast_bytes(["road", "county_name"])
+    )
     summaries = route_summaries(members)
-    if fits_broadcast(members, ["road", "county_name"], max_broadcast_bytes):
+    if n_bytes <= max_broadcast_bytes:
         described = lookup(members, F.broadcast(summaries), ["route_id"], "inner")
     else:
         described = salted_lookup(members, summaries, ["route_id"], "point_id")

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.sources import storage
@@ -24,6 +24,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with_sum(rows: DataFrame, value: Column) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the sum of ``value`` over all rows, taken in the same pass.
+
+    Nulls are skipped, and the sum of no rows is 0.
+    """
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.sum(value).alias("total")))
+    return stored, observation.get["total"] or 0
+
+
 def materialize_sized(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as a table whose real size the planner knows.
 

@@ -51,9 +51,14 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys, "inner")
 
 
+def broadcast_bytes(texts: Sequence[str]) -> Column:
+    """What these text columns of one row would add to a broadcast."""
+    return F.octet_length(F.concat_ws("", *texts)) + _ROW_OVERHEAD_BYTES
+
+
 def fits_broadcast(rows: DataFrame, texts: Sequence[str], max_bytes: int) -> bool:
     """Measure whether these text columns of all rows would fit a broadcast of ``max_bytes``."""
-    (size,) = rows.agg(F.sum(F.octet_length(F.concat_ws("", *texts)) + _ROW_OVERHEAD_BYTES)).first()
+    (size,) = rows.agg(F.sum(broadcast_bytes(texts))).first()
     return (size or 0) <= max_bytes
 
 

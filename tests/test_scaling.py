@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadflow.analysis.figures import current_traffic
 from roadflow.analysis.register import route_points
-from roadflow.operators.execution import materialize, materialize_sized
+from roadflow.operators.execution import materialize, materialize_sized, materialize_with_sum
 from roadflow.operators.joins import early_filter, salted_lookup, with_group_totals
 from roadflow.operators.ranking import top_per_group
 from roadflow.plans import catalog, indices, report
@@ -139,6 +139,14 @@ def test_route_summaries_are_broadcast_only_while_they_are_small(spark, awkward_
     assert_rows(small, large)
 
 
+@pytest.mark.parametrize("n_kept", [0, 1, 50])
+def test_a_sum_taken_while_storing_counts_every_row_once(spark, as_if_large, n_kept):
+    rows = spark.range(100).join(spark.range(100).where(f"id < {n_kept}"), "id")
+    stored, total = materialize_with_sum(rows, F.nullif("id", F.lit(0)))
+    assert total == sum(range(n_kept))
+    assert_rows(stored, [(n,) for n in range(n_kept)])
+
+
 def test_inputs_that_are_divided_by_year_are_pruned(spark, example_dir, tmp_path):
     fetches = Inputs(spark, example_dir)["point_indices"]
     fetches.write.partitionBy("year").parquet(str(tmp_path / "point_indices.parquet"))
