@@ -8,5 +8,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the job, so executors need not have the library installed.
+# Task code travels with the job, so executors need not have the library installed. It has to import
+# what it calls by name: ``module.function`` takes along the whole module and all that it imports.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
