@@ -121,7 +121,10 @@ def remove_repeats(
     if not 0 < windows.gram <= windows.width:
         raise ValueError("a window must have at least one symbol")
     rows, relay = _dealt_into_blocks(docs, sizing)
-    steps, blocks = _Steps(windows, index, cut, sizing, relay), relay.by("block", rows)
+    # ``match_all`` starts jobs, with code that executors may lack, so it stays out of the tasks.
+    in_tasks, first_hop = index._replace(match_all=None), relay.hops if index.match_all else 1
+    steps = _Steps(windows, in_tasks, cut, sizing, relay, first_hop)
+    blocks = relay.by("block", rows)
 
     anchors = relay.deliver(in_each(blocks, steps.list_anchors, parcel_schema(_ANCHORS)), _ANCHORS)
     routes = relay.deliver(in_each(anchors, steps.route_anchors, parcel_schema(_ROUTES)), _ROUTES)
@@ -220,6 +223,7 @@ class _Steps:
     cut: Callable[[Texts, Ragged], pa.Array]
     sizing: Sizing
     relay: Relay
+    first_hop: int
 
     def list_anchors(self, documents: pa.Table) -> pa.Table:
         """The block's distinct anchors, in parcels for their buckets."""
@@ -281,7 +285,7 @@ class _Steps:
             promote_options="default",
         )
         return self._addressed(
-            self.relay.hops if self.index.match_all else 1,
+            self.first_hop,
             self._passages(block, *self._runs_by_route(block, routes, tiers)),
             self._passages(block, crowded, crowded + 1, addresses),
             passing.append_column("block", [np.full(len(passing), block.number, np.int32)]),
