@@ -14,7 +14,7 @@ from roadflow.llm.arrays import from_binary
 from roadflow.llm.minimizers import Windows
 from roadflow.llm.repeats import Index, Sizing, remove_repeats
 from roadflow.llm.substring_dedup import remove_repeated_words
-from roadflow.llm.suffix_dedup import remove_repeated_bytes
+from roadflow.llm.suffix_dedup import remove_repeated_bytes, repeated_windows
 from tests.comparing import assert_rows
 from tests.llm import samples
 from tests.llm.samples import documents, odd_documents, prose, seniority
@@ -107,6 +107,23 @@ def test_nothing_is_removed_unless_the_index_says_so(spark):
     assert result.where("size(dedup.removed) > 0").isEmpty()
 
 
+def test_a_passage_that_every_block_has_is_not_indexed_once_per_window_and_block(spark):
+    def counted(passages, owners):
+        indexed.add(len(passages.values))
+        return repeated_windows(passages, owners, 50)
+
+    def cut(texts, removed):
+        return from_binary(texts).filter(~removed.values).to_binary()
+
+    indexed = spark.sparkContext.accumulator(0)
+    rows = [(n, f"{prose(20, seed=n)} {prose(200, seed=99)}") for n in range(60)]
+    windows = Windows(from_binary, np.uint8, 50, 25)
+    sizing = Sizing(block_bytes=2_000, max_rare=2, max_common=4)
+    result = remove_repeats(documents(spark, rows), windows, Index(counted, 2**17), cut, sizing)
+    assert_rows(result.select("doc_id", "dedup.*"), brute_force(rows, as_bytes, bytes, 50))
+    assert 0 < indexed.value < 4 * sum(len(text) for _, text in rows)
+
+
 def test_broadcast_automata_decide_and_grow_with_the_repeated_text(spark, monkeypatch):
     def sizes_of_waves(n_texts: int) -> list[int]:
         sizes.clear()
