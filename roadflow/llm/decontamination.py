@@ -46,15 +46,13 @@ _LEAKS = pa.schema({
 class Retrieval(NamedTuple):
     """How candidates are found.
 
-    The latent space has ``rank`` dimensions, and twice as many cells. It is fitted to samples of
-    about ``sample_passages`` from the benchmark and as many from the corpus. A passage is a
-    candidate for a reworded item from a cosine of ``min_cosine``, if it lies in one of the item's
-    ``probes`` nearest cells. ``shard_bytes`` bounds the part of the index that the driver or a task
-    holds, and changes no result.
+    The latent space has ``rank`` dimensions, and twice as many cells. It is fitted to every passage
+    of the benchmark and of the corpus. A passage is a candidate for a reworded item from a cosine
+    of ``min_cosine``, if it lies in one of the item's ``probes`` nearest cells. ``shard_bytes``
+    bounds the part of the index that the driver or a task holds, and changes no result.
     """
 
     rank: int = 128
-    sample_passages: int = 20_000
     min_cosine: float = 0.35
     probes: int = 32
     shard_bytes: int = MAX_BROADCAST_BYTES
@@ -71,7 +69,7 @@ def find_leaks(
     64 words longer than the item and its answer. No quotation is missed; a reworded copy may be,
     which :func:`audit_leaks` can measure. ASCII case and all punctuation are ignored, and in
     scripts without spaces each character is a word. The corpus is read four times, whatever the
-    size of the benchmark: to count, to sample, to search and to fetch the candidates.
+    size of the benchmark: to count, to fit, to search and to fetch the candidates.
 
     A row has ``doc_id``, ``text_hash``, ``item_id``, the ``start`` in words and the ``cosine`` of
     the closest passage, the evidence (``subsequence``, ``overlap`` and ``has_answer``), and whether
@@ -85,8 +83,9 @@ def find_leaks(
     item_passages = max((n_item_words or 0) / latent.STRIDE, n_items)
     term_cuts = cuts_by_term(items)
     space = latent.fit_space(
-        latent.sampled_rows(items, "item_id", item_passages, retrieval.sample_passages),
-        latent.sampled_rows(texts, "doc_id", n_passages, retrieval.sample_passages),
+        latent.stored_rows(items, item_passages),
+        latent.passage_rows(texts),
+        n_passages,
         np.flatnonzero(term_cuts),
         idf,
         retrieval.rank,

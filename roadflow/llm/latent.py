@@ -27,10 +27,12 @@ MAX_COLUMNS = 2**15
 
 _OVERSAMPLING = 16
 # Passages per task of the SVD, per dense matrix in such a task, and per step of a projection.
-_FITTED_PASSAGES, _DENSE_PASSAGES, _PROJECTED_PASSAGES = 4096, 256, 512
+_FITTED_PASSAGES, _DENSE_PASSAGES, _PROJECTED_PASSAGES = 4096, 96, 512
 _ROWS_PER_BAND = 512
 # Decides the direction of a term only if the SVD gives it none.
 _JITTER = 1e-6
+# Eigenvalues below this share of the largest are rounding errors, too small to divide by.
+_ROUNDING = 1e-6
 # A direction that no more passages than this share is what sets them apart, and is never damped.
 _PASSAGES_OF_ONE_TOPIC = 8
 
@@ -105,9 +107,16 @@ def packed(matrix: np.ndarray) -> pa.BinaryArray:
 
 
 def fit_space(
-    sought: DataFrame, background: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, rank: int
+    sought: DataFrame,
+    background: DataFrame,
+    n_background: int,
+    vocabulary: np.ndarray,
+    idf: np.ndarray,
+    rank: int,
 ) -> Space:
-    """The space of a ``vocabulary``, from two :func:`sampled_rows` that weigh the same.
+    """The space of a ``vocabulary``, from all of two sets of :func:`passage_rows`.
+
+    The two weigh the same. The ``n_background`` rows of the background are read only once.
 
     The SVD gives terms that occur together similar directions. It would all but erase rare terms,
     so each direction is given the length of its term's IDF. The space is then turned at random and
@@ -120,7 +129,7 @@ def fit_space(
     columns[by_idf] = 1 + np.arange(len(vocabulary)) // terms_per_column
 
     n_sought = sought.count()
-    scale = math.sqrt(min(n_sought / max(background.count(), 1), 1))
+    scale = math.sqrt(min(n_sought / max(n_background, 1), 1))
     sought = sought.withColumn("scale", F.lit(1.0))
     matrix = sought.union(background.withColumn("scale", F.lit(scale)))
     _, components = randomised_svd(matrix, idf, columns, rank)
@@ -164,31 +173,33 @@ def passage_rows(texts: DataFrame) -> DataFrame:
     return texts.select(corpus.text()).mapInArrow(pack, "terms binary")
 
 
-def sampled_rows(texts: DataFrame, key: str, n_passages: float, wanted: int) -> DataFrame:
-    """About ``wanted`` of the ``n_passages`` :func:`passage_rows`, stored. Copies count once."""
-    one_in = max(math.ceil(n_passages / wanted), 1)
-    rows = passage_rows(texts.where(F.xxhash64(key, "text") % one_in == 0))
-    n_tasks = int(n_passages / one_in / _FITTED_PASSAGES) + 1
+def stored_rows(texts: DataFrame, n_passages: float) -> DataFrame:
+    """All :func:`passage_rows` of texts that have about ``n_passages``. Copies count once."""
+    rows, n_tasks = passage_rows(texts), int(n_passages / _FITTED_PASSAGES) + 1
     return materialize(rows.distinct().repartition(n_tasks, "terms").sortWithinPartitions("terms"))
 
 
 def randomised_svd(
-    passages: DataFrame, idf: np.ndarray, columns: np.ndarray, rank: int, power_steps: int = 1
+    passages: DataFrame, idf: np.ndarray, columns: np.ndarray, rank: int, power_steps: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
     """The largest singular values of the passage-by-term matrix, and its right singular vectors.
 
     A row is the unit TF-IDF vector of a passage's ``terms`` times its ``scale``. ``columns`` gives
     each term's column, or 0 to leave the term out. The matrix stays on the executors; only
-    matrices of columns by ``rank`` are broadcast and collected.
+    matrices of columns by ``rank`` are broadcast and collected. It is read once, and once more for
+    each power step: the last product gives both the range and the values, by Nyström's method.
     """
     n_columns = columns.max() + 1
     shape = (n_columns, min(rank + _OVERSAMPLING, n_columns))
     basis = np.random.default_rng(0).standard_normal(shape, np.float32)
     for _ in range(power_steps):
         basis, _ = np.linalg.qr(_gram_product(passages, idf, columns, basis))
-    squares, rotation = np.linalg.eigh(basis.T @ _gram_product(passages, idf, columns, basis))
-    largest = np.argsort(-squares)[:rank]
-    return np.sqrt(np.maximum(squares[largest], 0)), basis @ rotation[:, largest]
+    basis, _ = np.linalg.qr(basis)
+    product = _gram_product(passages, idf, columns, basis)
+    squares, axes = np.linalg.eigh(basis.T @ product)
+    roots = np.sqrt(np.maximum(squares, _ROUNDING * squares.max() or 1))
+    vectors, values, _ = np.linalg.svd(product @ (axes / roots), full_matrices=False)
+    return values[:rank], vectors[:, :rank]
 
 
 def _with_lengths(vectors: np.ndarray, lengths: np.ndarray | float) -> np.ndarray:
@@ -215,8 +226,7 @@ def _gram_product(
         idf, columns, basis = shared.value
         product = np.zeros_like(basis)
         for batch in batches:
-            for first in range(0, len(batch), _DENSE_PASSAGES):
-                used, dense = _dense_rows(batch.slice(first, _DENSE_PASSAGES), idf, columns)
+            for used, dense in _dense_rows(batch, idf, columns):
                 product[used] += dense.T @ (dense @ basis[used])
         for first in range(0, len(product), _ROWS_PER_BAND):
             if (band := product[first: first + _ROWS_PER_BAND]).any():
@@ -240,12 +250,19 @@ def _gram_product(
 
 def _dense_rows(
     passages: pa.RecordBatch, idf: np.ndarray, columns: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The columns that a few passages use, and their rows of the matrix in just those."""
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few passages at a time, the columns that they use and their rows in just those."""
     terms = from_binary(passages["terms"], np.int32).values.reshape(-1, PASSAGE_WORDS)
-    weights = idf[terms]
+    weights, own_columns = idf[terms], columns[terms].astype(np.intp)
     weights *= (np.asarray(passages["scale"]) / np.linalg.norm(weights, axis=1))[:, None]
-    used, places = np.unique(columns[terms], return_inverse=True)
-    dense = np.zeros((len(terms), len(used)), np.float32)
-    np.put_along_axis(dense, places.reshape(terms.shape), weights * (columns[terms] > 0), axis=1)
-    return used, dense
+    weights *= own_columns > 0
+    places = np.empty(own_columns.max(initial=0) + 1, np.intp)
+    for first in range(0, len(terms), _DENSE_PASSAGES):
+        part = slice(first, first + _DENSE_PASSAGES)
+        in_use = np.zeros(len(places), bool)
+        in_use[own_columns[part]] = True
+        used = np.flatnonzero(in_use)
+        places[used] = np.arange(len(used))
+        dense = np.zeros((len(terms[part]), len(used)), np.float32)
+        np.put_along_axis(dense, places[own_columns[part]], weights[part], axis=1)
+        yield used, dense

@@ -209,6 +209,17 @@ def test_an_index_in_many_shards_finds_the_same_in_one_scan(planted, monkeypatch
         assert_rows(found, broadcast)
 
 
+def test_the_space_is_fitted_to_every_passage_of_corpus_and_benchmark(spark, monkeypatch):
+    def counted(passages, *_):
+        raise InterruptedError(passages.count())
+
+    texts = [prose(latent.STRIDE * 1001, seed=n) for n in range(43)]
+    items = benchmark(spark, [(n, text, None) for n, text in enumerate(texts[:21])])
+    monkeypatch.setattr(latent, "randomised_svd", counted)
+    with pytest.raises(InterruptedError, match="^43000$"):
+        find_leaks(documents(spark, enumerate(texts[21:])), items)
+
+
 def test_only_the_leaking_row_of_a_shared_id_is_dropped(spark):
     item = prose(30, seed=1)
     docs = documents(spark, [(1, item), (1, "harmless"), (None, item), (None, None)])
