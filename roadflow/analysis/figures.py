@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.measures import nan_to_null
-from roadflow.operators.dedup import last_per_key
+from roadflow.operators.dedup import last_per_key, last_per_key_in_bulk
 from roadflow.sources.schemas import INDEX_KEY, TRAFFIC_KEY
 
 ALL_DAYS = "ALL"
@@ -49,11 +49,9 @@ def is_usable(min_coverage: float) -> Column:
     return is_covered(min_coverage) & F.col("mdt").isNotNull()
 
 
-def current_indices(fetches: DataFrame, keys: Sequence[str] = INDEX_KEY) -> DataFrame:
-    """The latest fetch of each index, with NaN as null."""
-    latest = last_per_key(fetches, keys, ["fetched_at"])
-    supplied = ("index_total", "index_total_p")
-    return latest.withColumns({name: nan_to_null(name) for name in supplied})
+def current_indices(fetches: DataFrame, counters: DataFrame | None = None) -> DataFrame:
+    """The latest fetch of each index, of all or of the given ``counters``, with NaN as null."""
+    return _without_nan(last_per_key_in_bulk(fetches, INDEX_KEY, ["fetched_at"], counters))
 
 
 def is_monthly(*day_types: str) -> Column:
@@ -65,4 +63,9 @@ def is_monthly(*day_types: str) -> Column:
 def monthly_indices(fetches: DataFrame) -> DataFrame:
     """The current all-day index of each counter's month: the one that gets published."""
     published = fetches.where(is_monthly(ALL_DAYS)).drop("day_type", "period")
-    return current_indices(published, TRAFFIC_KEY)
+    return _without_nan(last_per_key(published, TRAFFIC_KEY, ["fetched_at"]))
+
+
+def _without_nan(indices: DataFrame) -> DataFrame:
+    supplied = ("index_total", "index_total_p")
+    return indices.withColumns({name: nan_to_null(name) for name in supplied})

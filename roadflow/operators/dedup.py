@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.operators.sizing import MAX_ROWS_PER_KEY, split_hot
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row with the lowest ``order``. See :func:`last_per_key`."""
@@ -21,6 +23,34 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _extreme_per_key(rows, keys, order, "max_by")
 
 
+def last_per_key_in_bulk(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    only: DataFrame | None = None,
+    max_rows_per_key: int = MAX_ROWS_PER_KEY,
+) -> DataFrame:
+    """:func:`last_per_key` for a large stored table in which most keys have very few rows.
+
+    Aggregating those before the shuffle would combine little, widen every row and hold a whole
+    input split in memory. So the rows are counted now, and shuffled bare by the first key column
+    into tasks of bounded size. Just the values of that column with more than ``max_rows_per_key``
+    rows are reduced first. ``only`` keeps the values that it has too, within the same shuffle.
+    """
+    group = keys[0]
+    ordinary, hot = split_hot(rows, group, max_rows_per_key)
+
+    def latest(part: DataFrame) -> DataFrame:
+        found = last_per_key(part, keys, order)
+        if only is None:
+            return found
+        # A semi join would be moved below the shuffle, and need another of its own.
+        return found.join(only.select(group).repartition(ordinary.n_tasks, group).distinct(), group)
+
+    most = latest(ordinary.dealt_by(group))
+    return most.unionByName(latest(hot.rows)) if hot.n_rows else most
+
+
 def _extreme_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str
 ) -> DataFrame:

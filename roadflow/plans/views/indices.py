@@ -18,7 +18,7 @@ def all_route_indices(
     """The latest fetch of the route counters' indices, of every month, day type and period."""
     study = Study(spark, data_dir, settings)
     fetches = study.inputs["point_indices"].where(F.col("year").isin(*settings.index_years))
-    return figures.current_indices(fetches).join(study.assignments, "point_id", "semi")
+    return figures.current_indices(fetches, study.assignments)
 
 
 def saved_monthly_indices(

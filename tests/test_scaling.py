@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from roadflow.analysis.figures import current_traffic
 from roadflow.analysis.register import route_points
+from roadflow.operators.dedup import last_per_key, last_per_key_in_bulk
 from roadflow.operators.execution import materialize, materialize_sized, materialize_with_sum
 from roadflow.operators.joins import early_filter, salted_lookup, with_group_totals
 from roadflow.operators.ranking import top_per_group
 from roadflow.plans import catalog, indices, report
 from roadflow.plans.study import Study
+from roadflow.plans.views import indices as index_views
 from roadflow.plans.views import register as register_views
 from roadflow.sources import extracts, responses
 from roadflow.sources.inputs import Inputs
@@ -160,3 +162,31 @@ def test_filtering_on_status_does_not_parse_anything_twice(spark, awkward_dir):
     entries = responses.accepted_entries(responses.parse_responses(inputs["index_responses"]))
     assert executed_plan(lines).count("split(") == 1
     assert executed_plan(entries).count("from_json(") == 1
+
+
+def shuffled_rows(rows: DataFrame, column: str) -> int:
+    """How many rows that have this column go through a shuffle when ``rows`` is computed."""
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        counts = node.nodeName() == "Exchange" and column in node.schema().fieldNames()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if counts else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_route_indices_are_shuffled_once_and_bare(spark, crowded_dir, as_if_large):
+    assert shuffled_rows(index_views.all_route_indices(spark, crowded_dir), "month") == CROWD
+    assert shuffled_rows(index_views.all_route_indices(spark, crowded_dir), "fetched_at") == CROWD
+
+
+@pytest.mark.parametrize("max_rows_per_key", [0, 100, 10_000])
+def test_the_latest_rows_are_the_same_in_bulk_whichever_keys_are_hot(spark, max_rows_per_key):
+    rows = spark.range(600).selectExpr("if(id % 3 = 0, NULL, id % 20) AS key", "id % 7 AS n", "id")
+    arguments = rows.union(rows), ["key", "n"], ["id"]
+    expected, only = last_per_key(*arguments), rows.where("id % 20 < 5")
+    assert_rows(last_per_key_in_bulk(*arguments, None, max_rows_per_key), expected)
+    some = last_per_key_in_bulk(*arguments, only, max_rows_per_key)
+    assert_rows(some, expected.where("key < 5"))
