@@ -39,7 +39,8 @@ def point_index_upsert(
     """
     inputs = Inputs(spark, data_dir)
     table = merging.index_table(spark, storage.output_folder(spark, output_dir))
-    table.start_with(figures.current_indices(inputs["point_indices"]))
+    if not table.exists():
+        table.start_with(figures.current_indices(inputs["point_indices"]))
     merged = table.read_with_action(merging.merge_responses(table, inputs["index_responses"]))
     return merged.withColumn("refreshed", F.col(ACTION) != KEPT).drop(ACTION)
 

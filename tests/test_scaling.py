@@ -11,13 +11,13 @@ from roadflow.analysis.figures import current_traffic
 from roadflow.analysis.register import route_points
 from roadflow.operators.dedup import last_per_key, last_per_key_in_bulk
 from roadflow.operators.execution import materialize, materialize_sized, materialize_with_sum
-from roadflow.operators.joins import early_filter, salted_lookup, with_group_totals
+from roadflow.operators.joins import early_filter, salted_lookup, sieve, with_group_totals
 from roadflow.operators.ranking import top_per_group
 from roadflow.plans import catalog, indices, report
 from roadflow.plans.study import Study
 from roadflow.plans.views import indices as index_views
 from roadflow.plans.views import register as register_views
-from roadflow.sources import extracts, responses
+from roadflow.sources import extracts, merging, responses
 from roadflow.sources.inputs import Inputs
 from roadflow.sources.tables import save_table, write_table
 from tests.comparing import assert_rows
@@ -190,3 +190,23 @@ def test_the_latest_rows_are_the_same_in_bulk_whichever_keys_are_hot(spark, max_
     assert_rows(last_per_key_in_bulk(*arguments, None, max_rows_per_key), expected)
     some = last_per_key_in_bulk(*arguments, only, max_rows_per_key)
     assert_rows(some, expected.where("key < 5"))
+
+
+def test_a_sieve_loses_no_row_and_lets_few_others_through(spark, lopsided):
+    wanted = spark.range(100).selectExpr("int(nullif(id, 0)) AS key")
+    likely, others = sieve(lopsided, wanted, ["key"])
+    assert_rows(likely.union(others), lopsided)
+    assert others.where("key IS NULL OR key < 100").isEmpty()
+    assert likely.where("key >= 100").count() < 10
+
+
+def test_a_stored_table_shuffles_only_the_rows_near_its_changes(
+    spark, crowded_dir, tmp_path, as_if_large
+):
+    fetches = Inputs(spark, crowded_dir)["point_indices"]
+    table, changed = merging.index_table(spark, tmp_path), fetches.where("point_id = 'P7'")
+    table.start_with(fetches)
+    table.commit(changed)
+    assert_rows(table.read(), fetches)
+    assert shuffled_rows(table.read(), "fetched_at") < 10
+    assert shuffled_rows(table.read(0, changed.select("point_id", "year")), "fetched_at") < 10
