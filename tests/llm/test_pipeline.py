@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from roadflow.llm import latent
 from tests.comparing import assert_rows, rows_of
 from tests.llm.samples import documents, odd_documents, prose
 
@@ -72,6 +73,17 @@ def test_each_filtering_stage_alone_on_awkward_rows(spark, tmp_path, name):
     assert_rows(kept.select("doc_id", "text", "n_chars"), with_lengths)
 
 
+def test_leaks_are_sought_in_a_space_of_all_passages(spark, tmp_path, monkeypatch):
+    def counted(passages, *_):
+        raise InterruptedError(passages.count())
+
+    write_corpus(spark, tmp_path, [])
+    docs = documents(spark, [(n, prose(latent.STRIDE * 1001, seed=n)) for n in range(22)])
+    monkeypatch.setattr(latent, "randomised_svd", counted)
+    with pytest.raises(InterruptedError, match="^22001$"):
+        corpus_pipeline.decontaminate(spark, docs, str(tmp_path))
+
+
 def test_packing_alone_on_awkward_rows(spark, tmp_path):
     rows = AWKWARD + [(4, LONG)] * 2
     pieces = corpus_pipeline.pack(spark, documents(spark, rows), str(tmp_path)).collect()
