@@ -33,9 +33,13 @@ def current_at(fetches: DataFrame, keys: Sequence[str], moments: Sequence[dateti
     return last_per_key(fetches.withColumn("era", era), [*keys, "era"], ["fetched_at"]).drop("era")
 
 
-def current_traffic(fetches: DataFrame) -> DataFrame:
-    """The latest fetch of each counter's month, with NaN coverage as null."""
-    latest = last_per_key(fetches, TRAFFIC_KEY, ["fetched_at"])
+def current_traffic(fetches: DataFrame, in_bulk: bool = False) -> DataFrame:
+    """The latest fetch of each counter's month, with NaN coverage as null.
+
+    ``in_bulk`` counts the fetches first, which pays when most of a stored table is wanted.
+    """
+    pick = last_per_key_in_bulk if in_bulk else last_per_key
+    latest = pick(fetches, TRAFFIC_KEY, ["fetched_at"])
     return latest.withColumn("coverage", nan_to_null("coverage"))
 
 

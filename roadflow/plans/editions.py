@@ -64,7 +64,8 @@ def publish_next_edition(
             if name in _MERGES:
                 merged = _MERGES[name](spark, data_dir, storage.scratch_folder(spark))
                 merged = merged.select(*INPUTS[name].names)
-                return save_output(merged, merged_dir, f"{name}.parquet", BY_YEAR)
+                # Not divided by year, for which every task would sort all that it reads.
+                return save_output(merged, merged_dir, f"{name}.parquet")
             return save_output(inputs[name], merged_dir, f"{name}.parquet")
 
         names = [*preparation.NEEDED_INPUTS, *_REJECTS]

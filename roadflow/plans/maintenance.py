@@ -26,7 +26,8 @@ def monthly_traffic_upsert(
     """
     inputs = Inputs(spark, data_dir)
     table = merging.traffic_table(spark, storage.output_folder(spark, output_dir))
-    table.start_with(figures.current_traffic(inputs["monthly_traffic"]))
+    if not table.exists():
+        table.start_with(figures.current_traffic(inputs["monthly_traffic"], in_bulk=True))
     return table.read_with_action(merging.merge_extracts(table, inputs["traffic_extracts"]))
 
 

@@ -96,3 +96,12 @@ def test_reruns_of_a_stopped_pruning_add_no_copy_and_list_what_is_left(
     assert (n_kept(data_dir, []), generations()) == (1, ["1", "2", "4"])
     fetches[0] = traffic("T1", 2021, 8, 1)
     assert n_kept(write_inputs(tmp_path / "changed", monthly_traffic=fetches), []) == 2
+
+
+def test_merged_tables_are_saved_without_a_sort_by_year(spark, example_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(editions.preparation, "prepare", stop)
+    with pytest.raises(InterruptedError):
+        editions.publish_next_edition(spark, example_dir, output_dir=str(tmp_path))
+    for name in ("monthly_traffic", "point_indices"):
+        (folder,) = tmp_path.glob(f"*/inputs/{name}.parquet")
+        assert list(folder.glob("*.parquet")) and not list(folder.glob("year=*"))
