@@ -30,7 +30,8 @@ def fetched_before(moment: datetime) -> Column:
 def current_at(fetches: DataFrame, keys: Sequence[str], moments: Sequence[datetime]) -> DataFrame:
     """The fetches, once each and unchanged, that count now or counted at any of the ``moments``."""
     era = sum((fetched_before(moment).cast("int") for moment in moments), F.lit(0))
-    return last_per_key(fetches.withColumn("era", era), [*keys, "era"], ["fetched_at"]).drop("era")
+    by_era = fetches.withColumn("era", era)
+    return last_per_key_in_bulk(by_era, [*keys, "era"], ["fetched_at"]).drop("era")
 
 
 def current_traffic(fetches: DataFrame, in_bulk: bool = False) -> DataFrame:

@@ -137,7 +137,8 @@ def _pruned(
     pruned = f"{whole}, pruned to {sorted({moment.isoformat() for moment in cut_offs})}"
     if saved.note() not in (whole, pruned):
         with saved.next(whole) as path:
-            write_table(fetches, path, BY_YEAR)
+            # This copy is only ever read whole, and dividing it by year would sort all of it.
+            write_table(fetches, path)
     if saved.note() != pruned:
         with saved.next(pruned) as path:
             write_table(figures.current_at(stored(), keys, cut_offs), path, BY_YEAR)

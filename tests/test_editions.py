@@ -105,3 +105,14 @@ def test_merged_tables_are_saved_without_a_sort_by_year(spark, example_dir, tmp_
     for name in ("monthly_traffic", "point_indices"):
         (folder,) = tmp_path.glob(f"*/inputs/{name}.parquet")
         assert list(folder.glob("*.parquet")) and not list(folder.glob("year=*"))
+
+
+def test_the_whole_history_is_saved_as_it_is_read_without_a_sort(spark, tmp_path, monkeypatch):
+    years = [2022, 2019, 2021, 2019, 2022]
+    fetches = [traffic("T1", year, month, 5) for month, year in enumerate(years, start=1)]
+    data_dir = write_inputs(tmp_path / "raw", monthly_traffic=fetches)
+    monkeypatch.setattr(figures, "current_at", stop)
+    with pytest.raises(InterruptedError):
+        editions.prune_fetch_history(spark, data_dir, str(tmp_path))
+    whole = spark.read.parquet(Generations(spark, tmp_path / "monthly_traffic").current())
+    assert [row.year for row in whole.collect()] == years
