@@ -95,5 +95,7 @@ def _with_unknown_point(rows: DataFrame, points: DataFrame) -> DataFrame:
     be broadcast, and then no raw row is shuffled.
     """
     used, registered = (table.select("point_id").distinct() for table in (rows, points))
-    unknown = materialize_sized(used.join(registered, "point_id", "anti"))
+    # An anti join would be moved below ``distinct``, and sort the id of every raw row.
+    judged = used.join(registered.withColumn("registered", F.lit(True)), "point_id", "left")
+    unknown = materialize_sized(judged.where("registered IS NULL").select("point_id"))
     return lookup(rows, unknown.withColumn("unknown_point", F.lit(True)), ["point_id"])

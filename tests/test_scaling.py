@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.analysis import validation
 from roadflow.analysis.figures import current_traffic
 from roadflow.analysis.register import route_points
 from roadflow.operators.dedup import last_per_key, last_per_key_in_bulk
@@ -210,3 +211,13 @@ def test_a_stored_table_shuffles_only_the_rows_near_its_changes(
     assert_rows(table.read(), fetches)
     assert shuffled_rows(table.read(), "fetched_at") < 10
     assert shuffled_rows(table.read(0, changed.select("point_id", "year")), "fetched_at") < 10
+
+
+def test_only_distinct_ids_are_compared_with_the_register(spark, crowded_dir, monkeypatch):
+    stored, inputs = [], Inputs(spark, crowded_dir)
+    monkeypatch.setattr(validation, "materialize_sized", lambda rows: stored.append(rows) or rows)
+    validation.inspect_indices(inputs["point_indices"], inputs["points"].where("point_id != 'P7'"))
+    (unknown,) = stored
+    plan = unknown._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join.*\n *:- Aggregate", plan)
+    assert_rows(unknown, [("P7",)])
