@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from roadflow.analysis import validation
 from roadflow.analysis.figures import current_traffic
 from roadflow.analysis.register import route_points
+from roadflow.operators import sizing
 from roadflow.operators.dedup import last_per_key, last_per_key_in_bulk
 from roadflow.operators.execution import materialize, materialize_sized, materialize_with_sum
 from roadflow.operators.joins import early_filter, salted_lookup, sieve, with_group_totals
 from roadflow.operators.ranking import top_per_group
-from roadflow.plans import catalog, indices, report
+from roadflow.plans import catalog, indices, quality, report
 from roadflow.plans.study import Study
 from roadflow.plans.views import indices as index_views
 from roadflow.plans.views import register as register_views
@@ -221,3 +222,11 @@ def test_only_distinct_ids_are_compared_with_the_register(spark, crowded_dir, mo
     plan = unknown._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"Join.*\n *:- Aggregate", plan)
     assert_rows(unknown, [("P7",)])
+
+
+def test_indices_are_checked_in_tasks_of_bounded_size(spark, crowded_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", CROWD // 15)
+    issues = quality.index_consistency_check(spark, crowded_dir)
+    plan = issues._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange.*\n.*partial_max_by", plan)
+    assert issues.rdd.getNumPartitions() == 15
