@@ -21,14 +21,17 @@ def ascending(order: Sequence[Column | str]) -> list[Column]:
     return [F.asc_nulls_last(key) for key in order]
 
 
-def sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort rows into consecutive ranges of similar size, one per partition.
+def sorted_ranges(
+    rows: DataFrame, order: Sequence[Column | str], n_ranges: int | None = None
+) -> DataFrame:
+    """Sort rows into consecutive ranges of similar size, one per partition, ``n_ranges`` if given.
 
     Adds :data:`RANGE_NO` and :data:`PLACE_IN_RANGE`, both from 0. Spark draws new range bounds
     whenever it runs a plan, so the result is materialised to fix them.
     """
     keys = ascending(order)
-    ranges = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    partitioning = [n_ranges, *keys] if n_ranges else keys
+    ranges = rows.repartitionByRange(*partitioning).sortWithinPartitions(*keys)
     return materialize(ranges.withColumns({
         RANGE_NO: F.spark_partition_id(),
         PLACE_IN_RANGE: F.monotonically_increasing_id().bitwiseAND(_ROW_COUNTER),

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.operators.execution import materialize, materialize_sized
+from roadflow.operators.execution import materialize
 from roadflow.operators.joins import lookup
 from roadflow.operators.ordering import RANGE_NO, sorted_ranges
-
-MAX_ROWS_PER_KEY = 200_000
+from roadflow.operators.sizing import MAX_ROWS_PER_KEY, Counted, split_hot
 
 
 def version_history(
@@ -28,32 +27,28 @@ def version_history(
     A key that may have more than ``max_rows_per_key`` rows is cut into ranges of time that separate
     tasks work on, and its runs are rejoined across the cuts. The result is the same either way, so
     rows are counted by the first key column alone, which takes far less than counting every key.
+    The counts also bound the rows that one task gets.
     """
     seen = rows.select(*keys, F.col(time).alias("_time"), F.struct(*values).alias("_values"))
-    first_key = keys[:1]
-    sizes = rows.groupBy(*first_key).count()
-    hot_keys = materialize_sized(sizes.where(F.col("count") > max_rows_per_key).drop("count"))
-
-    if hot_keys.isEmpty():
-        versions = _versions_of_small_keys(seen, keys)
-    else:
-        small = _versions_of_small_keys(lookup(seen, hot_keys, first_key, "anti"), keys)
-        hot = _versions_of_hot_keys(lookup(seen, hot_keys, first_key, "semi"), keys)
-        versions = small.unionByName(hot)
+    small, hot = split_hot(seen, keys[0], max_rows_per_key)
+    versions = _versions_of_small_keys(small, keys)
+    if hot.n_rows:
+        versions = versions.unionByName(_versions_of_hot_keys(hot, keys))
     return versions.select(
         *keys, "version_no", "_values.*", "valid_from", "valid_to", "n_observations"
     )
 
 
-def _versions_of_small_keys(seen: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _versions_of_small_keys(seen: Counted, keys: Sequence[str]) -> DataFrame:
     """One shuffle by key serves the removal of copies and every step after it."""
-    return _runs(seen.repartition(*keys).distinct(), keys)
+    return _runs(seen.dealt_by(keys[0]).distinct(), keys)
 
 
-def _versions_of_hot_keys(seen: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _versions_of_hot_keys(seen: Counted, keys: Sequence[str]) -> DataFrame:
     """Find the runs of each range of time, then renumber and merge them across the cuts."""
     part = [*keys, RANGE_NO]
-    runs = materialize(_runs(sorted_ranges(seen.distinct(), [*keys, "_time"]), part))
+    distinct = seen.dealt_by(*keys, "_time").distinct()
+    runs = materialize(_runs(sorted_ranges(distinct, [*keys, "_time"], seen.n_tasks), part))
 
     ranges = runs.groupBy(*part).agg(
         F.count("*").alias("_n_runs"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadflow.analysis import validation
 from roadflow.analysis.figures import current_traffic
 from roadflow.analysis.register import route_points
-from roadflow.operators import sizing
+from roadflow.operators import sizing, versions
 from roadflow.operators.dedup import last_per_key, last_per_key_in_bulk
 from roadflow.operators.execution import materialize, materialize_sized, materialize_with_sum
 from roadflow.operators.joins import early_filter, salted_lookup, sieve, with_group_totals
@@ -230,3 +230,17 @@ def test_indices_are_checked_in_tasks_of_bounded_size(spark, crowded_dir, monkey
     plan = issues._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"Exchange.*\n.*partial_max_by", plan)
     assert issues.rdd.getNumPartitions() == 15
+
+
+@pytest.mark.parametrize("n_keys", [1, 1500])
+def test_versions_are_found_in_tasks_of_bounded_size(spark, monkeypatch, n_keys):
+    def measured(seen, part):
+        sizes.extend(Counter(seen.select(F.spark_partition_id()).collect()).values())
+        return runs(seen, part)
+
+    sizes, runs = [], versions._runs
+    monkeypatch.setattr(versions, "_runs", measured)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 200)
+    rows = spark.range(3000).selectExpr(f"id % {n_keys} AS key", "id AS time", "id AS value")
+    assert versions.version_history(rows, ["key"], "time", ["value"], 100).count() == 3000
+    assert sum(sizes) == 3000 and max(sizes) < 400
