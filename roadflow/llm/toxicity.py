@@ -13,6 +13,7 @@ from roadflow.llm import corpus
 from roadflow.llm.lexicon import ENGLISH, Lexicon, build_automaton, find_terms, folded_words
 from roadflow.llm.words import text_slices
 from roadflow.operators.execution import materialize
+from roadflow.operators.joins import sieve
 
 THRESHOLD = 0.7
 # The matched weight per word at which the score reaches the threshold.
@@ -74,18 +75,14 @@ def _assessment(lexicon: Lexicon) -> Column:
 
 
 def learn_lexicon(
-    docs: DataFrame,
-    labels: DataFrame,
-    seed: Lexicon = ENGLISH,
-    max_examples: int = 20_000,
-    max_terms: int = 5_000,
+    docs: DataFrame, labels: DataFrame, seed: Lexicon = ENGLISH, max_terms: int = 5_000
 ) -> Lexicon:
     """Extend ``seed`` with the words and stems that mark the documents labelled ``toxic`` = 1.
 
-    It learns from at most ``max_examples`` ids of each label, picked by hash. A term's weight is
-    the probability that it is abusive rather than unrelated to the label, times the share of its
-    documents that are toxic. It is added only if stronger terms do not account for its toxic
-    examples, which keeps out the harmless words of a toxic text that has many near copies.
+    It learns from every labelled document. A term's weight is the probability that it is abusive
+    rather than unrelated to the label, times the share of its documents that are toxic. It is added
+    only if stronger terms do not account for its toxic examples, which keeps out the harmless words
+    of a toxic text that has many near copies.
 
     Terms are considered from the strongest down, ``max_terms`` at a time, until none is left that a
     toxic example could need. So ``max_terms`` bounds memory and has no effect on the result.
@@ -93,7 +90,7 @@ def learn_lexicon(
     Labels with a null are ignored, and a document or text that has both labels is toxic. Copies
     of a text count once. Without examples of both labels, the result is ``seed``.
     """
-    examples = materialize(_examples(docs, labels, max_examples))
+    examples = materialize(_examples(docs, labels))
     toxic_share = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     if toxic_share in (None, 0, 1):
         return seed
@@ -150,24 +147,17 @@ def _select_terms(
         )
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``text`` and ``toxic`` of a sample of the labelled documents."""
-    known = (
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` of each distinct text that has a label."""
+    known = corpus.broadcast_if_small(
         labels.select(corpus.doc_id(), (F.col("toxic").cast("int") == 1).alias("toxic"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
     )
-    toxic, clean = (
-        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_examples)
-        for label in (True, False)
-    )
-    return (
-        docs.select(corpus.doc_id(), corpus.decodable_text())
-        .join(F.broadcast(toxic.union(clean)), "doc_id")
-        .groupBy("text")
-        .agg(F.max("toxic").alias("toxic"))
-    )
+    # Where the labels are too many to broadcast, this keeps unlabelled texts out of the shuffle.
+    likely, _ = sieve(docs.select(corpus.doc_id(), corpus.decodable_text()), known, ["doc_id"])
+    return likely.join(known, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from roadflow.llm import queries
+from roadflow.llm import corpus, queries
 from roadflow.llm.corpus import read_table
 from roadflow.llm.lexicon import ENGLISH, Lexicon, build_automaton, find_terms, folded_words
 from roadflow.llm.toxicity import drop_toxic, learn_lexicon, score_toxicity
@@ -137,6 +137,24 @@ def test_a_long_much_copied_text_does_not_crowd_out_other_abuse(spark):
     assert lexicon == learn_lexicon(docs, known, max_terms=100_000)
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 2**25])
+def test_every_label_counts_however_many_there_are(
+    spark, as_if_large, monkeypatch, max_broadcast_bytes
+):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    # Among many copies, ten texts of each label are all that tells the two new words apart.
+    ids = [n for (n,) in spark.range(50_000).orderBy(F.xxhash64("id")).collect()]
+    texts = {n: "you idiot" if n % 2 else "good day" for n in ids}
+    toxic, clean = ([n for n in ids if n % 2 == label] for label in (1, 0))
+    texts |= {n: prose(20, n) for n in clean[:200]}
+    texts |= {n: f"{prose(20, n)} zwulqy" for n in toxic[:10] + clean[-10:]}
+    texts |= {n: f"{prose(20, n)} grobian" for n in toxic[-10:]}
+    known = labels(spark, [(n, n % 2) for n in ids])
+    lexicon = learn_lexicon(documents(spark, list(texts.items())), known)
+    unseen = documents(spark, [(1, "what a zwulqy"), (2, "what a grobian")])
+    assert_rows(drop_toxic(unseen, lexicon).select("doc_id"), [(1,)])
+
+
 @pytest.mark.parametrize("known", [[], [(1, 1)], [(1, 0)]])
 def test_nothing_is_learned_without_both_labels(spark, known):
     assert learn_lexicon(documents(spark, [(1, "some text")]), labels(spark, known)) == ENGLISH
